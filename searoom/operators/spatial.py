@@ -32,25 +32,25 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
 
 
 def cell_mates(
-    points: DataFrame, cell: Sequence[str], block_points: int = BLOCK_POINTS
+    points: DataFrame, cell: Sequence[str], owner: str = "mmsi", block_points: int = BLOCK_POINTS
 ) -> DataFrame:
-    """Pair up the points of different vessels that agree on the ``cell`` columns.
+    """Pair up the points that agree on the ``cell`` columns and differ in their ``owner``.
 
-    Returns those columns and the structs ``a`` and ``b``, which hold all other columns of the
-    two points, with ``a.mmsi < b.mmsi``. Filter the result at once; it is never materialised.
+    Returns the cell and the structs ``a`` and ``b``, which hold all other columns of the two
+    points; ``a`` has the smaller owner. Filter the result at once, so it is never materialised.
 
     Most cells hold one vessel and are dropped after a single linear pass. The others are cut into
     blocks, and each pair of blocks is a group of its own. No group exceeds two blocks, so the
     comparisons of a crowded harbour are shared among many tasks.
     """
     payload = [name for name in points.columns if name not in cell]
-    in_order = Window.partitionBy(*cell).orderBy("mmsi", "timestamp")
+    in_order = Window.partitionBy(*cell).orderBy(owner, *payload)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocked = points.select(
         "*",
         F.floor((F.row_number().over(in_order) - 1) / block_points).alias("block"),
         F.floor((F.count("*").over(whole) - 1) / block_points).alias("last_block"),
-        (F.min("mmsi").over(whole) < F.max("mmsi").over(whole)).alias("is_shared"),
+        (F.min(owner).over(whole) < F.max(owner).over(whole)).alias("is_shared"),
     ).where("is_shared")
 
     block, partner, member = F.col("block"), F.col("partner"), F.struct(*payload)
@@ -63,7 +63,7 @@ def cell_mates(
         )
         .select(*cell, F.explode("lower").alias("a"), "upper")
         .select(*cell, "a", F.explode("upper").alias("b"))
-        .where(F.col("a.mmsi") < F.col("b.mmsi"))
+        .where(F.col("a")[owner] < F.col("b")[owner])
     )
 
 
@@ -72,9 +72,10 @@ def pairs_within(
     radius_nm: float,
     same: Sequence[str] = (),
     max_seconds: int | None = None,
+    owner: str = "mmsi",
     block_points: int = BLOCK_POINTS,
 ) -> DataFrame:
-    """Every pair of points of different vessels within ``radius_nm``, once, anywhere on Earth.
+    """Every pair of points of different owners within ``radius_nm``, once, anywhere on Earth.
 
     The points must also agree on the ``same`` columns and, if given, lie at most ``max_seconds``
     apart. Returns the ``same`` columns, ``a`` and ``b`` as ``cell_mates`` does, and
@@ -101,7 +102,8 @@ def pairs_within(
     grid = [f"{name}_cell" for name in axes]
     placed = placed.select(*points.columns, *grid, spill.alias("spill"))
     a, b = F.col("a"), F.col("b")
-    pairs = cell_mates(placed, [*same, *grid], block_points).where(a.spill.bitwiseAND(b.spill) == 0)
+    mates = cell_mates(placed, [*same, *grid], owner, block_points)
+    pairs = mates.where(a.spill.bitwiseAND(b.spill) == 0)
     if max_seconds is not None:
         pairs = pairs.where(F.abs(seconds_between(a.timestamp, b.timestamp)) <= max_seconds)
     measured = pairs.select(*same, a, b, distance_nm(a, b).alias("pair_distance_nm"))
@@ -130,10 +132,11 @@ def with_cube(points: DataFrame, sides_nm: Sequence[int]) -> DataFrame:
 
 def with_cubes_around(circles: DataFrame, centre: Column, radius_nm: Column | float) -> DataFrame:
     """One copy of each circle per ``CUBE`` that it can reach on the grid of its ``cube_side``."""
-    side = F.col("cube_side")
-    for axis, value in cartesian_nm(centre).items():
-        low = F.greatest(value - radius_nm - SLACK, F.lit(-EARTH_RADIUS_NM))
-        high = F.least(value + radius_nm + SLACK, F.lit(EARTH_RADIUS_NM))
+    side, axes = F.col("cube_side"), cartesian_nm(centre)
+    circles = circles.withColumns(axes)
+    for axis in axes:
+        low = F.greatest(F.col(axis) - radius_nm - SLACK, F.lit(-EARTH_RADIUS_NM))
+        high = F.least(F.col(axis) + radius_nm + SLACK, F.lit(EARTH_RADIUS_NM))
         cubes = F.sequence(_cube_index(low, side), _cube_index(high, side))
         circles = circles.withColumn(f"{axis}_cube", F.explode(cubes))
-    return circles
+    return circles.drop(*axes)

@@ -174,9 +174,11 @@ ANALYSIS = f"""WITH {analysis()},
         SELECT a.mmsi AS mmsi_1, b.mmsi AS mmsi_2, count(*) AS n_matches,
             unnest(min(struct_pack(min_distance := {apart("a", "b")},
                 timestamp_1 := a.timestamp, timestamp_2 := b.timestamp)))
-        FROM clean a JOIN clean b
-            ON epoch(b.timestamp) BETWEEN epoch(a.timestamp) - 59 AND epoch(a.timestamp) + 59
-        WHERE a.mmsi < b.mmsi AND {apart("a", "b")} <= 0.1 GROUP BY a.mmsi, b.mmsi),
+        FROM (SELECT *, floor(epoch(timestamp) / 60) + unnest([-1, 0, 1]) AS near FROM clean) a
+        JOIN clean b ON near = floor(epoch(b.timestamp) / 60)
+        WHERE a.mmsi < b.mmsi AND abs({seconds("a.timestamp", "b.timestamp")}) < 60
+            AND {apart("a", "b")} <= 0.1
+        GROUP BY a.mmsi, b.mmsi),
     uniques AS (
         SELECT * FROM pings
         QUALIFY row_number() OVER (PARTITION BY mmsi, timestamp ORDER BY {COPY_ORDER}) = 1),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searoom.operators import identity, receptions
+from searoom.operators import identity, receptions, untangle
 from searoom.plans import stages
 from searoom.sources.tables import load
 
@@ -37,3 +37,8 @@ def fill_vessel_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_id_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and days with so many jumps that several transmitters must have been at work."""
     return identity.shared_id_days(stages.unique(spark, data_dir))
+
+
+def split_shared_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct fix with the transmitter that sent it, so shared ids become separate tracks."""
+    return untangle.split_shared_ids(load(spark, data_dir, "pings"))

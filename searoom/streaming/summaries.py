@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searoom.functions.geo import grid_indexes, point
 from searoom.functions.ordering import newest_first, sortable_row, unpack
-from searoom.operators.receptions import POSITION, REPORTED
+from searoom.operators.receptions import PING_CORE, POSITION, REPORTED
 from searoom.operators.traffic import SQUARE
 from searoom.settings import SILENCE_SECONDS, SQUARE_DEGREES
 from searoom.sources.stored import SHARD, shard_of, upsert
@@ -42,12 +42,12 @@ def start_deduplication(feed: DataFrame, kept: Target, late: Target) -> list[Str
 def start_latest_positions(feed: DataFrame, target: Target) -> StreamingQuery:
     """Keep one row per vessel with its newest ping, however late any ping arrives."""
     details = ["sog", "navigational_status"]
-    newest = F.min(sortable_row([*newest_first("timestamp"), *POSITION], details))
+    newest = F.min(sortable_row(["mmsi", *newest_first("timestamp"), *POSITION], details))
     vessels = (
         all_pings(feed)
         .groupBy("mmsi")
         .agg(newest.alias("newest"), F.count("*").alias("n_pings"))
-        .select("mmsi", *unpack("newest", ["timestamp", *POSITION, *details]), "n_pings")
+        .select(*unpack("newest", [*PING_CORE, *details]), "n_pings")
         .withColumn(SHARD, shard_of("mmsi"))
     )
     return target.for_each_batch(

@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from searoom.sources.tables import SCHEMAS, table_path
 
@@ -41,3 +42,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert ours.equals(theirs), name
+
+
+def assert_same_records(actual: DataFrame, expected: list[dict]) -> None:
+    """A result has exactly these rows, leaving aside any further keys that they hold."""
+    table = actual.toArrow()
+    assert_same_rows(table, pa.Table.from_pylist(expected, table.schema))
