@@ -38,7 +38,8 @@ def cluster_episodes(candidates: DataFrame, clusters: int = 4) -> DataFrame:
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-        KMeans(k=clusters, tol=0.01, seed=SEED, predictionCol="cluster"),
+        # The block solver fails if there are fewer different points than clusters.
+        KMeans(k=clusters, solver="row", tol=0.01, seed=SEED, predictionCol="cluster"),
     ]
     clustered = Pipeline(stages=stages).fit(examples).transform(examples)
     return clustered.select(*examples.columns, "cluster")

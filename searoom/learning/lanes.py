@@ -43,6 +43,7 @@ from searoom.sources.scratch import staged
 # Degrees between the gates of each family: 2.4 NM, and about as much at middle latitudes.
 GATE_DEGREES = {"latitude": 0.04, "longitude": 0.06}
 GATE = ["axis", "gate"]
+BINS = [*GATE, "course_bin", "place_bin"]
 
 # Crossings are tallied by their place along the gate and by their course.
 PLACE_BIN_NM = 0.25
@@ -76,83 +77,102 @@ class LaneRules:
     min_crossing_degrees: float = 15.0
 
 
+def _passages(clean: DataFrame, min_knots: float) -> DataFrame:
+    """Each step under way and gate family, with its ``start`` and ``end`` counted in gates."""
+    previous = F.col("previous")
+    made_good = {"latitude": north_nm(previous, fix()), "longitude": east_nm(previous, fix())}
+
+    def passage(axis: str) -> Column:
+        start = previous[axis] / GATE_DEGREES[axis]
+        end = start + wrap_degrees(F.col(axis) - previous[axis]) / GATE_DEGREES[axis]
+        squareness = F.try_divide(F.abs(made_good[axis]), F.hypot(*made_good.values()))
+        fields = {"axis": F.lit(axis), "start": start, "end": end, "squareness": squareness}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    course = F.degrees(F.atan2(made_good["longitude"], made_good["latitude"])).alias("course")
+    return (
+        with_recent_previous(clean, ["mmsi"], fix(), SILENCE_SECONDS)
+        .where(speed_knots(previous, fix()) >= min_knots)
+        .select("*", course, F.inline(F.array(*map(passage, GATE_DEGREES))))
+    )
+
+
 def gate_crossings(clean: DataFrame, rules: LaneRules = LaneRules()) -> DataFrame:
-    """When, where and on what course each vessel under way crossed each gate."""
-    previous, axis, gate = F.col("previous"), F.col("axis"), F.col("gate")
-    east, north = east_nm(previous, fix()), north_nm(previous, fix())
-
-    def passage(name: str, made_good: Column) -> Column:
-        start = previous[name] / GATE_DEGREES[name]
-        end = start + wrap_degrees(F.col(name) - previous[name]) / GATE_DEGREES[name]
-        squareness = F.abs(made_good) / F.hypot(east, north)
-        fields = {"axis": F.lit(name), "start": start, "end": end, "squareness": squareness}
-        return F.struct(*[value.alias(field) for field, value in fields.items()])
-
-    start, end = F.col("start"), F.col("end")
+    """When, where and on what course each vessel under way crossed each gate.
+
+    A gate is a full circle of ``n_bins`` place bins.
+    """
+    previous, start, end, gate = map(F.col, ("previous", "start", "end", "gate"))
     first_gate, last_gate = F.floor(F.least(start, end)) + 1, F.floor(F.greatest(start, end))
     share = (gate - start) / (end - start)
-    place, since = F.col("place"), F.unix_micros(previous.timestamp)
-    along_gate = F.when(axis == "longitude", place.latitude).otherwise(
-        place.longitude * F.cos(F.radians(place.latitude))
-    )
-    course = F.pmod(F.degrees(F.atan2(east, north)), 360)
+    since, until = F.unix_micros(previous.timestamp), F.unix_micros("timestamp")
+    crossed = {
+        "place": point_between(previous, fix(), share),
+        "timestamp": F.timestamp_micros(since + F.floor((until - since) * share)),
+    }
+
+    is_meridian, n_bins = F.col("axis") == "longitude", F.col("n_bins")
+    girth = F.when(is_meridian, 1).otherwise(F.cos(F.radians(gate * GATE_DEGREES["latitude"])))
+    degrees_along = F.when(is_meridian, F.col("place.latitude")).otherwise(F.col("place.longitude"))
     return (
-        with_recent_previous(clean, ["mmsi"], fix(), SILENCE_SECONDS)
-        .where(speed_knots(previous, fix()) >= rules.min_knots)
-        .select("*", F.inline(F.array(passage("latitude", north), passage("longitude", east))))
+        _passages(clean, rules.min_knots)
         .where((first_gate <= last_gate) & (F.col("squareness") >= CROSSING_SQUARENESS))
         .withColumn("gate", F.explode(F.sequence(first_gate, last_gate)))
-        .withColumns({"place": point_between(previous, fix(), share), "course": course})
+        .withColumns({**crossed, "n_bins": F.ceil(girth * (360 * NM_PER_DEGREE / PLACE_BIN_NM))})
         .select(
-            "mmsi",
-            F.timestamp_micros(F.floor(since + (F.unix_micros("timestamp") - since) * share)).alias(
-                "timestamp"
-            ),
-            "place.*",
-            "course",
-            "squareness",
-            axis,
-            F.pmod(gate, round(360 / GATE_DEGREES["longitude"])).alias("gate"),
-            F.floor(along_gate * (NM_PER_DEGREE / PLACE_BIN_NM)).alias("place_bin"),
-            F.floor(F.col("course") * (COURSE_BINS / 360)).alias("course_bin"),
+            *("mmsi", "timestamp", "place.*", "course", "squareness", "axis", n_bins),
+            F.pmod(gate, int(360 / GATE_DEGREES["longitude"])).alias("gate"),
+            F.pmod(F.floor(degrees_along / 360 * n_bins), n_bins).alias("place_bin"),
+            F.pmod(F.floor(F.col("course") / 360 * COURSE_BINS), COURSE_BINS).alias("course_bin"),
         )
     )
 
 
-def _spread(rows: DataFrame, name: str, reach: int, cycle: int | None = None) -> DataFrame:
-    """One copy of each row for every bin within ``reach`` of its own."""
-    copies = rows.withColumn(name, F.explode(F.sequence(F.col(name) - reach, F.col(name) + reach)))
-    return copies.withColumn(name, F.pmod(name, F.lit(cycle))) if cycle else copies
+def _over_courses(rows: DataFrame, reach: int) -> DataFrame:
+    """One copy of each row for every course bin within ``reach``, with the ``turn`` to it."""
+    copies = rows.withColumn("turn", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+    return copies.withColumn("course_bin", F.pmod(F.col("course_bin") + F.col("turn"), COURSE_BINS))
 
 
 def _section_bins(crossings: DataFrame, rules: LaneRules) -> DataFrame:
-    """The bins that belong to each ``section``: those around a clear peak of the tallies."""
-    bins = [*GATE, "course_bin", "place_bin"]
+    """The bins that belong to each ``section``, with their ``offset`` from its peak."""
+    place, n_bins = F.col("place_bin"), F.col("n_bins")
     reach = int(rules.max_width_nm / PLACE_BIN_NM / 2)
-    along = Window.partitionBy(*GATE, "course_bin").orderBy("place_bin")
+    along = Window.partitionBy(*GATE, "course_bin").orderBy(place)
 
     def within(distance: int) -> Column:
         return F.sum("count").over(along.rangeBetween(-distance, distance))
 
-    core, flanks = within(reach), within(3 * reach + 1) - within(reach)
-    strength = F.struct(core + within(reach // 2) + within(0), F.xxhash64(*bins).alias("section"))
-    peaks = (
-        _spread(crossings.select(bins), "course_bin", 1, COURSE_BINS)
-        .groupBy(bins)
+    # The tallies at each end of a gate are repeated beyond the other, which closes the circle.
+    margin = 5 * reach + 1
+    tallies = (
+        _over_courses(crossings, 1)
+        .groupBy(*BINS, n_bins)
         .count()
-        .select(*bins, strength.alias("strength"), core.alias("core"), flanks.alias("flanks"))
+        .withColumn("section", F.xxhash64(*BINS))
+        .withColumn("place_bin", F.explode(F.array(place - n_bins, place, place + n_bins)))
+        .where(place.between(-margin, n_bins + margin))
+    )
+    core = within(reach)
+    strength = F.struct(core + within(reach // 2) + within(0), "section")
+    peaks = (
+        tallies.withColumns({"core": core, "wide": within(3 * reach + 1), "strength": strength})
         .where(F.col("core") >= rules.min_transits)
-        .where(F.col("core") >= F.col("flanks") / 2 * rules.min_contrast)
+        .where(F.col("core") >= (F.col("wide") - F.col("core")) / 2 * rules.min_contrast)
     )
     # Of peaks that would claim the same bins, only the strongest stays.
-    strongest = F.max("strength").over(along.rangeBetween(-2 * reach, 2 * reach))
     winners = (
-        _spread(peaks.withColumn("own_bin", F.col("course_bin")), "course_bin", 2, COURSE_BINS)
-        .withColumn("strongest", strongest)
-        .where((F.col("course_bin") == F.col("own_bin")) & (F.col("strength") == F.col("strongest")))
-        .select(*bins, "strength.section")
+        _over_courses(peaks, 2)
+        .withColumn("rival", F.max("strength").over(along.rangeBetween(-2 * reach, 2 * reach)))
+        .where((F.col("turn") == 0) & place.between(0, n_bins - 1))
+        .where(F.col("strength") == F.col("rival"))
+    )
+    return (
+        _over_courses(winners, 1)
+        .withColumn("offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .withColumn("place_bin", F.pmod(place + F.col("offset"), n_bins))
+        .select(*BINS, "section", "offset")
     )
-    return _spread(_spread(winners, "course_bin", 1, COURSE_BINS), "place_bin", reach)
 
 
 def _mean_angle(degrees: str) -> Column:
@@ -170,7 +190,7 @@ def _sections(transits: DataFrame, rules: LaneRules) -> DataFrame:
         rules.min_days * SECONDS_PER_DAY
     )
     # A bin's own width counts towards the spread, with the variance of a uniform distribution.
-    spread_nm = F.sqrt(F.var_pop("place_bin") + 1 / 12) * PLACE_BIN_NM
+    spread_nm = F.sqrt(F.var_pop("offset") + 1 / 12) * PLACE_BIN_NM
     count = F.col("count")
     typical = transits.groupBy("section").count().agg(F.sum(F.pow(count, 2)) / F.sum(count)).scalar()
     return (
@@ -269,8 +289,7 @@ def lane_network(clean: DataFrame, rules: LaneRules = LaneRules()) -> DataFrame:
     busiest. ``connects`` holds the ``element_id`` of a lane's junctions, or of a junction's lanes.
     """
     crossings = staged(gate_crossings(clean, rules), "crossings")
-    in_sections = crossings.join(_section_bins(crossings, rules), [*GATE, "course_bin", "place_bin"])
-    transits = staged(in_sections, "transits")
+    transits = staged(crossings.join(_section_bins(crossings, rules), BINS), "transits")
     sections = staged(_sections(transits, rules), "sections")
     links = staged(_links(transits, sections, rules), "links")
     placed = staged(_lane_sections(sections, links, rules), "lanes")

@@ -55,21 +55,26 @@ def encounter_rates(
 
 
 def _vessel_sketch() -> Column:
-    return F.hll_sketch_agg("mmsi", SKETCH_BITS).alias("vessels")
+    return F.hll_sketch_agg("mmsi", SKETCH_BITS)
+
+
+def _estimate(sketch: Column) -> Column:
+    # A merged sketch is judged by its registers alone, not by the order in which they filled.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
 def vessels_per_square(pings: DataFrame, degrees: float = SQUARE_DEGREES) -> DataFrame:
     """Per square, the pings and an estimate of the different vessels behind them."""
     return pings.groupBy(*grid_indexes(point(), degrees)).agg(
         F.count("*").alias("n_pings"),
-        F.hll_sketch_estimate(_vessel_sketch()).alias("approx_vessels"),
+        _estimate(_vessel_sketch()).alias("approx_vessels"),
     )
 
 
 def daily_area_summaries(inside: DataFrame) -> DataFrame:
     """Per sea area and UTC day, ``n_pings`` and a mergeable sketch of the ``vessels`` seen."""
     days = inside.groupBy("geofence_id", utc_date("timestamp").alias("utc_date"))
-    return days.agg(F.count("*").alias("n_pings"), _vessel_sketch())
+    return days.agg(F.count("*").alias("n_pings"), _vessel_sketch().alias("vessels"))
 
 
 def rolling_vessels(summaries: DataFrame, days: int = 7) -> DataFrame:
@@ -80,7 +85,7 @@ def rolling_vessels(summaries: DataFrame, days: int = 7) -> DataFrame:
         .groupBy("geofence_id", F.date_add("utc_date", age).alias("utc_date"))
         .agg(
             F.max(F.when(age == 0, F.col("n_pings"))).alias("n_pings"),
-            F.hll_sketch_estimate(F.hll_union_agg("vessels")).alias(f"approx_vessels_{days}d"),
+            _estimate(F.hll_union_agg("vessels")).alias(f"approx_vessels_{days}d"),
         )
         .where(F.isnotnull("n_pings"))
     )

@@ -27,7 +27,8 @@ PARSERS = {
     "sog": parse_decimal,
 }
 
-CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"'}
+# Even in permissive mode, a line with more fields than maxColumns stops the whole scan.
+CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": "250000"}
 HEADER_READERS = 16
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searoom.jobs.ingest import FILES_PER_COMMIT, ingest_files
 from searoom.settings import DAILY_FILE_PATTERN, Circle
-from searoom.sources.files import Entry
+from searoom.sources.files import Entry, literal_path
 from searoom.streaming.targets import Target
 
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -30,14 +30,14 @@ def start_ingest(
         .options(pathGlobFilter=pattern, maxFilesPerTrigger=FILES_PER_COMMIT)
         # By default a file copied in with its old modification time would be passed over.
         .option("maxFileAge", "36500d")
-        .load(input_dir)
+        .load(literal_path(input_dir))
         .select("path", "length", F.unix_millis("modificationTime").alias("modified_ms"))
     )
 
     def ingest(batch: DataFrame, _: int) -> None:
         entries = [
             Entry(path, path.rpartition("/")[2], True, size, modified_ms)
-            for path, size, modified_ms in batch.collect()
+            for path, size, modified_ms in sorted(set(batch.collect()))
         ]
         ingest_files(spark, entries, target.table_dir, circle)
 
