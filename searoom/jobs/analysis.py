@@ -10,7 +10,7 @@ from searoom.functions.clock import utc_text
 from searoom.functions.text import vessel_label
 from searoom.operators.cleaning import clean_tracks, cleaning_funnel
 from searoom.operators.encounters import leaderboard, primary_event, summarise_encounters
-from searoom.operators.proximity import find_candidates, minute_snapshots
+from searoom.operators.proximity import find_candidates, mark_snapshots, marked_snapshots
 from searoom.operators.trajectories import in_sequence, map_features, tracks_around
 from searoom.settings import CleaningRules, ProximityRules
 from searoom.sources import files
@@ -58,12 +58,13 @@ def analyse(
     leaderboard and a description of the event are collected.
     """
     pings = read_pings(spark, ping_dir)
-    clean = staged(clean_tracks(pings, cleaning, keep=["sog", "name"]), "clean")
+    clean = clean_tracks(pings, cleaning, keep=["sog", "name"])
+    clean = staged(mark_snapshots(clean, proximity), "clean")
     funnel = cleaning_funnel(pings, clean, cleaning).collect()
     for stage in funnel:
         log.info("Stage %s: %d pings of %d vessels", *stage)
 
-    snapshots = minute_snapshots(clean, proximity)
+    snapshots = marked_snapshots(clean, proximity)
     candidates = staged(find_candidates(snapshots, proximity, carry=["name"]), "candidates")
     closest = leaderboard(summarise_encounters(candidates)).collect()
     for encounter in closest:
@@ -71,8 +72,8 @@ def analyse(
 
     event = staged(primary_event(candidates), "event")
     log.info("%s", _describe(event))
-    trajectory = staged(in_sequence(tracks_around(F.broadcast(event), clean)), "trajectory")
-    return Analysis(funnel, closest, event, trajectory)
+    around = tracks_around(F.broadcast(event), clean.drop("is_snapshot"))
+    return Analysis(funnel, closest, event, staged(in_sequence(around), "trajectory"))
 
 
 def _describe(event: DataFrame) -> str:

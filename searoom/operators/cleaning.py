@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.geo import fix, speed_knots
+from searoom.operators.joins import broadcast_if_small
 from searoom.operators.medians import exact_medians, median_balance, sketched_median
 from searoom.operators.receptions import detail_columns, unique_pings
 from searoom.operators.timeline import (
@@ -27,6 +28,7 @@ from searoom.operators.timeline import (
     within_slice,
 )
 from searoom.settings import CleaningRules
+from searoom.sources.scratch import staged
 
 OPTIONAL_COLUMNS = ("name", "ship_type")
 
@@ -77,11 +79,16 @@ def drop_stationary_pings(pings: DataFrame, rules: CleaningRules = CleaningRules
     return pings.where(is_under_way(rules))
 
 
+def _join_vessels(pings: DataFrame, vessels: DataFrame, how: str) -> DataFrame:
+    """Join pings to one row per vessel, without shuffling them unless the fleet is huge."""
+    return pings.join(broadcast_if_small(staged(vessels, "vessels")), "mmsi", how)
+
+
 def keep_moving_vessels(pings: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Stage 2. The median speed is taken over all of a vessel's pings, moored ones included."""
     balance = median_balance("sog", rules.min_median_sog).alias("balance")
     moving = pings.groupBy("mmsi").agg(balance).where(F.col("balance") > 0)
-    return drop_stationary_pings(pings, rules).join(moving, "mmsi", "left_semi")
+    return _join_vessels(drop_stationary_pings(pings, rules), moving, "left_semi")
 
 
 def ping_counts(pings: DataFrame) -> DataFrame:
@@ -92,7 +99,7 @@ def ping_counts(pings: DataFrame) -> DataFrame:
 def drop_short_tracks(pings: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The part of stage 3 that counts each vessel's pings."""
     long_enough = ping_counts(pings).where(F.col("n_pings") >= rules.min_pings)
-    return pings.join(long_enough, "mmsi", "left_semi")
+    return _join_vessels(pings, long_enough, "left_semi")
 
 
 def _track_slices(
@@ -193,6 +200,12 @@ def median_speeds(pings: DataFrame) -> DataFrame:
     )
 
 
+def with_median_speed(pings: DataFrame) -> DataFrame:
+    """Give each ping the exact ``median_sog`` of its vessel; null if that never stated a speed."""
+    medians = exact_medians(pings, ["mmsi"], "sog").withColumnRenamed("median", "median_sog")
+    return _join_vessels(pings, medians, "left")
+
+
 def _survivors_per_vessel(pings: DataFrame, clean: DataFrame, rules: CleaningRules) -> DataFrame:
     ordinary = F.col("ordinary")
     is_moving = median_balance("sog", rules.min_median_sog) > 0

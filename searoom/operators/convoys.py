@@ -2,8 +2,8 @@
 
 A convoy can be extended neither by a vessel nor by a minute. The convoys of two adjacent periods
 give those of both together: whatever crosses the border is the overlap of one convoy that ends
-there and one that starts there. That step is applied twice, first to the minutes of each day, and
-then to the days, for the few convoys that touch midnight.
+there and one that starts there. That step is applied twice, first to the minutes of each block of
+some hours, and then to the blocks, for the few convoys that touch the edge of theirs.
 
 The work is also divided by vessel. A convoy belongs to the shard of its smallest member, and a
 shard sees only the situations in which one of its vessels could be that member.
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from searoom.settings import ProximityRules
 
-BLOCK_MINUTES = 1440
-SHARDS = 64
+BLOCK_MINUTES = 360
+SHARDS = 256
 
 
 class _Company(NamedTuple):

@@ -90,12 +90,13 @@ def primary_event(candidates: DataFrame) -> DataFrame:
     return primary_events(candidates).select(*EVENT_RECORD)
 
 
-def closest_per_pair(
-    candidates: DataFrame, carry: Sequence[str] = (), scope: Sequence[str] = ()
-) -> DataFrame:
-    """Each pair's closest event: its distance, its time and its ``carry`` columns."""
-    closest = candidates.groupBy(*scope, *PAIR).agg(F.min(_closeness(*carry)).alias("event"))
-    return closest.select(*scope, *PAIR, "event.*")
+def closest_per_pair(candidates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each pair's closest candidate, the earliest on a tie, with all of its columns."""
+    keys = [*scope, *PAIR]
+    ranked_by = ("pair_distance_nm", "event_timestamp")
+    payload = [name for name in candidates.columns if name not in (*keys, *ranked_by)]
+    closest = candidates.groupBy(keys).agg(F.min(_closeness(*payload)).alias("event"))
+    return closest.select(*keys, "event.*")
 
 
 def daily_leaderboards(candidates: DataFrame, length: int = LEADERBOARD_LENGTH) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from searoom.functions.clock import SECONDS_PER_DAY, seconds_between
 from searoom.functions.geo import EARTH_RADIUS_NM, distance_nm, point
+from searoom.operators.joins import broadcast_if_small
 from searoom.operators.medians import small_median
-from searoom.operators.spatial import CUBE, SLACK, broadcast_if_small, with_cube, with_cubes_around
+from searoom.operators.spatial import CUBE, SLACK, with_cube, with_cubes_around
 from searoom.operators.timeline import runs, with_previous
 from searoom.settings import SILENCE_SECONDS, Circle
 

@@ -72,27 +72,40 @@ def _contract(edges: DataFrame, hubs: DataFrame, block: Sequence[str]) -> DataFr
     return edges.where(F.col("source") != F.col("target")).select(*block, *ordered).distinct()
 
 
-def connected_components(
-    edges: DataFrame, block: Sequence[str] = (), task_edges: int = TASK_EDGES
-) -> DataFrame:
-    """Label every ``node`` with its ``component``, the smallest node that it is connected to.
+def _large_blocks(edges: DataFrame, block: Sequence[str], task_edges: int) -> DataFrame:
+    return edges.groupBy(*block).count().where(F.col("count") > task_edges)
 
-    ``edges`` has the integer columns ``source`` and ``target``, and is read several times. A node
-    without neighbours can be entered as an edge to itself. The ``block`` columns, if any, divide
-    the edges into separate graphs and are part of the result.
-    """
-    edges, passes = edges.select(*block, *ENDS), []
-    while not edges.groupBy(*block).count().where(F.col("count") > task_edges).isEmpty():
+
+def _label_by_contraction(edges: DataFrame, block: Sequence[str], task_edges: int) -> DataFrame:
+    passes = []
+    while not passes or not _large_blocks(edges, block, task_edges).isEmpty():
         passes.append(staged(_choose_hubs(edges, block, seed=len(passes)), "hubs"))
         edges = staged(_contract(edges, passes[-1], block), "edges")
 
     labels = _label_blocks(edges, block)
-    if not passes:
-        return labels
-
     for hubs in reversed(passes):
         known = hubs.join(labels.withColumnRenamed("node", "hub"), [*block, "hub"], "left")
         labels = known.select(*block, "node", F.coalesce("component", "hub").alias("component"))
     labels = staged(labels.withColumnRenamed("component", "hub"), "labels")
     smallest = labels.groupBy(*block, "hub").agg(F.min("node").alias("component"))
     return labels.join(smallest, [*block, "hub"]).drop("hub")
+
+
+def connected_components(
+    edges: DataFrame, block: Sequence[str] = (), task_edges: int = TASK_EDGES
+) -> DataFrame:
+    """Label every ``node`` with its ``component``, the smallest node that it is connected to.
+
+    ``edges`` has the integer columns ``source`` and ``target``, and is read several times. A node
+    without neighbours can be entered as an edge to itself. The ``block`` columns, if any, divide
+    the edges into separate graphs and are part of the result.
+    """
+    edges = edges.select(*block, *ENDS)
+    large = _large_blocks(edges, block, task_edges)
+    if large.isEmpty():
+        return _label_blocks(edges, block)
+    if not block:
+        return _label_by_contraction(edges, block, task_edges)
+    in_large = staged(edges.join(large, list(block), "left_semi"), "edges")
+    at_once = _label_blocks(edges.join(large, list(block), "left_anti"), block)
+    return at_once.unionByName(_label_by_contraction(in_large, block, task_edges))

@@ -22,21 +22,30 @@ PAIR = ("mmsi_1", "mmsi_2")
 CELL = ("time_bucket", "lat_cell", "lon_cell")
 
 
-def minute_snapshots(
+def mark_snapshots(
     clean: DataFrame, rules: ProximityRules = ProximityRules(), scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Each vessel's earliest clean ping of every time bucket, with its space-time ``CELL``.
+    """Add ``is_snapshot``, which is true for each vessel's earliest ping of every time bucket.
 
-    This reuses the partitioning that cleaning leaves behind.
+    Straight after cleaning this costs no shuffle, so do it before storing clean pings.
     """
-    bucket = F.col("time_bucket")
+    bucket = time_bucket("timestamp", rules.bucket_seconds)
     bucket_before = F.lag(bucket).over(within_slice([*scope, "mmsi"]))
-    return (
-        clean.withColumn("time_bucket", time_bucket("timestamp", rules.bucket_seconds))
-        .withColumn("is_earliest", ~bucket.eqNullSafe(bucket_before))
-        .where("is_earliest")
-        .select(*clean.columns, bucket, *grid_indexes(point(), rules.cell_degrees, "cell"))
-    )
+    return clean.withColumn("is_snapshot", ~bucket.eqNullSafe(bucket_before))
+
+
+def marked_snapshots(marked: DataFrame, rules: ProximityRules = ProximityRules()) -> DataFrame:
+    """The pings that ``mark_snapshots`` has marked, each with its space-time ``CELL``."""
+    bucket = time_bucket("timestamp", rules.bucket_seconds).alias("time_bucket")
+    snapshots = marked.where("is_snapshot").drop("is_snapshot")
+    return snapshots.select("*", bucket, *grid_indexes(point(), rules.cell_degrees, "cell"))
+
+
+def minute_snapshots(
+    clean: DataFrame, rules: ProximityRules = ProximityRules(), scope: Sequence[str] = ()
+) -> DataFrame:
+    """Each vessel's earliest clean ping of every time bucket, with its space-time ``CELL``."""
+    return marked_snapshots(mark_snapshots(clean, rules, scope), rules)
 
 
 def pair_ids() -> list[Column]:
@@ -171,7 +180,7 @@ def nearest_vessels(snapshots: DataFrame, radius_nm: float = 1.0) -> DataFrame:
     """For each snapshot, the number of vessels within ``radius_nm`` and the nearest of them.
 
     Vessels that report the very same position, as misconfigured transmitters do, enter the search
-    as one weighted spot, led by the smallest id. ``snapshots`` is read twice.
+    as one weighted spot, led by the smallest id.
     """
 
     def neighbour(distance: Column, mmsi: Column) -> Column:
@@ -188,7 +197,8 @@ def nearest_vessels(snapshots: DataFrame, radius_nm: float = 1.0) -> DataFrame:
     )
     members = snapshots.select(
         "time_bucket",
-        *PING_CORE,
+        "mmsi",
+        *POSITION,
         F.count("*").over(spot).alias("n_here"),
         F.min("mmsi").over(spot).alias("leader"),
         F.nth_value("mmsi", 2).over(spot).alias("deputy"),

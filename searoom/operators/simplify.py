@@ -6,12 +6,12 @@ large for one task are split by aggregation across the cluster, and the rest ins
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import period_index, seconds_between
 from searoom.functions.geo import east_nm, fix, north_nm
+from searoom.operators.kernels import Columns, map_sorted_groups, take
 from searoom.operators.receptions import POSITION
 from searoom.operators.timeline import stretches
 from searoom.settings import SILENCE_SECONDS
@@ -20,6 +20,7 @@ from searoom.sources.scratch import staged
 TASK_PINGS = 1_000_000
 TRIP = ["mmsi", "segment_no"]
 SPAN = [*TRIP, "origin", "head", "tail"]
+CORNER_SCHEMA = "mmsi bigint, segment_no int, second bigint, latitude double, longitude double"
 
 
 def _trips(clean: DataFrame, gap_seconds: int) -> DataFrame:
@@ -109,10 +110,8 @@ def simplify(
     Trips are numbered as ``segments`` numbers them. ``clean`` is read several times.
     """
 
-    def thin(span: pa.Table) -> pa.Table:
-        ordered = span.sort_by("second")
-        points = ordered["x"].to_numpy() + 1j * ordered["y"].to_numpy()
-        return ordered.take(_corners(points, tolerance_nm))
+    def thin(span: Columns) -> Columns:
+        return take(span, _corners(span["x"] + 1j * span["y"], tolerance_nm))
 
     is_large = F.col("n") > task_pings
     spans = staged(_trips(clean, gap_seconds), "spans")
@@ -128,7 +127,7 @@ def simplify(
         "x",
         "y",
     )
-    corners = pings.groupBy("mmsi", "head", "tail").applyInArrow(thin, pings.schema)
+    corners = map_sorted_groups(pings, ["head", "tail", "mmsi"], ["second"], thin, CORNER_SCHEMA)
     # Neighbouring spans both keep the ping at which they meet.
     timestamp = F.timestamp_seconds("second").alias("timestamp")
     return corners.select(*TRIP, timestamp, *POSITION).distinct()

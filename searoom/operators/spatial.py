@@ -18,18 +18,6 @@ CELL_REACHES = 6
 # Added to every reach, so that floating-point error cannot lose a point on the very edge.
 SLACK = 1e-6
 
-# The most rows that are copied to every executor: some tens of megabytes of grid cells.
-BROADCAST_ROWS = 500_000
-
-
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a join side for broadcast if a count shows it to be small, else for a shuffle join.
-
-    Spark's own size estimates overlook the rows that ``explode`` adds. In a shuffle join,
-    adaptive execution splits the partitions of hot keys.
-    """
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
-
 
 def cell_mates(
     points: DataFrame, cell: Sequence[str], owner: str = "mmsi", block_points: int = BLOCK_POINTS

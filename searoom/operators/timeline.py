@@ -17,6 +17,8 @@ from searoom.functions.clock import SECONDS_PER_HOUR, period_index, seconds_betw
 SLICE_SECONDS = 6 * SECONDS_PER_HOUR
 SLICE = "time_slice"
 
+Continuation = Callable[[Column, Column], Column]
+
 
 def time_slice() -> Column:
     """Number of the slice that holds the row's ``timestamp``."""
@@ -110,12 +112,48 @@ def stretches(
     )
 
 
+def _runs_within_slices(
+    rows: DataFrame, keys: Sequence[str], continues: Continuation, totals: Sequence[str]
+) -> DataFrame:
+    """``runs`` for each slice on its own, from rows that are packed in ``head``.
+
+    Running totals let every row in the middle of a run be dropped after a single window.
+    """
+    in_slice = within_slice(keys)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    head, before, after = F.col("head"), F.col("before"), F.col("after")
+    neighbours = {"before": F.lag(head).over(in_slice), "after": F.lead(head).over(in_slice)}
+    running = {f"running_{name}": F.sum(name).over(so_far) for name in totals}
+    ending = F.struct(head.alias("tail"), after.timestamp.alias("followed_at"), *running)
+    end = F.when(F.col("is_last"), ending).otherwise(F.lead(ending).over(in_slice))
+    return (
+        rows.withColumns({**neighbours, **running})
+        .withColumn("is_first", ~continues(before, head).eqNullSafe(True))
+        .withColumn("is_last", ~continues(head, after).eqNullSafe(True))
+        .where(F.col("is_first") | F.col("is_last"))
+        .withColumn("end", end)
+        .where("is_first")
+        .select(
+            *keys,
+            time_slice().alias(SLICE),
+            F.isnull(before).alias("opens_slice"),
+            head,
+            "end.tail",
+            "end.followed_at",
+            *[
+                (F.col(f"end.running_{name}") - F.col(f"running_{name}") + F.col(name)).alias(name)
+                for name in totals
+            ],
+        )
+    )
+
+
 def runs(
     rows: DataFrame,
     keys: Sequence[str],
     fields: Sequence[str],
-    continues: Callable[[Column, Column], Column],
-    totals: Sequence[str] = (),
+    continues: Continuation,
+    counts: Sequence[str] = (),
 ) -> DataFrame:
     """Merge each key's consecutive rows into longest runs. Timestamps are unique per key.
 
@@ -124,49 +162,32 @@ def runs(
     first and last of a slice can go on beyond it, so only those are brought together per key.
 
     Returns the keys, the structs ``head`` and ``tail`` of the run's first and last row,
-    ``n_rows``, the sum of each column in ``totals``, and ``followed_at``, the timestamp of the
-    key's next row.
+    ``n_rows``, the sum of each integer column in ``counts``, and ``followed_at``, the timestamp
+    of the key's next row.
     """
-
-    def run_number(window: WindowSpec, may_continue: Column) -> Column:
-        goes_on = may_continue & continues(F.col("before"), F.col("head"))
-        return F.count_if(~F.coalesce(goes_on, F.lit(False))).over(window)
-
-    merged = [
-        F.min("head").alias("head"),
-        F.max("tail").alias("tail"),
-        *[F.sum(name).alias(name) for name in ("n_rows", *totals)],
-        F.max_by("followed_at", "tail.timestamp").alias("followed_at"),
-    ]
-
-    in_slice = within_slice(keys)
-    pieces = (
-        rows.select(*keys, "timestamp", *totals, F.struct("timestamp", *fields).alias("head"))
-        .select(
-            "*",
-            F.col("head").alias("tail"),
-            F.lit(1).alias("n_rows"),
-            F.lag("head").over(in_slice).alias("before"),
-            F.lead("timestamp").over(in_slice).alias("followed_at"),
-        )
-        .withColumn("piece_no", run_number(in_slice, F.lit(True)))
-        .groupBy(*keys, time_slice().alias(SLICE), "piece_no")
-        .agg(*merged, F.bool_or(F.isnull("before")).alias("opens_slice"))
-    )
+    totals = ["n_rows", *counts]
+    packed = rows.withColumns({"head": F.struct("timestamp", *fields), "n_rows": F.lit(1)})
 
     # Pieces at the edge of a slice all get a null here; the others stay with their slice.
     inner_slice = F.when(~F.col("opens_slice") & F.isnotnull("followed_at"), F.col(SLICE))
-    together = Window.partitionBy(*keys, "inner_slice").orderBy(SLICE, "piece_no")
+    together = Window.partitionBy(*keys, "inner_slice").orderBy("head")
     neighbours = {
         "before": F.lag("tail").over(together),
         "followed_at": F.coalesce("followed_at", F.lead("head.timestamp").over(together)),
     }
+    goes_on = F.col("opens_slice") & continues(F.col("before"), F.col("head"))
     return (
-        pieces.withColumn("inner_slice", inner_slice)
+        _runs_within_slices(packed, keys, continues, totals)
+        .withColumn("inner_slice", inner_slice)
         .withColumns(neighbours)
-        .withColumn("run_no", run_number(together, F.col("opens_slice")))
+        .withColumn("run_no", F.count_if(~goes_on.eqNullSafe(True)).over(together))
         .groupBy(*keys, "inner_slice", "run_no")
-        .agg(*merged)
+        .agg(
+            F.min("head").alias("head"),
+            F.max("tail").alias("tail"),
+            *[F.sum(name).alias(name) for name in totals],
+            F.max_by("followed_at", "tail.timestamp").alias("followed_at"),
+        )
         .drop("inner_slice", "run_no")
     )
 

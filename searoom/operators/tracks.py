@@ -211,7 +211,7 @@ def stops(
     )
     head, tail = F.col("head"), F.col("tail")
     return (
-        runs(states, ["mmsi"], ["is_still", *POSITION], same_state, totals=["n_declared"])
+        runs(states, ["mmsi"], ["is_still", *POSITION], same_state, counts=["n_declared"])
         .where(head.is_still & (seconds_between(head.timestamp, tail.timestamp) >= min_seconds))
         .select(
             "mmsi",

@@ -8,13 +8,13 @@ tracks as can be sailed. What is too short to be a transmitter and fits no track
 from bisect import bisect
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import SECONDS_PER_HOUR
 from searoom.functions.geo import NM_PER_DEGREE, velocity
 from searoom.functions.geo_numpy import FIX_COLUMNS, SECOND, distances_nm, reaches
+from searoom.operators.kernels import Columns, map_sorted_groups, take
 from searoom.operators.receptions import PING_CORE, POSITION
 from searoom.operators.timeline import SLICE, time_slice
 from searoom.settings import SILENCE_SECONDS, CleaningRules
@@ -33,6 +33,7 @@ MAX_ERRORS = 3.0
 MOTION_COLUMNS = ["latitude_rate", "longitude_rate", "drift_knots"]
 POINT, RATES, DRIFT = slice(0, 2), slice(3, 5), 5
 
+NOTHING = -1
 TRACKLET = ["mmsi", SLICE, "tracklet"]
 FIX_SCHEMA = (
     f"mmsi bigint, {SLICE} bigint, second bigint, latitude double, longitude double, "
@@ -98,26 +99,41 @@ def _assign_tracklets(fixes: np.ndarray, max_knots: float) -> np.ndarray:
 
 def _chain_tracklets(
     heads: np.ndarray, tails: np.ndarray, sizes: np.ndarray, max_knots: float, min_fixes: int
-) -> list[list[int]]:
-    """Group tracklets, given in order of their start, into tracks. The largest choose first."""
-
-    def detour_nm(track: list[int], tracklet: int) -> float:
-        place = bisect(track, tracklet)
-        way = [*track[max(place - 1, 0) : place], tracklet, *track[place : place + 1]]
-        departures, arrivals = tails[way[:-1]], heads[way[1:]]
-        can_be_sailed = reaches(departures, arrivals, max_knots).all()
-        return distances_nm(departures, arrivals).min() if can_be_sailed else np.inf
-
-    # Tracklets that can stand alone go in time order, so that each meets its true predecessor.
-    tracks = []
-    for tracklet in np.argsort(-np.minimum(sizes, min_fixes), kind="stable"):
-        detours = [detour_nm(track, tracklet) for track in tracks]
-        if min(detours, default=np.inf) < np.inf:
-            track = tracks[np.argmin(detours)]
-            track.insert(bisect(track, tracklet), tracklet)
-        elif sizes[tracklet] >= min_fixes or not tracks:
-            tracks.append([tracklet])
-    return sorted(tracks)
+) -> np.ndarray:
+    """The track of each tracklet, counted from 1, or 0. Tracklets come in order of their start.
+
+    The tracks are founded on the long tracklets alone. A second sweep fits the short ones in.
+    """
+
+    def links_nm(earlier: np.ndarray | int, later: np.ndarray | int) -> np.ndarray:
+        """Infinite where the link cannot be sailed, and NaN where one side is ``NOTHING``."""
+        start, end = tails[earlier], heads[later]
+        length = np.where(reaches(start, end, max_knots), distances_nm(start, end), np.inf)
+        return np.where((earlier == NOTHING) | (later == NOTHING), np.nan, length)
+
+    track_of, successor = np.full((2, len(sizes)), NOTHING)
+    firsts, lasts = [], np.empty(0, int)
+    founders = np.flatnonzero(sizes >= min_fixes)
+    for tracklet in founders if len(founders) else [sizes.argmax()]:
+        lengths = links_nm(lasts, tracklet)
+        if lengths.min(initial=np.inf) < np.inf:
+            track_of[tracklet] = track = lengths.argmin()
+            successor[lasts[track]] = lasts[track] = tracklet
+        else:
+            track_of[tracklet] = len(firsts)
+            firsts, lasts = [*firsts, tracklet], np.append(lasts, tracklet)
+
+    behind, ahead = np.full(len(firsts), NOTHING), np.array(firsts)
+    for tracklet, track in enumerate(track_of):
+        if track != NOTHING:
+            behind[track], ahead[track] = tracklet, successor[tracklet]
+            continue
+        arriving, leaving = links_nm(behind, tracklet), links_nm(tracklet, ahead)
+        fits = np.fmax(arriving, leaving) < np.inf
+        if fits.any():
+            track_of[tracklet] = np.where(fits, np.fmin(arriving, leaving), np.inf).argmin()
+            behind[track_of[tracklet]] = tracklet
+    return track_of + 1
 
 
 def split_shared_ids(
@@ -132,38 +148,30 @@ def split_shared_ids(
     """
     max_knots = rules.max_speed_knots
 
-    def find_tracklets(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("second", *POSITION)])
+    def find_tracklets(rows: Columns) -> Columns:
         fixes = np.column_stack([rows[name] for name in FIX_COLUMNS + MOTION_COLUMNS])
         originals = _without_echoes(fixes)
-        return (
-            rows.select(["mmsi", SLICE, "second", *POSITION])
-            .take(originals)
-            .append_column("n_copies", [np.add.reduceat(rows["n_copies"].to_numpy(), originals)])
-            .append_column("tracklet", [_assign_tracklets(fixes[originals], max_knots)])
-        )
-
-    def find_tracks(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(SLICE, "ascending"), ("tracklet", "ascending")])
-        heads, tails = (np.array(rows[end].to_pylist()) for end in ("head", "tail"))
-        tracks = _chain_tracklets(heads, tails, rows["size"].to_numpy(), max_knots, min_fixes)
-        numbers = np.zeros(len(rows), np.int32)
-        for number, track in enumerate(tracks, start=1):
-            numbers[track] = number
-        return (
-            rows.select(TRACKLET)
-            .append_column("transmitter", [numbers])
-            .append_column("n_transmitters", [np.full_like(numbers, len(tracks))])
-        )
-
-    slices = _motions(pings, max_knots).groupBy("mmsi", SLICE)
-    fixes = staged(slices.applyInArrow(find_tracklets, FIX_SCHEMA), "tracklets")
+        return take(rows, originals) | {
+            "n_copies": np.add.reduceat(rows["n_copies"], originals),
+            "tracklet": _assign_tracklets(fixes[originals], max_knots),
+        }
+
+    def find_tracks(rows: Columns) -> Columns:
+        heads = np.column_stack([rows[f"head_{name}"] for name in FIX_COLUMNS])
+        tails = np.column_stack([rows[f"tail_{name}"] for name in FIX_COLUMNS])
+        numbers = _chain_tracklets(heads, tails, rows["size"], max_knots, min_fixes)
+        return rows | {"transmitter": numbers, "n_transmitters": np.full_like(numbers, numbers.max())}
+
+    motions = _motions(pings, max_knots)
+    order = ["second", *POSITION]
+    fixes = map_sorted_groups(motions, ["mmsi", SLICE], order, find_tracklets, FIX_SCHEMA)
+    fixes = staged(fixes, "tracklets")
     ends = fixes.groupBy(TRACKLET).agg(
-        F.min_by(F.array(*FIX_COLUMNS), "second").alias("head"),
-        F.max_by(F.array(*FIX_COLUMNS), "second").alias("tail"),
+        *[F.min_by(name, "second").alias(f"head_{name}") for name in FIX_COLUMNS],
+        *[F.max_by(name, "second").alias(f"tail_{name}") for name in FIX_COLUMNS],
         F.count("*").alias("size"),
     )
-    tracks = ends.groupBy("mmsi").applyInArrow(find_tracks, TRACK_SCHEMA)
+    tracks = map_sorted_groups(ends, ["mmsi"], [SLICE, "tracklet"], find_tracks, TRACK_SCHEMA)
     return fixes.join(tracks, TRACKLET).select(
         "mmsi",
         F.timestamp_seconds("second").alias("timestamp"),

@@ -23,6 +23,11 @@ def exclude_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_stationary_pings(load(spark, data_dir, "pings"))
 
 
+def attach_median_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ping with the exact median speed of its vessel, to compare its own speed with."""
+    return cleaning.with_median_speed(load(spark, data_dir, "pings"))
+
+
 def moving_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pings that vessels which mostly move sent while under way."""
     return cleaning.keep_moving_vessels(load(spark, data_dir, "pings"))

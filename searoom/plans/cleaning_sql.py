@@ -15,6 +15,9 @@ EXCLUDE_SHIP_TYPES = f"SELECT * FROM pings WHERE {IS_ORDINARY}"
 
 EXCLUDE_STATUSES = f"SELECT * FROM pings WHERE NOT {IS_STATIONARY}"
 
+ATTACH_MEDIAN_SPEED = """
+SELECT *, quantile_disc(sog, 0.5) OVER (PARTITION BY mmsi) AS median_sog FROM pings"""
+
 MOVING_VESSELS = moving("pings")
 
 MIN_TRACK_LENGTH = "SELECT * FROM pings QUALIFY count(*) OVER (PARTITION BY mmsi) >= 3"

@@ -20,21 +20,21 @@ from searoom.sources.tables import load
 
 def interpolated_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close each pair really came, with both tracks compared at the same instants."""
-    clean = stages.staged_clean(spark, data_dir)
-    events = staged(stages.pair_events(clean), "events")
+    clean, candidates = stages.clean_and_candidates(spark, data_dir)
+    events = staged(encounters.closest_per_pair(candidates), "events")
     return approach.interpolated_approach(events, trajectories.tracks_around(events, clean))
 
 
 def encounter_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pair met head-on, crossing or on parallel courses at its closest event."""
-    clean = stages.clean(spark, data_dir, "cog", "heading")
-    return approach.meeting_geometry(stages.pair_events(clean, "cog", "heading"))
+    candidates = stages.candidates(spark, data_dir, "cog", "heading")
+    return approach.meeting_geometry(encounters.closest_per_pair(candidates))
 
 
 def track_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike each pair's paths were around its closest event: companions or passers-by."""
-    clean = stages.staged_clean(spark, data_dir)
-    around = trajectories.tracks_around(stages.pair_events(clean), clean)
+    clean, candidates = stages.clean_and_candidates(spark, data_dir)
+    around = trajectories.tracks_around(encounters.closest_per_pair(candidates), clean)
     return similarity.path_similarity(around).drop("event_timestamp")
 
 
@@ -67,13 +67,8 @@ def incident_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_detection_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the proximity search finds each reported incident, and if not, why."""
-    clean = stages.staged_clean(spark, data_dir)
-    return incidents.detection_check(
-        load(spark, data_dir, "incident_reports"),
-        load(spark, data_dir, "pings"),
-        clean,
-        proximity.find_candidates(proximity.minute_snapshots(clean)),
-    )
+    reports, pings = load(spark, data_dir, "incident_reports"), load(spark, data_dir, "pings")
+    return incidents.detection_check(reports, pings, *stages.clean_and_candidates(spark, data_dir))
 
 
 def incident_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from searoom.jobs.analysis import analyse, report_map
 from searoom.operators import encounters, proximity, trajectories
+from searoom.operators.encounters import EVENT_RECORD
 from searoom.operators.receptions import POSITION
 from searoom.plans import stages
 from searoom.sources.scratch import scratch_folder, staged
@@ -43,10 +44,14 @@ def best_pair_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return encounters.events_of_best_pair(candidates)
 
 
+def primary_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event of ``closest_encounter`` alone: one lazy plan that reports and stores nothing."""
+    return encounters.primary_event(stages.candidates(spark, data_dir, "name"))
+
+
 def event_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vessels' clean pings, in order, for ten minutes either side of the closest event."""
-    clean = stages.staged_clean(spark, data_dir, "sog", "name")
-    candidates = proximity.find_candidates(proximity.minute_snapshots(clean), carry=["name"])
+    clean, candidates = stages.clean_and_candidates(spark, data_dir, "sog", "name")
     around = trajectories.tracks_around(F.broadcast(encounters.primary_event(candidates)), clean)
     return trajectories.in_sequence(around).select(
         "seq", "event_timestamp", "timestamp", "mmsi", "name", *POSITION, "sog"
@@ -55,14 +60,14 @@ def event_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_closest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest event of every pair of vessels that met."""
-    events = stages.pair_events(stages.clean(spark, data_dir, "name"), "name")
-    return events.select(*encounters.EVENT_RECORD)
+    events = encounters.closest_per_pair(stages.candidates(spark, data_dir, "name"))
+    return events.select(*EVENT_RECORD)
 
 
 def encounter_polylines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both track lines around every pair's closest event, also saved as line-delimited GeoJSON."""
-    clean = stages.staged_clean(spark, data_dir, "name")
-    around = trajectories.tracks_around(stages.pair_events(clean, "name"), clean)
+    clean, candidates = stages.clean_and_candidates(spark, data_dir, "name")
+    around = trajectories.tracks_around(encounters.closest_per_pair(candidates), clean)
     lines = staged(trajectories.polylines(around), "polylines")
     trajectories.polyline_features(lines).write.text(f"{scratch_folder(spark, 'map')}/polylines")
     return lines.select(
@@ -77,6 +82,14 @@ def encounter_polylines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def map_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled map features of every pair's closest event, so that any can be looked at."""
+    clean, candidates = stages.clean_and_candidates(spark, data_dir, "sog", "name")
+    events = staged(encounters.closest_per_pair(candidates.select(*EVENT_RECORD)), "events")
+    around = staged(trajectories.tracks_around(events, clean), "trajectories")
+    return trajectories.map_features(events, around)
+
+
 def daily_closest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty closest vessel pairs of each UTC day."""
     return encounters.daily_leaderboards(stages.candidates(spark, data_dir))

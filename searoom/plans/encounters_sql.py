@@ -11,7 +11,7 @@ from searoom.plans.stages_sql import (
     utc_date,
 )
 
-CLOSEST_ENCOUNTER = f"{ANALYSIS} SELECT {EVENT_COLUMNS} FROM primary_event"
+CLOSEST_ENCOUNTER = PRIMARY_EVENT = f"{ANALYSIS} SELECT {EVENT_COLUMNS} FROM primary_event"
 
 ENCOUNTER_SUMMARY = f"{ANALYSIS} SELECT * FROM encounters"
 

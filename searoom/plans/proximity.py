@@ -12,6 +12,11 @@ def same_cell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.same_cell_pairs(stages.snapshots(spark, data_dir, "name"), carry=["name"])
 
 
+def pair_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same-cell pairs that pass the cheap test in degrees, and so have their distance taken."""
+    return proximity.within_box(same_cell_pairs(spark, data_dir))
+
+
 def proximity_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving vessels that were 0.01 to 0.1 NM apart in the same minute and grid cell."""
     return stages.candidates(spark, data_dir, "name")

@@ -12,6 +12,8 @@ _SIDES = """
 
 SAME_CELL_PAIRS = f"{ANALYSIS} SELECT {_SIDES} FROM cell_pairs"
 
+PAIR_BOX = f"{SAME_CELL_PAIRS} WHERE in_box"
+
 PROXIMITY_CANDIDATES = f"""{ANALYSIS}
 SELECT {_SIDES}, pair_distance_nm, event_timestamp, event_latitude, event_longitude
 FROM candidates"""

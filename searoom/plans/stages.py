@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.operators.cleaning import clean_tracks
-from searoom.operators.encounters import EVENT_POSITION, closest_per_pair
-from searoom.operators.proximity import find_candidates, minute_snapshots
+from searoom.operators.proximity import (
+    find_candidates,
+    mark_snapshots,
+    marked_snapshots,
+    minute_snapshots,
+)
 from searoom.operators.receptions import unique_pings
 from searoom.sources.scratch import staged
 from searoom.sources.tables import load
@@ -20,11 +24,6 @@ def clean(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return clean_tracks(load(spark, data_dir, "pings"), keep=keep)
 
 
-def staged_clean(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The clean pings, computed once for a query that reads them several times."""
-    return staged(clean(spark, data_dir, *keep), "clean")
-
-
 def snapshots(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """One clean ping per vessel and minute."""
     return minute_snapshots(clean(spark, data_dir, *keep))
@@ -35,8 +34,9 @@ def candidates(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return find_candidates(snapshots(spark, data_dir, *keep), carry=keep)
 
 
-def pair_events(clean_pings: DataFrame, *keep: str) -> DataFrame:
-    """The closest candidate of every vessel pair among some clean pings."""
-    found = find_candidates(minute_snapshots(clean_pings), carry=keep)
-    sides = [f"{name}_{side}" for name in keep for side in (1, 2)]
-    return closest_per_pair(found, carry=[*EVENT_POSITION, *sides])
+def clean_and_candidates(
+    spark: SparkSession, data_dir: str, *keep: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both of these, from a single run of cleaning."""
+    marked = staged(mark_snapshots(clean(spark, data_dir, *keep)), "clean")
+    return marked.drop("is_snapshot"), find_candidates(marked_snapshots(marked), carry=keep)

@@ -5,9 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from searoom.operators import simplify, tracks
 from searoom.operators.receptions import POSITION
 from searoom.plans import stages
+from searoom.sources.scratch import staged
 from searoom.sources.tables import load
 
 
+def previous_ping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw ping with the time and position of the vessel's previous one."""
+    return tracks.previous_pings(load(spark, data_dir, "pings"))
+
+
 def step_kinematics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw ping with the time, distance and implied speed since the vessel's previous one."""
     return tracks.step_kinematics(load(spark, data_dir, "pings"))
@@ -42,7 +48,7 @@ def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few pings of each trip that draw it to within 0.05 NM."""
-    return simplify.simplify(stages.staged_clean(spark, data_dir))
+    return simplify.simplify(staged(stages.clean(spark, data_dir), "clean"))
 
 
 def vessel_stops(spark: SparkSession, data_dir: str) -> DataFrame:

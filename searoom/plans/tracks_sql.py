@@ -10,14 +10,16 @@ from searoom.plans.stages_sql import (
     wrapped,
 )
 
+PREVIOUS_PING = """
+SELECT mmsi, timestamp, latitude, longitude, lag(timestamp) OVER track AS prev_timestamp,
+    lag(latitude) OVER track AS prev_latitude, lag(longitude) OVER track AS prev_longitude
+FROM pings WINDOW track AS (PARTITION BY mmsi ORDER BY timestamp, latitude, longitude)"""
+
 STEP_KINEMATICS = f"""
 SELECT *, CAST({seconds("prev_timestamp", "timestamp")} AS DOUBLE) AS delta_seconds,
     {distance("prev_latitude", "prev_longitude", "latitude", "longitude")} AS step_distance_nm,
     step_distance_nm / (nullif(delta_seconds, 0) / 3600) AS implied_speed_knots
-FROM (
-    SELECT mmsi, timestamp, latitude, longitude, lag(timestamp) OVER track AS prev_timestamp,
-        lag(latitude) OVER track AS prev_latitude, lag(longitude) OVER track AS prev_longitude
-    FROM pings WINDOW track AS (PARTITION BY mmsi ORDER BY timestamp, latitude, longitude))"""
+FROM ({PREVIOUS_PING})"""
 
 MINUTE_SNAPSHOTS = f"""{ANALYSIS}
 SELECT mmsi, time_bucket, timestamp, latitude, longitude, name, sog, lat_cell, lon_cell

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 from itertools import combinations
 
@@ -75,6 +76,40 @@ def frechet_nm(first: list[dict], second: list[dict]) -> float:
     return best[len(first) - 1, len(second) - 1]
 
 
+def map_features(pings: list[dict]) -> list[dict]:
+    """The features for pings in time order, each of which also holds its event's columns."""
+
+    def shown(value: float | None, places: int) -> Decimal | str:
+        step = Decimal(10) ** -places
+        return "unknown" if value is None else Decimal(str(value)).quantize(step, ROUND_HALF_UP)
+
+    def vessel(event: dict, side: int) -> str:
+        name = event[f"name_{side}"]
+        return f"{'unknown' if name is None else name} ({event[f'mmsi_{side}']})"
+
+    features = []
+    for (mmsi_1, _, mmsi), track in grouped(pings, "mmsi_1", "mmsi_2", "mmsi").items():
+        first = {**track[0], "n_points": 1}
+        who = vessel(first, 1 if mmsi == mmsi_1 else 2)
+        features.append({**first, "kind": "start", "label": None})
+        features.append({**first, "kind": "track", "label": who, "n_points": len(track)})
+        for ping in track:
+            label = (
+                f"Vessel: {who}\nTime: {ping['timestamp']:%F %T}\n"
+                f"Lat/Lon: ({shown(ping['latitude'], 6)}, {shown(ping['longitude'], 6)})\n"
+                f"SOG: {shown(ping['sog'], 2)} kn"
+            )
+            features.append({**ping, "kind": "ping", "label": label, "n_points": 1})
+        if mmsi == mmsi_1:
+            label = (
+                f"Collision/proximity time: {first['event_timestamp']:%F %T}\nVessel 1: {who}\n"
+                f"Vessel 2: {vessel(first, 2)}\nDistance: {shown(first['pair_distance_nm'], 4)} nm"
+            )
+            fix = {name: first[f"event_{name}"] for name in ("timestamp", "latitude", "longitude")}
+            features.append({**first, **fix, "kind": "event", "label": label})
+    return features
+
+
 def components(edges: list[tuple[int, int]]) -> dict[int, int]:
     labels = {node: node for edge in edges for node in edge}
     while any(labels[one] != labels[other] for one, other in edges):

@@ -8,7 +8,10 @@ import pytest
 from searoom import cli
 from searoom.jobs.analysis import analyse, report_map
 from searoom.operators import trajectories
-from searoom.plans import stages
+from searoom.operators.proximity import find_candidates, minute_snapshots
+from searoom.plans import encounters, stages_sql
+from tests import brute_force
+from tests.comparison import assert_same_records, run_sql
 from tests.made_up import HEADER, at, ping, ping_table, rows
 
 # Vessel 2 passes vessel 1, but has only one ping within ten minutes of that.
@@ -68,6 +71,20 @@ def test_the_report_logs_its_findings_and_replaces_the_map(spark, tmp_path, capl
         assert feature["geometry"] == (line if row["n_points"] > 1 else single)
 
 
+@pytest.mark.parametrize(
+    "query, events",
+    [(encounters.encounter_map_report, "primary_event"), (encounters.map_features, "pair_events")],
+)
+def test_map_features_match_brute_force(spark, data_dir, query, events):
+    sql = f"""{stages_sql.ANALYSIS} SELECT {stages_sql.EVENT_COLUMNS}, p.*
+        FROM {stages_sql.around(events)} ORDER BY timestamp"""
+    pings = run_sql(sql, data_dir).to_pylist()
+    features = query(spark, data_dir)
+    assert_same_records(features.drop("feature"), brute_force.map_features(pings))
+    for row in rows(features):
+        assert json.loads(row["feature"])["properties"]["label"] == row["label"]
+
+
 def test_without_an_event_the_report_says_so_and_writes_no_map(spark, tmp_path, caplog):
     output = tmp_path / "new" / "folder"
     with caplog.at_level(logging.INFO, "searoom"):
@@ -86,7 +103,8 @@ def test_pings_without_names_and_types_can_be_analysed(spark, tmp_path):
 
 def test_polylines_become_geojson_with_longitude_first(spark):
     clean = ping_table(spark, MEETING[:6])
-    lines = trajectories.polylines(trajectories.tracks_around(stages.pair_events(clean, "name"), clean))
+    events = find_candidates(minute_snapshots(clean), carry=["name"])
+    lines = trajectories.polylines(trajectories.tracks_around(events, clean))
     (feature,) = trajectories.polyline_features(lines.where("mmsi = 1")).first()
     assert json.loads(feature)["geometry"]["coordinates"] == [[14.245, 55.224], [14.245, 55.225]]
     assert json.loads(feature)["properties"]["event_timestamp"] == "2021-12-22T00:00:05.000Z"

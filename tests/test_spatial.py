@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searoom import Circle
-from searoom.operators import geofences, spatial
+from searoom.operators import geofences, joins, spatial
 from searoom.plans.ingest import geofence_radius
 from searoom.sources.stored import small_table
 from searoom.sources.tables import SCHEMAS
@@ -90,7 +90,7 @@ def test_the_grid_of_circles_loses_nothing(spark, pings_around_circles):
 
 @pytest.mark.parametrize("max_rows, join", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_only_a_side_that_is_known_to_be_small_is_broadcast(spark, capsys, max_rows, join):
-    spark.range(10**9).join(spatial.broadcast_if_small(spark.range(10), max_rows), "id").explain()
+    spark.range(10**9).join(joins.broadcast_if_small(spark.range(10), max_rows), "id").explain()
     assert join in capsys.readouterr().out
 
 
