@@ -49,7 +49,9 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> int:
     """Report the closest encounters among the stored pings."""
-    analyse(spark, options.ping_dir, *_rules(options))
+    analysis = analyse(spark, options.ping_dir, *_rules(options))
+    if options.output_dir:
+        analysis.save(options.output_dir)
     return 0
 
 
@@ -102,7 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, reading)
     watch.add_argument("checkpoint_dir", help="folder in which the stream records its progress")
     watch.add_argument("--every", help="such as '5 minutes'; without it, catch up once and stop")
-    command("analyse", _analyse, searching)
+    analysis = command("analyse", _analyse, searching)
+    analysis.add_argument("--output-dir", help="new folder for the event and its trajectory")
     report = command("report", _report, searching)
     report.add_argument("output_dir", help="folder for the map")
     report.add_argument("--map-name", default=MAP_NAME, help="file name of the map")

@@ -36,6 +36,11 @@ class Analysis:
         """Whether any two vessels came close."""
         return bool(self.leaderboard)
 
+    def save(self, output_dir: str) -> None:
+        """Write the event and its trajectory as two new Parquet tables under a folder."""
+        self.event.write.parquet(f"{output_dir}/event")
+        self.trajectory.write.parquet(f"{output_dir}/trajectory")
+
 
 @dataclass(frozen=True)
 class MapReport:

@@ -126,6 +126,11 @@ def score_collisions(
     return scored.where(~is_past).drop("occurred_at")
 
 
+def _speed_band(knots: Column) -> Column:
+    """Speeds by powers of two. Any number of pings then makes only a few different examples."""
+    return F.floor(F.log2(1 + 4 * F.abs(knots)))
+
+
 def score_stationary(
     unique: DataFrame,
     trained_until: datetime,
@@ -146,14 +151,13 @@ def score_stationary(
         "speed_arriving": speed_knots(F.lag(fix()).over(in_order), fix()),
         "speed_leaving": speed_knots(fix(), F.lead(fix()).over(in_order)),
         "speed_made_good": speed_knots(F.first(fix()).over(context), F.last(fix()).over(context)),
-        "pings_nearby": F.count("*").over(context),
     }
     examples = unique.select(
         "mmsi",
         "timestamp",
         is_declared_stationary(rules).alias("is_stationary"),
-        *[feature.alias(name) for name, feature in features.items()],
+        *[_speed_band(knots).alias(name) for name, knots in features.items()],
     )
     is_past = F.col("timestamp") < trained_until
-    scored = score_held_out(examples, list(features), "is_stationary", is_past, trees=8, depth=5)
+    scored = score_held_out(examples, list(features), "is_stationary", is_past)
     return scored.where(~is_past)

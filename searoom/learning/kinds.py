@@ -1,16 +1,15 @@
 """Clustering meetings, to separate brief passes from routine work alongside without any labels."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import seconds_between
-from searoom.learning.scoring import SEED
+from searoom.learning.scoring import SEED, weighted_examples
 from searoom.operators.encounters import episodes
 from searoom.operators.proximity import PAIR
-from searoom.sources.scratch import staged
+from searoom.sources.scratch import cached, staged
 
 FEATURES = ["log_duration", "min_distance", "mean_sog"]
 
@@ -35,11 +34,13 @@ def cluster_episodes(candidates: DataFrame, clusters: int = 4) -> DataFrame:
     examples = staged(episode_features(candidates), "episodes")
     if examples.isEmpty():
         return examples.withColumn("cluster", F.lit(0))
-    stages = [
-        VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-        # The block solver fails if there are fewer different points than clusters.
-        KMeans(k=clusters, solver="row", tol=0.01, seed=SEED, predictionCol="cluster"),
-    ]
-    clustered = Pipeline(stages=stages).fit(examples).transform(examples)
-    return clustered.select(*examples.columns, "cluster")
+    spread = F.struct(*[F.stddev_pop(name).alias(name) for name in FEATURES])
+    # Distances do not depend on the means, so dividing by the spread is all that is needed.
+    scales = [1 / value if value else 0.0 for value in examples.agg(spread).first()[0]]
+    vector = F.array(*[F.col(name) * scale for name, scale in zip(FEATURES, scales)])
+    scaled = examples.withColumn("features", array_to_vector(vector.cast("array<float>")))
+    # The default solver fails if there are fewer different points than clusters.
+    means = KMeans(k=clusters, solver="row", tol=0.01, weightCol="weight", seed=SEED)
+    with cached(weighted_examples(scaled, ["features"])) as training:
+        model = means.fit(training)
+    return model.transform(scaled).select(*examples.columns, F.col("prediction").alias("cluster"))

@@ -69,10 +69,11 @@ class LaneRules:
     max_width_nm: float = 2.25
     min_contrast: float = 2.0
     # Consecutive sections of a lane lie at most this far apart in place and in course.
-    max_link_nm: float = 10.0
+    max_link_nm: float = 18.0
     max_turn_degrees: float = 60.0
     min_sections: int = 4
-    # Lanes cross where their sections lie this close, at no less than this angle.
+    # Lanes cross where their sections lie this close, at no less than this angle. They join or
+    # part where a side link of up to twice that length leads from one to the other.
     junction_nm: float = 2.0
     min_crossing_degrees: float = 15.0
 
@@ -219,14 +220,13 @@ def _links(transits: DataFrame, sections: DataFrame, rules: LaneRules) -> DataFr
     return (
         with_recent_previous(visited, ["mmsi"], here, 2 * SILENCE_SECONDS)
         .where(previous.section != F.col("section"))
-        .where(distance_nm(previous, point()) <= rules.max_link_nm)
         .where(F.abs(wrap_degrees(previous.course - F.col("course"))) <= rules.max_turn_degrees)
         .groupBy(previous.section.alias("source"), F.col("section").alias("target"))
-        .count()
-        .where(F.col("count") > 1)
+        .agg(F.count("*").alias("count"), F.min(distance_nm(previous, point())).alias("length_nm"))
+        .where((F.col("count") > 1) & (F.col("length_nm") <= rules.max_link_nm))
         .withColumns({"way_out": is_busiest("source"), "way_in": is_busiest("target")})
         .where(F.col("way_out") | F.col("way_in"))
-        .select(*ENDS, (F.col("way_out") & F.col("way_in")).alias("is_main"))
+        .select(*ENDS, "length_nm", (F.col("way_out") & F.col("way_in")).alias("is_main"))
     )
 
 
@@ -262,7 +262,7 @@ def _junction_sections(placed: DataFrame, links: DataFrame, rules: LaneRules) ->
         .where(angle.between(rules.min_crossing_degrees, 180 - rules.min_crossing_degrees))
         .select(a.section.alias("source"), b.section.alias("target"))
     )
-    branches = links.where(~F.col("is_main"))
+    branches = links.where(~F.col("is_main") & (F.col("length_nm") <= 2 * rules.junction_nm))
     for end in ENDS:
         branches = branches.join(placed.select("section", "lane_id").toDF(end, f"{end}_lane"), end)
     branching = branches.where(F.col("source_lane") != F.col("target_lane")).select(*ENDS)

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.sources.scratch import staged
+from searoom.sources.scratch import cached, staged
 
 # Features are never negative, so trees can split the missing ones off by this value.
 MISSING = -1.0
@@ -17,29 +16,37 @@ UNINFORMED_SCORE = 0.5
 SEED = 7
 
 
+def weighted_examples(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The different examples, each with its count as ``weight``, in a reproducible order.
+
+    Spark's learners draw random numbers per partition and row. With that order fixed, the same
+    examples give the same model however they were stored.
+    """
+    partitions = examples.sparkSession.sparkContext.defaultParallelism
+    counted = examples.groupBy(*columns).agg(F.count("*").alias("weight"))
+    return counted.repartition(partitions, *columns).sortWithinPartitions(*columns)
+
+
 def score_held_out(
-    examples: DataFrame,
-    features: Sequence[str],
-    label: str,
-    may_train: Column,
-    trees: int = 60,
-    depth: int = 6,
+    examples: DataFrame, features: Sequence[str], label: str, may_train: Column
 ) -> DataFrame:
     """Fit a random forest to the labelled examples where ``may_train``, and score all others.
 
     ``label`` is a boolean column, null where unknown. The result has a ``score`` in [0, 1] in
     place of the features. If training lacks one of the classes, all scores are equal.
     """
-    numeric = {name: F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in features}
+    numeric = {name: F.coalesce(name, F.lit(MISSING)).cast("float") for name in features}
     examples = staged(examples.withColumns(numeric), "examples")
     is_training = may_train & F.isnotnull(label)
-    training, held_out = examples.where(is_training), examples.where(~is_training)
+    labelled = examples.where(is_training).withColumn("label", F.col(label).cast("double"))
+    held_out = examples.where(~is_training)
     columns = [name for name in examples.columns if name not in features]
-    if training.select(label).distinct().count() < 2:
-        return held_out.select(*columns, F.lit(UNINFORMED_SCORE).alias("score"))
 
     vectors = VectorAssembler(inputCols=list(features), outputCol="features")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=SEED)
-    labelled = training.withColumn("label", F.col(label).cast("double"))
-    scored = Pipeline(stages=[vectors, forest]).fit(labelled).transform(held_out)
+    with cached(vectors.transform(weighted_examples(labelled, [*features, "label"]))) as training:
+        if training.select("label").distinct().count() < 2:
+            return held_out.select(*columns, F.lit(UNINFORMED_SCORE).alias("score"))
+        forest = RandomForestClassifier(numTrees=40, maxDepth=5, weightCol="weight", seed=SEED)
+        model = forest.fit(training)
+    scored = model.transform(vectors.transform(held_out))
     return scored.select(*columns, vector_to_array(F.col("probability"))[1].alias("score"))

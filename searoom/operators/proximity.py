@@ -17,6 +17,7 @@ from searoom.operators.receptions import PING_CORE, POSITION
 from searoom.operators.spatial import cell_mates, pairs_within
 from searoom.operators.timeline import within_slice
 from searoom.settings import ProximityRules
+from searoom.sources.scratch import staged
 
 PAIR = ("mmsi_1", "mmsi_2")
 CELL = ("time_bucket", "lat_cell", "lon_cell")
@@ -203,6 +204,7 @@ def nearest_vessels(snapshots: DataFrame, radius_nm: float = 1.0) -> DataFrame:
         F.min("mmsi").over(spot).alias("leader"),
         F.nth_value("mmsi", 2).over(spot).alias("deputy"),
     )
+    members = staged(members, "spots")
     is_leader = F.col("mmsi") == F.col("leader")
     spots = members.where(is_leader).drop("leader", "deputy")
 

@@ -5,14 +5,15 @@ starts a new one. Then, per vessel and from their two ends alone, tracklets are
 tracks as can be sailed. What is too short to be a transmitter and fits no track is a GPS glitch.
 """
 
-from bisect import bisect
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import SECONDS_PER_HOUR
-from searoom.functions.geo import NM_PER_DEGREE, velocity
+from searoom.functions.geo import NM_PER_DEGREE, distance_nm, point, velocity
 from searoom.functions.geo_numpy import FIX_COLUMNS, SECOND, distances_nm, reaches
 from searoom.operators.kernels import Columns, map_sorted_groups, take
 from searoom.operators.receptions import PING_CORE, POSITION
@@ -29,17 +30,25 @@ BLIND_DRIFT_KNOTS = 20.0
 # A fix this many expected errors from a prediction does not belong to that tracklet.
 MAX_ERRORS = 3.0
 
+# A track that hops by no more than it could sail in this time has not changed transmitter. Its
+# fixes count as glitches until they are within reach again.
+GRACE_SECONDS = 300
+
 # Beside its fix, the kernels hold each ping's motion: degrees per hour, and the drift.
 MOTION_COLUMNS = ["latitude_rate", "longitude_rate", "drift_knots"]
 POINT, RATES, DRIFT = slice(0, 2), slice(3, 5), 5
 
+PIECES_AT_ONCE = 32
 NOTHING = -1
 TRACKLET = ["mmsi", SLICE, "tracklet"]
 FIX_SCHEMA = (
     f"mmsi bigint, {SLICE} bigint, second bigint, latitude double, longitude double, "
     "n_copies bigint, tracklet int"
 )
-TRACK_SCHEMA = f"mmsi bigint, {SLICE} bigint, tracklet int, transmitter int, n_transmitters int"
+TRACK_SCHEMA = (
+    f"mmsi bigint, {SLICE} bigint, tracklet int, transmitter int, n_transmitters int, "
+    "from_latitude double, from_longitude double, from_second double"
+)
 
 
 def _motions(pings: DataFrame, max_knots: float) -> DataFrame:
@@ -71,69 +80,105 @@ def _without_echoes(fixes: np.ndarray) -> np.ndarray:
 
 def _surprise(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many expected errors each end lies from its start's prediction, and that error in NM."""
-    hours = (ends[..., SECOND] - starts[:, SECOND]) / SECONDS_PER_HOUR
-    predicted = starts[:, POINT] + starts[:, RATES] * hours[:, None]
-    expected_nm = FIX_ERROR_NM + starts[:, DRIFT] * hours
+    hours = np.abs(ends[..., SECOND] - starts[..., SECOND]) / SECONDS_PER_HOUR
+    predicted = starts[..., POINT] + starts[..., RATES] * hours[..., None]
+    expected_nm = FIX_ERROR_NM + starts[..., DRIFT] * hours
     return distances_nm(predicted, ends) / expected_nm, expected_nm
 
 
-def _assign_tracklets(fixes: np.ndarray, max_knots: float) -> np.ndarray:
-    """A tracklet number for each of one slice's fixes, which are in time order."""
-    earlier, later = fixes[:-1], fixes[1:]
-    plainly_follows = reaches(earlier, later, max_knots) & (_surprise(earlier, later)[0] <= 1)
-    starts = np.flatnonzero(np.append(True, ~plainly_follows))
+def _link_costs(starts: np.ndarray, ends: np.ndarray, max_knots: float) -> np.ndarray:
+    """How unlikely it is that each end continues its start; infinite if it cannot.
 
-    numbers, open_ends = np.empty(len(fixes), np.int32), np.empty(0, int)
-    for start, stop in zip(starts, [*starts[1:], len(fixes)]):
-        open_ends = open_ends[fixes[open_ends, SECOND] >= fixes[start, SECOND] - SILENCE_SECONDS]
-        errors, expected_nm = _surprise(fixes[open_ends], fixes[start])
-        fits = reaches(fixes[open_ends], fixes[start], max_knots) & (errors <= MAX_ERRORS)
-        if fits.any():
-            # Heavy-tailed likelihood: a sharp turn of a fresh tracklet beats a vague old one.
-            best = np.where(fits, expected_nm * (1 + errors**2), np.inf).argmin()
-            numbers[start:stop], open_ends[best] = numbers[open_ends[best]], stop - 1
-        else:
-            numbers[start:stop], open_ends = start, np.append(open_ends, stop - 1)
-    return numbers
+    The cost grows slowly with the error, so a fresh tracklet that turns beats a vague old one.
+    """
+    errors, expected_nm = _surprise(starts, ends)
+    is_recent = ends[..., SECOND] - starts[..., SECOND] <= SILENCE_SECONDS
+    fits = reaches(starts, ends, max_knots) & is_recent & (errors <= MAX_ERRORS)
+    return np.where(fits, expected_nm * (1 + errors**2), np.inf)
 
 
-def _chain_tracklets(
-    heads: np.ndarray, tails: np.ndarray, sizes: np.ndarray, max_knots: float, min_fixes: int
-) -> np.ndarray:
-    """The track of each tracklet, counted from 1, or 0. Tracklets come in order of their start.
+def _assign_tracklets(fixes: np.ndarray, max_knots: float) -> np.ndarray:
+    """A tracklet number for each of one slice's fixes. Both come in time order.
 
-    The tracks are founded on the long tracklets alone. A second sweep fits the short ones in.
+    Fixes that plainly follow each other form a piece, so a lone vessel takes very few decisions.
     """
-
-    def links_nm(earlier: np.ndarray | int, later: np.ndarray | int) -> np.ndarray:
-        """Infinite where the link cannot be sailed, and NaN where one side is ``NOTHING``."""
-        start, end = tails[earlier], heads[later]
-        length = np.where(reaches(start, end, max_knots), distances_nm(start, end), np.inf)
-        return np.where((earlier == NOTHING) | (later == NOTHING), np.nan, length)
-
-    track_of, successor = np.full((2, len(sizes)), NOTHING)
-    firsts, lasts = [], np.empty(0, int)
-    founders = np.flatnonzero(sizes >= min_fixes)
-    for tracklet in founders if len(founders) else [sizes.argmax()]:
-        lengths = links_nm(lasts, tracklet)
+    earlier, later = fixes[:-1], fixes[1:]
+    plainly_follows = reaches(earlier, later, max_knots) & (_surprise(earlier, later)[0] <= 1)
+    borders = np.flatnonzero(np.concatenate([[True], ~plainly_follows, [True]]))
+    heads, tails = fixes[borders[:-1]], fixes[borders[1:] - 1]
+
+    numbers, loose_ends = np.arange(len(heads)), np.empty(0, int)
+    for pieces in np.array_split(np.arange(len(heads)), 1 + len(heads) // PIECES_AT_ONCE):
+        is_recent = tails[loose_ends, SECOND] >= heads[pieces[0], SECOND] - SILENCE_SECONDS
+        loose_ends = np.concatenate([loose_ends[is_recent], pieces])
+        costs = _link_costs(tails[loose_ends], heads[pieces, None], max_knots)
+        continued = []
+        for piece, own_costs in zip(pieces, costs):
+            best = own_costs.argmin()
+            if own_costs[best] < np.inf:
+                numbers[piece], costs[:, best] = numbers[loose_ends[best]], np.inf
+                continued.append(best)
+        loose_ends = np.delete(loose_ends, continued)
+    return np.repeat(numbers, np.diff(borders))
+
+
+def _link_lengths(starts: np.ndarray, ends: np.ndarray, max_knots: float) -> np.ndarray:
+    return np.where(reaches(starts, ends, max_knots), distances_nm(starts, ends), np.inf)
+
+
+def _found_tracks(
+    heads: np.ndarray, tails: np.ndarray, founders: np.ndarray, max_knots: float
+) -> list[list[int]]:
+    """Chain the long tracklets, in order of their start, each to the nearest track it can follow."""
+    tracks = []
+    for tracklet in founders:
+        track_ends = tails[[track[-1] for track in tracks]]
+        lengths = _link_lengths(track_ends, heads[tracklet] + (0, 0, GRACE_SECONDS), max_knots)
+        lengths[~reaches(track_ends, tails[tracklet], max_knots)] = np.inf
         if lengths.min(initial=np.inf) < np.inf:
-            track_of[tracklet] = track = lengths.argmin()
-            successor[lasts[track]] = lasts[track] = tracklet
+            tracks[lengths.argmin()].append(tracklet)
         else:
-            track_of[tracklet] = len(firsts)
-            firsts, lasts = [*firsts, tracklet], np.append(lasts, tracklet)
+            tracks.append([tracklet])
+    return tracks
+
 
-    behind, ahead = np.full(len(firsts), NOTHING), np.array(firsts)
-    for tracklet, track in enumerate(track_of):
-        if track != NOTHING:
-            behind[track], ahead[track] = tracklet, successor[tracklet]
+def _number_tracklets(
+    heads: np.ndarray, tails: np.ndarray, tracks: list[list[int]], max_knots: float
+) -> np.ndarray:
+    """Fit the other tracklets into the tracks' gaps. Returns each one's track from 1, or 0."""
+    numbers = np.zeros(len(heads), int)
+    for number, track in enumerate(tracks, start=1):
+        numbers[track] = number
+    successors = dict(link for track in tracks for link in pairwise(track))
+    behind, ahead = np.full(len(tracks), NOTHING), np.array([track[0] for track in tracks])
+    for tracklet, number in enumerate(numbers):
+        if number:
+            behind[number - 1], ahead[number - 1] = tracklet, successors.get(tracklet, NOTHING)
             continue
-        arriving, leaving = links_nm(behind, tracklet), links_nm(tracklet, ahead)
+        arriving = _link_lengths(tails[behind], heads[tracklet], max_knots)
+        leaving = _link_lengths(tails[tracklet], heads[ahead], max_knots)
+        arriving[behind == NOTHING] = leaving[ahead == NOTHING] = np.nan
         fits = np.fmax(arriving, leaving) < np.inf
         if fits.any():
-            track_of[tracklet] = np.where(fits, np.fmin(arriving, leaving), np.inf).argmin()
-            behind[track_of[tracklet]] = tracklet
-    return track_of + 1
+            nearest = np.where(fits, np.fmin(arriving, leaving), np.inf).argmin()
+            numbers[tracklet], behind[nearest] = nearest + 1, tracklet
+    return numbers
+
+
+def _assign_tracks(ends: Columns, max_knots: float, min_fixes: int) -> Columns:
+    """Add to each of a vessel's tracklets its track, and the fix that it has to follow from."""
+    heads = np.column_stack([ends[f"head_{name}"] for name in FIX_COLUMNS])
+    tails = np.column_stack([ends[f"tail_{name}"] for name in FIX_COLUMNS])
+    founders = np.union1d(np.flatnonzero(ends["size"] >= min_fixes), ends["size"].argmax())
+    tracks = _found_tracks(heads, tails, founders, max_knots)
+    origins = heads - (0, 0, 1)
+    for track in tracks:
+        origins[track[1:]] = tails[track[:-1]]
+    return ends | {
+        "transmitter": _number_tracklets(heads, tails, tracks, max_knots),
+        "n_transmitters": np.full(len(heads), len(tracks)),
+        **{f"from_{name}": values for name, values in zip(FIX_COLUMNS, origins.T)},
+    }
 
 
 def split_shared_ids(
@@ -156,12 +201,7 @@ def split_shared_ids(
             "tracklet": _assign_tracklets(fixes[originals], max_knots),
         }
 
-    def find_tracks(rows: Columns) -> Columns:
-        heads = np.column_stack([rows[f"head_{name}"] for name in FIX_COLUMNS])
-        tails = np.column_stack([rows[f"tail_{name}"] for name in FIX_COLUMNS])
-        numbers = _chain_tracklets(heads, tails, rows["size"], max_knots, min_fixes)
-        return rows | {"transmitter": numbers, "n_transmitters": np.full_like(numbers, numbers.max())}
-
+    find_tracks = partial(_assign_tracks, max_knots=max_knots, min_fixes=min_fixes)
     motions = _motions(pings, max_knots)
     order = ["second", *POSITION]
     fixes = map_sorted_groups(motions, ["mmsi", SLICE], order, find_tracklets, FIX_SCHEMA)
@@ -172,11 +212,14 @@ def split_shared_ids(
         F.count("*").alias("size"),
     )
     tracks = map_sorted_groups(ends, ["mmsi"], [SLICE, "tracklet"], find_tracks, TRACK_SCHEMA)
+    hours = (F.col("second") - F.col("from_second")) / SECONDS_PER_HOUR
+    distance = distance_nm(point("from_latitude", "from_longitude"), point())
+    has_caught_up = (hours > 0) & (distance <= hours * max_knots)
     return fixes.join(tracks, TRACKLET).select(
         "mmsi",
         F.timestamp_seconds("second").alias("timestamp"),
         *POSITION,
-        F.nullifzero("transmitter").alias("transmitter"),
+        F.when(has_caught_up, F.nullifzero("transmitter")).alias("transmitter"),
         "n_transmitters",
         "n_copies",
     )

@@ -96,9 +96,11 @@ def test_without_an_event_the_report_says_so_and_writes_no_map(spark, tmp_path,
 
 def test_pings_without_names_and_types_can_be_analysed(spark, tmp_path):
     analysis = analyse(spark, store(spark, tmp_path, MEETING, without=["name", "ship_type", "cog"]))
-    (event,) = rows(analysis.event)
+    analysis.save(str(tmp_path))
+    (event,) = rows(spark.read.parquet(str(tmp_path / "event")))
+    trajectory = spark.read.parquet(str(tmp_path / "trajectory"))
     assert (event["mmsi_1"], event["name_1"], event["mmsi_2"]) == (1, None, 2)
-    assert [row["mmsi"] for row in rows(analysis.trajectory.orderBy("seq"))] == [1, 1, 2]
+    assert [row["mmsi"] for row in rows(trajectory.orderBy("seq"))] == [1, 1, 2]
 
 
 def test_polylines_become_geojson_with_longitude_first(spark):

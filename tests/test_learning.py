@@ -59,6 +59,19 @@ def test_classifier_scores_odd_rows_too(spark, odd_dir, query):
     checked_scores(spark, query, odd_dir)
 
 
+def test_scores_depend_neither_on_held_out_labels_nor_on_row_order(spark):
+    number = F.col("id")
+    examples = spark.range(300).withColumns({"size": F.hash(number) % 50 + 50, "age": number % 7})
+    is_past, label = number < 200, F.col("size") + number % 30 > 60
+
+    def scores(labelled):
+        return rows(score_held_out(labelled, ["size", "age"], "is_big", is_past).orderBy("id"))
+
+    honest = scores(examples.withColumn("is_big", label))
+    inverted = scores(examples.withColumn("is_big", label == is_past).repartition(3))
+    assert [row["score"] for row in honest] == [row["score"] for row in inverted]
+
+
 def test_scores_are_equal_if_training_lacks_a_class(spark):
     examples = spark.range(20).withColumns({"size": F.col("id"), "is_big": F.col("id") > 15})
     scored = score_held_out(examples, ["size"], "is_big", F.col("id") < 10)
