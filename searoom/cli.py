@@ -13,22 +13,31 @@ from searoom.settings import DAILY_FILE_PATTERN, Circle, CleaningRules, Proximit
 from searoom.streaming.ingest import start_ingest
 from searoom.streaming.targets import Target
 
+# The numeric rules that can be set from the command line.
+THRESHOLDS = {
+    CleaningRules: {
+        "min_median_sog": "least median speed of a moving vessel, in knots",
+        "max_speed_knots": "faster steps are GPS jumps",
+        "min_pings": "shorter tracks are left out",
+    },
+    ProximityRules: {
+        "cell_degrees": "only vessels in the same grid cell of this size are compared",
+        "box_degrees": "pairs farther apart than this on either axis are not close",
+        "min_distance_nm": "nearer pairs are taken for errors",
+        "max_distance_nm": "farther pairs are not close",
+    },
+}
+
 
 def _circle(options: argparse.Namespace) -> Circle:
     return Circle(options.latitude, options.longitude, options.radius_nm)
 
 
 def _rules(options: argparse.Namespace) -> tuple[CleaningRules, ProximityRules]:
-    cleaning = CleaningRules(
-        service_types=tuple(options.service_types),
-        min_median_sog=options.min_median_sog,
-        max_speed_knots=options.max_speed_knots,
-        min_pings=options.min_pings,
-    )
-    proximity = ProximityRules(
-        min_distance_nm=options.min_distance_nm, max_distance_nm=options.max_distance_nm
+    cleaning, proximity = (
+        {name: getattr(options, name) for name in names} for names in THRESHOLDS.values()
     )
-    return cleaning, proximity
+    return CleaningRules(tuple(options.service_types), **cleaning), ProximityRules(**proximity)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -75,15 +84,10 @@ def _parser() -> argparse.ArgumentParser:
     option = searching.add_argument
     option("ping_dir", help="folder of the ping table")
     option("--service-types", nargs="*", default=CleaningRules.service_types, help="left out")
-    for rules, name, meaning in (
-        (CleaningRules, "min_median_sog", "least median speed of a moving vessel, in knots"),
-        (CleaningRules, "max_speed_knots", "faster steps are GPS jumps"),
-        (CleaningRules, "min_pings", "shorter tracks are left out"),
-        (ProximityRules, "min_distance_nm", "nearer pairs are taken for errors"),
-        (ProximityRules, "max_distance_nm", "farther pairs are not close"),
-    ):
-        default = getattr(rules, name)
-        option(f"--{name.replace('_', '-')}", type=type(default), default=default, help=meaning)
+    for rules, thresholds in THRESHOLDS.items():
+        for name, meaning in thresholds.items():
+            default = getattr(rules, name)
+            option(f"--{name.replace('_', '-')}", type=type(default), default=default, help=meaning)
 
     parser = argparse.ArgumentParser(prog="searoom", description="Vessel tracks and encounters.")
     commands = parser.add_subparsers(required=True)

@@ -100,31 +100,22 @@ def _fingerprint(file: DailyFile, circle: Circle) -> str:
 def _store(
     spark: SparkSession, group: Sequence[DailyFile], store: PingStore, circle: Circle
 ) -> dict[str, FileCounts]:
-    # Parsing is the expensive part, so it happens once. What is cached of a discarded report is
-    # two flags and a run of nulls, which compress to almost nothing.
-    columns = [*REPORT_COLUMNS, "distance_from_center_nm"]
-    screened = screen_reports(daily_csv.read_reports(spark, group), circle).select(
-        daily_csv.source_name("file_name").alias("source_file"),
-        "is_valid",
-        "is_inside",
-        *[F.when(F.col("is_inside"), F.col(name)).alias(name) for name in columns],
-    )
-    with cached(screened):
-        counted = {row[0]: FileCounts(*row[1:]) for row in screening_counts(screened).collect()}
-        counts = {file: counted.get(file.source_file, FileCounts()) for file in group}
+    # Parsing is the expensive part, so it happens once. Of a discarded report only flags are kept.
+    ping = F.when(F.col("is_inside"), F.struct(*REPORT_COLUMNS, "distance_from_center_nm"))
+    reports = screen_reports(daily_csv.read_reports(spark, group), circle)
+    with cached(reports.select("file_name", "is_valid", "is_inside", ping.alias("ping"))) as parsed:
+        counts = {file.entry.name: FileCounts() for file in group}
+        counts |= {row[0]: FileCounts(*row[1:]) for row in screening_counts(parsed).collect()}
+        source_file = daily_csv.source_name("file_name").alias("source_file")
         store.replace(
-            screened.where("is_inside").select("source_file", *columns),
+            parsed.where("is_inside").select(source_file, "ping.*"),
             {file.source_file: _fingerprint(file, circle) for file in group},
-            emptied={file.source_file for file in group if not counts[file].rows_after},
+            emptied={file.source_file for file in group if not counts[file.entry.name].rows_after},
         )
-    for file, count in counts.items():
-        log.info(
-            "%s: %d valid reports, %d inside the circle",
-            file.entry.name,
-            count.rows_before,
-            count.rows_after,
-        )
-    return {file.entry.name: count for file, count in counts.items()}
+    for name, count in counts.items():
+        before, after = count.rows_before, count.rows_after
+        log.info("%s: %d valid reports, %d inside the circle", name, before, after)
+    return counts
 
 
 def quarantine_lines(

@@ -110,7 +110,8 @@ def score_collisions(
         for side in (1, 2)
         for name in (*POSITION, "sog")
     ]
-    nearby = tracks_around(incidents, pings.select(*PING_CORE, "sog"), "occurred_at", seconds, "left")
+    motions = pings.select(*PING_CORE, "sog")
+    nearby = tracks_around(incidents, motions, "occurred_at", seconds, how="left")
     ticks = nearby.groupBy(*incident, tick.alias("tick")).agg(*means)
 
     apart = distance_nm(point("latitude_1", "longitude_1"), point("latitude_2", "longitude_2"))

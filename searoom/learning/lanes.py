@@ -72,22 +72,31 @@ class LaneRules:
     max_link_nm: float = 18.0
     max_turn_degrees: float = 60.0
     min_sections: int = 4
-    # Lanes cross where their sections lie this close, at no less than this angle. They join or
-    # part where a side link of up to twice that length leads from one to the other.
+    min_length_nm: float = 5.0
+    # Lanes cross where their sections lie this close, at no less than this angle.
     junction_nm: float = 2.0
     min_crossing_degrees: float = 15.0
 
 
 def _passages(clean: DataFrame, min_knots: float) -> DataFrame:
-    """Each step under way and gate family, with its ``start`` and ``end`` counted in gates."""
+    """Each step under way and gate family, with its ``start`` and ``end`` counted in gates.
+
+    Meridians converge towards the poles, where only one in ``stride`` of them is a gate.
+    """
     previous = F.col("previous")
     made_good = {"latitude": north_nm(previous, fix()), "longitude": east_nm(previous, fix())}
+    halvings = F.floor(-F.log2(F.cos(F.radians(previous.latitude))))
+    strides = {"latitude": F.lit(1.0), "longitude": F.pow(2, halvings)}
 
     def passage(axis: str) -> Column:
-        start = previous[axis] / GATE_DEGREES[axis]
-        end = start + wrap_degrees(F.col(axis) - previous[axis]) / GATE_DEGREES[axis]
-        squareness = F.try_divide(F.abs(made_good[axis]), F.hypot(*made_good.values()))
-        fields = {"axis": F.lit(axis), "start": start, "end": end, "squareness": squareness}
+        spacing = strides[axis] * GATE_DEGREES[axis]
+        fields = {
+            "axis": F.lit(axis),
+            "stride": strides[axis],
+            "start": previous[axis] / spacing,
+            "end": (previous[axis] + wrap_degrees(F.col(axis) - previous[axis])) / spacing,
+            "squareness": F.try_divide(F.abs(made_good[axis]), F.hypot(*made_good.values())),
+        }
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     course = F.degrees(F.atan2(made_good["longitude"], made_good["latitude"])).alias("course")
@@ -122,7 +131,7 @@ def gate_crossings(clean: DataFrame, rules: LaneRules = LaneRules()) -> DataFram
         .withColumns({**crossed, "n_bins": F.ceil(girth * (360 * NM_PER_DEGREE / PLACE_BIN_NM))})
         .select(
             *("mmsi", "timestamp", "place.*", "course", "squareness", "axis", n_bins),
-            F.pmod(gate, int(360 / GATE_DEGREES["longitude"])).alias("gate"),
+            F.pmod(gate * F.col("stride"), 360 / GATE_DEGREES["longitude"]).alias("gate"),
             F.pmod(F.floor(degrees_along / 360 * n_bins), n_bins).alias("place_bin"),
             F.pmod(F.floor(F.col("course") / 360 * COURSE_BINS), COURSE_BINS).alias("course_bin"),
         )
@@ -192,8 +201,8 @@ def _sections(transits: DataFrame, rules: LaneRules) -> DataFrame:
     )
     # A bin's own width counts towards the spread, with the variance of a uniform distribution.
     spread_nm = F.sqrt(F.var_pop("offset") + 1 / 12) * PLACE_BIN_NM
-    count = F.col("count")
-    typical = transits.groupBy("section").count().agg(F.sum(F.pow(count, 2)) / F.sum(count)).scalar()
+    traffic = transits.groupBy("section").count()
+    typical = traffic.agg(F.sum(F.pow("count", 2)) / F.sum("count")).scalar()
     return (
         transits.groupBy("section", "axis")
         .agg(
@@ -210,7 +219,7 @@ def _sections(transits: DataFrame, rules: LaneRules) -> DataFrame:
 
 
 def _links(transits: DataFrame, sections: DataFrame, rules: LaneRules) -> DataFrame:
-    """Each section's busiest ways in and out. A link ``is_main`` if it is that at both ends."""
+    """The links that are the busiest ``way_out`` of their source or ``way_in`` of their target."""
 
     def is_busiest(end: str) -> Column:
         return F.row_number().over(Window.partitionBy(end).orderBy(F.desc("count"), *ENDS)) == 1
@@ -226,7 +235,7 @@ def _links(transits: DataFrame, sections: DataFrame, rules: LaneRules) -> DataFr
         .where((F.col("count") > 1) & (F.col("length_nm") <= rules.max_link_nm))
         .withColumns({"way_out": is_busiest("source"), "way_in": is_busiest("target")})
         .where(F.col("way_out") | F.col("way_in"))
-        .select(*ENDS, "length_nm", (F.col("way_out") & F.col("way_in")).alias("is_main"))
+        .select(*ENDS, "length_nm", "way_out", "way_in")
     )
 
 
@@ -240,44 +249,61 @@ def _number_along(lane: pd.DataFrame) -> pd.DataFrame:
 
 def _lane_sections(sections: DataFrame, links: DataFrame, rules: LaneRules) -> DataFrame:
     """The sections of all long enough lanes, with ``lane_id`` and their ``step`` along it."""
-    main = links.where("is_main")
+    main, chain = links.where("way_out AND way_in"), Window.partitionBy("component")
+    is_long = (F.count("*").over(chain) + 1 >= rules.min_sections) & (
+        F.sum("length_nm").over(chain) >= rules.min_length_nm
+    )
     return (
         main.join(connected_components(main).withColumnRenamed("node", "source"), "source")
+        .withColumn("is_long", is_long)
+        .where("is_long")
         .groupBy("component")
         .applyInPandas(_number_along, "lane_id bigint, section bigint, step int")
-        .withColumn("length", F.count("*").over(Window.partitionBy("lane_id")))
-        .where(F.col("length") >= rules.min_sections)
-        .drop("length")
         .join(sections, "section")
     )
 
 
-def _junction_sections(placed: DataFrame, links: DataFrame, rules: LaneRules) -> DataFrame:
-    """The sections at which lanes meet, with a ``junction_id`` shared by those that lie together."""
+def _shared_sections(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """For a lane that joins or parts from another, that lane's section as its last or first."""
+    hosts = placed.select("section", *POSITION, F.col("lane_id").alias("host_id"))
+
+    def beyond(own_end: str, other_end: str, way: str, step: int) -> DataFrame:
+        linked = links.where(way).join(placed.withColumnRenamed("section", own_end), own_end)
+        further = (F.col("step") + step).alias("step")
+        return linked.select("lane_id", F.col(other_end).alias("section"), further)
+
+    return (
+        beyond("source", "target", "way_out", 1)
+        .unionByName(beyond("target", "source", "way_in", -1))
+        .join(hosts, "section")
+        .where(F.col("lane_id") != F.col("host_id"))
+        .drop("host_id")
+    )
+
+
+def _junctions(placed: DataFrame, shared: DataFrame, rules: LaneRules) -> DataFrame:
+    """The sections at which lanes meet, with one ``junction_id`` for those that lie together."""
     a, b = F.col("a"), F.col("b")
     angle = F.abs(wrap_degrees(a.course - b.course))
     points = placed.select("lane_id", "section", "course", *POSITION)
-    crossing = (
+    contacts = (
         pairs_within(points, rules.junction_nm, owner="lane_id")
         .where(angle.between(rules.min_crossing_degrees, 180 - rules.min_crossing_degrees))
         .select(a.section.alias("source"), b.section.alias("target"))
+        .union(shared.select("section", "section"))
     )
-    branches = links.where(~F.col("is_main") & (F.col("length_nm") <= 2 * rules.junction_nm))
-    for end in ENDS:
-        branches = branches.join(placed.select("section", "lane_id").toDF(end, f"{end}_lane"), end)
-    branching = branches.where(F.col("source_lane") != F.col("target_lane")).select(*ENDS)
-    labels = connected_components(staged(crossing.unionByName(branching), "contacts"))
+    labels = connected_components(staged(contacts, "contacts"))
     junction_id = F.xxhash64("component").alias("junction_id")
-    return placed.join(labels.select(F.col("node").alias("section"), junction_id), "section")
+    return labels.select(F.col("node").alias("section"), junction_id)
 
 
-def _describe(sections: DataFrame, kind: str, centre_line: Column, n_transits: Column) -> DataFrame:
+def _describe(sections: DataFrame, kind: str, centre_line: Column, connects: str) -> DataFrame:
     return sections.groupBy(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("element_id")).agg(
         centre_line.alias("centre_line"),
         F.median("width_nm").alias("width_nm"),
-        n_transits.alias("n_transits"),
+        F.max("n_transits").alias("n_transits"),
         F.hll_sketch_estimate(F.hll_union_agg("vessels")).alias("n_vessels"),
-        F.sort_array(F.collect_set("junction_id" if kind == "lane" else "lane_id")).alias("connects"),
+        F.sort_array(F.collect_set(connects)).alias("connects"),
     )
 
 
@@ -293,13 +319,16 @@ def lane_network(clean: DataFrame, rules: LaneRules = LaneRules()) -> DataFrame:
     sections = staged(_sections(transits, rules), "sections")
     links = staged(_links(transits, sections, rules), "links")
     placed = staged(_lane_sections(sections, links, rules), "lanes")
-    meeting = _junction_sections(placed, links, rules)
+    shared = _shared_sections(placed, links)
+    on_lanes = placed.unionByName(shared, allowMissingColumns=True).join(
+        _junctions(placed, shared, rules), "section", "left"
+    )
 
     steps = F.sort_array(F.collect_list(F.struct("step", point().alias("point"))))
-    on_lanes = placed.join(meeting.select("section", "junction_id"), "section", "left")
-    lanes = _describe(on_lanes, "lane", steps.point, F.max("n_transits"))
+    lanes = _describe(on_lanes, "lane", steps.point, connects="junction_id")
     centre = F.array(F.struct(*_mean_position()))
-    junctions = _describe(meeting, "junction", centre, F.max("n_transits"))
+    meeting = on_lanes.where(F.isnotnull("junction_id"))
+    junctions = _describe(meeting, "junction", centre, connects="lane_id")
 
     line = F.col("centre_line")
     legs = F.zip_with(line, F.slice(line, 2, F.size(line)), distance_nm)

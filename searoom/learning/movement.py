@@ -71,15 +71,13 @@ def predict_positions(
     )
 
     went_east, went_north = east_nm(here, actual), north_nm(here, actual)
+    square_nm = east * east + north * north
     shares = {
-        "along": went_east * east + went_north * north,
-        "across": went_north * east - went_east * north,
+        "along": F.try_divide(went_east * east + went_north * north, square_nm),
+        "across": F.try_divide(went_north * east - went_east * north, square_nm),
     }
     correction = F.struct(
-        *[
-            F.percentile_approx(F.try_divide(share, east * east + north * north), 0.5, 200).alias(name)
-            for name, share in shares.items()
-        ]
+        *[F.percentile_approx(share, 0.5, 200).alias(name) for name, share in shares.items()]
     )
     training = examples.where(actual.timestamp < trained_until)
     place = [*SQUARE, "sector", "speed_band"]

@@ -109,7 +109,8 @@ def predicted_approach(
     x, y, dx, dy = map(F.col, ("x", "y", "dx", "dy"))
     wait = _time_of_closest(x, y, dx, dy)
     return (
-        relative.withColumns({"cpa_nm": F.hypot(x + dx * wait, y + dy * wait), "tcpa_seconds": wait})
+        relative.withColumn("cpa_nm", F.hypot(x + dx * wait, y + dy * wait))
+        .withColumn("tcpa_seconds", wait)
         .where((F.col("tcpa_seconds") > 0) & (F.col("tcpa_seconds") <= horizon_seconds))
         .where(F.col("cpa_nm") <= max_cpa_nm)
         .drop("x", "y", "dx", "dy")
@@ -143,8 +144,8 @@ def hull_clearance(candidates: DataFrame, static_reports: DataFrame) -> DataFram
     ``candidates`` is read several times.
     """
     probes = per_vessel(candidates).select("mmsi", F.col("event_timestamp").alias("timestamp"))
-    facts = static_reports.where(F.col("length_m") > 0).withColumnRenamed("reported_at", "timestamp")
-    lengths = as_of(probes, facts, ["mmsi"], "length_m")
+    facts = static_reports.withColumnRenamed("reported_at", "timestamp")
+    lengths = as_of(probes, facts.where(F.col("length_m") > 0), ["mmsi"], "length_m")
     for side in (1, 2):
         key = [f"mmsi_{side}", "event_timestamp"]
         candidates = candidates.join(lengths.toDF(*key, f"length_{side}"), key)

@@ -114,7 +114,9 @@ def crossings(steps: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def visits(unique: DataFrame, geofences: DataFrame, gap_seconds: int = SILENCE_SECONDS) -> DataFrame:
+def visits(
+    unique: DataFrame, geofences: DataFrame, gap_seconds: int = SILENCE_SECONDS
+) -> DataFrame:
     """Each longest run of a vessel's unique pings inside one area; a silence ends it too."""
 
     def stays_inside(earlier: Column, later: Column) -> Column:

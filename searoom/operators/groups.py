@@ -74,9 +74,9 @@ def hotspots(candidates: DataFrame, degrees: float = 0.02, min_pairs: int = 2) -
 
     # Each square looks at itself, to the east, and at the three squares to the north.
     steps = (0, 1, ROW_STRIDE - 1, ROW_STRIDE, ROW_STRIDE + 1)
-    touching = dense.select(
-        square.alias("source"), F.explode(F.array(*[square + step for step in steps])).alias("target")
-    ).join(dense.select(square.alias("target")), "target", "left_semi")
+    neighbour = F.explode(F.array(*[square + step for step in steps]))
+    looks = dense.select(square.alias("source"), neighbour.alias("target"))
+    touching = looks.join(dense.select(square.alias("target")), "target", "left_semi")
 
     return (
         meetings.join(connected_components(touching).withColumnRenamed("node", "square"), "square")

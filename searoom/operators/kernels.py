@@ -21,7 +21,9 @@ def _stacked(parts: list[Columns]) -> Columns:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[list[Columns]]:
+def _whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[list[Columns]]:
     """For each batch of sorted rows, the groups that it completes."""
     unfinished, its_key = [], None
     for batch in batches:

@@ -52,9 +52,9 @@ def unique_pings(
     return copies.select(*scope, "mmsi", "timestamp", *kept, *measures)
 
 
-def distinct_fixes(pings: DataFrame) -> DataFrame:
+def distinct_fixes(pings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each vessel's different combinations of time and position, with their ``n_copies``."""
-    return pings.groupBy(*PING_CORE).agg(F.count("*").alias("n_copies"))
+    return pings.groupBy(*PING_CORE, *scope).agg(F.count("*").alias("n_copies"))
 
 
 def delay_seconds() -> Column:

@@ -30,9 +30,9 @@ def per_slice(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return rows.groupBy(*keys, time_slice().alias(SLICE))
 
 
-def within_slice(keys: Sequence[str], *tie_breaks: str) -> WindowSpec:
+def within_slice(keys: Sequence[str]) -> WindowSpec:
     """Window over one key's rows in one slice, in time order."""
-    return Window.partitionBy(*keys, time_slice()).orderBy("timestamp", *tie_breaks)
+    return Window.partitionBy(*keys, time_slice()).orderBy("timestamp")
 
 
 def across_slices(keys: Sequence[str], end: int = Window.unboundedFollowing) -> WindowSpec:
@@ -55,16 +55,14 @@ def join_slices(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> D
     return placed.join(summaries, [*keys, SLICE]).drop(SLICE)
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], value: Column, *tie_breaks: str
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Add ``previous``: ``value`` on the key's preceding row, however long ago that was.
 
     ``value`` is never null and rises in row order, as a fix does. ``rows`` is read twice.
     """
     tails = per_slice(rows, keys).agg(F.max(value).alias("tail"))
     carried = tails.select(*keys, SLICE, from_earlier_slices("tail", keys).alias("previous"))
-    in_slice = F.lag(value).over(within_slice(keys, *tie_breaks))
+    in_slice = F.lag(value).over(within_slice(keys))
     return join_slices(rows, carried, keys).withColumn("previous", F.coalesce(in_slice, "previous"))
 
 

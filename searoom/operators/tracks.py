@@ -8,11 +8,14 @@ from searoom.functions.geo import distance_nm, fix, point, point_between, speed_
 from searoom.functions.ordering import newest_first, sortable_row
 from searoom.functions.text import ship_category
 from searoom.operators.cleaning import is_declared_stationary
+from searoom.operators.joins import broadcast_if_small
 from searoom.operators.medians import SKETCH_ACCURACY
 from searoom.operators.receptions import PING_CORE, POSITION, distinct_fixes
 from searoom.operators.timeline import (
+    SLICE,
     SLICE_SECONDS,
     across_stretches,
+    per_slice,
     runs,
     stretches,
     time_slice,
@@ -20,10 +23,14 @@ from searoom.operators.timeline import (
     with_recent_previous,
 )
 from searoom.settings import SILENCE_SECONDS, CleaningRules
+from searoom.sources.scratch import staged
 
 # The most copies of one row that are written out by a single task.
 COPIES_PER_BATCH = 10_000
 
+# No single transmitter can send this many pings in one time slice.
+MAX_SLICE_PINGS = 100_000
+
 
 def _one_row_per_copy(steps: DataFrame, fixes: DataFrame) -> DataFrame:
     """Undo ``distinct_fixes``: every copy after the first is preceded by the same fix."""
@@ -43,12 +50,33 @@ def _one_row_per_copy(steps: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def previous_pings(pings: DataFrame) -> DataFrame:
-    """Every row's fix and that of the vessel's row before it, repeats included."""
-    fixes = distinct_fixes(pings)
-    steps = _one_row_per_copy(with_previous(fixes, ["mmsi"], fix(), *POSITION), fixes)
+def _with_part(pings: DataFrame, max_slice_pings: int) -> DataFrame:
+    """Add ``part``: the start of the row's slice, or its own second if that slice is crowded."""
+    crowded = per_slice(pings, ["mmsi"]).count().where(F.col("count") > max_slice_pings)
+    slice_start = F.timestamp_seconds(F.col(SLICE) * SLICE_SECONDS)
+    return (
+        pings.withColumn(SLICE, time_slice())
+        .join(broadcast_if_small(staged(crowded, "crowded")), ["mmsi", SLICE], "left")
+        .withColumn("part", F.when(F.isnull("count"), slice_start).otherwise(F.col("timestamp")))
+    )
+
+
+def previous_pings(pings: DataFrame, max_slice_pings: int = MAX_SLICE_PINGS) -> DataFrame:
+    """Every row's fix and that of the vessel's row before it, repeats included.
+
+    An id that thousands of transmitters share has many fixes in each second, and all are wanted
+    here. Its slices are therefore cut further, into seconds.
+    """
+    parted = _with_part(pings, max_slice_pings)
+    tails = parted.groupBy("mmsi", F.col("part").alias("timestamp")).agg(F.max(fix()).alias("tail"))
+    inherited = with_previous(tails, ["mmsi"], F.col("tail")).withColumnRenamed("timestamp", "part")
+    in_part = Window.partitionBy("mmsi", "part").orderBy("timestamp", *POSITION)
+    fixes = distinct_fixes(parted, scope=["part"])
+    steps = fixes.join(inherited, ["mmsi", "part"]).withColumn(
+        "previous", F.coalesce(F.lag(fix()).over(in_part), "previous")
+    )
     before = [F.col(f"previous.{name}").alias(f"prev_{name}") for name in ("timestamp", *POSITION)]
-    return steps.select(*PING_CORE, *before)
+    return _one_row_per_copy(steps, fixes).select(*PING_CORE, *before)
 
 
 def step_kinematics(pings: DataFrame) -> DataFrame:
@@ -69,7 +97,8 @@ def steps(unique: DataFrame) -> DataFrame:
     return (
         with_previous(unique, ["mmsi"], fix())
         .where(F.isnotnull(previous))
-        .withColumns({"step_nm": distance_nm(previous, fix()), "knots": speed_knots(previous, fix())})
+        .withColumn("step_nm", distance_nm(previous, fix()))
+        .withColumn("knots", speed_knots(previous, fix()))
         .drop("previous")
     )
 

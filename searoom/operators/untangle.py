@@ -129,7 +129,7 @@ def _link_lengths(starts: np.ndarray, ends: np.ndarray, max_knots: float) -> np.
 def _found_tracks(
     heads: np.ndarray, tails: np.ndarray, founders: np.ndarray, max_knots: float
 ) -> list[list[int]]:
-    """Chain the long tracklets, in order of their start, each to the nearest track it can follow."""
+    """Chain the long tracklets, earliest first, each to the nearest track that it can follow."""
     tracks = []
     for tracklet in founders:
         track_ends = tails[[track[-1] for track in tracks]]

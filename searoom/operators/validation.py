@@ -43,8 +43,8 @@ def screen_reports(reports: DataFrame, circle: Circle = Circle()) -> DataFrame:
 
 
 def screening_counts(screened: DataFrame) -> DataFrame:
-    """Per ``source_file``, the reports read, the valid ones and those inside the circle."""
-    return screened.groupBy("source_file").agg(
+    """Per ``file_name``, the reports read, the valid ones and those inside the circle."""
+    return screened.groupBy("file_name").agg(
         F.count("*").alias("rows_read"),
         F.count_if("is_valid").alias("rows_before"),
         F.count_if("is_inside").alias("rows_after"),

@@ -44,7 +44,7 @@ def remove_gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean tracks in which each ping is tested against the last one kept, not the last one seen."""
+    """Clean tracks in which each ping is tested against the last one kept, not the last seen."""
     return repair.repair_jumps(load(spark, data_dir, "pings"))
 
 

@@ -22,10 +22,11 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = daily_csv.check_headers(load(spark, data_dir, "daily_files")).where(
         daily_csv.name_matches("file_name", DAILY_FILE_PATTERN) & F.col("accepted")
     )
-    source_file = daily_csv.source_name("file_name").alias("source_file")
     reports = daily_csv.parse_lines(load(spark, data_dir, "daily_lines"), catalogue)
-    counts = validation.screening_counts(validation.screen_reports(reports.select("*", source_file)))
-    return catalogue.select(source_file).join(counts, "source_file", "left").fillna(0)
+    counts = validation.screening_counts(validation.screen_reports(reports))
+    every_file = catalogue.select("file_name").join(counts, "file_name", "left").fillna(0)
+    source_file = daily_csv.source_name("file_name").alias("source_file")
+    return every_file.select(source_file, "*").drop("file_name")
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

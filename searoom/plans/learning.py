@@ -14,7 +14,7 @@ TRAINED_UNTIL = datetime(2021, 12, 22, tzinfo=timezone.utc)
 
 
 def learn_service_craft(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the vessels of unknown type for being service craft, and a held-out third of the rest."""
+    """Score vessels of unknown type, and a held-out third of the rest, as service craft."""
     may_train = F.col("mmsi") % 3 != 0
     return classifiers.score_service_craft(load(spark, data_dir, "pings"), may_train)
 

@@ -1,6 +1,7 @@
 """SQL fragments that the definitions of many queries share."""
 
 from searoom.functions.geo import EARTH_RADIUS_NM
+from searoom.operators.receptions import POSITION
 
 COPY_ORDER = "latitude, longitude, sog, navigational_status, name, ship_type, cog, heading"
 TRACK_ORDER = f"timestamp, {COPY_ORDER}, received_at"
@@ -28,7 +29,7 @@ def distance(lat_1: str, lon_1: str, lat_2: str, lon_2: str) -> str:
 
 def apart(one: str, other: str) -> str:
     """Great-circle NM between two rows or structs."""
-    return distance(f"{one}.latitude", f"{one}.longitude", f"{other}.latitude", f"{other}.longitude")
+    return distance(*[f"{row}.{axis}" for row in (one, other) for axis in POSITION])
 
 
 def seconds(earlier: str, later: str) -> str:

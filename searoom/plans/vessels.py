@@ -40,5 +40,5 @@ def shared_id_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_shared_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct fix with the transmitter that sent it, so shared ids become separate tracks."""
+    """Every fix with the transmitter that sent it, so that shared ids become separate tracks."""
     return untangle.split_shared_ids(load(spark, data_dir, "pings"))

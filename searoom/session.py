@@ -9,6 +9,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, this type carries statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One job generates more classes than the default cache holds, and later ones share most.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a call site for every expression dominates the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,7 +18,9 @@ FIRST_COPY_SCHEMA = (
     f"{_FIX}, navigational_status string, name string, ship_type string, received_at timestamp"
 )
 LATEST_POSITION_SCHEMA = f"{_FIX}, navigational_status string, n_pings bigint"
-BLACKOUT_SCHEMA = "mmsi bigint, silent_from timestamp, latitude double, longitude double, sog double"
+BLACKOUT_SCHEMA = (
+    "mmsi bigint, silent_from timestamp, latitude double, longitude double, sog double"
+)
 TRAFFIC_SCHEMA = (
     "window_start timestamp, lat_index bigint, lon_index bigint, n_pings bigint, "
     "n_vessels bigint, max_sog double"
@@ -42,6 +44,7 @@ def start_deduplication(feed: DataFrame, kept: Target, late: Target) -> list[Str
 def start_latest_positions(feed: DataFrame, target: Target) -> StreamingQuery:
     """Keep one row per vessel with its newest ping, however late any ping arrives."""
     details = ["sog", "navigational_status"]
+    # The id travels in the struct because Spark 4.1 cannot cache a batch sorted by its group key.
     newest = F.min(sortable_row(["mmsi", *newest_first("timestamp"), *POSITION], details))
     vessels = (
         all_pings(feed)

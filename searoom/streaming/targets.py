@@ -26,7 +26,7 @@ class Target:
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger)
+        return stream.writeStream.options(checkpointLocation=self.checkpoint_dir).trigger(**trigger)
 
     def append(self, stream: DataFrame) -> StreamingQuery:
         """Start adding the stream's final rows to the table."""
@@ -48,8 +48,13 @@ class Target:
         return self._writer(stream).outputMode(mode).foreachBatch(handle_once_computed).start()
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch's rows to the table, in a partition that a repeat of the batch replaces."""
-        rows.write.mode("overwrite").parquet(f"{self.table_dir}/batch_id={batch_id}")
+        """Add a batch's rows to the table, in a partition that only a repeat of it replaces.
+
+        The partition is named after the checkpoint's id too, since a new checkpoint counts its
+        batches from zero again.
+        """
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        rows.write.mode("overwrite").parquet(f"{self.table_dir}/batch={stream_id}-{batch_id}")
 
 
 class CarryOver:

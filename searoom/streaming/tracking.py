@@ -65,7 +65,8 @@ def _follow(instants: DataFrame, target: Target, handle: Handler) -> StreamingQu
     last_fixes = CarryOver(target, "last_fixes")
 
     def latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("mmsi").agg(*[F.max(name).alias(name) for name in ("timestamp", "tail")])
+        tails = rows.groupBy("mmsi").agg(F.max("tail").alias("tail"))
+        return tails.select("*", "tail.timestamp")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         carried = last_fixes.load(batch.sparkSession, batch_id, latest(batch).schema)

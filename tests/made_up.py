@@ -213,7 +213,7 @@ def odd_tables() -> dict[str, list[dict]]:
         {
             "incident_id": number,
             "mmsi_1": source["mmsi"],
-            "mmsi_2": chance.choice([None, 906, *[source["mmsi"] + step for step in (-1, 0, 1, 100)]]),
+            "mmsi_2": chance.choice([None, 906, *[source["mmsi"] + n for n in (-1, 0, 1, 100)]]),
             "occurred_at": source["timestamp"] + timedelta(seconds=chance.choice([0, 600, -601])),
             "latitude": chance.choice([None, *[source["latitude"]] * 5]),
             "longitude": source["longitude"],

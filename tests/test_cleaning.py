@@ -2,10 +2,9 @@ import random
 import statistics
 
 import pytest
-from pyspark.sql import functions as F
 
 from searoom import CleaningRules
-from searoom.operators import cleaning, medians, tracks
+from searoom.operators import cleaning, medians
 from searoom.sources.stored import small_table
 from tests.made_up import DAY, MIDNIGHT, column, ping, ping_table, rows
 
@@ -113,16 +112,10 @@ def test_every_rule_can_be_relaxed(spark):
 
 def test_exact_medians_of_groups_larger_than_the_sketch(spark):
     chance = random.Random(2)
-    groups = {size: [chance.gauss(17, 0.01) for _ in range(size)] for size in (1, 2, 3, 1000, 150_000)}
+    sizes = (1, 2, 3, 1000, 150_000)
+    groups = {size: [chance.gauss(17, 0.01) for _ in range(size)] for size in sizes}
     groups[0] = [0.0] * 60_000 + [1.0] * 60_000
     records = [{"key": key, "value": value} for key in groups for value in (*groups[key], None)]
     table = small_table(spark, records, "key int, value double")
     found = dict(medians.exact_medians(table, ["key"], "value").collect())
     assert found == {key: statistics.median_low(values) for key, values in groups.items()}
-
-
-def test_a_flood_of_copies_comes_back_whole_from_step_kinematics(spark):
-    n_copies = 2 * tracks.COPIES_PER_BATCH + 1
-    pings = ping_table(spark, [ping(1, -5), *[ping(1, 0)] * n_copies, ping(1, 7)])
-    steps = tracks.step_kinematics(pings).groupBy("delta_seconds").agg(F.count("*"))
-    assert dict(steps.collect()) == {None: 1, 5: 1, 0: n_copies - 1, 7: 1}

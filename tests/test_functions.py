@@ -43,7 +43,8 @@ def apply(spark):
     ],
 )
 def test_known_distances(evaluate, start, end, expected):
-    assert evaluate(geo.distance_nm(place(*start), place(*end))) == pytest.approx(expected, abs=1e-6)
+    distance = evaluate(geo.distance_nm(place(*start), place(*end)))
+    assert distance == pytest.approx(expected, abs=1e-6)
 
 
 def test_distance_is_symmetric_right_and_finite_between_antipodes(spark):
@@ -63,7 +64,8 @@ def test_distance_is_symmetric_right_and_finite_between_antipodes(spark):
         }
     )
     for row in rows(measured):
-        assert row["there"] == row["back"] == pytest.approx(brute_force.distance_nm(row["a"], row["b"]))
+        assert row["there"] == row["back"]
+        assert row["there"] == pytest.approx(brute_force.distance_nm(row["a"], row["b"]))
         assert row["opposite"] == pytest.approx(math.pi * geo.EARTH_RADIUS_NM)
 
 
@@ -122,9 +124,10 @@ def test_decimals_are_parsed_strictly(apply):
 
 def test_headers_are_split_and_normalised(apply):
     expected = {
-        "# Timestamp,Ship  type,A#B,Extra (unused)": ["timestamp", "ship_type", "ab", "extra_unused"],
+        "# Timestamp,Ship  type": ["timestamp", "ship_type"],
+        "A#B,Extra (unused)": ["ab", "extra_unused"],
         '"Unit, class",,_Name_,COG (°),': ["unit_class", "", "name", "cog", ""],
-        "﻿MMSI," + "x" * 50_000: ["mmsi", "x" * 50_000],
+        "\ufeffMMSI," + "x" * 50_000: ["mmsi", "x" * 50_000],
         "": [],
         None: [],
     }

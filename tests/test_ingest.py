@@ -91,7 +91,8 @@ def test_files_read_from_disk_equal_their_lines_in_sql(spark, data_dir, inbox):
         (inbox / file["file_name"]).write_text(file["content"], encoding="utf-8")
     expected = f"""WITH {ingest_sql.parsed()}
         SELECT file_name, {ingest_sql.REPORT_COLUMNS} FROM reports WHERE accepted"""
-    assert_same_rows(daily_csv.read_folder(spark, str(inbox)).toArrow(), run_sql(expected, data_dir))
+    reports = daily_csv.read_folder(spark, str(inbox))
+    assert_same_rows(reports.toArrow(), run_sql(expected, data_dir))
 
 
 def test_a_folder_without_matching_files_is_an_error(spark, inbox, table):
@@ -121,10 +122,10 @@ def test_files_that_would_share_a_partition_are_refused(spark, inbox, table):
 def test_packed_files_awkward_names_and_endless_lines(spark, inbox, table):
     name = "day 1+2 {50%} [a=b]"
     endless = "22/12/2021 00:00:00,5,55.225,14.245" + ",x" * 30_000
-    (inbox / f"{name}.gz").write_bytes(gzip.compress(f"﻿{SAMPLE}{endless}".encode()))
+    (inbox / f"{name}.gz").write_bytes(gzip.compress(f"\ufeff{SAMPLE}{endless}".encode()))
     store = PingStore(spark, str(table))
-    for radius_nm, n_rows in ((200, 6), (0.1, 3)):
-        ingest_folder(spark, str(inbox), str(table), "*.gz", Circle(radius_nm=radius_nm), resume=True)
+    for circle, n_rows in ((Circle(radius_nm=200), 6), (Circle(radius_nm=0.1), 3)):
+        ingest_folder(spark, str(inbox), str(table), "*.gz", circle, resume=True)
         assert store.describe().select("source_file", "n_rows").collect() == [(name, n_rows)]
     ingest_folder(spark, str(inbox), str(table), "*.gz", Circle(0, 0, 1))
     assert store.read().count() == 0

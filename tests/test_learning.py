@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from searoom.functions.geo import distance_nm, point
+from searoom.functions.geo import distance_nm, is_on_globe, point
+from searoom.functions.geo_numpy import distances_nm
 from searoom.learning import kinds, lanes, movement
 from searoom.learning.scoring import score_held_out
 from searoom.operators.proximity import find_candidates, minute_snapshots
@@ -30,7 +31,8 @@ CLASSIFIERS = {
         0.9,
     ),
     learning.learn_stationary_status: (
-        f"""{stages_sql.ANALYSIS} SELECT mmsi, timestamp, {stages_sql.IS_STATIONARY} AS is_stationary
+        f"""{stages_sql.ANALYSIS}
+            SELECT mmsi, timestamp, {stages_sql.IS_STATIONARY} AS is_stationary
             FROM uniques WHERE timestamp >= {LATER}""",
         0.9,
     ),
@@ -78,16 +80,20 @@ def test_scores_are_equal_if_training_lacks_a_class(spark):
     assert column(scored, "score") == [0.5] * 10
 
 
-def test_predicted_positions_beat_standing_still(spark, sample_dir):
-    predictions = learning.learn_next_position(spark, sample_dir)
+def test_every_later_example_gets_a_valid_position(spark, data_dir):
     examples = f"""{stages_sql.ANALYSIS}
         SELECT now.mmsi, now.time_bucket, later.latitude AS actual_latitude,
             later.longitude AS actual_longitude
         FROM snapshots now JOIN snapshots later
             ON later.mmsi = now.mmsi AND later.time_bucket = now.time_bucket + 600
         WHERE now.timestamp >= {LATER}"""
-    assert_same_rows(predictions.dropna().toArrow().select(range(4)), run_sql(examples, sample_dir))
+    predicted = ["predicted_latitude", "predicted_longitude"]
+    valid = learning.learn_next_position(spark, data_dir).where(is_on_globe(point(*predicted)))
+    assert_same_rows(valid.drop(*predicted).toArrow(), run_sql(examples, data_dir))
 
+
+def test_predicted_positions_beat_standing_still(spark, sample_dir):
+    predictions = learning.learn_next_position(spark, sample_dir)
     actual = point("actual_latitude", "actual_longitude")
     predicted = point("predicted_latitude", "predicted_longitude")
     error, movement_nm = (
@@ -130,6 +136,38 @@ def test_a_single_episode_can_be_clustered(spark):
     assert (episode["log_duration"], episode["mean_sog"], episode["cluster"]) == (0, 0, 0)
 
 
+def test_lanes_predict_where_held_out_through_traffic_sails(spark, large_sample_dir):
+    clean = stages.clean(spark, large_sample_dir)
+    network = rows(lanes.lane_network(clean.where(F.col("timestamp") < MIDNIGHT)))
+    through_traffic = f"""{stages_sql.ANALYSIS},
+        trips AS ({stages_sql.sessions("clean", "mmsi", "timestamp", 1800)}),
+        ends AS (
+            SELECT mmsi, session_no, arg_min(t, timestamp) AS head, arg_max(t, timestamp) AS tail
+            FROM trips t GROUP BY ALL)
+        SELECT latitude, longitude FROM trips JOIN ends USING (mmsi, session_no)
+        WHERE head.timestamp >= {LATER} AND {stages_sql.apart("head", "tail")} >= 100"""
+    positions = run_sql(through_traffic, large_sample_dir).to_pandas().to_numpy()
+    assert len(positions) > 10_000
+
+    nearest_nm = np.full(len(positions), np.inf)
+    for element in network:
+        corners = [tuple(place.values()) for place in element["centre_line"]]
+        for start, end in zip(corners, corners[1:]):
+            along = distances_nm(positions[:, None], np.linspace(start, end, 5))
+            nearest_nm = np.minimum(nearest_nm, along.min(axis=1))
+    assert np.mean(nearest_nm <= 1) >= 0.9
+
+    # The lanes do that with a small part of the sea: most traffic lies within 65 NM of one point.
+    covered = sum(element["length_nm"] * element["width_nm"] for element in network)
+    assert covered <= 0.25 * np.pi * 65**2
+    connects = {element["element_id"]: element["connects"] for element in network}
+    assert all(one in connects[other] for one in connects for other in connects[one])
+
+
+def test_vessels_that_mill_about_make_no_lanes(spark, odd_dir):
+    assert learning.learn_shipping_lanes(spark, odd_dir).count() == 0
+
+
 def test_planted_lanes_and_their_crossing_are_recovered(spark):
     """An eastbound and a northbound lane cross on the date line, among stray voyages."""
     chance, pings = random.Random(9), []

@@ -43,7 +43,8 @@ def test_repair_in_chunks_follows_the_right_transmitter_for_days(spark):
 
 def test_simplification_matches_brute_force(spark, data_dir):
     trips = stages_sql.sessions("clean", "mmsi", "timestamp", 1800)
-    sql = f"{stages_sql.ANALYSIS} SELECT *, session_no AS segment_no FROM ({trips}) ORDER BY timestamp"
+    sql = f"""{stages_sql.ANALYSIS}
+        SELECT *, session_no AS segment_no FROM ({trips}) ORDER BY timestamp"""
     found = brute_force.grouped(run_sql(sql, data_dir).to_pylist(), "mmsi", "segment_no")
     expected = [row for trip in found.values() for row in brute_force.simplified(trip)]
     assert_same_records(tracks.simplify_tracks(spark, data_dir), expected)
@@ -51,8 +52,9 @@ def test_simplification_matches_brute_force(spark, data_dir):
 
 def test_simplification_of_trips_too_large_for_one_task(spark):
     chance = random.Random(6)
+    curve = [(55 + step * 1e-3 + chance.gauss(0, 5e-3), 14 + step**2 * 1e-5) for step in range(60)]
     trips = [
-        [ping(1, 60 * step, 55 + step * 1e-3 + chance.gauss(0, 5e-3), 14.0 + step**2 * 1e-5) for step in range(60)],
+        [ping(1, 60 * step, *place) for step, place in enumerate(curve)],
         [ping(2, 60 * step, 55 + step * 1e-3) for step in range(60)],
         [ping(3, 60 * step, 0.0, (179.99, -179.99)[step // 14 % 2]) for step in range(42)],
         [ping(4, 0)],

@@ -23,9 +23,10 @@ def scattered(chance: random.Random, place: tuple, reach_nm: float) -> tuple[flo
 @pytest.mark.parametrize("block_points", [3, spatial.BLOCK_POINTS])
 def test_every_close_pair_is_found_exactly_once(spark, block_points):
     chance = random.Random(3)
+    spots = [scattered(chance, place, 0.3) for place in [*PLACES, (-90.0, 0.0)] * 70]
     pings = [
-        ping(chance.randrange(12), chance.randrange(-90, 90), *scattered(chance, place, 0.3), heading=n)
-        for n, place in enumerate([*PLACES, (-90.0, 0.0)] * 70)
+        ping(chance.randrange(12), chance.randrange(-90, 90), *spot, heading=number)
+        for number, spot in enumerate(spots)
     ]
     expected = [
         (a["heading"], b["heading"])
@@ -64,8 +65,8 @@ def pings_around_circles():
 
 
 def inside(pings: list[dict], circle: Circle) -> list[int]:
-    centre = vars(circle)
-    return [row["mmsi"] for row in pings if brute_force.distance_nm(centre, row) <= circle.radius_nm]
+    centre, radius = vars(circle), circle.radius_nm
+    return [row["mmsi"] for row in pings if brute_force.distance_nm(centre, row) <= radius]
 
 
 @pytest.mark.parametrize("circle", CIRCLES, ids=str)

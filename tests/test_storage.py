@@ -14,7 +14,8 @@ from tests.comparison import assert_same_records
 from tests.made_up import DAY, at, ping, ping_table, rows
 
 ENCOUNTER_SCHEMA = (
-    "mmsi_1 bigint, mmsi_2 bigint, name_1 string, name_2 string, n_events bigint, min_distance double"
+    "mmsi_1 bigint, mmsi_2 bigint, name_1 string, name_2 string, n_events bigint, "
+    "min_distance double"
 )
 
 
@@ -52,7 +53,8 @@ def test_the_stored_encounters_follow_every_refresh(spark, tmp_path):
             for mmsi, n_events in events_by_vessel.items()
         ]
         table = str(tmp_path / "encounters")
-        changes = maintenance.refresh_encounters(table, small_table(spark, encounters, ENCOUNTER_SCHEMA))
+        current = small_table(spark, encounters, ENCOUNTER_SCHEMA)
+        changes = maintenance.refresh_encounters(table, current)
         assert_same_records(read_table(spark, table, ENCOUNTER_SCHEMA), encounters)
         return dict(changes.select("mmsi_1", "change_kind").collect())
 

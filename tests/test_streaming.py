@@ -1,5 +1,6 @@
 """Each live job on a made-up feed, restarted after every delivery."""
 
+import json
 from itertools import count
 
 import pytest
@@ -69,6 +70,8 @@ def test_jumps_are_judged_in_track_order_across_restarts_and_a_crash(spark, tmp_
         patch.setattr(CarryOver, "save", crash_after_saving)
         stream.after(ping(1, DAY + 100), ping(1, DAY + 160), overtaken, close=True)
     assert stream.after() == [(1, at(0)), (1, at(DAY + 160)), (2, at(DAY))]
+    stream_id = json.loads((tmp_path / "checkpoint" / "metadata").read_text())["id"]
+    assert all(stream_id in batch.name for batch in (tmp_path / "table").iterdir())
 
 
 def test_an_alert_waits_for_the_earliest_ping_of_its_minute(spark, tmp_path):
@@ -84,7 +87,8 @@ def test_an_open_episode_is_listed_and_then_extended(spark, tmp_path):
 
     start, schema = tracking.start_episodes, tracking.EPISODE_SCHEMA
     stream = Stream(spark, tmp_path, start, schema, "started_at", "ended_at", "n_events")
-    assert stream.after(*meeting(-120), *meeting(480), ping(3, 900, 50.0)) == [(at(-120), at(-120), 1)]
+    so_far = stream.after(*meeting(-120), *meeting(480), ping(3, 900, 50.0))
+    assert so_far == [(at(-120), at(-120), 1)]
     final = stream.after(*meeting(1081), close=True)
     assert final == [(at(-120), at(480), 2), (at(1081), at(1081), 1)]
 
