@@ -17,6 +17,11 @@ def take(columns: Columns, positions: np.ndarray | slice | list[int]) -> Columns
     return {name: values[positions] for name, values in columns.items()}
 
 
+def matrix(columns: Columns, names: Sequence[str], prefix: str = "") -> np.ndarray:
+    """Some columns side by side, with one row of the matrix per row of the group."""
+    return np.column_stack([columns[prefix + name] for name in names])
+
+
 def _stacked(parts: list[Columns]) -> Columns:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 

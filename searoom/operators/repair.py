@@ -12,95 +12,140 @@ short enough to be walked in one task. A longer one is cut into chunks, and stay
 Only dead ends are ever brought together per vessel.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.geo_numpy import FIX_COLUMNS, reaches
 from searoom.operators.cleaning import drop_service_craft, drop_stationary_pings, moving_slices
+from searoom.operators.kernels import Columns, map_sorted_groups, matrix, take
 from searoom.operators.receptions import POSITION, distinct_fixes
 from searoom.operators.timeline import SLICE, across_slices, time_slice
 from searoom.settings import CleaningRules
 from searoom.sources.scratch import staged
 
 CHUNK_PINGS = 250_000
-CHUNK = ["mmsi", "chunk"]
 
-# A walk's state is its last kept fix, and the place of that fix among the vessel's rows.
-STATE_COLUMNS = [*FIX_COLUMNS, "row_no"]
-ROW_NO = STATE_COLUMNS.index("row_no")
-STATE_SCHEMA = "mmsi bigint, chunk bigint, " + ", ".join(f"{name} double" for name in STATE_COLUMNS)
-KEPT_SCHEMA = "mmsi bigint, latitude double, longitude double, second bigint, n_skipped bigint"
+# Fixes and entries share this layout, in which ``row_no`` is the place of a fix among its vessel's
+# rows. An entry is a fix of an earlier chunk, and is told by having no copies in this one.
+ROW_SCHEMA = (
+    "mmsi bigint, chunk bigint, second bigint, latitude double, longitude double, "
+    "row_no bigint, n_copies bigint"
+)
 
-# Before its first ping a vessel has had unlimited time, and so reaches any fix.
-START = np.array([0.0, 0.0, -np.inf, -1.0])
+# The entry of a track's first chunk: so long ago that it reaches any fix.
+START = {"second": -(2**52), "row_no": -1}
+
+# Fixes tested at once in the search for the next one to keep. This doubles after each failure.
+LOOKAHEAD = 16
 
 
 class _Chunk:
-    """A vessel's distinct fixes of one chunk, in track order."""
-
-    def __init__(self, rows: pd.DataFrame, max_knots: float) -> None:
-        fixes = rows[FIX_COLUMNS].to_numpy(float)
-        order = np.lexsort((rows["longitude"], rows["latitude"], rows["second"]))
-        copies = rows["n_copies"].to_numpy()[order]
-        row_numbers = rows["rows_before"].min() + np.cumsum(copies) - copies
-        self.fixes = np.column_stack([fixes[order], row_numbers])
-        self._max_knots = max_knots
-        leads_on = reaches(self.fixes[:-1], self.fixes[1:], max_knots)
+    """One chunk's entries and then its distinct fixes, in track order."""
+
+    def __init__(self, rows: Columns, max_knots: float) -> None:
+        copies = rows["n_copies"]
+        self.n_entries = np.count_nonzero(copies == 0)
+        counted = rows["row_no"][self.n_entries] + np.cumsum(copies) - copies
+        self.rows = rows | {"row_no": np.where(copies == 0, rows["row_no"], counted)}
+        self._fixes, self._max_knots = matrix(rows, FIX_COLUMNS), max_knots
+        leads_on = reaches(self._fixes[:-1], self._fixes[1:], max_knots)
         self._breaks = np.flatnonzero(~np.append(leads_on, False))
 
-    def kept_runs(self, state: np.ndarray) -> Iterator[range]:
-        """Walk the chunk from a state, yielding each unbroken run of kept positions."""
-        start, lookahead = 0, 16
-        while start < len(self.fixes):
-            reached = reaches(state, self.fixes[start : start + lookahead], self._max_knots)
-            if not reached.any():
-                start, lookahead = start + lookahead, lookahead * 2
-                continue
-            first = start + reached.argmax()
+    def _first_reached(self, origin: int) -> int | None:
+        start, lookahead = max(origin + 1, self.n_entries), LOOKAHEAD
+        while start < len(self._fixes):
+            ahead = self._fixes[start : start + lookahead]
+            reached = reaches(self._fixes[origin], ahead, self._max_knots)
+            if reached.any():
+                return start + reached.argmax()
+            start, lookahead = start + lookahead, lookahead * 2
+        return None
+
+    def kept_runs(self, entry: int | None) -> Iterator[tuple[int, int]]:
+        """Walk from an entry, or else from the first fix, yielding each unbroken run's two ends."""
+        first = 0 if entry is None else self._first_reached(entry)
+        while first is not None:
             last = self._breaks[np.searchsorted(self._breaks, first)]
-            yield range(first, last + 1)
-            state, start, lookahead = self.fixes[last], last + 1, 16
+            yield first, last
+            first = self._first_reached(last)
 
-    def dead_ends(self) -> np.ndarray:
+    def dead_ends(self) -> list[int]:
         """The fixes that reach no later one. Whatever reaches any fix also reaches a dead end."""
-        found, undecided = [], self.fixes
+        found, undecided = [], np.arange(len(self._fixes))
         while len(undecided):
-            last, earlier = undecided[-1].copy(), undecided[:-1]
+            last, earlier = undecided[-1], undecided[:-1]
             found.append(last)
-            undecided = earlier[~reaches(earlier, last, self._max_knots)]
-        return np.array(found)
+            undecided = earlier[~reaches(self._fixes[earlier], self._fixes[last], self._max_knots)]
+        return found
+
+
+def _by_chunk(rows: Columns) -> list[np.ndarray]:
+    return np.split(np.arange(len(rows["chunk"])), np.flatnonzero(np.diff(rows["chunk"])) + 1)
+
+
+def _dead_ends(chunk: _Chunk) -> Columns:
+    return take(chunk.rows, chunk.dead_ends())
+
+
+def _possible_entries(ends: Columns, max_knots: float) -> Columns:
+    """Offer each of a vessel's dead ends to the chunks after it, until one is within its reach."""
+    ends = {name: np.append(START.get(name, values[0]), values) for name, values in ends.items()}
+    fixes, waiting, offers = matrix(ends, FIX_COLUMNS), [0], []
+    for own in _by_chunk(ends):
+        own = own[own > 0]
+        offers += [(entry, ends["chunk"][own[0]]) for entry in waiting]
+        stranded = [end for end in waiting if not reaches(fixes[end], fixes[own], max_knots).any()]
+        waiting = [*stranded, *own]
+    entries, chunks = np.transpose(offers)
+    return take(ends, entries) | {"chunk": chunks, "n_copies": np.zeros_like(chunks)}
+
+
+def _exits(chunk: _Chunk) -> Columns:
+    """Each entry with the ``exit_row`` at which its walk leaves. Walks that meet are merged."""
+    exits, known = [], {}
+    for entry in range(chunk.n_entries):
+        passed = [entry]
+        for _, last in chunk.kept_runs(entry):
+            passed.append(last)
+            if last in known:
+                break
+        exits.append(known.get(passed[-1], passed[-1]))
+        known.update(dict.fromkeys(passed, exits[-1]))
+    return take(chunk.rows, slice(chunk.n_entries)) | {"exit_row": chunk.rows["row_no"][exits]}
+
 
-    def exits(self, entries: np.ndarray) -> list[float]:
-        """For each entry, the row number of its last kept fix. Walks that meet are merged."""
-        exits, known = [], {}
-        for entry in entries:
-            exit_row, passed = entry[ROW_NO], []
-            for run in self.kept_runs(entry):
-                if run[-1] in known:
-                    exit_row = known[run[-1]]
-                    break
-                exit_row = self.fixes[run[-1], ROW_NO]
-                passed.append(run[-1])
-            known.update(dict.fromkeys(passed, exit_row))
-            exits.append(exit_row)
-        return exits
+def _true_entries(links: Columns) -> Columns:
+    taken, row_no = [], START["row_no"]
+    for choices in _by_chunk(links):
+        (link,) = choices[links["row_no"][choices] == row_no]
+        taken.append(link)
+        row_no = links["exit_row"][link]
+    return take(links, taken)
 
 
-def _state_rows(key: tuple, states: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame(states, columns=STATE_COLUMNS).assign(**dict(zip(CHUNK, key)))
+def _kept(chunk: _Chunk) -> Columns:
+    entry = 0 if chunk.n_entries else None
+    row_numbers = chunk.rows["row_no"]
+    is_kept = np.zeros(len(row_numbers), bool)
+    for first, last in chunk.kept_runs(entry):
+        is_kept[first : last + 1] = True
+    before = START["row_no"] if entry is None else row_numbers[entry]
+    n_skipped = np.diff(row_numbers[is_kept], prepend=before) - 1
+    return take(chunk.rows, is_kept) | {"n_skipped": n_skipped}
 
 
 def _chunked_fixes(pings: DataFrame, rules: CleaningRules, chunk_pings: int) -> DataFrame:
+    """The fixes to be judged, with their chunk. So far ``row_no`` is that of the slice's first."""
     ordinary = drop_service_craft(pings, rules)
     rows_before = F.zeroifnull(F.sum("n_pings").over(across_slices(["mmsi"], end=-1)))
     chunks = moving_slices(ordinary, rules).select(
         "mmsi",
         SLICE,
-        rows_before.alias("rows_before"),
+        rows_before.alias("row_no"),
         F.floor(rows_before / chunk_pings).alias("chunk"),
         (F.col("track_length") > chunk_pings).alias("is_cut"),
     )
@@ -112,68 +157,32 @@ def _chunked_fixes(pings: DataFrame, rules: CleaningRules, chunk_pings: int) ->
     )
 
 
-def _true_entries(fixes: DataFrame, max_knots: float) -> DataFrame:
-    """The state in which the walk along the whole track enters each chunk."""
-
-    def dead_ends(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return _state_rows(key, _Chunk(rows, max_knots).dead_ends())
-
-    def possible_entries(ends: pd.DataFrame) -> pd.DataFrame:
-        entries, waiting = [], START[None]
-        for key, chunk_ends in ends.groupby(CHUNK):
-            entries.append(_state_rows(key, waiting))
-            own = chunk_ends[STATE_COLUMNS].to_numpy()
-            stranded = [state for state in waiting if not reaches(state, own, max_knots).any()]
-            waiting = np.vstack([own, *stranded])
-        return pd.concat(entries)
-
-    def links(rows: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        states = entries[STATE_COLUMNS].to_numpy()
-        return entries.assign(exit_row=_Chunk(rows, max_knots).exits(states))
-
-    def follow(vessel_links: pd.DataFrame) -> pd.DataFrame:
-        taken, row_no = [], START[ROW_NO]
-        for _, choices in vessel_links.groupby("chunk"):
-            taken.append((choices["row_no"] == row_no).idxmax())
-            row_no = choices.at[taken[-1], "exit_row"]
-        return vessel_links.loc[taken].drop(columns="exit_row")
-
-    chunks = fixes.groupBy(CHUNK)
-    ends = chunks.applyInPandas(dead_ends, STATE_SCHEMA)
-    entries = ends.groupBy("mmsi").applyInPandas(possible_entries, STATE_SCHEMA).groupBy(CHUNK)
-    linked = chunks.cogroup(entries).applyInPandas(links, f"{STATE_SCHEMA}, exit_row double")
-    return linked.groupBy("mmsi").applyInPandas(follow, STATE_SCHEMA)
-
-
 def repair_jumps(
     pings: DataFrame, rules: CleaningRules = CleaningRules(), chunk_pings: int = CHUNK_PINGS
 ) -> DataFrame:
     """Clean tracks as ``clean_tracks`` does, but measure speed from the last kept ping.
 
     Whole runs of bad positions go, and the good ping after a spike stays. ``n_skipped`` counts
-    the rows dropped since the previous kept ping.
+    the rows dropped since the previous kept ping. Chunks are made of whole time slices, and hold
+    about ``chunk_pings`` rows.
     """
     max_knots = rules.max_speed_knots
 
-    def walk(key: tuple, rows: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
-        chunk = _Chunk(rows, max_knots)
-        state = entry[STATE_COLUMNS].to_numpy()[0] if len(entry) else START
-        is_kept = np.zeros(len(rows), bool)
-        for run in chunk.kept_runs(state):
-            is_kept[run.start : run.stop] = True
-        latitude, longitude, second, row_no = chunk.fixes[is_kept].T
-        return pd.DataFrame(
-            {
-                "mmsi": key[0],
-                "latitude": latitude,
-                "longitude": longitude,
-                "second": second.astype(np.int64),
-                "n_skipped": np.diff(row_no, prepend=state[ROW_NO]).astype(np.int64) - 1,
-            }
-        )
+    def per_chunk(rows: DataFrame, kernel: Callable[[_Chunk], Columns], schema: str) -> DataFrame:
+        def run(columns: Columns) -> Columns:
+            return kernel(_Chunk(columns, max_knots))
+
+        return map_sorted_groups(rows, ["mmsi", "chunk"], ["second", *POSITION], run, schema)
+
+    def per_vessel(rows: DataFrame, kernel: Callable[[Columns], Columns]) -> DataFrame:
+        return map_sorted_groups(rows, ["mmsi"], ["chunk"], kernel, ROW_SCHEMA)
 
     fixes = staged(_chunked_fixes(pings, rules, chunk_pings), "chunks")
-    entries = _true_entries(fixes.where("is_cut"), max_knots)
-    kept = fixes.groupBy(CHUNK).cogroup(entries.groupBy(CHUNK)).applyInPandas(walk, KEPT_SCHEMA)
+    cut = fixes.where("is_cut").drop("is_cut")
+    ends = per_chunk(cut, _dead_ends, ROW_SCHEMA)
+    offered = per_vessel(ends, partial(_possible_entries, max_knots=max_knots))
+    links = per_chunk(cut.unionByName(offered), _exits, f"{ROW_SCHEMA}, exit_row bigint")
+    entered = fixes.drop("is_cut").unionByName(per_vessel(links, _true_entries))
+    kept = per_chunk(entered, _kept, f"{ROW_SCHEMA}, n_skipped bigint")
     timestamp = F.timestamp_seconds("second").alias("timestamp")
     return kept.select("mmsi", timestamp, *POSITION, "n_skipped")

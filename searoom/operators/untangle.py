@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from searoom.functions.clock import SECONDS_PER_HOUR
 from searoom.functions.geo import NM_PER_DEGREE, distance_nm, point, velocity
 from searoom.functions.geo_numpy import FIX_COLUMNS, SECOND, distances_nm, reaches
-from searoom.operators.kernels import Columns, map_sorted_groups, take
+from searoom.operators.kernels import Columns, map_sorted_groups, matrix, take
 from searoom.operators.receptions import PING_CORE, POSITION
 from searoom.operators.timeline import SLICE, time_slice
 from searoom.settings import SILENCE_SECONDS, CleaningRules
@@ -167,8 +167,7 @@ def _number_tracklets(
 
 def _assign_tracks(ends: Columns, max_knots: float, min_fixes: int) -> Columns:
     """Add to each of a vessel's tracklets its track, and the fix that it has to follow from."""
-    heads = np.column_stack([ends[f"head_{name}"] for name in FIX_COLUMNS])
-    tails = np.column_stack([ends[f"tail_{name}"] for name in FIX_COLUMNS])
+    heads, tails = matrix(ends, FIX_COLUMNS, "head_"), matrix(ends, FIX_COLUMNS, "tail_")
     founders = np.union1d(np.flatnonzero(ends["size"] >= min_fixes), ends["size"].argmax())
     tracks = _found_tracks(heads, tails, founders, max_knots)
     origins = heads - (0, 0, 1)
@@ -194,7 +193,7 @@ def split_shared_ids(
     max_knots = rules.max_speed_knots
 
     def find_tracklets(rows: Columns) -> Columns:
-        fixes = np.column_stack([rows[name] for name in FIX_COLUMNS + MOTION_COLUMNS])
+        fixes = matrix(rows, FIX_COLUMNS + MOTION_COLUMNS)
         originals = _without_echoes(fixes)
         return take(rows, originals) | {
             "n_copies": np.add.reduceat(rows["n_copies"], originals),

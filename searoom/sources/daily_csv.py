@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,8 +124,10 @@ def _read_layout(spark: SparkSession, names: Sequence[str], paths: Sequence[str]
         return F.col(f"field_{names.index(name)}") if name in names else F.lit(None).cast("string")
 
     reader = spark.read.schema(_text_schema(len(names))).options(header=True, **CSV_DIALECT)
-    # Spark percent-encodes the name, but leaves a plus sign as it is.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    file_name = F.col("_metadata.file_name")
+    if any(quote(path, safe=":/") != path for path in paths):
+        # Spark percent-encodes unusual names, but leaves a plus sign as it is.
+        file_name = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
     scan = reader.csv([files.literal_path(path) for path in paths])
     return scan.select(file_name.alias("file_name"), *_typed(text_of))
 

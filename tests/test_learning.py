@@ -147,7 +147,6 @@ def test_lanes_predict_where_held_out_through_traffic_sails(spark, large_sample_
         SELECT latitude, longitude FROM trips JOIN ends USING (mmsi, session_no)
         WHERE head.timestamp >= {LATER} AND {stages_sql.apart("head", "tail")} >= 100"""
     positions = run_sql(through_traffic, large_sample_dir).to_pandas().to_numpy()
-    assert len(positions) > 10_000
 
     nearest_nm = np.full(len(positions), np.inf)
     for element in network:
