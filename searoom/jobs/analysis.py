@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from searoom.functions.clock import utc_text
 from searoom.functions.text import vessel_label
 from searoom.operators.cleaning import clean_tracks, cleaning_funnel
-from searoom.operators.encounters import leaderboard, primary_event, summarise_encounters
+from searoom.operators.encounters import encounters_with_events, leaderboard, primary_event
 from searoom.operators.proximity import find_candidates, mark_snapshots, marked_snapshots
-from searoom.operators.trajectories import in_sequence, map_features, tracks_around
+from searoom.operators.trajectories import map_features, trajectory_of
 from searoom.settings import CleaningRules, ProximityRules
 from searoom.sources import files
 from searoom.sources.scratch import staged
+from searoom.sources.stored import first_row
 from searoom.sources.tables import read_pings
 
 log = logging.getLogger(__name__)
@@ -59,7 +60,7 @@ def analyse(
 ) -> Analysis:
     """Find the closest encounter among all pings stored under ``ping_dir``, and log the way there.
 
-    Clean pings and candidates are each computed once. Only the funnel's four rows, the
+    Clean pings and encounters are each computed once. Only the funnel's four rows, the
     leaderboard and a description of the event are collected.
     """
     pings = read_pings(spark, ping_dir)
@@ -69,16 +70,16 @@ def analyse(
     for stage in funnel:
         log.info("Stage %s: %d pings of %d vessels", *stage)
 
-    snapshots = marked_snapshots(clean, proximity)
-    candidates = staged(find_candidates(snapshots, proximity, carry=["name"]), "candidates")
-    closest = leaderboard(summarise_encounters(candidates)).collect()
+    candidates = find_candidates(marked_snapshots(clean, proximity), proximity, carry=["name"])
+    encounters = staged(encounters_with_events(candidates), "encounters")
+    closest = leaderboard(encounters.drop("event")).collect()
     for encounter in closest:
         log.info("%2d. %d and %d (%s, %s): %d events, down to %.4f NM", *encounter)
 
-    event = staged(primary_event(candidates), "event")
+    event = first_row(primary_event(encounters))
     log.info("%s", _describe(event))
-    around = tracks_around(F.broadcast(event), clean.drop("is_snapshot"))
-    return Analysis(funnel, closest, event, staged(in_sequence(around), "trajectory"))
+    trajectory = staged(trajectory_of(event, clean.drop("is_snapshot")), "trajectory")
+    return Analysis(funnel, closest, event, trajectory)
 
 
 def _describe(event: DataFrame) -> str:

@@ -37,11 +37,18 @@ def _closeness(*payload: str) -> Column:
     return F.struct("pair_distance_nm", "event_timestamp", *payload)
 
 
+def encounters_with_events(candidates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each encounter's ``n_events``, ``min_distance`` and, as a struct, its closest ``event``."""
+    return candidates.groupBy(*scope, *PAIR, *NAMES).agg(
+        F.count("*").alias("n_events"),
+        F.min("pair_distance_nm").alias("min_distance"),
+        F.min(_closeness(*PAIR, *NAMES, *EVENT_POSITION)).alias("event"),
+    )
+
+
 def summarise_encounters(candidates: DataFrame) -> DataFrame:
     """Each encounter's ``n_events`` and ``min_distance``. A null name is a name of its own."""
-    return candidates.groupBy(*PAIR, *NAMES).agg(
-        F.count("*").alias("n_events"), F.min("pair_distance_nm").alias("min_distance")
-    )
+    return encounters_with_events(candidates).drop("event")
 
 
 def leaderboard(encounters: DataFrame, length: int = LEADERBOARD_LENGTH) -> DataFrame:
@@ -63,31 +70,27 @@ def events_of_best_pair(candidates: DataFrame) -> DataFrame:
     return candidates.join(F.broadcast(winner), list(PAIR), "left_semi").select(candidates.columns)
 
 
-def primary_events(candidates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def primary_events(encounters: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per scope, the closest event of the best encounter's two vessels, under any names.
 
-    Returns the scope, the ``EVENT_RECORD`` and the scope's ``n_candidates``. Without a scope
-    that is one row, or none if there are no candidates. The input is read once.
+    Takes ``encounters_with_events``, and returns the scope, the ``EVENT_RECORD`` and the scope's
+    ``n_candidates``.
     """
-    encounters = candidates.groupBy(*scope, *PAIR, *NAMES).agg(
-        F.count("*").alias("n_candidates"),
-        F.min(_closeness(*PAIR, *NAMES, *EVENT_POSITION)).alias("event"),
+    rank = F.struct("min_distance", -F.col("n_events"), *PAIR)
+    pairs = encounters.groupBy(*scope, *PAIR).agg(
+        F.min(rank).alias("rank"), F.min("event").alias("event"), F.sum("n_events").alias("n")
     )
-    total = F.sum("n_candidates").alias("n_candidates")
-    rank = F.struct("event.pair_distance_nm", -F.col("n_candidates"), *PAIR)
     return (
-        encounters.groupBy(*scope, *PAIR)
-        .agg(F.min(rank).alias("rank"), F.min("event").alias("event"), total)
-        .groupBy(*scope)
-        .agg(F.min_by("event", "rank").alias("event"), total)
+        pairs.groupBy(*scope)
+        .agg(F.min_by("event", "rank").alias("event"), F.sum("n").alias("n_candidates"))
         .where(F.isnotnull("event"))
         .select(*scope, *unpack("event", EVENT_RECORD), "n_candidates")
     )
 
 
-def primary_event(candidates: DataFrame) -> DataFrame:
-    """The ``EVENT_RECORD`` of the overall primary event: one row, or none."""
-    return primary_events(candidates).select(*EVENT_RECORD)
+def primary_event(encounters: DataFrame) -> DataFrame:
+    """The ``EVENT_RECORD`` of the one overall primary event; no row if there is no encounter."""
+    return primary_events(encounters).select(*EVENT_RECORD)
 
 
 def closest_per_pair(candidates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -41,18 +41,21 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         F.percentile_approx(value, BRACKET, SKETCH_ACCURACY).alias("bracket"),
     )
     low, high = F.col("bracket")[0], F.col("bracket")[1]
+    # Grouping by a struct of the keys does not lean on the join's partitioning, which leaves
+    # adaptive execution free to split the join for a hot key.
     histogram = (
         known.groupBy(*keys, value)
         .count()
         .join(brackets, list(keys))
         .where(F.col(value) <= high)
-        .groupBy(*keys, "n_values", F.greatest(value, low).alias("candidate"))
+        .groupBy(F.struct(*keys).alias("key"), "n_values", F.greatest(value, low).alias("median"))
         .agg(F.sum("count").alias("count"))
     )
-    rank = F.sum("count").over(Window.partitionBy(*keys).orderBy("candidate"))
+    rank = F.sum("count").over(Window.partitionBy("key").orderBy("median"))
     return (
         histogram.withColumn("rank", rank)
         .where(F.col("rank") * 2 >= F.col("n_values"))
-        .groupBy(*keys)
-        .agg(F.min("candidate").alias("median"))
+        .groupBy("key")
+        .agg(F.min("median").alias("median"))
+        .select("key.*", "median")
     )

@@ -55,15 +55,16 @@ def pair_ids() -> list[Column]:
 
 
 def same_cell_pairs(
-    snapshots: DataFrame, carry: Sequence[str] = (), scope: Sequence[str] = ()
+    snapshots: DataFrame, carry: Sequence[str] = (), scope: Sequence[str] = (), min_nm: float = 0.0
 ) -> DataFrame:
     """Snapshots of one cell side by side, in columns that end in ``_1`` and ``_2``.
 
-    Each side has its id, its ``carry`` columns, its time and its position.
+    Each side has its id, its ``carry`` columns, its time and its position. Pairs nearer than
+    ``min_nm`` may be left out.
     """
     side = ["mmsi", *carry, "timestamp", *POSITION]
     cell = [*CELL, *scope]
-    pairs = cell_mates(snapshots.select(*cell, *side), cell)
+    pairs = cell_mates(snapshots.select(*cell, *side), cell, min_nm)
     return pairs.select(*scope, *unpack("a", side, "_1"), *unpack("b", side, "_2"))
 
 
@@ -112,7 +113,7 @@ def find_candidates(
     Pairs that straddle a cell edge are not seen; ``grid_misses`` measures how many.
     """
     return (
-        same_cell_pairs(snapshots, carry, scope)
+        same_cell_pairs(snapshots, carry, scope, rules.min_distance_nm)
         .transform(within_box, rules)
         .transform(within_band, rules)
         .transform(with_event)
@@ -121,8 +122,9 @@ def find_candidates(
 
 def _pairs_in_band(snapshots: DataFrame, rules: ProximityRules, *carry: str) -> DataFrame:
     points = snapshots.select("time_bucket", *PING_CORE, *carry)
-    pairs = pairs_within(points, rules.max_distance_nm, same=["time_bucket"])
-    return pairs.where(F.col("pair_distance_nm") >= rules.min_distance_nm)
+    return pairs_within(
+        points, rules.max_distance_nm, same=["time_bucket"], min_nm=rules.min_distance_nm
+    )
 
 
 def complete_pairs(snapshots: DataFrame, rules: ProximityRules = ProximityRules()) -> DataFrame:

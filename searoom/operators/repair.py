@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.geo_numpy import FIX_COLUMNS, reaches
+from searoom.functions.geo_numpy import FIX_COLUMNS, SECOND, reaches
 from searoom.operators.cleaning import drop_service_craft, drop_stationary_pings, moving_slices
 from searoom.operators.kernels import Columns, map_sorted_groups, matrix, take
 from searoom.operators.receptions import POSITION, distinct_fixes
@@ -75,11 +75,13 @@ class _Chunk:
 
     def dead_ends(self) -> list[int]:
         """The fixes that reach no later one. Whatever reaches any fix also reaches a dead end."""
-        found, undecided = [], np.arange(len(self._fixes))
+        fixes, found, undecided = self._fixes, [], np.arange(len(self._fixes))
         while len(undecided):
-            last, earlier = undecided[-1], undecided[:-1]
-            found.append(last)
-            undecided = earlier[~reaches(self._fixes[earlier], self._fixes[last], self._max_knots)]
+            is_latest = fixes[undecided, SECOND] == fixes[undecided[-1], SECOND]
+            latest, undecided = undecided[is_latest], undecided[~is_latest]
+            found.extend(latest)
+            for end in latest:
+                undecided = undecided[~reaches(fixes[undecided], fixes[end], self._max_knots)]
         return found
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import seconds_between
-from searoom.functions.geo import EARTH_RADIUS_NM, cartesian_nm, distance_nm, point
+from searoom.functions.geo import EARTH_RADIUS_NM, NM_PER_DEGREE, cartesian_nm, distance_nm, point
 
 # A crowded cell is compared in blocks of this many points, each pair of blocks on its own.
 BLOCK_POINTS = 1000
@@ -18,40 +18,62 @@ CELL_REACHES = 6
 # Added to every reach, so that floating-point error cannot lose a point on the very edge.
 SLACK = 1e-6
 
+CUBE = ["x_cube", "y_cube", "z_cube"]
+
+
+def _in_blocks(points: DataFrame, cell: Sequence[str], owner: str, block_points: int) -> DataFrame:
+    """Drop the cells of a single owner, and cut the others into ``n_blocks``, south to north."""
+    others = [name for name in points.columns if name not in cell]
+    in_order = Window.partitionBy(*cell).orderBy(*dict.fromkeys(["latitude", "longitude", *others]))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return points.select(
+        "*",
+        F.floor((F.row_number().over(in_order) - 1) / block_points).alias("block"),
+        F.ceil(F.count("*").over(whole) / block_points).alias("n_blocks"),
+        (F.min(owner).over(whole) < F.max(owner).over(whole)).alias("is_shared"),
+    ).where("is_shared")
+
 
 def cell_mates(
-    points: DataFrame, cell: Sequence[str], owner: str = "mmsi", block_points: int = BLOCK_POINTS
+    points: DataFrame,
+    cell: Sequence[str],
+    min_nm: float = 0.0,
+    owner: str = "mmsi",
+    block_points: int = BLOCK_POINTS,
 ) -> DataFrame:
     """Pair up the points that agree on the ``cell`` columns and differ in their ``owner``.
 
     Returns the cell and the structs ``a`` and ``b``, which hold all other columns of the two
     points; ``a`` has the smaller owner. Filter the result at once, so it is never materialised.
+    Pairs nearer than ``min_nm`` may be left out.
 
     Most cells hold one vessel and are dropped after a single linear pass. The others are cut into
-    blocks, and each pair of blocks is a group of its own. No group exceeds two blocks, so the
-    comparisons of a crowded harbour are shared among many tasks.
+    blocks, and each pair of blocks is shuffled as a *tile* of its own, so the comparisons of a
+    crowded harbour are shared among many tasks. A tile that is less than ``min_nm`` across is
+    skipped, which disposes of the crowds that report one default position.
     """
-    payload = [name for name in points.columns if name not in cell]
-    in_order = Window.partitionBy(*cell).orderBy(owner, *payload)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocked = points.select(
-        "*",
-        F.floor((F.row_number().over(in_order) - 1) / block_points).alias("block"),
-        F.floor((F.count("*").over(whole) - 1) / block_points).alias("last_block"),
-        (F.min(owner).over(whole) < F.max(owner).over(whole)).alias("is_shared"),
-    ).where("is_shared")
-
-    block, partner, member = F.col("block"), F.col("partner"), F.struct(*payload)
+    block, n_blocks, step = F.col("block"), F.col("n_blocks"), F.col("step")
+    member = F.struct(*[name for name in points.columns if name not in cell])
+    tile = {
+        "a_block": (block + F.greatest(-step, F.lit(0))) % n_blocks,
+        "b_block": (block + F.greatest(step, F.lit(0))) % n_blocks,
+    }
+    height, width = (F.max(axis) - F.min(axis) for axis in ("latitude", "longitude"))
     return (
-        blocked.withColumn("partner", F.explode(F.sequence(F.lit(0), "last_block")))
-        .groupBy(*cell, F.least(block, partner), F.greatest(block, partner))
+        _in_blocks(points, cell, owner, block_points)
+        .withColumn("step", F.explode(F.sequence(1 - n_blocks, n_blocks - 1)))
+        .withColumns(tile)
+        .repartition(*cell, *tile)
+        .groupBy(*cell, *tile)
         .agg(
-            F.collect_list(F.when(block <= partner, member)).alias("lower"),
-            F.collect_list(F.when(block >= partner, member)).alias("upper"),
+            F.collect_list(F.when(block == F.col("a_block"), member)).alias("a_points"),
+            F.collect_list(F.when(block == F.col("b_block"), member)).alias("b_points"),
+            (F.radians(F.hypot(height, width)) * EARTH_RADIUS_NM).alias("at_most_nm"),
         )
-        .select(*cell, F.explode("lower").alias("a"), "upper")
-        .select(*cell, "a", F.explode("upper").alias("b"))
-        .where(F.col("a")[owner] < F.col("b")[owner])
+        .where(F.col("at_most_nm") >= min_nm - SLACK)
+        .select(*cell, F.explode("a_points").alias("a"), "b_points")
+        .select(*cell, "a", F.explode("b_points").alias("b"))
+        .where(F.col(f"a.{owner}") < F.col(f"b.{owner}"))
     )
 
 
@@ -60,14 +82,15 @@ def pairs_within(
     radius_nm: float,
     same: Sequence[str] = (),
     max_seconds: int | None = None,
+    min_nm: float = 0.0,
     owner: str = "mmsi",
     block_points: int = BLOCK_POINTS,
 ) -> DataFrame:
     """Every pair of points of different owners within ``radius_nm``, once, anywhere on Earth.
 
-    The points must also agree on the ``same`` columns and, if given, lie at most ``max_seconds``
-    apart. Returns the ``same`` columns, ``a`` and ``b`` as ``cell_mates`` does, and
-    ``pair_distance_nm``.
+    The points must also agree on the ``same`` columns, lie at least ``min_nm`` apart and, if
+    given, at most ``max_seconds``. Returns the ``same`` columns, ``a`` and ``b`` as ``cell_mates``
+    does, and ``pair_distance_nm``.
 
     Each point goes to every cell within half the search distance, so close points always share
     a cell. If they share several, only the lowest reports them: the one where on each axis at
@@ -90,15 +113,13 @@ def pairs_within(
     grid = [f"{name}_cell" for name in axes]
     placed = placed.select(*points.columns, *grid, spill.alias("spill"))
     a, b = F.col("a"), F.col("b")
-    mates = cell_mates(placed, [*same, *grid], owner, block_points)
-    pairs = mates.where(a.spill.bitwiseAND(b.spill) == 0)
+    mates = cell_mates(placed, [*same, *grid], min_nm, owner, block_points)
+    is_level = F.abs(a.latitude - b.latitude) <= radius_nm / NM_PER_DEGREE + SLACK
+    pairs = mates.where((a.spill.bitwiseAND(b.spill) == 0) & is_level)
     if max_seconds is not None:
         pairs = pairs.where(F.abs(seconds_between(a.timestamp, b.timestamp)) <= max_seconds)
     measured = pairs.select(*same, a, b, distance_nm(a, b).alias("pair_distance_nm"))
-    return measured.where(F.col("pair_distance_nm") <= radius_nm)
-
-
-CUBE = ["x_cube", "y_cube", "z_cube"]
+    return measured.where(F.col("pair_distance_nm").between(min_nm, radius_nm))
 
 
 def _cube_index(coordinate: Column, side_nm: Column | float) -> Column:

@@ -52,8 +52,10 @@ def _one_row_per_copy(steps: DataFrame, fixes: DataFrame) -> DataFrame:
 
 def _with_part(pings: DataFrame, max_slice_pings: int) -> DataFrame:
     """Add ``part``: the start of the row's slice, or its own second if that slice is crowded."""
+    slice_start = F.timestamp_seconds(time_slice() * SLICE_SECONDS)
     crowded = per_slice(pings, ["mmsi"]).count().where(F.col("count") > max_slice_pings)
-    slice_start = F.timestamp_seconds(F.col(SLICE) * SLICE_SECONDS)
+    if crowded.isEmpty():
+        return pings.withColumn("part", slice_start)
     return (
         pings.withColumn(SLICE, time_slice())
         .join(broadcast_if_small(staged(crowded, "crowded")), ["mmsi", SLICE], "left")

@@ -16,9 +16,13 @@ from searoom.operators.proximity import PAIR
 from searoom.operators.receptions import PING_CORE
 from searoom.operators.timeline import rows_around
 from searoom.settings import TRAJECTORY_SECONDS
+from searoom.sources.stored import first_row
 
 EVENT_KEY = (*PAIR, "event_timestamp")
 
+# Map colours, passed in the ``stroke`` and ``marker-color`` properties that viewers look for.
+EVENT_COLOUR, FIRST_COLOUR, SECOND_COLOUR = "#d55e00", "#0072b2", "#009e73"
+
 
 def per_vessel(events: DataFrame) -> DataFrame:
     """One copy of each event for each of its different, known vessels, named in ``mmsi``."""
@@ -42,6 +46,16 @@ def in_sequence(trajectories: DataFrame, event: Sequence[str] = EVENT_KEY) -> Da
     return trajectories.withColumn("seq", F.row_number().over(order))
 
 
+def trajectory_of(event: DataFrame, pings: DataFrame) -> DataFrame:
+    """The numbered ``tracks_around`` of a single event.
+
+    Its two ids become a filter on ``pings``, with which a scan can skip nearly all of a table.
+    """
+    event = first_row(event)
+    vessels = list(event.select(*PAIR).first() or ())
+    return in_sequence(tracks_around(F.broadcast(event), pings.where(F.col("mmsi").isin(vessels))))
+
+
 def ordered_points(of: Column | None = None) -> Column:
     """Aggregate: the positions of the group's pings in time order, or of those where ``of``."""
     fixes = F.sort_array(F.collect_list(fix() if of is None else F.when(of, fix())))
@@ -81,7 +95,14 @@ def map_features(events: DataFrame, trajectories: DataFrame) -> DataFrame:
     ``kind`` is ``track`` and ``start`` for each vessel, ``ping`` for each of its positions, and
     ``event`` for the meeting point. A track has the time and position of its first ping.
     """
-    properties = F.struct("kind", "mmsi", "timestamp", "label")
+    colour = (
+        F.when(F.col("kind") == "event", EVENT_COLOUR)
+        .when(F.col("mmsi") == F.col("mmsi_1"), FIRST_COLOUR)
+        .otherwise(SECOND_COLOUR)
+    )
+    properties = F.struct(
+        "kind", "mmsi", "timestamp", "label", colour.alias("stroke"), colour.alias("marker-color")
+    )
 
     def markers(rows: DataFrame, kind: str, label: Column) -> DataFrame:
         return rows.select(

@@ -30,7 +30,7 @@ def closest_encounter_per_geofence(spark: SparkSession, data_dir: str) -> DataFr
     clean = cleaning.clean_tracks(_inside(spark, data_dir), keep=["name"], scope=scope)
     snapshots = proximity.minute_snapshots(clean, scope=scope)
     candidates = proximity.find_candidates(snapshots, carry=["name"], scope=scope)
-    return encounters.primary_events(candidates, scope)
+    return encounters.primary_events(encounters.encounters_with_events(candidates, scope), scope)
 
 
 def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:

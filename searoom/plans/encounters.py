@@ -1,7 +1,6 @@
 """Queries that rank and summarise encounters, and that put them on a map."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from searoom.jobs.analysis import analyse, report_map
 from searoom.operators import encounters, proximity, trajectories
@@ -46,14 +45,15 @@ def best_pair_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event of ``closest_encounter`` alone: one lazy plan that reports and stores nothing."""
-    return encounters.primary_event(stages.candidates(spark, data_dir, "name"))
+    candidates = stages.candidates(spark, data_dir, "name")
+    return encounters.primary_event(encounters.encounters_with_events(candidates))
 
 
 def event_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vessels' clean pings, in order, for ten minutes either side of the closest event."""
     clean, candidates = stages.clean_and_candidates(spark, data_dir, "sog", "name")
-    around = trajectories.tracks_around(F.broadcast(encounters.primary_event(candidates)), clean)
-    return trajectories.in_sequence(around).select(
+    event = encounters.primary_event(encounters.encounters_with_events(candidates))
+    return trajectories.trajectory_of(event, clean).select(
         "seq", "event_timestamp", "timestamp", "mmsi", "name", *POSITION, "sog"
     )
 

@@ -30,6 +30,11 @@ def small_table(spark: SparkSession, rows: list[dict], schema: StructType | str)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
 
 
+def first_row(rows: DataFrame) -> DataFrame:
+    """Compute the first row now, and return it as a small table; empty if there is none."""
+    return rows.sparkSession.createDataFrame(rows.limit(1).toArrow(), rows.schema)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The ``schema`` columns of a stored table; empty if nothing has been written to it yet."""
     struct = _struct(schema)

@@ -35,6 +35,7 @@ def start_ingest(
     )
 
     def ingest(batch: DataFrame, _: int) -> None:
+        # Spark lists each file twice if the folder's name needed escaping.
         entries = [
             Entry(path, path.rpartition("/")[2], True, size, modified_ms)
             for path, size, modified_ms in sorted(set(batch.collect()))

@@ -88,7 +88,7 @@ def test_the_leaderboard_and_the_winner_break_ties_in_opposite_ways(spark):
     assert [(row["mmsi_1"], row["name_1"]) for row in places] == [(1, "A"), (5, None), (5, "A")]
     assert column(encounters.best_encounter(summary), "n_events") == [2]
     # The winning pair's earliest closest event is taken, although it has another name.
-    (event,) = rows(encounters.primary_event(candidates))
+    (event,) = rows(encounters.primary_event(encounters.encounters_with_events(candidates)))
     assert (event["mmsi_1"], event["name_1"], event["event_timestamp"]) == (5, None, at(60))
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from searoom.operators import kernels, tracks
+from searoom.operators import kernels, spatial, tracks
 from searoom.operators.cleaning import clean_tracks
 from searoom.plans import stages, tracks_sql
 from searoom.sources.tables import load
@@ -44,6 +44,25 @@ def test_one_vessel_is_cleaned_by_many_tasks(spark):
     assert sum(shares) == 400_000 and max(shares) < 400_000 / 3
 
 
+@pytest.fixture
+def crowded_cell(spark):
+    """Without coalescing, even a shuffle this small keeps all of its partitions."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield ping_table(spark, [ping(mmsi, 0) for mmsi in range(300)])
+    spark.conf.unset(setting)
+
+
+def test_the_pairs_of_one_cell_are_formed_by_many_tasks(crowded_cell):
+    pairs = spatial.cell_mates(crowded_cell, ["timestamp"], block_points=20)
+    shares = dict(pairs.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(shares) == 300 * 299 / 2 and max(shares) < sum(shares) / 3
+
+
+def test_a_crowd_at_one_position_is_not_even_compared(crowded_cell):
+    assert spatial.cell_mates(crowded_cell, ["timestamp"], min_nm=0.01, block_points=20).isEmpty()
+
+
 def test_a_flood_of_copies_comes_back_whole_and_from_many_tasks(spark):
     n_copies = 12 * tracks.COPIES_PER_BATCH + 1
     once = ping_table(spark, [ping(1, -5, heading=1), ping(1, 0, heading=n_copies), ping(1, 7)])

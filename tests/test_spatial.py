@@ -20,23 +20,23 @@ def scattered(chance: random.Random, place: tuple, reach_nm: float) -> tuple[flo
     return latitude, math.remainder(place[1] + chance.uniform(-spread, spread), 360)
 
 
-@pytest.mark.parametrize("block_points", [3, spatial.BLOCK_POINTS])
-def test_every_close_pair_is_found_exactly_once(spark, block_points):
+@pytest.mark.parametrize("block_points, min_nm", [(3, 0), (2, 0.03), (spatial.BLOCK_POINTS, 0.03)])
+def test_every_close_pair_is_found_exactly_once(spark, block_points, min_nm):
     chance = random.Random(3)
     spots = [scattered(chance, place, 0.3) for place in [*PLACES, (-90.0, 0.0)] * 70]
     pings = [
         ping(chance.randrange(12), chance.randrange(-90, 90), *spot, heading=number)
-        for number, spot in enumerate(spots)
+        for number, spot in enumerate(spots + PLACES * 10)
     ]
     expected = [
         (a["heading"], b["heading"])
         for a, b in combinations(sorted(pings, key=lambda row: row["mmsi"]), 2)
         if a["mmsi"] < b["mmsi"]
         and abs((a["timestamp"] - b["timestamp"]).total_seconds()) <= 59
-        and brute_force.distance_nm(a, b) <= 0.1
+        and min_nm <= brute_force.distance_nm(a, b) <= 0.1
     ]
     pairs = spatial.pairs_within(
-        ping_table(spark, pings), 0.1, max_seconds=59, block_points=block_points
+        ping_table(spark, pings), 0.1, max_seconds=59, min_nm=min_nm, block_points=block_points
     )
     assert len(expected) > 500
     assert sorted(map(tuple, pairs.select("a.heading", "b.heading").collect())) == sorted(expected)
