@@ -42,7 +42,13 @@ def column_name(title: Column) -> Column:
     return F.array_join(words, "_")
 
 
-def column_names(header: Column) -> Column:
-    """The name of every title in a header line; none for a null or empty header."""
+def header_titles(header: Column) -> Column:
+    """The titles in a header line, without enclosing quotes; none for a null or empty header."""
     terminated = F.when(header != "", F.concat(header, F.lit(","))).otherwise("")
-    return F.transform(F.regexp_extract_all(terminated, F.lit(HEADER_TITLE)), column_name)
+    titles = F.regexp_extract_all(terminated, F.lit(HEADER_TITLE))
+    return F.transform(titles, lambda title: F.btrim(title, F.lit('"')))
+
+
+def column_names(header: Column) -> Column:
+    """The ``column_name`` of every title in a header line."""
+    return F.transform(header_titles(header), column_name)

@@ -18,7 +18,7 @@ from searoom.functions.geo_numpy import FIX_COLUMNS, SECOND, distances_nm, reach
 from searoom.operators.kernels import Columns, map_sorted_groups, matrix, take
 from searoom.operators.receptions import PING_CORE, POSITION
 from searoom.operators.timeline import SLICE, time_slice
-from searoom.settings import SILENCE_SECONDS, CleaningRules
+from searoom.settings import CleaningRules
 from searoom.sources.scratch import staged
 
 # A prediction's expected error starts at that of a GPS fix and grows at these speeds, depending
@@ -27,8 +27,10 @@ FIX_ERROR_NM = 0.05
 DRIFT_KNOTS = 6.0
 BLIND_DRIFT_KNOTS = 20.0
 
-# A fix this many expected errors from a prediction does not belong to that tracklet.
+# A fix does not join a tracklet from more than this many expected errors away, or after a longer
+# silence than this, beyond which a stray glitch would predict it as well as the true track.
 MAX_ERRORS = 3.0
+RECKONING_SECONDS = 450
 
 # A track that hops by no more than it could sail in this time has not changed transmitter. Its
 # fixes count as glitches until they are within reach again.
@@ -86,14 +88,16 @@ def _surprise(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return distances_nm(predicted, ends) / expected_nm, expected_nm
 
 
-def _link_costs(starts: np.ndarray, ends: np.ndarray, max_knots: float) -> np.ndarray:
+def _link_costs(
+    starts: np.ndarray, ends: np.ndarray, max_knots: float, max_errors: float = MAX_ERRORS
+) -> np.ndarray:
     """How unlikely it is that each end continues its start; infinite if it cannot.
 
     The cost grows slowly with the error, so a fresh tracklet that turns beats a vague old one.
     """
     errors, expected_nm = _surprise(starts, ends)
-    is_recent = ends[..., SECOND] - starts[..., SECOND] <= SILENCE_SECONDS
-    fits = reaches(starts, ends, max_knots) & is_recent & (errors <= MAX_ERRORS)
+    is_recent = ends[..., SECOND] - starts[..., SECOND] <= RECKONING_SECONDS
+    fits = reaches(starts, ends, max_knots) & is_recent & (errors <= max_errors)
     return np.where(fits, expected_nm * (1 + errors**2), np.inf)
 
 
@@ -102,14 +106,13 @@ def _assign_tracklets(fixes: np.ndarray, max_knots: float) -> np.ndarray:
 
     Fixes that plainly follow each other form a piece, so a lone vessel takes very few decisions.
     """
-    earlier, later = fixes[:-1], fixes[1:]
-    plainly_follows = reaches(earlier, later, max_knots) & (_surprise(earlier, later)[0] <= 1)
+    plainly_follows = _link_costs(fixes[:-1], fixes[1:], max_knots, max_errors=1) < np.inf
     borders = np.flatnonzero(np.concatenate([[True], ~plainly_follows, [True]]))
     heads, tails = fixes[borders[:-1]], fixes[borders[1:] - 1]
 
     numbers, loose_ends = np.arange(len(heads)), np.empty(0, int)
     for pieces in np.array_split(np.arange(len(heads)), 1 + len(heads) // PIECES_AT_ONCE):
-        is_recent = tails[loose_ends, SECOND] >= heads[pieces[0], SECOND] - SILENCE_SECONDS
+        is_recent = tails[loose_ends, SECOND] >= heads[pieces[0], SECOND] - RECKONING_SECONDS
         loose_ends = np.concatenate([loose_ends[is_recent], pieces])
         costs = _link_costs(tails[loose_ends], heads[pieces, None], max_knots)
         continued = []

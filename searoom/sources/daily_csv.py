@@ -12,8 +12,15 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from searoom.functions.fields import column_names, parse_decimal, parse_integer, parse_time
+from pyspark.sql.types import StringType, StructField, StructType
+
+from searoom.functions.fields import (
+    column_names,
+    header_titles,
+    parse_decimal,
+    parse_integer,
+    parse_time,
+)
 from searoom.sources import files
 from searoom.sources.stored import small_table
 
@@ -39,6 +46,7 @@ class DailyFile:
 
     entry: files.Entry
     source_file: str
+    titles: tuple[str, ...]
     column_names: tuple[str, ...]
     missing: tuple[str, ...]
     has_collision: bool
@@ -95,11 +103,14 @@ def inspect_files(spark: SparkSession, entries: Sequence[files.Entry]) -> list[D
         for position, (entry, header) in enumerate(zip(entries, headers))
     ]
     catalogue = small_table(spark, rows, "position int, file_name string, header string")
-    verdicts = check_headers(catalogue).withColumn("source_file", source_name("file_name"))
+    verdicts = check_headers(catalogue).withColumns(
+        {"source_file": source_name("file_name"), "titles": header_titles(F.col("header"))}
+    )
     return [
         DailyFile(
             entries[row.position],
             row.source_file,
+            tuple(row.titles),
             tuple(row.column_names),
             tuple(row.missing),
             row.has_collision,
@@ -108,8 +119,8 @@ def inspect_files(spark: SparkSession, entries: Sequence[files.Entry]) -> list[D
     ]
 
 
-def _text_schema(width: int) -> str:
-    return ", ".join(f"field_{position} string" for position in range(width))
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _typed(text_of: Callable[[str], Column]) -> list[Column]:
@@ -119,15 +130,19 @@ def _typed(text_of: Callable[[str], Column]) -> list[Column]:
     ]
 
 
-def _read_layout(spark: SparkSession, names: Sequence[str], paths: Sequence[str]) -> DataFrame:
+def _read_layout(
+    spark: SparkSession, titles: Sequence[str], names: Sequence[str], paths: Sequence[str]
+) -> DataFrame:
     def text_of(name: str) -> Column:
-        return F.col(f"field_{names.index(name)}") if name in names else F.lit(None).cast("string")
+        if name not in names:
+            return F.lit(None).cast("string")
+        return F.col(f"`{titles[names.index(name)].replace('`', '``')}`")
 
-    reader = spark.read.schema(_text_schema(len(names))).options(header=True, **CSV_DIALECT)
     file_name = F.col("_metadata.file_name")
     if any(quote(path, safe=":/") != path for path in paths):
         # Spark percent-encodes unusual names, but leaves a plus sign as it is.
         file_name = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
+    reader = spark.read.schema(_text_schema(titles)).options(header=True, **CSV_DIALECT)
     scan = reader.csv([files.literal_path(path) for path in paths])
     return scan.select(file_name.alias("file_name"), *_typed(text_of))
 
@@ -141,9 +156,11 @@ def read_reports(spark: SparkSession, daily_files: Sequence[DailyFile]) -> DataF
     layouts = defaultdict(list)
     for file in daily_files:
         if not file.problem:
-            layouts[file.column_names].append(file.entry.path)
-    scans = [_read_layout(spark, names, paths) for names, paths in layouts.items()]
-    return reduce(DataFrame.unionByName, scans or [_read_layout(spark, REPORT_COLUMNS, [])])
+            layouts[file.titles, file.column_names].append(file.entry.path)
+    if not layouts:
+        return _read_layout(spark, REPORT_COLUMNS, REPORT_COLUMNS, paths=[])
+    scans = [_read_layout(spark, *layout, paths) for layout, paths in layouts.items()]
+    return reduce(DataFrame.unionByName, scans)
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -167,14 +184,14 @@ def parse_lines(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
             for name in REPORT_COLUMNS
         ],
     )
+    fields = [f"field_{position}" for position in range(width)]
     # As a generator, the split runs once per line and is not copied into later filters.
-    split = F.inline(F.array(F.from_csv("line", _text_schema(width), CSV_DIALECT)))
-    fields = F.array(*[f"field_{position}" for position in range(width)])
+    split = F.inline(F.array(F.from_csv("line", _text_schema(fields).simpleString(), CSV_DIALECT)))
     report = _typed(lambda name: F.get("fields", f"{name}_position"))
     return (
         lines.where(F.col("line").rlike(r"\S"))
         .join(layouts, "file_id")
         .select("*", split)
-        .withColumn("fields", fields)
+        .withColumn("fields", F.array(*fields))
         .select("line_id", "file_name", "line", "accepted", *report)
     )

@@ -155,7 +155,7 @@ def odd_geofences() -> list[dict]:
 def _odd_files() -> tuple[list[dict], list[dict]]:
     headers = {
         "aisdk-2021-12-01.csv": HEADER,
-        "aisdk-2021-12-02.b.csv": '#TIMESTAMP," mmsi",Lati#tude,LONGITUDE,navigational-status,Sog',
+        "aisdk-2021-12-02.b.csv": 'TIMESTAMP," mmsi",Lati#tude,LONGITUDE,navigational.status,`Sog,',
         "aisdk-2021-12-03.csv": HEADER + ",Ship-Type",
         "aisdk-2021-12-04.csv": '"Timestamp, UTC",MMSI,,Latitude,Longitude,',
         "AISDK-2021-12-05.csv": HEADER,

@@ -92,6 +92,18 @@ def test_vessels_merged_under_one_id_are_told_apart_again(spark, sample_dir):
     assert sum(one == other for one, other in steps) >= 0.97 * len(steps)
 
 
+def test_hops_and_glitches_make_no_second_transmitter(spark):
+    def leg(start: int, latitude: float) -> list[dict]:
+        return [ping(1, start + 6 * step, latitude, sog=0.0, cog=0.0) for step in range(20)]
+
+    hop, glitch_after_silence = leg(120, 55.01), ping(1, 4000, 55.1, sog=0.0, cog=0.0)
+    pings = [*leg(0, 55.0), *hop, glitch_after_silence, *leg(4006, 55.01)]
+    fixes = rows(split_shared_ids(ping_table(spark, pings)).orderBy("timestamp"))
+    track = [row for row in fixes if row["transmitter"] == 1]
+    assert {row["n_transmitters"] for row in fixes} == {1}
+    assert len(track) > 50 and all(map(brute_force.can_sail, track, track[1:]))
+
+
 @pytest.mark.parametrize("motion", [{"sog": 6.0, "cog": 0.0}, {"sog": None}])
 def test_two_transmitters_and_a_spike(spark, motion):
     pings = [
