@@ -1,15 +1,18 @@
-"""The command line: ``python -m searoom ingest | watch | analyse | report``."""
+"""The command line: ``python -m searoom ingest | watch | analyse | report | query | follow``."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from searoom.jobs.analysis import MAP_NAME, analyse, report_map
 from searoom.jobs.ingest import ingest_folder
+from searoom.plans.catalogue import QUERIES
 from searoom.session import build_session
 from searoom.settings import DAILY_FILE_PATTERN, Circle, CleaningRules, ProximityRules
+from searoom.streaming import summaries, tracking
+from searoom.streaming.feed import read_feed
 from searoom.streaming.ingest import start_ingest
 from searoom.streaming.targets import Target
 
@@ -28,6 +31,16 @@ THRESHOLDS = {
     },
 }
 
+# The live jobs that need nothing but the feed.
+LIVE_JOBS = {
+    "jump_filter": tracking.start_jump_filter,
+    "proximity_alerts": tracking.start_proximity_alerts,
+    "episodes": tracking.start_episodes,
+    "blackout_alerts": summaries.start_blackout_alerts,
+    "latest_positions": summaries.start_latest_positions,
+    "traffic_windows": summaries.start_traffic_windows,
+}
+
 
 def _circle(options: argparse.Namespace) -> Circle:
     return Circle(options.latitude, options.longitude, options.radius_nm)
@@ -70,9 +83,20 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    reading = argparse.ArgumentParser(add_help=False)
-    option = reading.add_argument
+def _query(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a ready-made query on a data folder, and save its result as a new Parquet table."""
+    QUERIES[options.name](spark, options.data_dir).write.parquet(options.output_dir)
+    return 0
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Keep a table up to date from a live feed of pings."""
+    target = Target(options.table_dir, options.checkpoint_dir, options.every)
+    LIVE_JOBS[options.job](read_feed(spark, options.feed_dir), target).awaitTermination()
+    return 0
+
+
+def _ingest_options(option: Callable) -> None:
     option("csv_dir", help="folder of daily CSV files")
     option("ping_dir", help="folder of the ping table")
     option("--pattern", default=DAILY_FILE_PATTERN, help="names of the files to take")
@@ -80,39 +104,58 @@ def _parser() -> argparse.ArgumentParser:
     option("--longitude", type=float, default=Circle.longitude, help="centre of the circle")
     option("--radius-nm", type=float, default=Circle.radius_nm, help="radius of the circle")
 
-    searching = argparse.ArgumentParser(add_help=False)
-    option = searching.add_argument
+
+def _analysis_options(option: Callable) -> None:
     option("ping_dir", help="folder of the ping table")
-    option("--service-types", nargs="*", default=CleaningRules.service_types, help="left out")
+    option("--service-types", nargs="*", default=CleaningRules.service_types, help="types to omit")
     for rules, thresholds in THRESHOLDS.items():
         for name, meaning in thresholds.items():
             default = getattr(rules, name)
             option(f"--{name.replace('_', '-')}", type=type(default), default=default, help=meaning)
 
+
+def _stream_options(option: Callable) -> None:
+    option("checkpoint_dir", help="folder in which the stream records its progress")
+    option("--every", help="such as '5 minutes'; without it, catch up once and stop")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="searoom", description="Vessel tracks and encounters.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run, shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(
-            name,
-            parents=[shared],
-            help=run.__doc__,
-            description=run.__doc__,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
-        )
-        added.set_defaults(run=run)
-        return added
-
-    ingest = command("ingest", _ingest, reading)
-    ingest.add_argument("--resume", action="store_true", help="skip files that are already stored")
-    watch = command("watch", _watch, reading)
-    watch.add_argument("checkpoint_dir", help="folder in which the stream records its progress")
-    watch.add_argument("--every", help="such as '5 minutes'; without it, catch up once and stop")
-    analysis = command("analyse", _analyse, searching)
-    analysis.add_argument("--output-dir", help="new folder for the event and its trajectory")
-    report = command("report", _report, searching)
-    report.add_argument("output_dir", help="folder for the map")
-    report.add_argument("--map-name", default=MAP_NAME, help="file name of the map")
+    def command(name: str, run: Callable) -> Callable:
+        style = argparse.ArgumentDefaultsHelpFormatter
+        own = commands.add_parser(name, help=run.__doc__, formatter_class=style)
+        own.set_defaults(run=run)
+        return own.add_argument
+
+    option = command("ingest", _ingest)
+    _ingest_options(option)
+    option("--resume", action="store_true", help="skip files that are already stored")
+
+    option = command("watch", _watch)
+    _ingest_options(option)
+    _stream_options(option)
+
+    option = command("analyse", _analyse)
+    _analysis_options(option)
+    option("--output-dir", help="new folder for the event and its trajectory")
+
+    option = command("report", _report)
+    _analysis_options(option)
+    option("output_dir", help="folder for the map")
+    option("--map-name", default=MAP_NAME, help="file name of the map")
+
+    option = command("query", _query)
+    option("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    option("data_dir", help="folder of the input tables")
+    option("output_dir", help="new folder for the result")
+
+    option = command("follow", _follow)
+    option("job", choices=LIVE_JOBS)
+    option("feed_dir", help="folder in which Parquet files of pings land")
+    option("table_dir", help="folder of the output table")
+    _stream_options(option)
     return parser
 
 

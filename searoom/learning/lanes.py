@@ -10,7 +10,8 @@ gate once, however fast it sails or reports, so counts at gates measure traffic
    two-way route is two lanes.
 4. Places where lanes cross, join or part are *junctions*.
 
-Everything after the first aggregation grows with the sea area, not with the number of pings.
+Crossings are only counted, joined and read per time slice. The sections, and all that is built
+from them, grow with the sea area and not with the number of pings.
 """
 
 from dataclasses import dataclass
@@ -124,17 +125,17 @@ def gate_crossings(clean: DataFrame, rules: LaneRules = LaneRules()) -> DataFram
     is_meridian, n_bins = F.col("axis") == "longitude", F.col("n_bins")
     girth = F.when(is_meridian, 1).otherwise(F.cos(F.radians(gate * GATE_DEGREES["latitude"])))
     degrees_along = F.when(is_meridian, F.col("place.latitude")).otherwise(F.col("place.longitude"))
+    bins = [
+        F.pmod(gate * F.col("stride"), 360 / GATE_DEGREES["longitude"]).alias("gate"),
+        F.pmod(F.floor(degrees_along / 360 * n_bins), n_bins).alias("place_bin"),
+        F.pmod(F.floor(F.col("course") / 360 * COURSE_BINS), COURSE_BINS).alias("course_bin"),
+    ]
     return (
         _passages(clean, rules.min_knots)
         .where((first_gate <= last_gate) & (F.col("squareness") >= CROSSING_SQUARENESS))
         .withColumn("gate", F.explode(F.sequence(first_gate, last_gate)))
         .withColumns({**crossed, "n_bins": F.ceil(girth * (360 * NM_PER_DEGREE / PLACE_BIN_NM))})
-        .select(
-            *("mmsi", "timestamp", "place.*", "course", "squareness", "axis", n_bins),
-            F.pmod(gate * F.col("stride"), 360 / GATE_DEGREES["longitude"]).alias("gate"),
-            F.pmod(F.floor(degrees_along / 360 * n_bins), n_bins).alias("place_bin"),
-            F.pmod(F.floor(F.col("course") / 360 * COURSE_BINS), COURSE_BINS).alias("course_bin"),
-        )
+        .select("mmsi", "timestamp", "place.*", "course", "squareness", "axis", n_bins, *bins)
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from searoom.operators.medians import small_median
 from searoom.operators.proximity import PAIR
+from searoom.operators.receptions import PING_CORE, unique_pings
 from searoom.operators.timeline import rows_around
 from searoom.operators.trajectories import per_vessel, tracks_around
 from searoom.settings import TRAJECTORY_SECONDS
@@ -29,15 +30,20 @@ def blackouts_after(
 
 
 def collision_suspects(
-    passes: DataFrame, unique: DataFrame, seconds: int = TRAJECTORY_SECONDS
+    passes: DataFrame, pings: DataFrame, seconds: int = TRAJECTORY_SECONDS
 ) -> DataFrame:
-    """The ``full_rate_passes`` after which a vessel lost over half its speed or was not heard."""
+    """The ``full_rate_passes`` after which a vessel lost over half its speed or was not heard.
+
+    ``pings`` are the raw pings behind the passes. Copies are resolved only for those near one.
+    """
     columns = [*PAIR, "closest_at", "min_distance"]
     moments = passes.withColumn("closest_at", F.greatest("timestamp_1", "timestamp_2"))
+    speeds = pings.select(*PING_CORE, "sog")
+    nearby = tracks_around(moments.select(columns), speeds, "closest_at", seconds)
     is_before = F.col("timestamp") < F.col("closest_at")
     is_after = F.col("timestamp") > F.col("closest_at")
     vessels = (
-        tracks_around(moments.select(columns), unique, "closest_at", seconds, how="left")
+        unique_pings(nearby, keep=["sog"], scope=columns)
         .withColumn("sog_before", F.when(is_before, F.col("sog")))
         .withColumn("sog_after", F.when(is_after, F.col("sog")))
         .groupBy(*columns, "mmsi")
@@ -48,13 +54,13 @@ def collision_suspects(
         )
     )
     is_affected = (F.col("n_after") == 0) | (F.col("speed_after") < F.col("speed_before") / 2)
-    speeds = [
+    by_side = [
         F.max(F.when(F.col("mmsi") == F.col(f"mmsi_{side}"), F.col(speed))).alias(f"{speed}_{side}")
         for side in (1, 2)
         for speed in ("speed_before", "speed_after")
     ]
     return (
         vessels.groupBy(*columns)
-        .agg(*speeds, F.count_if(is_affected).cast("int").alias("n_affected"))
+        .agg(*by_side, F.count_if(is_affected).cast("int").alias("n_affected"))
         .where(F.col("n_affected") > 0)
     )

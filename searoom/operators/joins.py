@@ -1,6 +1,9 @@
-"""Choosing a join strategy from a measured size rather than from an estimate."""
+"""Helping Spark to plan joins well."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most rows that are copied to every executor. Of a few numbers each, they take about 100 MB.
@@ -14,3 +17,12 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     a shuffle join, adaptive execution splits the partitions of hot keys.
     """
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+
+
+def with_known_keys(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Drop the rows with a null join key, ahead of reading ``rows`` twice.
+
+    A join implies this filter, but Spark adds it to only one of the reads. They then differ, and
+    no longer share the shuffle behind ``rows``.
+    """
+    return rows.where(reduce(and_, map(F.isnotnull, keys)))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import SECONDS_PER_HOUR, period_index, seconds_between
+from searoom.operators.joins import with_known_keys
 
 SLICE_SECONDS = 6 * SECONDS_PER_HOUR
 SLICE = "time_slice"
@@ -60,6 +61,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFr
 
     ``value`` is never null and rises in row order, as a fix does. ``rows`` is read twice.
     """
+    rows = with_known_keys(rows, *keys, time_slice())
     tails = per_slice(rows, keys).agg(F.max(value).alias("tail"))
     carried = tails.select(*keys, SLICE, from_earlier_slices("tail", keys).alias("previous"))
     in_slice = F.lag(value).over(within_slice(keys))
@@ -237,6 +239,7 @@ def fill_forward(
         inherited.append(F.coalesce(*sources).alias(f"inherited_{name}"))
         in_slice = F.last(name, ignorenulls=True).over(within_slice(keys))
         filled[name] = F.coalesce(in_slice, f"inherited_{name}")
+    rows = with_known_keys(rows, *keys, time_slice())
     summaries = per_slice(rows, keys).agg(*edges).select(*keys, SLICE, *inherited)
     return join_slices(rows, summaries, keys).withColumns(filled).select(rows.columns)
 

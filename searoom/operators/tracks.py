@@ -8,7 +8,7 @@ from searoom.functions.geo import distance_nm, fix, point, point_between, speed_
 from searoom.functions.ordering import newest_first, sortable_row
 from searoom.functions.text import ship_category
 from searoom.operators.cleaning import is_declared_stationary
-from searoom.operators.joins import broadcast_if_small
+from searoom.operators.joins import broadcast_if_small, with_known_keys
 from searoom.operators.medians import SKETCH_ACCURACY
 from searoom.operators.receptions import PING_CORE, POSITION, distinct_fixes
 from searoom.operators.timeline import (
@@ -69,7 +69,7 @@ def previous_pings(pings: DataFrame, max_slice_pings: int = MAX_SLICE_PINGS) ->
     An id that thousands of transmitters share has many fixes in each second, and all are wanted
     here. Its slices are therefore cut further, into seconds.
     """
-    parted = _with_part(pings, max_slice_pings)
+    parted = with_known_keys(_with_part(pings, max_slice_pings), "mmsi", "part")
     tails = parted.groupBy("mmsi", F.col("part").alias("timestamp")).agg(F.max(fix()).alias("tail"))
     inherited = with_previous(tails, ["mmsi"], F.col("tail")).withColumnRenamed("timestamp", "part")
     in_part = Window.partitionBy("mmsi", "part").orderBy("timestamp", *POSITION)

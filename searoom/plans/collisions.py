@@ -52,8 +52,8 @@ def post_encounter_blackouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collision_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close passes after which a vessel lost most of its speed or was not heard."""
-    passes = proximity.full_rate_passes(stages.clean(spark, data_dir))
-    return aftermath.collision_suspects(passes, stages.unique(spark, data_dir, "sog"))
+    passes = staged(proximity.full_rate_passes(stages.clean(spark, data_dir)), "passes")
+    return aftermath.collision_suspects(passes, load(spark, data_dir, "pings"))
 
 
 def incident_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:

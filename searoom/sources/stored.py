@@ -4,6 +4,7 @@ A table has one writer at a time. Lost executors do no harm, since partitions ar
 after every task has finished.
 """
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
@@ -19,6 +20,9 @@ from searoom.sources import files
 SHARD = "shard"
 SHARD_COUNT = 16
 
+# The folder of a table's drafts, and the markers of one whose swap has begun or been made good.
+DRAFTS, SWAPPING, RECOVERED = "_drafts", "_swapping", "_recovered"
+
 
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -88,13 +92,29 @@ def merge_into(
 ) -> None:
     """Rewrite the partitions that ``incoming`` falls in as ``merge(stored, incoming)``.
 
-    No other partition is read or written, and the table is created if it is missing.
+    No other partition is read or written, and the table is created if it is missing. A crash in
+    the middle of swapping partitions must not cost stored rows, so the merged rows first go to a
+    hidden draft, from which the next merge completes the swap.
     """
-    spark = incoming.sparkSession
-    stored = read_table(spark, path, incoming.schema)
-    if files.exists(spark, path):
-        stored = stored.where(F.col(partition).isin(partition_values(incoming, partition)))
-    replace_partitions(merge(stored, incoming), path, partition)
+    spark, schema = incoming.sparkSession, incoming.schema
+    if not files.exists(spark, path):
+        replace_partitions(merge(small_table(spark, [], schema), incoming), path, partition)
+        return
+
+    for earlier in files.find(spark, f"{path}/{DRAFTS}"):
+        markers = {entry.name for entry in files.find(spark, earlier.path, "_*")}
+        if SWAPPING in markers and RECOVERED not in markers:
+            replace_partitions(read_table(spark, earlier.path, schema), path, partition)
+            files.make_folder(spark, f"{earlier.path}/{RECOVERED}")
+
+    is_touched = F.col(partition).isin(partition_values(incoming, partition))
+    merged = merge(read_table(spark, path, schema).where(is_touched), incoming)
+    draft = files.OwnFolder(spark, f"{path}/{DRAFTS}/{uuid.uuid4().hex}")
+    merged.write.mode("append").parquet(draft.path)
+    marker = files.OwnFolder(spark, f"{draft.path}/{SWAPPING}")
+    replace_partitions(read_table(spark, draft.path, schema), path, partition)
+    marker.remove()
+    draft.remove()
 
 
 def upsert(path: str, rows: DataFrame, keys: Sequence[str], partition: str) -> None:

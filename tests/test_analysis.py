@@ -1,31 +1,17 @@
-"""The analysis and the map report, as jobs and from the command line."""
+"""The analysis and the map report."""
 
 import json
 import logging
 
 import pytest
 
-from searoom import cli
 from searoom.jobs.analysis import analyse, report_map
 from searoom.operators import trajectories
 from searoom.operators.proximity import find_candidates, minute_snapshots
 from searoom.plans import encounters, stages_sql
 from tests import brute_force
 from tests.comparison import assert_same_records, run_sql
-from tests.made_up import HEADER, at, ping, ping_table, rows
-
-# Vessel 2 passes vessel 1, but has only one ping within ten minutes of that.
-MEETING = [
-    ping(1, -60, 55.224, 14.245, sog=2.675, name="OLD NAME"),
-    ping(1, 0, 55.225, 14.245, sog=None, name='ÅSA "I"'),
-    ping(1, 900, 55.226, 14.245),
-    ping(2, -900, 55.24, 14.245, name=None),
-    ping(2, 11, 55.2255, 14.245, name=None),
-    ping(2, 900, 55.21, 14.245, name=None),
-    ping(3, 0, ship_type="Tug"),
-    ping(4, 0, sog=0.0),
-    ping(5, 0),
-]
+from tests.made_up import MEETING, at, ping_table, rows
 
 
 def store(spark, tmp_path, pings, without=()) -> str:
@@ -110,18 +96,3 @@ def test_polylines_become_geojson_with_longitude_first(spark):
     (feature,) = trajectories.polyline_features(lines.where("mmsi = 1")).first()
     assert json.loads(feature)["geometry"]["coordinates"] == [[14.245, 55.224], [14.245, 55.225]]
     assert json.loads(feature)["properties"]["event_timestamp"] == "2021-12-22T00:00:05.000Z"
-
-
-def test_from_csv_files_to_a_map_on_the_command_line(tmp_path):
-    lines = [
-        f"{row['timestamp']:%d/%m/%Y %H:%M:%S},{row['mmsi']},{row['latitude'] - 50},0.001,Sailing,5"
-        for row in MEETING
-    ]
-    (tmp_path / "monday.csv").write_text("\n".join([HEADER, *lines]))
-    (tmp_path / "broken.csv").write_text("MMSI\n")
-    pings, maps = str(tmp_path / "pings"), tmp_path / "maps"
-
-    area = ["--latitude", "5", "--longitude", "0", "--radius-nm", "20"]
-    assert cli.main(["ingest", str(tmp_path), pings, "--pattern", "*.csv", *area]) == 1
-    assert cli.main(["report", pings, str(maps), "--map-name", "monday.geojson"]) == 0
-    assert len(json.loads((maps / "monday.geojson").read_text())["features"]) == 8

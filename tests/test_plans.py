@@ -1,13 +1,11 @@
 """Every ready-made query: against its SQL definition, on empty input, and for a sound plan."""
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
 
 import pytest
 
-from searoom import plans
+from searoom.plans.catalogue import QUERIES
 from tests.comparison import assert_same_rows, run_sql
 
 # SQL constants are named after their query, unless listed here.
@@ -19,21 +17,12 @@ SQL_NAMES = {
 }
 
 
-def _discover() -> tuple[dict, dict]:
-    queries, definitions = {}, {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if found.name.endswith(("_sql", ".stages")):
-            continue
-        sql = vars(importlib.import_module(f"{found.name}_sql"))
-        for name, query in vars(importlib.import_module(found.name)).items():
-            if inspect.isfunction(query) and query.__module__ == found.name and name[0] != "_":
-                queries[name] = query
-                if definition := sql.get(SQL_NAMES.get(name, name.upper())):
-                    definitions[name] = definition
-    return queries, definitions
+def _definition(name: str) -> str | None:
+    beside_it = import_module(f"{QUERIES[name].__module__}_sql")
+    return getattr(beside_it, SQL_NAMES.get(name, name.upper()), None)
 
 
-QUERIES, DEFINITIONS = _discover()
+DEFINITIONS = {name: sql for name in QUERIES if (sql := _definition(name))}
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +35,7 @@ def outcomes(request, spark):
 
     items = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in items]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
         for name, folder in dict.fromkeys(cases)

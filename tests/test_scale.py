@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from searoom.operators import kernels, spatial, tracks
 from searoom.operators.cleaning import clean_tracks
 from searoom.plans import stages, tracks_sql
+from searoom.plans.catalogue import QUERIES
 from searoom.sources.tables import load
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import ping, ping_table
@@ -31,6 +32,13 @@ def test_cleaning_reads_only_the_columns_that_it_needs(spark, sample_dir, capsys
     assert "sog" in read and not read & {"name", "cog", "heading", "received_at"}
 
 
+@pytest.mark.parametrize("name", ["fill_vessel_identity", "shared_id_days", "step_kinematics"])
+def test_two_reads_of_the_same_pings_share_their_shuffle(spark, sample_dir, capsys, name):
+    result = QUERIES[name](spark, sample_dir)
+    result.toArrow()
+    assert "ReusedExchange" in plan_of(result, capsys)
+
+
 def test_one_vessel_is_cleaned_by_many_tasks(spark):
     pings = spark.range(400_000).select(
         F.lit(1).alias("mmsi"),

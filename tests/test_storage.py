@@ -6,12 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from searoom.jobs import maintenance
-from searoom.sources import scratch
+from searoom.sources import scratch, stored
 from searoom.sources.files import OwnFolder
 from searoom.sources.stored import read_table, small_table
 from searoom.sources.tables import SCHEMAS
 from tests.comparison import assert_same_records
-from tests.made_up import DAY, at, ping, ping_table, rows
+from tests.made_up import DAY, at, column, ping, ping_table, rows
 
 ENCOUNTER_SCHEMA = (
     "mmsi_1 bigint, mmsi_2 bigint, name_1 string, name_2 string, n_events bigint, "
@@ -33,6 +33,26 @@ def test_merging_pings_rewrites_only_their_days_and_can_be_repeated(spark, tmp_p
     assert quiet_day and set(table.glob("utc_date=2021-12-21/*.parquet")) == quiet_day
 
 
+def test_a_crash_while_partitions_are_swapped_costs_no_rows(spark, tmp_path, monkeypatch):
+    table, replace = tmp_path / "pings", stored.replace_partitions
+
+    def merge(mmsi: int) -> list[int]:
+        load = ping_table(spark, [ping(mmsi, 0)])
+        return column(maintenance.merge_pings(str(table), load), "mmsi")
+
+    def lose_the_old_rows(merged, *arguments):
+        replace(merged.where("mmsi = 2"), *arguments)
+        raise InterruptedError
+
+    merge(1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(stored, "replace_partitions", lose_the_old_rows)
+        merge(2)
+    assert merge(3) == [1, 2, 3]
+    assert merge(4) == [1, 2, 3, 4]
+    assert len(list((table / stored.DRAFTS).iterdir())) == 1
+
+
 def test_old_and_unknown_particulars_never_displace_known_ones(spark, tmp_path):
     loads = [
         {"reported_at": at(10), "name": "NEW", "ship_type": "Cargo", "length_m": 80},
