@@ -1,6 +1,7 @@
 """Where a stream writes, and what it remembers between batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,26 +12,49 @@ from searoom.sources import files
 from searoom.sources.scratch import cached
 from searoom.sources.stored import read_table, small_table
 
+# Without this setting, session windows are not combined before they are shuffled.
+MERGE_SESSIONS_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings just long enough for a starting query to take its own copy of them."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
 
 @dataclass(frozen=True)
 class Target:
     """A stream's output table and checkpoint, both on shared storage.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one
-    it works off what has landed and then stops.
+    it works off what has landed and then stops. ``partitions`` takes the place of the session's
+    shuffle partitions. The first start fixes that number, and each one costs files in every batch.
     """
 
     table_dir: str
     checkpoint_dir: str
     interval: str | None = None
+    partitions: int | None = None
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.options(checkpointLocation=self.checkpoint_dir).trigger(**trigger)
+        settings = {MERGE_SESSIONS_LOCALLY: "true"}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with _overridden(spark, settings):
+            return writer.options(checkpointLocation=self.checkpoint_dir).trigger(**trigger).start()
 
     def append(self, stream: DataFrame) -> StreamingQuery:
         """Start adding the stream's final rows to the table."""
-        return self._writer(stream).format("parquet").start(self.table_dir)
+        writer = stream.writeStream.format("parquet").options(path=self.table_dir)
+        return self._start(stream.sparkSession, writer)
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -45,7 +69,8 @@ class Target:
                 if batch.count():
                     handle(batch, batch_id)
 
-        return self._writer(stream).outputMode(mode).foreachBatch(handle_once_computed).start()
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_once_computed)
+        return self._start(stream.sparkSession, writer)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows to the table, in a partition that only a repeat of it replaces.

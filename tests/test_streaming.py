@@ -1,6 +1,7 @@
 """Each live job on a made-up feed, restarted after every delivery."""
 
 import json
+from dataclasses import replace
 from itertools import count
 
 import pytest
@@ -10,7 +11,7 @@ from searoom.sources.stored import read_table, small_table
 from searoom.sources.tables import PING_SCHEMA, SCHEMAS
 from searoom.streaming import summaries, tracking
 from searoom.streaming.feed import read_feed, send_heartbeat
-from searoom.streaming.targets import CarryOver, Target
+from searoom.streaming.targets import MERGE_SESSIONS_LOCALLY, CarryOver, Target
 from tests.made_up import DAY, at, ping, rows, write_parquet
 
 
@@ -115,7 +116,7 @@ def test_a_blackout_is_signalled_exactly_when_it_is_certain(spark, tmp_path):
     assert stream.after(*last_heard, ping(9, 2400, delay=0)) == []
     returning = [ping(2, 1800, delay=600, sog=None), ping(3, 1801, delay=600)]
     assert stream.after(*returning, ping(9, 2401, delay=0)) == [(1, at(0)), (3, at(0))]
-    assert spark.conf.get(summaries.MERGE_SESSIONS_LOCALLY) == "false"
+    assert spark.conf.get(MERGE_SESSIONS_LOCALLY) == "false"
 
 
 def test_a_late_ping_is_counted_but_does_not_move_the_vessel(spark, tmp_path):
@@ -136,6 +137,14 @@ def test_a_ping_counts_in_four_traffic_windows(spark, tmp_path):
     assert final == [(at(-2700), 2, 1), *both, (at(900), 2, 2)]
 
 
+def test_a_stream_can_have_its_own_number_of_partitions(spark, tmp_path):
+    stream = Stream(spark, tmp_path, summaries.start_blackout_alerts, "mmsi bigint", "mmsi")
+    stream.target = replace(stream.target, partitions=2)
+    assert stream.after(ping(1, 0), close=True) == [(1,)]
+    assert sorted(path.name for path in tmp_path.glob("checkpoint/state/0/[0-9]*")) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_carry_over_keeps_only_what_a_repeated_batch_could_need(spark, tmp_path):
     state = CarryOver(Target("unused", str(tmp_path)), "numbers")
     for batch_id in (1, 3, 10, 11):
