@@ -32,7 +32,7 @@ def _whole_groups(
     """For each batch of sorted rows, the groups that it completes."""
     unfinished, its_key = [], None
     for batch in batches:
-        columns = {name: batch[name].to_numpy() for name in batch.schema.names}
+        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
         changes = np.any([columns[key][1:] != columns[key][:-1] for key in keys], axis=0)
         complete = []
         for start, stop in pairwise([0, *np.flatnonzero(changes) + 1, batch.num_rows]):
@@ -58,8 +58,8 @@ def map_sorted_groups(
     """Apply ``kernel`` to each group's columns, sorted by ``order``, and keep those in ``schema``.
 
     This does what ``applyInPandas`` does, but many groups travel in one Arrow batch, which is
-    several times faster for groups of a hundred rows. Columns are numbers and never null. The
-    caller must bound the size of a group.
+    several times faster for groups of a hundred rows. Columns are never null, and texts and arrays
+    arrive as objects. The caller must bound the size of a group.
     """
     output = to_arrow_schema(StructType.fromDDL(schema))
 

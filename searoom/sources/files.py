@@ -91,6 +91,12 @@ class OwnFolder:
             raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of the folder another name."""
+        old, new = (self._location.suffix(f"/{part}") for part in (name, new_name))
+        if not self._file_system.rename(old, new):
+            raise OSError(f"Could not rename {self.path}/{name} to {new_name}")
+
     def remove(self) -> None:
         """Remove the folder and its contents now."""
         self._file_system.delete(self._location, True)

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,10 @@ from searoom.sources.stored import read_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders made in the innermost open scope, and the folder behind each scratch table.
+_SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,14 +30,25 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends.
+def _enter_in_scope(folder: OwnFolder) -> None:
+    if (folders := _SCOPE.get()) is not None:
+        folders.append(folder)
 
-    Only a local session without that setting falls back on the machine's temporary folder.
-    """
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     folder = OwnFolder(spark, f"{_shared_root(spark)}/searoom-{purpose}-{uuid.uuid4().hex}")
     folder.remove_at_exit()
-    return folder.path
+    _enter_in_scope(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else the application. Only a local
+    session without that setting falls back on the machine's temporary folder.
+    """
+    return _new_folder(spark, purpose).path
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
@@ -41,9 +58,42 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     the lineage, holds no executor memory and tells the planner its true size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
-    return read_table(spark, folder, rows.schema)
+    folder = _new_folder(spark, purpose)
+    rows.write.mode("append").parquet(folder.path)
+    table = read_table(spark, folder.path, rows.schema)
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables returned by ``staged`` that nothing will read again, such as a loop's last."""
+    for table in tables:
+        _FOLDERS.pop(table).remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the scratch tables and folders made in a block when the block ends.
+
+    The block is handed a variant of ``staged`` for its results, which outlive it.
+    """
+    made, results = [], []
+
+    def keep(rows: DataFrame, purpose: str) -> DataFrame:
+        table = staged(rows, purpose)
+        results.append(_FOLDERS[table])
+        return table
+
+    token = _SCOPE.set(made)
+    try:
+        yield keep
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            if folder in results:
+                _enter_in_scope(folder)
+            else:
+                folder.remove()
 
 
 @contextmanager
