@@ -44,7 +44,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     struct = _struct(schema)
     if not files.exists(spark, path):
         return small_table(spark, [], struct)
-    return spark.read.schema(struct).parquet(files.literal_path(path)).select(struct.names)
+    quoted = [f"`{name.replace('`', '``')}`" for name in struct.names]
+    return spark.read.schema(struct).parquet(files.literal_path(path)).select(quoted)
 
 
 def shard_of(*keys: str) -> Column:

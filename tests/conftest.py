@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from searoom.session import build_session
+from searoom.sources import scratch
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -61,3 +62,11 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def scratch_dir(tmp_path_factory, monkeypatch):
+    """A folder that takes the scratch tables of one test, so that it can see what is left."""
+    folder = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr(scratch, "_shared_root", lambda spark: folder.as_uri())
+    return folder
