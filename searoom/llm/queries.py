@@ -3,12 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searoom.llm.captures import assemble_captures
 from searoom.llm.host_quality import judge_documents
+from searoom.llm.language import identify_languages, train_language_model
 from searoom.llm.mixing import plan_mix, weights_in_turn
+from searoom.llm.near_duplicates import near_duplicate_classes
+from searoom.llm.neighbours import nearest_neighbours
+from searoom.llm.odd_sketch import Likeness
 from searoom.llm.packing import form_batches
 from searoom.llm.secret_scan import KNOWN_KINDS, find_secrets
 from searoom.llm.token_counts import count_tokens, read_vocabulary
+from searoom.llm.toxicity import score_toxicity, train_toxicity_model
+from searoom.llm.warc_files import PAGE_ID_FIELD, read_records, write_archives
 from searoom.sources.files import literal_path
+from searoom.sources.scratch import scratch_folder, scratch_scope
 from searoom.sources.tables import table_path
 
 # The weights of the sources, dealt out in name order.
@@ -20,6 +28,44 @@ def load(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
     return spark.read.parquet(literal_path(table_path(data_dir, name)))
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of ``doc_id`` puts a row in a fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a network that a quarter of the documents is kept from."""
+    docs, held_out = load(spark, data_dir), _in_fold(2, 4)
+    identified = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What web archives of the pages hold for each page, as read back from the files."""
+
+    def page_id(metadata: str) -> Column:
+        return F.try_element_at(f"{metadata}.fields", F.lit(PAGE_ID_FIELD)).cast("long")
+
+    with scratch_scope() as keep:
+        folder = f"{scratch_folder(spark, 'crawl')}/archives"
+        write_archives(load(spark, data_dir, "pages"), folder)
+        records = keep(read_records(spark, folder, payloads=False), "records")
+    return assemble_captures(records).select(
+        page_id("metadata").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        "response.record_type",
+        page_id("original.metadata").alias("refers_to"),
+        F.substring_index("request.http_head", "\r\n", 1).alias("request_line"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies by four-word shingles, and whether it is kept."""
+    classes = near_duplicate_classes(load(spark, data_dir), Likeness(shingle_words=4))
+    return classes.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words and greedy word pieces each document has."""
     counted = count_tokens(load(spark, data_dir), read_vocabulary())
@@ -30,7 +76,7 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, the verdict on its source, and whether it is kept."""
     return judge_documents(load(spark, data_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        *("base_failed", "kept", "failed_rules", "host", "host_rate", "host_blocked"),
+        *("base_failed", "kept", "host", "host_rate", "host_blocked"),
     )
 
 
@@ -63,3 +109,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length bucket, batch and slot of every sequence of word pieces."""
     return form_batches(count_tokens(load(spark, data_dir), read_vocabulary()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, from a model that a fifth of the labels is kept from."""
+    docs, held_out = load(spark, data_dir), _in_fold(0, 5)
+    model = train_toxicity_model(docs, load(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_matches")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth, searched among all of them."""
+    return nearest_neighbours(load(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)

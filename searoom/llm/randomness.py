@@ -69,7 +69,11 @@ def _chi_squared_surprise(statistic: Column, freedom: Column) -> Column:
 
 
 def _symbol_uniformity(token: Column, encoding: Column) -> Column:
-    """Chi-squared test that all symbols of the alphabet are equally frequent."""
+    """Chi-squared test that all symbols of the alphabet are equally frequent.
+
+    For a token shorter than its alphabet, the statistic has a heavier tail than the usual limit.
+    It is therefore referred to the chi-squared distribution with the same first three moments.
+    """
     length, symbols = F.octet_length(token), F.octet_length(encoding["alphabet"])
 
     def squared_count(index: Column) -> Column:
@@ -77,7 +81,9 @@ def _symbol_uniformity(token: Column, encoding: Column) -> Column:
         return (length - F.octet_length(F.replace(token, symbol))) ** 2
 
     statistic = sum_between(F.lit(0), symbols, squared_count) * symbols / length - length
-    return _chi_squared_surprise(statistic, symbols - 1)
+    stretch = 1 + (symbols - 6) / (2 * length)
+    freedom = (symbols - 1) * (1 - 1 / length) / stretch**2
+    return _chi_squared_surprise((statistic - symbols + 1) / stretch + freedom, freedom)
 
 
 def _class_uniformity(token: Column, encoding: Column) -> Column:
@@ -95,7 +101,8 @@ def _runs(token: Column, encoding: Column) -> Column:
     runs = F.regexp_count(token, F.lit("|".join(f"{kind}+" for kind in CHARACTER_CLASSES)))
     steps, two, three = F.octet_length(token) - 1, encoding["two_alike"], encoding["three_alike"]
     variance = steps * two * (1 - two) + 2 * (three - two * two) * (steps - 1)
-    return _two_sided_surprise((runs - 1 - steps * (1 - two)) / F.sqrt(variance))
+    excess = F.greatest(F.abs(runs - 1 - steps * (1 - two)) - 0.5, F.lit(0.0))
+    return _two_sided_surprise(excess / F.sqrt(variance))
 
 
 def _serial_correlation(token: Column, encoding: Column) -> Column:
