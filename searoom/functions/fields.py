@@ -15,8 +15,8 @@ TIME_SPELLING = r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d\z"
 INTEGER_SPELLING = r"\A *[+-]?\d+ *\z"
 DECIMAL_SPELLING = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
-# One title of a header, up to the next comma outside double quotes.
-HEADER_TITLE = r'((?:"[^"]*+"|[^,"]++|")*+),'
+# One field of a line, up to the next comma outside double quotes.
+FIELD = r'((?:"[^"]*+"|[^,"]++|")*+),'
 
 
 def parse_time(text: Column) -> Column:
@@ -36,6 +36,33 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_SPELLING) & (F.abs(number) < math.inf), number)
 
 
+def _on_compass(degrees: Column) -> Column:
+    return F.when((degrees >= 0) & (degrees < 360), degrees)
+
+
+def parse_course(text: Column) -> Column:
+    """A direction from 0 up to 360 degrees. AIS sends 360 for *not available*."""
+    return _on_compass(parse_decimal(text))
+
+
+def parse_heading(text: Column) -> Column:
+    """A direction in whole degrees. AIS sends 511 for *not available*."""
+    return _on_compass(parse_integer(text)).cast("int")
+
+
+def split_fields(line: Column, wanted: Column) -> Column:
+    """At least the first ``wanted`` fields of a line, quotes and all, however many more it has."""
+    minding_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD))
+    return F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ",", wanted + 1))
+
+
+def field_text(field: Column) -> Column:
+    """A field without its enclosing quotes and with doubled ones made single; null if empty."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(field.isin("", '"', '""'), None).when(is_quoted, inner).otherwise(field)
+
+
 def column_name(title: Column) -> Column:
     """A title in snake case: ``# Timestamp`` is ``timestamp``, ``Ship type`` is ``ship_type``."""
     words = F.regexp_extract_all(F.replace(F.lower(title), F.lit("#")), F.lit("[a-z0-9]+"), 0)
@@ -45,7 +72,7 @@ def column_name(title: Column) -> Column:
 def header_titles(header: Column) -> Column:
     """The titles in a header line, without enclosing quotes; none for a null or empty header."""
     terminated = F.when(header != "", F.concat(header, F.lit(","))).otherwise("")
-    titles = F.regexp_extract_all(terminated, F.lit(HEADER_TITLE))
+    titles = F.regexp_extract_all(terminated, F.lit(FIELD))
     return F.transform(titles, lambda title: F.btrim(title, F.lit('"')))
 
 

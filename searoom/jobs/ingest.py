@@ -2,23 +2,35 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searoom.operators.validation import fault, screen_reports, screening_counts
+from searoom.operators.validation import fault, screen_reports
 from searoom.settings import DAILY_FILE_PATTERN, Circle
 from searoom.sources import daily_csv
-from searoom.sources.daily_csv import REPORT_COLUMNS, DailyFile
+from searoom.sources.daily_csv import DIRECTION_COLUMNS, REPORT_COLUMNS, DailyFile
 from searoom.sources.files import Entry
 from searoom.sources.ping_store import PingStore
-from searoom.sources.scratch import cached
+from searoom.sources.scratch import scratch_scope, staged
+from searoom.sources.stored import (
+    empty_partitions,
+    overwrite_partitions,
+    read_table,
+    replace_partitions,
+    small_table,
+)
 
 log = logging.getLogger(__name__)
 
 QUARANTINE_SCHEMA = "line_id bigint, file_name string, reason string, line string"
+FOLDER_QUARANTINE_SCHEMA = "file_name string, reason string, line string, n_lines bigint"
+
+# What can become of a line that is not faulty.
+BLANK, OUTSIDE, STORED = SOUND_OUTCOMES = ("blank", "outside", "stored")
+VALID, FAULTY = VERDICTS = ("valid", "faulty")
 
 # Files are stored in groups of this size. A restart repeats at most one group.
 FILES_PER_COMMIT = 500
@@ -33,13 +45,26 @@ class FileCounts:
     rows_after: int = 0
 
 
+@dataclass(frozen=True)
+class Extras:
+    """What ingest keeps besides the usual columns of the pings inside the circle.
+
+    ``directions`` adds ``cog`` and ``heading``. ``quarantine_dir`` names a table for faulty lines
+    with their reasons, those of rejected files included.
+    """
+
+    directions: bool = False
+    quarantine_dir: str | None = None
+
+
 @dataclass(frozen=True)
 class IngestReport:
-    """What became of each input file, by file name."""
+    """What became of each input file, and of how many of its lines, by file name."""
 
-    stored: dict[str, FileCounts]
-    rejected: dict[str, str]
-    skipped: list[str]
+    stored: dict[str, FileCounts] = field(default_factory=dict)
+    rejected: dict[str, str] = field(default_factory=dict)
+    skipped: list[str] = field(default_factory=list)
+    outcomes: dict[str, Counter] = field(default_factory=dict)
 
 
 def ingest_folder(
@@ -49,10 +74,11 @@ def ingest_folder(
     pattern: str = DAILY_FILE_PATTERN,
     circle: Circle = Circle(),
     resume: bool = False,
+    extras: Extras = Extras(),
 ) -> IngestReport:
     """Run ``ingest_files`` on a folder. Raises ``FileNotFoundError`` if no file matches."""
     entries = daily_csv.find_files(spark, input_dir, pattern)
-    return ingest_files(spark, entries, output_dir, circle, resume)
+    return ingest_files(spark, entries, output_dir, circle, resume, extras)
 
 
 def ingest_files(
@@ -61,13 +87,14 @@ def ingest_files(
     output_dir: str,
     circle: Circle = Circle(),
     resume: bool = False,
+    extras: Extras = Extras(),
     files_per_commit: int = FILES_PER_COMMIT,
 ) -> IngestReport:
     """Store each file's valid reports inside ``circle``, in place of its earlier ones.
 
     The rows of other files are not touched, so a rerun or a redelivery never duplicates anything.
-    A file with a faulty header is reported and passed over before any of it is written. With
-    ``resume``, files already stored in full and unchanged since are skipped.
+    A file that cannot be opened or has a faulty header is reported, and none of its pings is
+    written. With ``resume``, files already stored in full and unchanged since are skipped.
     """
     store = PingStore(spark, output_dir)
     inspected = daily_csv.inspect_files(spark, entries)
@@ -76,62 +103,131 @@ def ingest_files(
         raise ValueError(f"Several input files would be stored as: {', '.join(clashes)}")
 
     finished = dict(store.finished_files().collect()) if resume else {}
-    report, due = IngestReport({}, {}, []), []
+    report, due = IngestReport(), []
     for file in inspected:
         if file.problem:
             log.error("%s is rejected: %s", file.entry.name, file.problem)
             report.rejected[file.entry.name] = file.problem
-        elif finished.get(file.source_file) == _fingerprint(file, circle):
+            if extras.quarantine_dir:
+                due.append(file)
+        elif finished.get(file.source_file) == _fingerprint(file, circle, extras):
             log.info("%s is already stored", file.entry.name)
             report.skipped.append(file.entry.name)
         else:
             due.append(file)
 
     for start in range(0, len(due), files_per_commit):
-        report.stored.update(_store(spark, due[start : start + files_per_commit], store, circle))
+        with scratch_scope():
+            outcomes = _store(spark, due[start : start + files_per_commit], store, circle, extras)
+        _record(report, outcomes)
     return report
 
 
-def _fingerprint(file: DailyFile, circle: Circle) -> str:
+def _fingerprint(file: DailyFile, circle: Circle, extras: Extras) -> str:
     area = (float(circle.latitude), float(circle.longitude), float(circle.radius_nm))
-    return f"{file.entry.size} bytes, modified at {file.entry.modified_ms}, cut to {area}"
+    content = f"{file.entry.size} bytes, modified at {file.entry.modified_ms}, cut to {area}"
+    return content if extras == Extras() else f"{content}, with {extras}"
+
+
+def _record(report: IngestReport, outcomes: Mapping[str, Counter]) -> None:
+    report.outcomes.update(outcomes)
+    for name, lines in outcomes.items():
+        if name not in report.rejected:
+            valid = lines[STORED] + lines[OUTSIDE]
+            report.stored[name] = FileCounts(lines.total() - lines[BLANK], valid, lines[STORED])
+            log.info("%s: %d valid reports, %d inside the circle", name, valid, lines[STORED])
+
+
+def _reason() -> Column:
+    return F.when(F.col("accepted"), fault()).otherwise("bad_header")
+
+
+def _judge_lines(
+    spark: SparkSession, group: Sequence[DailyFile], circle: Circle, extras: Extras
+) -> DataFrame:
+    """Each line's ``outcome``, with its ``ping`` or its ``line`` only if that is to be stored."""
+    columns = REPORT_COLUMNS + (DIRECTION_COLUMNS if extras.directions else ())
+    screened = screen_reports(daily_csv.read_every_line(spark, group, columns), circle)
+    is_faulty = ~F.col("accepted") | ~F.col("is_valid")
+    outcome = (
+        F.when(is_faulty, F.when(daily_csv.is_blank(), BLANK).otherwise(_reason()))
+        .when(F.col("is_inside"), STORED)
+        .otherwise(OUTSIDE)
+    )
+    ping = F.struct(*columns, "distance_from_center_nm")
+    return screened.select(
+        "file_name",
+        "like_header",
+        outcome.alias("outcome"),
+        F.when(~is_faulty & F.col("is_inside"), ping).alias("ping"),
+        F.when(is_faulty & F.lit(bool(extras.quarantine_dir)), F.col("line")).alias("line"),
+    )
+
+
+def _count_lines(judged: DataFrame, *keys: Column | str) -> DataFrame:
+    """Count lines by file and ``keys``, leaving out the one that is the header."""
+    n_lines = F.count("*") - F.max(F.col("like_header").cast("int"))
+    return judged.groupBy("file_name", *keys).agg(n_lines.alias("n_lines")).where("n_lines > 0")
 
 
 def _store(
-    spark: SparkSession, group: Sequence[DailyFile], store: PingStore, circle: Circle
-) -> dict[str, FileCounts]:
-    # Parsing is the expensive part, so it happens once. Of a discarded report only flags are kept.
-    ping = F.when(F.col("is_inside"), F.struct(*REPORT_COLUMNS, "distance_from_center_nm"))
-    reports = screen_reports(daily_csv.read_reports(spark, group), circle)
-    with cached(reports.select("file_name", "is_valid", "is_inside", ping.alias("ping"))) as parsed:
-        counts = {file.entry.name: FileCounts() for file in group}
-        counts |= {row[0]: FileCounts(*row[1:]) for row in screening_counts(parsed).collect()}
+    spark: SparkSession,
+    group: Sequence[DailyFile],
+    store: PingStore,
+    circle: Circle,
+    extras: Extras,
+) -> dict[str, Counter]:
+    # Parsing is the expensive part, so it happens once. A discarded line shrinks to a few bits.
+    judged = staged(_judge_lines(spark, group, circle, extras), "lines")
+    outcomes = {file.entry.name: Counter() for file in group}
+    for name, outcome, n_lines in _count_lines(judged, "outcome").collect():
+        outcomes[name][outcome] = n_lines
+
+    if extras.quarantine_dir:
+        faulty = judged.where(~F.col("outcome").isin(*SOUND_OUTCOMES))
+        faulty = _count_lines(faulty, F.col("outcome").alias("reason"), "line")
+        faultless = {name for name, lines in outcomes.items() if set(lines) <= set(SOUND_OUTCOMES)}
+        replace_partitions(faulty, extras.quarantine_dir, "file_name")
+        empty_partitions(faulty, extras.quarantine_dir, "file_name", faultless)
+
+    if accepted := [file for file in group if not file.problem]:
         source_file = daily_csv.source_name("file_name").alias("source_file")
         store.replace(
-            parsed.where("is_inside").select(source_file, "ping.*"),
-            {file.source_file: _fingerprint(file, circle) for file in group},
-            emptied={file.source_file for file in group if not counts[file.entry.name].rows_after},
+            judged.where(F.col("outcome") == STORED).select(source_file, "ping.*"),
+            {file.source_file: _fingerprint(file, circle, extras) for file in accepted},
+            emptied={one.source_file for one in accepted if not outcomes[one.entry.name][STORED]},
         )
-    for name, count in counts.items():
-        before, after = count.rows_before, count.rows_after
-        log.info("%s: %d valid reports, %d inside the circle", name, before, after)
-    return counts
+    return outcomes
+
+
+def audit_lines(spark: SparkSession, report: IngestReport, quarantine_dir: str) -> DataFrame:
+    """Account for every line of a run: sound ones by their outcome, faulty ones text by text."""
+    sound = [
+        {"file_name": name, "reason": outcome, "n_lines": n_lines}
+        for name, lines in report.outcomes.items()
+        for outcome, n_lines in lines.items()
+        if outcome in SOUND_OUTCOMES
+    ]
+    quarantine = read_table(spark, quarantine_dir, FOLDER_QUARANTINE_SCHEMA)
+    faulty = quarantine.where(F.col("file_name").isin(list(report.outcomes)))
+    everything = faulty.union(small_table(spark, sound, FOLDER_QUARANTINE_SCHEMA))
+    return everything.withColumnRenamed("reason", "outcome")
 
 
-def quarantine_lines(
-    lines: DataFrame, catalogue: DataFrame, valid_dir: str, quarantine_dir: str
-) -> None:
+def quarantine_lines(lines: DataFrame, catalogue: DataFrame, output_dir: str) -> dict[str, str]:
     """Sort a table of raw lines into valid typed reports, and faulty lines with their reason.
 
-    ``catalogue`` holds each file's id, name and header. Both output tables must be new.
+    ``catalogue`` holds each file's id, name and header. Both tables are written in one pass, in
+    place of those of an earlier or broken-off run. Returns the folder of each by its verdict.
     """
     parsed = daily_csv.parse_lines(lines, daily_csv.check_headers(catalogue))
     is_faulty = F.isnotnull("reason")
-    checked = parsed.withColumn(
-        "reason", F.when(F.col("accepted"), fault()).otherwise("bad_header")
-    ).withColumn("line", F.when(is_faulty, F.col("line")))
-    with cached(checked):
-        faulty = checked.where(is_faulty).select("line_id", "file_name", "reason", "line")
-        faulty.write.parquet(quarantine_dir)
-        valid = checked.where(~is_faulty).select("line_id", "file_name", *REPORT_COLUMNS)
-        valid.write.parquet(valid_dir)
+    checked = parsed.withColumn("reason", _reason()).select(
+        F.when(is_faulty, FAULTY).otherwise(VALID).alias("verdict"),
+        *("line_id", "file_name", "reason"),
+        F.when(is_faulty, F.col("line")).alias("line"),
+        *REPORT_COLUMNS,
+    )
+    empty_partitions(checked, output_dir, "verdict", VERDICTS)
+    overwrite_partitions(checked, output_dir, "verdict")
+    return {verdict: f"{output_dir}/verdict={verdict}" for verdict in VERDICTS}

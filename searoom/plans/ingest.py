@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searoom.jobs.ingest import QUARANTINE_SCHEMA, quarantine_lines
+from searoom.jobs.ingest import FAULTY, QUARANTINE_SCHEMA, quarantine_lines
 from searoom.operators import geofences, validation
 from searoom.settings import DAILY_FILE_PATTERN, Circle
 from searoom.sources import daily_csv
@@ -33,8 +33,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid reports and faulty lines apart, and return the latter with their reasons."""
     folder = scratch_folder(spark, "quarantine")
     lines, catalogue = load(spark, data_dir, "daily_lines"), load(spark, data_dir, "daily_files")
-    quarantine_lines(lines, catalogue, f"{folder}/valid", f"{folder}/faulty")
-    return read_table(spark, f"{folder}/faulty", QUARANTINE_SCHEMA)
+    return read_table(spark, quarantine_lines(lines, catalogue, folder)[FAULTY], QUARANTINE_SCHEMA)
 
 
 def complete_reports(spark: SparkSession, data_dir: str) -> DataFrame:

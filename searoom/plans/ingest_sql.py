@@ -51,7 +51,8 @@ def parsed(lines: str = "daily_lines") -> str:
             {_checked("timestamp", *_TIME)}, {_checked("mmsi", *_INTEGER)},
             {_checked("latitude", *_DECIMAL)}, {_checked("longitude", *_DECIMAL)},
             {_checked("sog", *_DECIMAL)}, {_text("navigational_status")} AS navigational_status,
-            {_text("name")} AS name, {_text("ship_type")} AS ship_type
+            {_text("name")} AS name, {_text("ship_type")} AS ship_type,
+            {_checked("cog", *_DECIMAL)}, {_checked("heading", *_INTEGER)}
         FROM (SELECT *, {_split("line")} AS fields FROM {lines} WHERE regexp_matches(line, '\S'))
         JOIN headers USING (file_id)),
     reports AS (

@@ -3,61 +3,57 @@
 The same reports can be read from a folder of files, or from a table of their raw lines.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import quote
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from searoom.functions.fields import (
-    column_names,
-    header_titles,
-    parse_decimal,
-    parse_integer,
-    parse_time,
-)
+
+from searoom.functions import fields
+from searoom.functions.fields import column_names, field_text, split_fields
 from searoom.sources import files
+from searoom.sources.scratch import scratch_folder
 from searoom.sources.stored import small_table
 
 # The columns of a report, and how those that are not plain text are parsed.
 REQUIRED_COLUMNS = ("timestamp", "mmsi", "latitude", "longitude", "sog", "navigational_status")
 REPORT_COLUMNS = (*REQUIRED_COLUMNS, "name", "ship_type")
+DIRECTION_COLUMNS = ("cog", "heading")
 PARSERS = {
-    "timestamp": parse_time,
-    "mmsi": parse_integer,
-    "latitude": parse_decimal,
-    "longitude": parse_decimal,
-    "sog": parse_decimal,
+    "timestamp": fields.parse_time,
+    "mmsi": fields.parse_integer,
+    "latitude": fields.parse_decimal,
+    "longitude": fields.parse_decimal,
+    "sog": fields.parse_decimal,
+    "cog": fields.parse_course,
+    "heading": fields.parse_heading,
 }
 
-# Even in permissive mode, a line with more fields than maxColumns stops the whole scan.
-CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": "250000"}
+# A file's layout: where each column stands among its fields, counted from 0, or -1 if nowhere.
+POSITIONS = {name: f"{name}_position" for name in (*REPORT_COLUMNS, *DIRECTION_COLUMNS)}
+LAYOUT_SCHEMA = "read_as string, file_name string, header binary, accepted boolean, " + ", ".join(
+    f"{position} int" for position in POSITIONS.values()
+)
+
+# Spark's CSV reader, left with nothing to do but skip the header: no text holds this separator.
+WHOLE_LINES = {"header": True, "sep": "\uffff\ufffe", "quote": ""}
 HEADER_READERS = 16
 
 
 @dataclass(frozen=True)
 class DailyFile:
-    """An input file and what its header says about it."""
+    """An input file, what its header says, and the ``problem`` that bars it, if any."""
 
     entry: files.Entry
     source_file: str
-    titles: tuple[str, ...]
+    header: bytes | None
     column_names: tuple[str, ...]
-    missing: tuple[str, ...]
-    has_collision: bool
-
-    @property
-    def problem(self) -> str | None:
-        """Why the file cannot be read, or ``None`` if it can."""
-        problems = [f"missing columns: {', '.join(self.missing)}"] if self.missing else []
-        if self.has_collision:
-            problems.append("two titles give the same column name")
-        return "; ".join(problems) or None
+    problem: str | None
 
 
 def source_name(file_name: Column | str) -> Column:
@@ -83,84 +79,123 @@ def check_headers(catalogue: DataFrame) -> DataFrame:
 
 
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[files.Entry]:
-    """The files of a folder that match a glob pattern. It is an error if there are none.
-
-    Names that start with ``.`` or ``_`` are hidden, as they are from all of Spark's readers.
-    """
-    found = files.find(spark, folder, pattern)
-    visible = [entry for entry in found if entry.is_file and entry.name[0] not in "._"]
-    if not visible:
+    """The files of a folder that match a glob pattern. It is an error if there are none."""
+    found = [entry for entry in files.find(spark, folder, pattern) if entry.is_file]
+    if not found:
         raise FileNotFoundError(f"No file in {folder} matches {pattern}")
-    return visible
+    return found
+
+
+def _header_problem(missing: Sequence[str], has_collision: bool) -> str | None:
+    problems = [f"missing columns: {', '.join(missing)}"] if missing else []
+    if has_collision:
+        problems.append("two titles give the same column name")
+    return "; ".join(problems) or None
 
 
 def inspect_files(spark: SparkSession, entries: Sequence[files.Entry]) -> list[DailyFile]:
     """Check the header of each file, reading nothing beyond its first line."""
+    reader, failures = files.FileReader(spark), {}
+
+    def header_of(entry: files.Entry) -> bytes | None:
+        try:
+            return reader.first_line(entry.path) if entry.size else None
+        except (Py4JJavaError, PySparkException) as error:
+            failures[entry] = f"cannot be opened: {getattr(error, 'java_exception', error)}"
+            return None
+
     with ThreadPoolExecutor(HEADER_READERS) as pool:
-        headers = pool.map(files.FirstLineReader(spark), [entry.path for entry in entries])
+        headers = list(pool.map(header_of, entries))
     rows = [
-        {"position": position, "file_name": entry.name, "header": header}
-        for position, (entry, header) in enumerate(zip(entries, headers))
+        {"place": place, "file_name": entry.name, "header": (line or b"").decode(errors="replace")}
+        for place, (entry, line) in enumerate(zip(entries, headers))
     ]
-    catalogue = small_table(spark, rows, "position int, file_name string, header string")
-    verdicts = check_headers(catalogue).withColumns(
-        {"source_file": source_name("file_name"), "titles": header_titles(F.col("header"))}
-    )
+    catalogue = small_table(spark, rows, "place int, file_name string, header string")
+    verdicts = check_headers(catalogue).withColumn("source_file", source_name("file_name"))
     return [
         DailyFile(
-            entries[row.position],
+            entries[row.place],
             row.source_file,
-            tuple(row.titles),
+            headers[row.place],
             tuple(row.column_names),
-            tuple(row.missing),
-            row.has_collision,
+            failures.get(entries[row.place], _header_problem(row.missing, row.has_collision)),
         )
         for row in verdicts.collect()
     ]
 
 
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-def _typed(text_of: Callable[[str], Column]) -> list[Column]:
-    return [
-        (PARSERS[name](text_of(name)) if name in PARSERS else text_of(name)).alias(name)
-        for name in REPORT_COLUMNS
+def _readable_path(spark: SparkSession, entry: files.Entry) -> str:
+    """A file that Spark would skip or fail on for its name is read from a scratch copy."""
+    if not files.is_hidden(entry.name) and ":" not in entry.name:
+        return entry.path
+    extension = "".join(filter(str.isalnum, entry.name.rpartition(".")[2]))
+    copy = f"{scratch_folder(spark, 'renamed')}/{uuid4().hex}.{extension}"
+    files.FileReader(spark).copy(entry.path, copy)
+    return copy
+
+
+def _scan(spark: SparkSession, reader: DataFrameReader, chosen: Sequence[DailyFile]) -> DataFrame:
+    """Each ``line`` beside its file's layout, in one scan however the headers differ."""
+    paths = [_readable_path(spark, file.entry) for file in chosen]
+    layouts = [
+        {
+            "read_as": path.rpartition("/")[2],
+            "file_name": file.entry.name,
+            "header": file.header,
+            "accepted": not file.problem,
+            **{
+                position: file.column_names.index(name) if name in file.column_names else -1
+                for name, position in POSITIONS.items()
+            },
+        }
+        for file, path in zip(chosen, paths)
     ]
+    name = F.col("_metadata.file_name")
+    if any(quote(path, safe=":/") != path for path in paths):
+        # Spark percent-encodes unusual names, but leaves a plus sign as it is.
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    lines = reader.schema("line string").load([files.literal_path(path) for path in paths])
+    named = lines.select(name.alias("read_as"), "line")
+    return named.join(F.broadcast(small_table(spark, layouts, LAYOUT_SCHEMA)), "read_as", "left")
 
 
-def _read_layout(
-    spark: SparkSession, titles: Sequence[str], names: Sequence[str], paths: Sequence[str]
-) -> DataFrame:
-    def text_of(name: str) -> Column:
-        if name not in names:
-            return F.lit(None).cast("string")
-        return F.col(f"`{titles[names.index(name)].replace('`', '``')}`")
+def is_blank() -> Column:
+    """Whether the row's ``line`` holds nothing but white space."""
+    return ~F.col("line").rlike(r"\S")
 
-    file_name = F.col("_metadata.file_name")
-    if any(quote(path, safe=":/") != path for path in paths):
-        # Spark percent-encodes unusual names, but leaves a plus sign as it is.
-        file_name = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
-    reader = spark.read.schema(_text_schema(titles)).options(header=True, **CSV_DIALECT)
-    scan = reader.csv([files.literal_path(path) for path in paths])
-    return scan.select(file_name.alias("file_name"), *_typed(text_of))
+
+def _typed(lines: DataFrame, carried: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Parse each ``line`` by the layout beside it. No line is too long or has too many fields."""
+    wanted = F.greatest(*[POSITIONS[name] for name in columns]) + 1
+    # As a generator, the split runs once per line and is not copied into later filters.
+    split = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line"), wanted))))
+    raw = split.select(*carried, *[F.get("fields", POSITIONS[one]).alias(one) for one in columns])
+    texts = raw.withColumns({name: field_text(F.col(name)) for name in columns})
+    return texts.withColumns({one: PARSERS[one](F.col(one)) for one in columns if one in PARSERS})
 
 
 def read_reports(spark: SparkSession, daily_files: Sequence[DailyFile]) -> DataFrame:
-    """One typed report, with its ``file_name``, per non-blank line of the readable files.
+    """One typed report, with its ``file_name``, per non-blank line of the accepted files.
 
-    A CSV scan binds columns by position, so files share a scan only if their headers agree.
     Large files are split among tasks as usual.
     """
-    layouts = defaultdict(list)
-    for file in daily_files:
-        if not file.problem:
-            layouts[file.titles, file.column_names].append(file.entry.path)
-    if not layouts:
-        return _read_layout(spark, REPORT_COLUMNS, REPORT_COLUMNS, paths=[])
-    scans = [_read_layout(spark, *layout, paths) for layout, paths in layouts.items()]
-    return reduce(DataFrame.unionByName, scans)
+    accepted = [file for file in daily_files if not file.problem]
+    lines = _scan(spark, spark.read.format("csv").options(**WHOLE_LINES), accepted)
+    return _typed(lines.where(~is_blank()), ["file_name"], REPORT_COLUMNS)
+
+
+def read_every_line(
+    spark: SparkSession, daily_files: Sequence[DailyFile], columns: Sequence[str]
+) -> DataFrame:
+    """Every line of the files, typed, with ``file_name``, ``line`` and ``accepted``.
+
+    Blank lines and those of rejected files are included, and so is the header. ``like_header``
+    marks it along with any later line that repeats it, since a text scan cannot tell them apart.
+    """
+    with_lines = [file for file in daily_files if file.header is not None]
+    lines = _scan(spark, spark.read.format("text"), with_lines)
+    marked = lines.withColumn("like_header", F.col("line").cast("binary") == F.col("header"))
+    return _typed(marked, ["file_name", "line", "accepted", "like_header"], columns)
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -174,24 +209,10 @@ def parse_lines(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     Returns ``line_id``, ``file_name``, ``line``, ``accepted`` and the report's columns. Blank
     lines and lines of unknown files are left out.
     """
-    width = catalogue.agg(F.max(F.size("column_names"))).first()[0] or 1
-    layouts = catalogue.select(
-        "file_id",
-        "file_name",
-        "accepted",
-        *[
-            (F.array_position("column_names", name) - 1).cast("int").alias(f"{name}_position")
-            for name in REPORT_COLUMNS
-        ],
-    )
-    fields = [f"field_{position}" for position in range(width)]
-    # As a generator, the split runs once per line and is not copied into later filters.
-    split = F.inline(F.array(F.from_csv("line", _text_schema(fields).simpleString(), CSV_DIALECT)))
-    report = _typed(lambda name: F.get("fields", f"{name}_position"))
-    return (
-        lines.where(F.col("line").rlike(r"\S"))
-        .join(layouts, "file_id")
-        .select("*", split)
-        .withColumn("fields", F.array(*fields))
-        .select("line_id", "file_name", "line", "accepted", *report)
-    )
+    positions = [
+        (F.array_position("column_names", name) - 1).cast("int").alias(POSITIONS[name])
+        for name in REPORT_COLUMNS
+    ]
+    layouts = catalogue.select("file_id", "file_name", "accepted", *positions)
+    laid_out = lines.where(~is_blank()).join(layouts, "file_id")
+    return _typed(laid_out, ["line_id", "file_name", "line", "accepted"], REPORT_COLUMNS)

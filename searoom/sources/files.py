@@ -1,5 +1,6 @@
 """Folder listings and small files, on whichever file system Spark is configured for."""
 
+import codecs
 import re
 from contextlib import closing
 from dataclasses import dataclass
@@ -35,10 +36,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]:
-    """The entries of a folder that match a glob pattern, in name order."""
-    file_system, location = _resolve(spark, f"{literal_path(folder)}/{pattern}")
-    entries = []
-    for status in file_system.globStatus(location) or []:
+    """The entries of a folder whose names match a glob pattern, in name order.
+
+    The folder is listed and the names are matched, since Hadoop's own globbing fails on a colon.
+    """
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    matches, entries = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern), []
+    for status in file_system.listStatus(location, matches):
         path = status.getPath().toString()
         name = path.rpartition("/")[2]
         entries.append(
@@ -47,6 +53,11 @@ def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]:
     return sorted(entries, key=lambda entry: entry.name)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers may pass over a file of this name without a word."""
+    return name.startswith((".", "_")) or name.endswith("._COPYING_")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
@@ -60,25 +71,41 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
 
 
-class FirstLineReader:
-    """Reads only the first line of text files, unpacking them as Spark's readers would."""
+class FileReader:
+    """Reads single files directly, whatever their names."""
 
     def __init__(self, spark: SparkSession) -> None:
         hadoop, java_io = spark._jvm.org.apache.hadoop, spark._jvm.java.io
         self._settings = spark._jsc.hadoopConfiguration()
         self._codecs = hadoop.io.compress.CompressionCodecFactory(self._settings)
+        self._copy_bytes = hadoop.io.IOUtils.copyBytes
         self._location = hadoop.fs.Path
         self._decoded = java_io.InputStreamReader
         self._buffered = java_io.BufferedReader
 
-    def __call__(self, path: str) -> str | None:
-        """The first line of a file, or ``None`` if the file is empty."""
+    def _open(self, location):
+        file_system = location.getFileSystem(self._settings)
+        # The local file system cannot name the checksum of a file with a colon in its name.
+        if ":" in location.getName() and file_system.getScheme() == "file":
+            file_system = file_system.getRawFileSystem()
+        return closing(file_system.open(location))
+
+    def first_line(self, path: str) -> bytes | None:
+        """The first line of a file as Spark's readers see it, or ``None`` if the file is empty."""
         location = self._location(path)
         codec = self._codecs.getCodec(location)
-        with closing(location.getFileSystem(self._settings).open(location)) as raw:
+        with self._open(location) as raw:
             stream = raw if codec is None else codec.createInputStream(raw)
-            with closing(self._buffered(self._decoded(stream, "UTF-8"))) as lines:
-                return lines.readLine()
+            with closing(self._buffered(self._decoded(stream, "ISO-8859-1"))) as lines:
+                line = lines.readLine()
+        return None if line is None else line.encode("ISO-8859-1").removeprefix(codecs.BOM_UTF8)
+
+    def copy(self, path: str, new_path: str) -> None:
+        """Copy a file to a path that does not exist yet."""
+        target = self._location(new_path)
+        with self._open(self._location(path)) as raw:
+            written = target.getFileSystem(self._settings).create(target, False)
+            self._copy_bytes(raw, written, self._settings, True)
 
 
 class OwnFolder:

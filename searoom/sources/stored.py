@@ -58,21 +58,21 @@ def partition_values(rows: DataFrame, partition: str) -> set:
     return {row[0] for row in rows.select(partition).distinct().collect()}
 
 
+def overwrite_partitions(rows: DataFrame, path: str, *partition: str) -> None:
+    """Make ``rows`` the whole content of the partitions they fall in, leaving all others."""
+    writer = rows.write.partitionBy(*partition).mode("overwrite")
+    writer.options(partitionOverwriteMode="dynamic", compression="snappy").parquet(path)
+
+
 def replace_partitions(
     rows: DataFrame, path: str, partition: str, order: Sequence[str] = ()
 ) -> None:
-    """Make ``rows`` the whole content of the partitions they fall in, leaving all others.
+    """``overwrite_partitions`` with well-sized files, sorted by ``order``.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
-    (
-        rows.hint("rebalance", partition)
-        .sortWithinPartitions(partition, *order)
-        .write.partitionBy(partition)
-        .options(partitionOverwriteMode="dynamic", compression="snappy")
-        .mode("overwrite")
-        .parquet(path)
-    )
+    balanced = rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
+    overwrite_partitions(balanced, path, partition)
 
 
 def empty_partitions(like: DataFrame, path: str, partition: str, values: Collection) -> None:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from searoom.jobs.ingest import FILES_PER_COMMIT, ingest_files
+from searoom.jobs.ingest import FILES_PER_COMMIT, Extras, ingest_files
 from searoom.settings import DAILY_FILE_PATTERN, Circle
-from searoom.sources.files import Entry, literal_path
+from searoom.sources.files import Entry, find, is_hidden, literal_path
 from searoom.streaming.targets import Target
 
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -18,11 +18,14 @@ def start_ingest(
     target: Target,
     pattern: str = DAILY_FILE_PATTERN,
     circle: Circle = Circle(),
+    extras: Extras = Extras(),
 ) -> StreamingQuery:
     """Watch a folder and ingest each new file that matches, once. Files must land whole.
 
     A CSV stream would read every file under one header. So this streams only the names of new
     files, never their content, and hands them to the batch ingest, which is safe to repeat.
+    Spark does not announce empty or hidden files; those are looked for at the start and in every
+    batch.
     """
     arrivals = (
         spark.readStream.format("binaryFile")
@@ -34,12 +37,23 @@ def start_ingest(
         .select("path", "length", F.unix_millis("modificationTime").alias("modified_ms"))
     )
 
+    noticed: set[Entry] = set()
+
+    def ingest_unannounced() -> None:
+        listed = [entry for entry in find(spark, input_dir, pattern) if entry.is_file]
+        unannounced = [entry for entry in listed if not entry.size or is_hidden(entry.name)]
+        if entries := [entry for entry in unannounced if entry not in noticed]:
+            ingest_files(spark, entries, target.table_dir, circle, resume=True, extras=extras)
+            noticed.update(entries)
+
     def ingest(batch: DataFrame, _: int) -> None:
         # Spark lists each file twice if the folder's name needed escaping.
         entries = [
             Entry(path, path.rpartition("/")[2], True, size, modified_ms)
             for path, size, modified_ms in sorted(set(batch.collect()))
         ]
-        ingest_files(spark, entries, target.table_dir, circle)
+        ingest_files(spark, entries, target.table_dir, circle, extras=extras)
+        ingest_unannounced()
 
-    return target.for_each_batch(arrivals, ingest)
+    ingest_unannounced()
+    return target.start(spark, arrivals.writeStream.foreachBatch(ingest))

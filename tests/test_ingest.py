@@ -7,15 +7,23 @@ from pathlib import Path
 import pytest
 
 from searoom import Circle
-from searoom.jobs.ingest import FileCounts, ingest_files, ingest_folder, quarantine_lines
+from searoom.jobs.analysis import classify_meetings
+from searoom.jobs.ingest import (
+    Extras,
+    FileCounts,
+    audit_lines,
+    ingest_files,
+    ingest_folder,
+    quarantine_lines,
+)
 from searoom.plans import ingest_sql
 from searoom.sources import daily_csv, ping_store
 from searoom.sources.ping_store import PingStore
-from searoom.sources.tables import load
+from searoom.sources.tables import load, read_pings
 from searoom.streaming.ingest import start_ingest
 from searoom.streaming.targets import Target
 from tests.comparison import assert_same_rows, run_sql
-from tests.made_up import HEADER, at, rows
+from tests.made_up import HEADER, at, column, rows, write_tables
 
 SAMPLE = f"""{HEADER}
 22/12/2021 00:00:00,219000001,55.225,14.245,Under way,8.5,ALFA,Cargo,kept
@@ -185,12 +193,97 @@ def test_a_watched_folder_has_each_file_ingested_once(spark, inbox, table, tmp_p
     assert files_of(table, 2) == first
 
 
+def test_a_watched_folder_overlooks_no_empty_or_hidden_file(spark, inbox, table, tmp_path, caplog):
+    target = Target(str(table), str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    (inbox / "_early-01.csv").write_text(SAMPLE)
+    query = start_ingest(spark, str(inbox), target, "*.csv")
+    (inbox / "empty.csv").touch()
+    query.processAllAvailable()
+    query.stop()
+    assert caplog.text.count("empty.csv is rejected") == 1 and len(stored(spark, table)) == 3
+
+
+@pytest.mark.parametrize("name", ["ALFA", '"ALFA, ""I"""'])
+def test_a_line_of_a_million_fields_is_read_from_a_file_and_a_table(spark, inbox, tmp_path, name):
+    line = f"22/12/2021 00:00:00,5,55.225,14.245,Under way,8.5,{name},Cargo" + "," * 1_000_000
+    (inbox / "wide.csv").write_text(f"{HEADER}\n{line}\n")
+    tables = {
+        "daily_files": [{"file_id": 1, "file_name": "wide.csv", "header": HEADER}],
+        "daily_lines": [{"line_id": 1, "file_id": 1, "line": line}],
+    }
+    catalogue, lines = (load(spark, write_tables(tmp_path, tables), one) for one in tables)
+    ingest_folder(spark, str(inbox), str(tmp_path / "stored"), "*.csv")
+    for reports in (
+        daily_csv.read_folder(spark, str(inbox)),
+        daily_csv.parse_lines(lines, daily_csv.check_headers(catalogue)),
+        PingStore(spark, str(tmp_path / "stored")).read(),
+    ):
+        (report,) = reports.collect()
+        assert (report.mmsi, report.sog, report.ship_type) == (5, 8.5, "Cargo")
+
+
+def test_no_name_hides_a_file_and_a_broken_one_stops_no_other(spark, inbox, table, scratch_dir):
+    names = [".x.csv", "10:30.csv", "_x.csv", "plain.csv"]
+    for name in names:
+        (inbox / name).write_bytes(SAMPLE.replace("Extra", "Længde").encode("latin-1"))
+    (inbox / "broken.gz").write_text("not packed at all")
+    report = ingest_folder(spark, str(inbox), str(table), "*")
+    assert report.stored == dict.fromkeys(names, FileCounts(8, 5, 3))
+    assert "cannot be opened" in report.rejected["broken.gz"]
+    assert PingStore(spark, str(table)).read().count() == 12 and not any(scratch_dir.iterdir())
+    assert column(daily_csv.read_folder(spark, str(inbox)), "file_name") == sorted(names * 8)
+
+
+def test_a_folder_audit_accounts_for_every_line_after_every_run(spark, inbox, table, tmp_path):
+    extras = Extras(quarantine_dir=str(tmp_path / "quarantine"))
+
+    def audit(good: str, bad: str) -> list[tuple]:
+        (inbox / "good.csv").write_text(good)
+        (inbox / "bad.csv").write_text(bad)
+        report = ingest_folder(spark, str(inbox), str(table), "*", extras=extras)
+        return sorted(map(tuple, audit_lines(spark, report, extras.quarantine_dir).collect()))
+
+    lines = SAMPLE.splitlines()
+    for _ in range(2):
+        assert audit(f"{SAMPLE}{HEADER}\n \t\n", "\nx\n\nx\n") == [
+            ("bad.csv", "bad_header", "x", 2),
+            ("bad.csv", "blank", None, 1),
+            ("good.csv", "bad_mmsi", lines[6], 1),
+            ("good.csv", "bad_timestamp", HEADER, 1),
+            ("good.csv", "bad_timestamp", lines[5], 1),
+            ("good.csv", "blank", None, 2),
+            ("good.csv", "out_of_range", lines[7], 1),
+            ("good.csv", "outside", None, 2),
+            ("good.csv", "stored", None, 3),
+        ]
+    assert audit("\n".join(lines[:2]), "") == [("good.csv", "stored", None, 1)]
+
+
+def test_from_csv_files_to_a_head_on_meeting(spark, inbox, table):
+    vessels = [(1, 0.002, 14.245, "360,2"), (2, -0.002, 14.246, "181.5,511")]
+    lines = [
+        f"22/12/2021 00:0{step + 1}:00,{mmsi},{55.2255 + north * step},{east},Sailing,8,{direction}"
+        for step in (-1, 0, 1)
+        for mmsi, north, east, direction in vessels
+    ]
+    header = "Timestamp,MMSI,Latitude,Longitude,Navigational status,SOG,COG,Heading"
+    (inbox / "day.csv").write_text("\n".join([header, *lines]))
+    ingest_folder(spark, str(inbox), str(table), "*", extras=Extras(directions=True))
+    directions = read_pings(spark, str(table)).select("cog", "heading").collect()
+    assert set(directions) == {(None, 2), (181.5, None)}
+    (meeting,) = classify_meetings(spark, str(table)).collect()
+    assert (meeting.angle, meeting.situation) == (179.5, "head_on")
+
+
 def test_every_line_is_either_valid_or_quarantined(spark, odd_dir, tmp_path):
-    valid, faulty = str(tmp_path / "valid"), str(tmp_path / "faulty")
     lines, catalogue = load(spark, odd_dir, "daily_lines"), load(spark, odd_dir, "daily_files")
-    quarantine_lines(lines, catalogue, valid, faulty)
-    reports = spark.read.parquet(valid).drop("file_name")
+    quarantine_lines(lines.limit(20), catalogue, str(tmp_path))
+    valid, faulty = quarantine_lines(lines, catalogue, str(tmp_path)).values()
+    reports = spark.read.parquet(valid).drop("file_name", "reason", "line")
     assert_same_rows(reports.toArrow(), run_sql(ingest_sql.VALID_REPORTS, odd_dir))
     checked = run_sql(f"WITH {ingest_sql.parsed()} SELECT line_id FROM reports", odd_dir)
     both = reports.select("line_id").union(spark.read.parquet(faulty).select("line_id"))
     assert_same_rows(both.toArrow(), checked)
+
+    quarantine_lines(lines.where("line_id < 0"), catalogue, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).isEmpty()
