@@ -7,15 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from searoom.jobs.analysis import MAP_NAME, analyse, report_map
-from searoom.jobs.ingest import ingest_folder
+from searoom.jobs.ingest import Extras, ingest_folder
 from searoom.plans.catalogue import QUERIES
 from searoom.session import build_session
 from searoom.settings import DAILY_FILE_PATTERN, Circle, CleaningRules, ProximityRules
 from searoom.streaming import summaries, tracking
-from searoom.streaming.feed import read_feed
+from searoom.streaming.feed import read_feed, send_heartbeat
 from searoom.streaming.ingest import start_ingest
 from searoom.streaming.targets import Target
 
+log = logging.getLogger(__name__)
+
 # The numeric rules that can be set from the command line.
 THRESHOLDS = {
     CleaningRules: {
@@ -46,6 +48,10 @@ def _circle(options: argparse.Namespace) -> Circle:
     return Circle(options.latitude, options.longitude, options.radius_nm)
 
 
+def _extras(options: argparse.Namespace) -> Extras:
+    return Extras(options.directions, options.quarantine_dir)
+
+
 def _rules(options: argparse.Namespace) -> tuple[CleaningRules, ProximityRules]:
     cleaning, proximity = (
         {name: getattr(options, name) for name in names} for names in THRESHOLDS.values()
@@ -55,8 +61,9 @@ def _rules(options: argparse.Namespace) -> tuple[CleaningRules, ProximityRules]:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Store daily CSV files as a geofenced ping table. Exits with 1 if any file is rejected."""
+    folders, circle = (options.csv_dir, options.ping_dir), _circle(options)
     report = ingest_folder(
-        spark, options.csv_dir, options.ping_dir, options.pattern, _circle(options), options.resume
+        spark, *folders, options.pattern, circle, options.resume, _extras(options)
     )
     return 1 if report.rejected else 0
 
@@ -64,8 +71,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     """Ingest daily CSV files as they land."""
     target = Target(options.ping_dir, options.checkpoint_dir, options.every)
-    query = start_ingest(spark, options.csv_dir, target, options.pattern, _circle(options))
-    query.awaitTermination()
+    choices = (options.pattern, _circle(options), _extras(options))
+    start_ingest(spark, options.csv_dir, target, *choices).awaitTermination()
     return 0
 
 
@@ -92,7 +99,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
     """Keep a table up to date from a live feed of pings."""
     target = Target(options.table_dir, options.checkpoint_dir, options.every)
+    if options.close:
+        send_heartbeat(spark, options.feed_dir)
     LIVE_JOBS[options.job](read_feed(spark, options.feed_dir), target).awaitTermination()
+    if not options.close:
+        log.info("Results that later pings could change are held back; --close releases them")
     return 0
 
 
@@ -103,6 +114,8 @@ def _ingest_options(option: Callable) -> None:
     option("--latitude", type=float, default=Circle.latitude, help="centre of the circle")
     option("--longitude", type=float, default=Circle.longitude, help="centre of the circle")
     option("--radius-nm", type=float, default=Circle.radius_nm, help="radius of the circle")
+    option("--directions", action="store_true", help="also store course and heading")
+    option("--quarantine-dir", help="folder of a table for faulty lines and their reasons")
 
 
 def _analysis_options(option: Callable) -> None:
@@ -156,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     option("feed_dir", help="folder in which Parquet files of pings land")
     option("table_dir", help="folder of the output table")
     _stream_options(option)
+    option("--close", action="store_true", help="end the feed for good, for all who follow it")
     return parser
 
 

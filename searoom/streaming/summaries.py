@@ -1,6 +1,6 @@
 """Live jobs that are aggregations. Spark combines a busy key's rows before it shuffles them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +9,7 @@ from searoom.functions.ordering import newest_first, sortable_row, unpack
 from searoom.operators.receptions import PING_CORE, POSITION, REPORTED
 from searoom.operators.traffic import SQUARE
 from searoom.settings import SILENCE_SECONDS, SQUARE_DEGREES
-from searoom.sources.stored import SHARD, shard_of, upsert
+from searoom.sources.change_log import ChangeLog
 from searoom.streaming.feed import all_pings, late_pings, on_time_pings
 from searoom.streaming.targets import Target
 
@@ -40,7 +40,10 @@ def start_deduplication(feed: DataFrame, kept: Target, late: Target) -> list[Str
 
 
 def start_latest_positions(feed: DataFrame, target: Target) -> StreamingQuery:
-    """Keep one row per vessel with its newest ping, however late any ping arrives."""
+    """Keep one row per vessel with its newest ping, however late any ping arrives.
+
+    A batch writes only the vessels that it changes. Read the table with ``read_latest_positions``.
+    """
     details = ["sog", "navigational_status"]
     # The id travels in the struct because Spark 4.1 cannot cache a batch sorted by its group key.
     newest = F.min(sortable_row(["mmsi", *newest_first("timestamp"), *POSITION], details))
@@ -49,11 +52,14 @@ def start_latest_positions(feed: DataFrame, target: Target) -> StreamingQuery:
         .groupBy("mmsi")
         .agg(newest.alias("newest"), F.count("*").alias("n_pings"))
         .select(*unpack("newest", [*PING_CORE, *details]), "n_pings")
-        .withColumn(SHARD, shard_of("mmsi"))
-    )
-    return target.for_each_batch(
-        vessels, lambda changed, _: upsert(target.table_dir, changed, ["mmsi"], SHARD), "update"
     )
+    table = ChangeLog(target.table_dir, ["mmsi"])
+    return target.for_each_batch(vessels, lambda changed, _: table.upsert(changed), "update")
+
+
+def read_latest_positions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table that ``start_latest_positions`` keeps."""
+    return ChangeLog(table_dir, ["mmsi"]).read(spark, LATEST_POSITION_SCHEMA)
 
 
 def start_blackout_alerts(
@@ -82,19 +88,18 @@ def start_traffic_windows(
     step: str = "15 minutes",
     degrees: float = SQUARE_DEGREES,
 ) -> StreamingQuery:
-    """Count pings and vessels per sea square in sliding windows.
+    """Count pings and vessels per sea square in sliding windows of a whole number of steps.
 
-    The first aggregation leaves one row per vessel, so the second counts vessels exactly.
+    Pings are first combined per vessel and ``step``, and only those panes are copied into the
+    windows that hold them. A window then has one row per vessel, so vessels are counted exactly.
     """
-    per_vessel = (
+    totals = [F.sum("n_pings").alias("n_pings"), F.max("max_sog").alias("max_sog")]
+    panes = (
         on_time_pings(feed)
-        .groupBy(F.window("timestamp", length, step), *grid_indexes(point(), degrees), "mmsi")
+        .groupBy(F.window("timestamp", step), *grid_indexes(point(), degrees), "mmsi")
         .agg(F.count("*").alias("n_pings"), F.max("sog").alias("max_sog"))
     )
-    per_square = per_vessel.groupBy("window", *SQUARE).agg(
-        F.sum("n_pings").alias("n_pings"),
-        F.count("*").alias("n_vessels"),
-        F.max("max_sog").alias("max_sog"),
-    )
+    per_vessel = panes.groupBy(F.window("window", length, step), *SQUARE, "mmsi").agg(*totals)
+    per_square = per_vessel.groupBy("window", *SQUARE).agg(*totals, F.count("*").alias("n_vessels"))
     dated = per_square.select(F.col("window.start").alias("window_start"), "*")
     return target.append(dated.drop("window"))

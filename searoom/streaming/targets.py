@@ -1,16 +1,21 @@
 """Where a stream writes, and what it remembers between batches."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from searoom.sources import files
-from searoom.sources.scratch import cached
-from searoom.sources.stored import read_table, small_table
+from searoom.functions.clock import utc_date
+from searoom.sources.change_log import ChangeLog
+from searoom.sources.scratch import cached, scratch_scope
+from searoom.sources.stored import overwrite_partitions
+
+# How often a running stream is checked for lost pings.
+CHECK_SECONDS = 2
 
 # Without this setting, session windows are not combined before they are shuffled.
 MERGE_SESSIONS_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
@@ -29,6 +34,28 @@ def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
             spark.conf.set(name, value)
 
 
+class FeedOutOfOrderError(RuntimeError):
+    """On-time pings landed after the feed's clock had passed them, and are missing from results."""
+
+
+class GuardedQuery(StreamingQuery):
+    """A running stream that does not lose pings in silence."""
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        """Wait as usual, but stop and raise if Spark has dropped rows behind the watermark."""
+        while True:
+            has_ended = super().awaitTermination(timeout or CHECK_SECONDS)
+            states = [state for batch in self.recentProgress for state in batch.stateOperators]
+            if any(state.numRowsDroppedByWatermark for state in states):
+                self.stop()
+                raise FeedOutOfOrderError(
+                    "Pings landed after the feed was closed, or out of their order of arrival. "
+                    "Run the job on a feed in the right order, with a new checkpoint."
+                )
+            if has_ended or timeout:
+                return has_ended if timeout else None
+
+
 @dataclass(frozen=True)
 class Target:
     """A stream's output table and checkpoint, both on shared storage.
@@ -43,18 +70,20 @@ class Target:
     interval: str | None = None
     partitions: int | None = None
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a writer with this target's checkpoint, trigger and partitions."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         settings = {MERGE_SESSIONS_LOCALLY: "true"}
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        writer = writer.options(checkpointLocation=self.checkpoint_dir).trigger(**trigger)
         with _overridden(spark, settings):
-            return writer.options(checkpointLocation=self.checkpoint_dir).trigger(**trigger).start()
+            return GuardedQuery(writer.start()._jsq)
 
     def append(self, stream: DataFrame) -> StreamingQuery:
         """Start adding the stream's final rows to the table."""
         writer = stream.writeStream.format("parquet").options(path=self.table_dir)
-        return self._start(stream.sparkSession, writer)
+        return self.start(stream.sparkSession, writer)
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -65,21 +94,23 @@ class Target:
         """
 
         def handle_once_computed(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+            with cached(batch), scratch_scope():
                 if batch.count():
                     handle(batch, batch_id)
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_once_computed)
-        return self._start(stream.sparkSession, writer)
+        return self.start(stream.sparkSession, writer)
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows to the table, in a partition that only a repeat of it replaces.
+    def write_batch(self, rows: DataFrame, batch_id: int, time: str = "timestamp") -> None:
+        """Add a batch's rows to the table by day, in partitions that only a repeat of it replaces.
 
-        The partition is named after the checkpoint's id too, since a new checkpoint counts its
-        batches from zero again.
+        They are named after the checkpoint's id too, since a new checkpoint counts its batches from
+        zero again.
         """
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.write.mode("overwrite").parquet(f"{self.table_dir}/batch={stream_id}-{batch_id}")
+        partition = {"utc_date": utc_date(time), "batch": F.lit(f"{stream_id}-{batch_id}")}
+        dated = rows.withColumns(partition).hint("rebalance", "utc_date")
+        overwrite_partitions(dated, self.table_dir, *partition)
 
 
 class CarryOver:
@@ -90,23 +121,13 @@ class CarryOver:
     the same version as it did the first time.
     """
 
-    def __init__(self, target: Target, name: str) -> None:
-        self._folder = f"{target.checkpoint_dir}/carry-over/{name}"
-        self._own_versions: list[files.OwnFolder] = []
+    def __init__(self, target: Target, name: str, keys: Sequence[str] = ()) -> None:
+        self._table = ChangeLog(f"{target.checkpoint_dir}/carry-over/{name}", keys)
 
     def load(self, spark: SparkSession, batch_id: int, schema: StructType) -> DataFrame:
-        """What the latest batch before ``batch_id`` left behind; empty at first."""
-        versions = [int(entry.name) for entry in files.find(spark, self._folder, "[0-9]*")]
-        earlier = [version for version in versions if version < batch_id]
-        if not earlier:
-            return small_table(spark, [], schema)
-        return read_table(spark, f"{self._folder}/{max(earlier)}", schema)
+        """What the batches before ``batch_id`` left behind; empty at first."""
+        return self._table.read(spark, schema, before=batch_id)
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Leave ``rows`` for later batches, and clear away this run's superseded versions."""
-        path = f"{self._folder}/{batch_id}"
-        if not files.exists(rows.sparkSession, path):
-            self._own_versions.append(files.OwnFolder(rows.sparkSession, path))
-        rows.write.mode("overwrite").parquet(path)
-        while len(self._own_versions) > 2:
-            self._own_versions.pop(0).remove()
+        """Leave ``rows`` for later batches: in place of those with their keys, or else of all."""
+        self._table.upsert(rows, version=batch_id)

@@ -6,6 +6,7 @@ earlier batches, a batch can then go through the very same operators as stored p
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,18 +63,20 @@ def _settled_instants(
 
 def _follow(instants: DataFrame, target: Target, handle: Handler) -> StreamingQuery:
     """Pass ``handle`` each batch of settled instants, with every ping's ``previous`` fix."""
-    last_fixes = CarryOver(target, "last_fixes")
+    last_fixes = CarryOver(target, "last_fixes", keys=["mmsi"])
 
     def latest(rows: DataFrame) -> DataFrame:
         tails = rows.groupBy("mmsi").agg(F.max("tail").alias("tail"))
         return tails.select("*", "tail.timestamp")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        carried = last_fixes.load(batch.sparkSession, batch_id, latest(batch).schema)
+        heard = latest(batch)
+        fleet = last_fixes.load(batch.sparkSession, batch_id, heard.schema)
+        carried = fleet.join(heard, "mmsi", "left_semi")
         known = batch.unionByName(carried, allowMissingColumns=True)
         steps = with_previous(known, ["mmsi"], F.col("tail"))
         handle(steps.where(F.isnotnull("latitude")).drop("tail"), batch_id)
-        last_fixes.save(latest(known), batch_id)
+        last_fixes.save(heard, batch_id)
 
     return target.for_each_batch(instants, step)
 
@@ -119,7 +122,8 @@ def start_proximity_alerts(
     proximity: ProximityRules = ProximityRules(),
 ) -> StreamingQuery:
     """Raise one final alert for each close pair of vessels and minute."""
-    return _follow_alerts(feed, target, target.write_batch, cleaning, proximity)
+    write = partial(target.write_batch, time="event_timestamp")
+    return _follow_alerts(feed, target, write, cleaning, proximity)
 
 
 def start_episodes(

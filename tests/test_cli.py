@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 
 from searoom import cli
 from searoom.sources.tables import PING_SCHEMA
-from tests.made_up import HEADER, MEETING, write_parquet, write_tables
+from tests.made_up import HEADER, MEETING, ping, write_parquet, write_tables
 
 
 def test_from_csv_files_to_a_map_on_the_command_line(tmp_path):
@@ -42,3 +42,12 @@ def test_a_live_job_catches_up_and_stops(spark, tmp_path):
     write_parquet(feed / "first.parquet", MEETING, PING_SCHEMA)
     assert cli.main(["follow", "latest_positions", str(feed), str(table), str(checkpoint)]) == 0
     assert spark.read.parquet(str(table)).count() == 5
+
+
+def test_closing_a_feed_releases_its_last_pings(spark, tmp_path):
+    feed, table, checkpoint = (tmp_path / name for name in ("feed", "table", "checkpoint"))
+    feed.mkdir()
+    write_parquet(feed / "all.parquet", [ping(1, 60 * step) for step in range(30)], PING_SCHEMA)
+    command = ["follow", "jump_filter", str(feed), str(table), str(checkpoint)]
+    assert cli.main(command) == 0 and spark.read.parquet(str(table)).count() == 18
+    assert cli.main([*command, "--close"]) == 0 and spark.read.parquet(str(table)).count() == 30

@@ -11,7 +11,7 @@ from searoom.sources.stored import read_table, small_table
 from searoom.sources.tables import PING_SCHEMA, SCHEMAS
 from searoom.streaming import summaries, tracking
 from searoom.streaming.feed import read_feed, send_heartbeat
-from searoom.streaming.targets import MERGE_SESSIONS_LOCALLY, CarryOver, Target
+from searoom.streaming.targets import MERGE_SESSIONS_LOCALLY, CarryOver, FeedOutOfOrderError, Target
 from tests.made_up import DAY, at, ping, rows, write_parquet
 
 
@@ -33,7 +33,10 @@ class Stream:
         started = self._start(read_feed(self._spark, str(self._feed)), self.target)
         for query in started if isinstance(started, list) else [started]:
             query.awaitTermination()
-        table = read_table(self._spark, self.target.table_dir, self._schema)
+        if self._start is summaries.start_latest_positions:
+            table = summaries.read_latest_positions(self._spark, self.target.table_dir)
+        else:
+            table = read_table(self._spark, self.target.table_dir, self._schema)
         return sorted(tuple(row.values()) for row in rows(table.select(*self._shown)))
 
 
@@ -72,7 +75,17 @@ def test_jumps_are_judged_in_track_order_across_restarts_and_a_crash(spark, tmp_
         stream.after(ping(1, DAY + 100), ping(1, DAY + 160), overtaken, close=True)
     assert stream.after() == [(1, at(0)), (1, at(DAY + 160)), (2, at(DAY))]
     stream_id = json.loads((tmp_path / "checkpoint" / "metadata").read_text())["id"]
-    assert all(stream_id in batch.name for batch in (tmp_path / "table").iterdir())
+    batches = list(tmp_path.glob("table/utc_date=*/batch=*"))
+    assert {batch.parent.name[-10:] for batch in batches} == {"2021-12-22", "2021-12-23"}
+    assert all(stream_id in batch.name for batch in batches)
+
+
+@pytest.mark.parametrize("start", [tracking.start_jump_filter, summaries.start_blackout_alerts])
+def test_a_ping_that_lands_after_the_feed_was_closed_is_an_error(spark, tmp_path, start):
+    stream = Stream(spark, tmp_path, start, "mmsi bigint", "mmsi")
+    assert stream.after(ping(1, 0), close=True) == [(1,)]
+    with pytest.raises(FeedOutOfOrderError):
+        stream.after(ping(2, 60))
 
 
 def test_an_alert_waits_for_the_earliest_ping_of_its_minute(spark, tmp_path):
@@ -149,5 +162,5 @@ def test_a_carry_over_keeps_only_what_a_repeated_batch_could_need(spark, tmp_pat
     state = CarryOver(Target("unused", str(tmp_path)), "numbers")
     for batch_id in (1, 3, 10, 11):
         state.save(spark.range(batch_id), batch_id)
-    assert sorted(path.name for path in tmp_path.glob("*/numbers/*")) == ["10", "11"]
+    assert {path.name for path in tmp_path.glob("*/numbers/*")} == {"version=10", "version=11"}
     assert state.load(spark, 11, spark.range(0).schema).count() == 10
