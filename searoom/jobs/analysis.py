@@ -8,13 +8,24 @@ from pyspark.sql import functions as F
 
 from searoom.functions.clock import utc_text
 from searoom.functions.text import vessel_label
-from searoom.operators.cleaning import clean_tracks, cleaning_funnel
-from searoom.operators.encounters import encounters_with_events, leaderboard, primary_event
-from searoom.operators.proximity import find_candidates, mark_snapshots, marked_snapshots
+from searoom.operators.approach import meeting_geometry
+from searoom.operators.cleaning import clean_tracks, cleaning_funnel, judge_slices, summarise_slices
+from searoom.operators.encounters import (
+    closest_per_pair,
+    encounters_with_events,
+    leaderboard,
+    primary_event,
+)
+from searoom.operators.proximity import (
+    find_candidates,
+    mark_snapshots,
+    marked_snapshots,
+    minute_snapshots,
+)
 from searoom.operators.trajectories import map_features, trajectory_of
 from searoom.settings import CleaningRules, ProximityRules
 from searoom.sources import files
-from searoom.sources.scratch import staged
+from searoom.sources.scratch import scratch_scope, staged
 from searoom.sources.stored import first_row
 from searoom.sources.tables import read_pings
 
@@ -60,28 +71,47 @@ def analyse(
 ) -> Analysis:
     """Find the closest encounter among all pings stored under ``ping_dir``, and log the way there.
 
-    Clean pings and encounters are each computed once. Only the funnel's four rows, the
-    leaderboard and a description of the event are collected.
+    The pings are scanned twice. Clean pings and encounters are each computed once, and removed at
+    the end. Only the funnel's four rows, the leaderboard and the event are collected.
     """
     pings = read_pings(spark, ping_dir)
-    clean = clean_tracks(pings, cleaning, keep=["sog", "name"])
-    clean = staged(mark_snapshots(clean, proximity), "clean")
-    funnel = cleaning_funnel(pings, clean, cleaning).collect()
-    for stage in funnel:
-        log.info("Stage %s: %d pings of %d vessels", *stage)
-
-    candidates = find_candidates(marked_snapshots(clean, proximity), proximity, carry=["name"])
-    encounters = staged(encounters_with_events(candidates), "encounters")
-    closest = leaderboard(encounters.drop("event")).collect()
-    for encounter in closest:
-        log.info("%2d. %d and %d (%s, %s): %d events, down to %.4f NM", *encounter)
-
-    event = first_row(primary_event(encounters))
-    log.info("%s", _describe(event))
-    trajectory = staged(trajectory_of(event, clean.drop("is_snapshot")), "trajectory")
+    with scratch_scope() as keep:
+        summaries = staged(summarise_slices(pings, cleaning), "slices")
+        slices = judge_slices(summaries, cleaning)
+        clean = clean_tracks(pings, cleaning, keep=["sog", "name"], slices=slices)
+        clean = staged(mark_snapshots(clean, proximity), "clean")
+        funnel = cleaning_funnel(summaries, clean).collect()
+        for stage in funnel:
+            log.info("Stage %s: %d pings of %d vessels", *stage)
+
+        candidates = find_candidates(marked_snapshots(clean, proximity), proximity, carry=["name"])
+        encounters = staged(encounters_with_events(candidates), "encounters")
+        closest = leaderboard(encounters.drop("event")).collect()
+        for encounter in closest:
+            log.info("%2d. %d and %d (%s, %s): %d events, down to %.4f NM", *encounter)
+
+        event = first_row(primary_event(encounters))
+        log.info("%s", _describe(event))
+        trajectory = keep(trajectory_of(event, clean.drop("is_snapshot")), "trajectory")
     return Analysis(funnel, closest, event, trajectory)
 
 
+def classify_meetings(
+    spark: SparkSession,
+    ping_dir: str,
+    cleaning: CleaningRules = CleaningRules(),
+    proximity: ProximityRules = ProximityRules(),
+) -> DataFrame:
+    """Whether each pair of stored vessels met head-on, crossing or parallel when it came closest.
+
+    The pings must have been ingested with their directions; otherwise every meeting is unknown.
+    """
+    directions = ["cog", "heading"]
+    clean = clean_tracks(read_pings(spark, ping_dir), cleaning, keep=directions)
+    candidates = find_candidates(minute_snapshots(clean, proximity), proximity, carry=directions)
+    return meeting_geometry(closest_per_pair(candidates), carry=["pair_distance_nm"])
+
+
 def _describe(event: DataFrame) -> str:
     sentence = F.format_string(
         "Closest encounter: %s and %s, %.4f NM apart at %s UTC, at (%.6f, %.6f)",

@@ -1,5 +1,7 @@
 """The geometry of a meeting: how close two vessels came, will come, and at what angle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,7 +119,7 @@ def predicted_approach(
     )
 
 
-def meeting_geometry(events: DataFrame) -> DataFrame:
+def meeting_geometry(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Classify events as head-on, crossing or parallel, from each side's heading or course."""
     directions = {
         f"direction_{side}": F.coalesce(F.col(f"heading_{side}").cast("double"), f"cog_{side}")
@@ -134,7 +136,7 @@ def meeting_geometry(events: DataFrame) -> DataFrame:
     return (
         events.withColumns(directions)
         .withColumn("angle", F.round(F.abs(turn), 1))
-        .select(*EVENT_KEY, *directions, angle, situation.alias("situation"))
+        .select(*EVENT_KEY, *carry, *directions, angle, situation.alias("situation"))
     )
 
 

@@ -23,9 +23,8 @@ from searoom.operators.timeline import (
     SLICE,
     across_slices,
     from_earlier_slices,
-    join_slices,
     per_slice,
-    within_slice,
+    with_slice_previous,
 )
 from searoom.settings import CleaningRules
 from searoom.sources.scratch import staged
@@ -102,41 +101,46 @@ def drop_short_tracks(pings: DataFrame, rules: CleaningRules = CleaningRules())
     return _join_vessels(pings, long_enough, "left_semi")
 
 
-def _track_slices(
-    pings: DataFrame, vessel: Sequence[str], on_track: Column, min_pings: int, **totals: Column
+def summarise_slices(
+    pings: DataFrame, rules: CleaningRules = CleaningRules(), scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Summarise the pings that are ``on_track`` per slice, for vessels with enough of them.
+    """All that cleaning and its funnel need to know of each vessel's raw pings in each slice.
 
-    Returns the slice's ``n_pings``, the ``previous`` fix that it inherits from earlier slices, and
-    each aggregate in ``totals`` summed over the whole vessel.
+    One narrow pass over the input settles everything that depends on a vessel's whole history,
+    so the pings themselves are never joined or grouped by vessel alone.
     """
-    summaries = per_slice(pings, vessel).agg(
+    ordinary = F.col("ordinary")
+    on_track = ordinary & is_under_way(rules)
+    marked = with_optional_columns(pings).withColumn("ordinary", ~is_service_craft(rules))
+    marked = marked.withColumn("sog", F.when(ordinary, F.col("sog")))
+    return per_slice(marked, [*scope, "mmsi"]).agg(
+        F.count("*").alias("n_loaded"),
+        F.count_if(ordinary).alias("n_after_types"),
+        median_balance("sog", rules.min_median_sog).alias("balance"),
         F.count_if(on_track).alias("n_pings"),
         F.max(F.when(on_track, fix())).alias("tail"),
-        *[total.alias(name) for name, total in totals.items()],
     )
-    return summaries.select(
-        *vessel,
-        SLICE,
-        "n_pings",
-        from_earlier_slices("tail", vessel).alias("previous"),
-        F.sum("n_pings").over(across_slices(vessel)).alias("track_length"),
-        *[F.sum(name).over(across_slices(vessel)).alias(name) for name in totals],
-    ).where(F.col("track_length") >= min_pings)
 
 
-def moving_slices(
-    pings: DataFrame, rules: CleaningRules = CleaningRules(), scope: Sequence[str] = ()
+def judge_slices(
+    summaries: DataFrame, rules: CleaningRules = CleaningRules(), scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The slice summaries of the vessels that pass both the median and the track length test.
+    """The slices of the vessels that pass both the median and the track length test.
 
-    One narrow pass over the input settles everything that depends on a vessel's whole history,
-    so the pings themselves are never joined or grouped by vessel alone.
+    Each has the ``previous`` fix that it inherits from earlier slices.
     """
-    balance = median_balance("sog", rules.min_median_sog)
     vessel = [*scope, "mmsi"]
-    slices = _track_slices(pings, vessel, is_under_way(rules), rules.min_pings, balance=balance)
-    return slices.where(F.col("balance") > 0)
+    balance, length = (F.sum(name).over(across_slices(vessel)) for name in ("balance", "n_pings"))
+    passes = ((balance > 0) & (length >= rules.min_pings)).alias("passes")
+    previous = from_earlier_slices("tail", vessel).alias("previous")
+    return summaries.select(*vessel, SLICE, previous, passes).where("passes").drop("passes")
+
+
+def moving_slices(
+    pings: DataFrame, rules: CleaningRules = CleaningRules(), scope: Sequence[str] = ()
+) -> DataFrame:
+    """``judge_slices`` straight from the pings."""
+    return judge_slices(summarise_slices(pings, rules, scope), rules, scope)
 
 
 def _steps(
@@ -150,12 +154,7 @@ def _steps(
     vessel = [*scope, "mmsi"]
     keep = detail_columns(pings, scope) if keep is None else keep
     instants = unique_pings(pings, keep, scope, last_copy=F.max(fix()))
-    previous = F.coalesce(F.lag("last_copy").over(within_slice(vessel)), "previous")
-    return (
-        join_slices(instants, slices.select(*vessel, SLICE, "previous"), vessel)
-        .withColumn("previous", previous)
-        .drop("last_copy")
-    )
+    return with_slice_previous(instants, slices, vessel, F.col("last_copy")).drop("last_copy")
 
 
 def drop_gps_jumps(pings: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -163,8 +162,10 @@ def drop_gps_jumps(pings: DataFrame, rules: CleaningRules = CleaningRules()) ->
 
     A spike therefore also costs the good ping after it; ``repair_jumps`` avoids that.
     """
-    slices = _track_slices(pings, ["mmsi"], F.lit(True), rules.min_pings)
-    steps = _steps(pings, slices, keep=None, scope=())
+    summaries = per_slice(pings, ["mmsi"]).agg(
+        F.lit(1).alias("balance"), F.count("*").alias("n_pings"), F.max(fix()).alias("tail")
+    )
+    steps = _steps(pings, judge_slices(summaries, rules), keep=None, scope=())
     return steps.where(is_plausible_step(rules.max_speed_knots)).select(pings.columns)
 
 
@@ -173,11 +174,12 @@ def moving_steps(
     rules: CleaningRules = CleaningRules(),
     keep: Sequence[str] | None = None,
     scope: Sequence[str] = (),
+    slices: DataFrame | None = None,
 ) -> DataFrame:
     """All of cleaning but the final speed test: the pings it judges, with their ``previous``."""
+    slices = moving_slices(pings, rules, scope) if slices is None else slices
     ordinary = drop_service_craft(with_optional_columns(pings), rules)
-    under_way = drop_stationary_pings(ordinary, rules)
-    return _steps(under_way, moving_slices(ordinary, rules, scope), keep, scope)
+    return _steps(drop_stationary_pings(ordinary, rules), slices, keep, scope)
 
 
 def clean_tracks(
@@ -185,9 +187,14 @@ def clean_tracks(
     rules: CleaningRules = CleaningRules(),
     keep: Sequence[str] | None = None,
     scope: Sequence[str] = (),
+    slices: DataFrame | None = None,
 ) -> DataFrame:
-    """All three stages. No vessel has two clean pings with the same timestamp."""
-    steps = moving_steps(pings, rules, keep, scope)
+    """All three stages. No vessel has two clean pings with the same timestamp.
+
+    Given the ``slices`` of ``judge_slices``, the pings are read only once, and may be just some
+    whole slices of the history.
+    """
+    steps = moving_steps(pings, rules, keep, scope, slices)
     return steps.where(is_plausible_step(rules.max_speed_knots)).drop("previous")
 
 
@@ -206,29 +213,18 @@ def with_median_speed(pings: DataFrame) -> DataFrame:
     return _join_vessels(pings, medians, "left")
 
 
-def _survivors_per_vessel(pings: DataFrame, clean: DataFrame, rules: CleaningRules) -> DataFrame:
-    ordinary = F.col("ordinary")
-    is_moving = median_balance("sog", rules.min_median_sog) > 0
-    n_under_way = F.count_if(ordinary & is_under_way(rules))
-    early_stages = (
-        with_optional_columns(pings)
-        .withColumn("ordinary", ~is_service_craft(rules))
-        .withColumn("sog", F.when(ordinary, F.col("sog")))
-        .groupBy("mmsi")
-        .agg(
-            F.count("*").alias("n_loaded"),
-            F.count_if(ordinary).alias("n_after_types"),
-            F.when(is_moving, n_under_way).otherwise(0).alias("n_moving"),
-        )
+def _survivors_per_vessel(summaries: DataFrame, clean: DataFrame) -> DataFrame:
+    early_stages = summaries.groupBy("mmsi").agg(
+        F.sum("n_loaded").alias("n_loaded"),
+        F.sum("n_after_types").alias("n_after_types"),
+        F.when(F.sum("balance") > 0, F.sum("n_pings")).otherwise(0).alias("n_moving"),
     )
     last_stage = ping_counts(clean).withColumnRenamed("n_pings", "n_clean")
     return early_stages.join(last_stage, "mmsi", "left").fillna({"n_clean": 0})
 
 
-def cleaning_funnel(
-    pings: DataFrame, clean: DataFrame, rules: CleaningRules = CleaningRules()
-) -> DataFrame:
-    """The pings and vessels left after each stage on the way from ``pings`` to ``clean``."""
+def cleaning_funnel(summaries: DataFrame, clean: DataFrame) -> DataFrame:
+    """The pings and vessels left after each stage, from ``summarise_slices`` to ``clean``."""
     stages = [
         F.struct(
             F.lit(stage).alias("stage"),
@@ -237,7 +233,7 @@ def cleaning_funnel(
         )
         for stage, tally in STAGE_TALLIES.items()
     ]
-    survivors = _survivors_per_vessel(pings, clean, rules)
+    survivors = _survivors_per_vessel(summaries, clean)
     return survivors.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
 
@@ -254,7 +250,7 @@ def cleaning_audit(
         .otherwise("kept")
     )
     return (
-        _survivors_per_vessel(pings, clean, rules)
+        _survivors_per_vessel(summarise_slices(pings, rules), clean)
         .join(medians, "mmsi", "left")
         .select(
             "mmsi",

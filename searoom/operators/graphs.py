@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from searoom.sources.scratch import staged
+from searoom.sources.scratch import release, staged
 
 TASK_EDGES = 100_000
 ENDS = ("source", "target")
@@ -80,13 +80,16 @@ def _label_by_contraction(edges: DataFrame, block: Sequence[str], task_edges: in
     passes = []
     while not passes or not _large_blocks(edges, block, task_edges).isEmpty():
         passes.append(staged(_choose_hubs(edges, block, seed=len(passes)), "hubs"))
-        edges = staged(_contract(edges, passes[-1], block), "edges")
+        superseded, edges = edges, staged(_contract(edges, passes[-1], block), "edges")
+        if len(passes) > 1:
+            release(superseded)
 
     labels = _label_blocks(edges, block)
     for hubs in reversed(passes):
         known = hubs.join(labels.withColumnRenamed("node", "hub"), [*block, "hub"], "left")
         labels = known.select(*block, "node", F.coalesce("component", "hub").alias("component"))
     labels = staged(labels.withColumnRenamed("component", "hub"), "labels")
+    release(edges, *passes)
     smallest = labels.groupBy(*block, "hub").agg(F.min("node").alias("component"))
     return labels.join(smallest, [*block, "hub"]).drop("hub")
 

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from searoom.functions.clock import period_index, seconds_between
 from searoom.functions.geo import east_nm, fix, north_nm
 from searoom.operators.kernels import Columns, map_sorted_groups, take
-from searoom.operators.receptions import POSITION
+from searoom.operators.receptions import PING_CORE, POSITION
 from searoom.operators.timeline import stretches
 from searoom.settings import SILENCE_SECONDS
-from searoom.sources.scratch import staged
+from searoom.sources.scratch import release, staged
 
 TASK_PINGS = 1_000_000
 TRIP = ["mmsi", "segment_no"]
-SPAN = [*TRIP, "origin", "head", "tail"]
+SPAN = [*TRIP, "origin", "head", "tail", "owns_tail"]
 CORNER_SCHEMA = "mmsi bigint, segment_no int, second bigint, latitude double, longitude double"
 
 
@@ -30,7 +30,7 @@ def _trips(clean: DataFrame, gap_seconds: int) -> DataFrame:
         stretches(single, ["mmsi"], "timestamp", gap_seconds, *measures)
         .groupBy("mmsi", F.col("session_no").cast("int").alias("segment_no"))
         .agg(*measures)
-        .withColumn("origin", F.col("head"))
+        .withColumns({"origin": F.col("head"), "owns_tail": F.lit(True)})
     )
 
 
@@ -53,7 +53,8 @@ def _span_pings(spans: DataFrame, clean: DataFrame, gap_seconds: int) -> DataFra
 def _split_once(pings: DataFrame, tolerance_nm: float) -> DataFrame:
     """Replace each span by its two halves, or by its two ends if it is straight enough.
 
-    In the result ``n`` is an upper bound on the pings of a span.
+    In the result ``n`` is an upper bound on the pings of a span. The ping at which two halves meet
+    is left to the second.
     """
     head, tail, farthest = F.col("head"), F.col("tail"), F.col("farthest")
     (head_x, head_y), (tail_x, tail_y) = _charted(head), _charted(tail)
@@ -66,21 +67,42 @@ def _split_once(pings: DataFrame, tolerance_nm: float) -> DataFrame:
         fix().alias("fix"),
     )
 
-    def half(end: Column) -> Column:
-        other = F.when(farthest.distance > tolerance_nm, farthest.fix).otherwise(end)
-        return F.struct(F.least(end, other).alias("head"), F.greatest(end, other).alias("tail"))
+    is_split = farthest.distance > tolerance_nm
 
+    def half(end: Column, owns_tail: Column) -> Column:
+        other = F.when(is_split, farthest.fix).otherwise(end)
+        ends = [F.least(end, other).alias("head"), F.greatest(end, other).alias("tail")]
+        return F.struct(*ends, owns_tail.alias("owns_tail"))
+
+    halves = F.array(half(head, ~is_split), half(tail, F.col("owns_tail")))
     return (
         pings.withColumns(
             {"x": x - head_x, "y": y - head_y, "dx": tail_x - head_x, "dy": tail_y - head_y}
         )
         .groupBy(SPAN)
         .agg(F.max(remoteness).alias("farthest"), F.count("*").alias("n"))
-        .select(*TRIP, "origin", "n", F.inline(F.array(half(head), half(tail))))
+        .select(*TRIP, "origin", "n", F.inline(halves))
         .withColumn("n", F.least("n", seconds_between(head.timestamp, tail.timestamp) + 1))
     )
 
 
+def _small_spans(
+    trips: DataFrame, clean: DataFrame, tolerance_nm: float, gap_seconds: int, task_pings: int
+) -> DataFrame:
+    """Split trips until no span is too large for a task, reading only the long trips' pings."""
+    is_large, spans = F.col("n") > task_pings, trips
+    if trips.where(is_large).isEmpty():
+        return trips
+    pings = _span_pings(trips.where(is_large), clean, gap_seconds).select(*PING_CORE)
+    pings = staged(pings, "long-trips")
+    while not spans.where(is_large).isEmpty():
+        halves = _split_once(_span_pings(spans.where(is_large), pings, gap_seconds), tolerance_nm)
+        superseded, spans = spans, staged(spans.where(~is_large).unionByName(halves), "spans")
+        release(superseded)
+    release(pings)
+    return spans
+
+
 def _corners(points: np.ndarray, tolerance_nm: float) -> list[int]:
     """Positions of the points to keep, given the points as complex numbers."""
     kept, spans = {0, len(points) - 1}, [(0, len(points) - 1)]
@@ -111,23 +133,18 @@ def simplify(
     """
 
     def thin(span: Columns) -> Columns:
-        return take(span, _corners(span["x"] + 1j * span["y"], tolerance_nm))
-
-    is_large = F.col("n") > task_pings
-    spans = staged(_trips(clean, gap_seconds), "spans")
-    while not spans.where(is_large).isEmpty():
-        halves = _split_once(_span_pings(spans.where(is_large), clean, gap_seconds), tolerance_nm)
-        spans = staged(spans.where(~is_large).unionByName(halves), "spans")
+        corners = _corners(span["x"] + 1j * span["y"], tolerance_nm)
+        return take(span, corners if span["owns_tail"][0] else corners[:-1])
 
+    trips = staged(_trips(clean, gap_seconds), "spans")
+    spans = _small_spans(trips, clean, tolerance_nm, gap_seconds, task_pings)
     pings = _span_pings(spans, clean, gap_seconds).select(
         *TRIP,
         *[F.unix_seconds(f"{end}.timestamp").alias(end) for end in ("head", "tail")],
         F.unix_seconds("timestamp").alias("second"),
         *POSITION,
-        "x",
-        "y",
+        *("x", "y", "owns_tail"),
     )
     corners = map_sorted_groups(pings, ["head", "tail", "mmsi"], ["second"], thin, CORNER_SCHEMA)
-    # Neighbouring spans both keep the ping at which they meet.
     timestamp = F.timestamp_seconds("second").alias("timestamp")
-    return corners.select(*TRIP, timestamp, *POSITION).distinct()
+    return corners.select(*TRIP, timestamp, *POSITION)

@@ -46,14 +46,29 @@ def from_earlier_slices(summary: Column | str, keys: Sequence[str]) -> Column:
     return F.last(summary, ignorenulls=True).over(across_slices(keys, end=-1))
 
 
+def in_slice_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle and sort rows once, for all ``within_slice`` windows and ``join_slices`` after it."""
+    placed = rows.repartition(*keys, time_slice())
+    return placed.sortWithinPartitions(*keys, time_slice(), "timestamp")
+
+
 def join_slices(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the columns of its slice's summary, and drop rows whose slice has none.
 
-    The result is partitioned by key and slice, so ``within_slice`` windows and groupings that
-    include the slice need no further shuffle.
+    Rows that are ``in_slice_order`` need no further shuffle or sort for this.
     """
-    placed = rows.repartition(*keys, time_slice()).withColumn(SLICE, time_slice())
-    return placed.join(summaries, [*keys, SLICE]).drop(SLICE)
+    sliced = rows.withColumn(SLICE, time_slice())
+    return sliced.join(summaries, [*keys, SLICE]).drop(SLICE)
+
+
+def with_slice_previous(
+    rows: DataFrame, slices: DataFrame, keys: Sequence[str], value: Column
+) -> DataFrame:
+    """Add ``previous``: ``value`` on the slice's preceding row, or else that of the summary."""
+    in_slice = F.lag(value).over(within_slice(keys))
+    lagged = in_slice_order(rows, keys).withColumn("in_slice", in_slice)
+    joined = join_slices(lagged, slices.select(*keys, SLICE, "previous"), keys)
+    return joined.withColumn("previous", F.coalesce("in_slice", "previous")).drop("in_slice")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -64,8 +79,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFr
     rows = with_known_keys(rows, *keys, time_slice())
     tails = per_slice(rows, keys).agg(F.max(value).alias("tail"))
     carried = tails.select(*keys, SLICE, from_earlier_slices("tail", keys).alias("previous"))
-    in_slice = F.lag(value).over(within_slice(keys))
-    return join_slices(rows, carried, keys).withColumn("previous", F.coalesce(in_slice, "previous"))
+    return with_slice_previous(rows, carried, keys, value)
 
 
 def with_recent_previous(
@@ -199,13 +213,11 @@ def rows_around(
     keys: Sequence[str],
     before_seconds: int,
     after_seconds: int,
-    how: str = "inner",
 ) -> DataFrame:
     """Join each moment to the rows of its key whose ``timestamp`` is near its column ``at``.
 
     Both ends of the interval are included. Time is part of the join key, so a key with many
-    moments and many rows costs little more than its matches. A left join keeps moments without
-    a match, and may pad any moment with rows of nulls: aggregate its result.
+    moments and many rows costs little more than its matches.
     """
     width = max(before_seconds + after_seconds, 1)
     periods = F.sequence(
@@ -217,7 +229,7 @@ def rows_around(
     right = rows.withColumn("period", period_index("timestamp", width)).withColumnsRenamed(renamed)
     conditions = [F.col(name) == F.col(other) for name, other in renamed.items()]
     conditions.append(seconds_between(at, "timestamp").between(-before_seconds, after_seconds))
-    return left.join(right, conditions, how).drop("period", *renamed.values())
+    return left.join(right, conditions).drop("period", *renamed.values())
 
 
 def fill_forward(
@@ -241,7 +253,8 @@ def fill_forward(
         filled[name] = F.coalesce(in_slice, f"inherited_{name}")
     rows = with_known_keys(rows, *keys, time_slice())
     summaries = per_slice(rows, keys).agg(*edges).select(*keys, SLICE, *inherited)
-    return join_slices(rows, summaries, keys).withColumns(filled).select(rows.columns)
+    placed = rows.repartition(*keys, time_slice())
+    return join_slices(placed, summaries, keys).withColumns(filled).select(rows.columns)
 
 
 def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

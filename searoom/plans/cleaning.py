@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searoom.operators import cleaning, repair
 from searoom.operators.receptions import REPORTED
 from searoom.plans import stages
+from searoom.sources.scratch import staged
 from searoom.sources.tables import load
 
 
@@ -50,7 +51,10 @@ def repair_gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pings and vessels are left after each stage of cleaning."""
-    return cleaning.cleaning_funnel(load(spark, data_dir, "pings"), stages.clean(spark, data_dir))
+    pings = load(spark, data_dir, "pings")
+    summaries = staged(cleaning.summarise_slices(pings), "slices")
+    clean = cleaning.clean_tracks(pings, keep=[], slices=cleaning.judge_slices(summaries))
+    return cleaning.cleaning_funnel(summaries, clean)
 
 
 def vessel_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,14 @@ def test_components_match_brute_force(spark, task_edges):
     )
 
 
+def test_one_graph_too_large_for_a_task_leaves_no_superseded_pass(spark, scratch_dir):
+    links = [(node, node + 1) for node in range(599) if node % 200 != 199]
+    found = connected_components(spark.createDataFrame(links, ["source", "target"]), task_edges=25)
+    labels = dict(found.select("node", "component").collect())
+    assert labels == {node: node // 200 * 200 for node in range(600)}
+    assert len(list(scratch_dir.iterdir())) == 1
+
+
 def as_spans(convoys) -> list[tuple]:
     spans = []
     for row in rows(convoys):
