@@ -1,19 +1,28 @@
 """Keeping stored tables current as new, late and repeated reports come in.
 
-Each job creates its table on first use, rewrites only the partitions that change, and gives the
-same table if it is run twice.
+Each job creates its table on first use, writes only what changes, and gives the same table if it is
+run twice.
 """
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import utc_date
+from searoom.functions.clock import SECONDS_PER_DAY, period_index, utc_date
 from searoom.functions.ordering import newest_first, sortable_row, unpack
-from searoom.operators.encounters import NAMES
+from searoom.operators.cleaning import clean_tracks, judge_slices, summarise_slices
+from searoom.operators.encounters import NAMES, encounters_with_events
 from searoom.operators.identity import merge_entries, register_entries
-from searoom.operators.proximity import PAIR
+from searoom.operators.proximity import PAIR, find_candidates, minute_snapshots
 from searoom.operators.receptions import POSITION, REPORTED
-from searoom.sources.scratch import staged
+from searoom.operators.timeline import SLICE, SLICE_SECONDS
+from searoom.settings import CleaningRules, ProximityRules
+from searoom.sources.change_log import ChangeLog
+from searoom.sources.scratch import scratch_scope, staged
 from searoom.sources.stored import (
     SHARD,
     empty_partitions,
@@ -24,6 +33,8 @@ from searoom.sources.stored import (
     shard_of,
 )
 
+log = logging.getLogger(__name__)
+
 ENCOUNTER_KEY = (*PAIR, *NAMES)
 ENCOUNTER_FIGURES = ("n_events", "min_distance")
 
@@ -47,17 +58,16 @@ def merge_pings(table_dir: str, load: DataFrame) -> DataFrame:
 
 
 def update_register(table_dir: str, static_reports: DataFrame) -> DataFrame:
-    """Merge static reports into the vessel register, and return the register."""
-
-    def sharded(entries: DataFrame) -> DataFrame:
-        return entries.withColumn(SHARD, shard_of("mmsi"))
+    """Merge static reports into the vessel register, a ``ChangeLog``, and return the register.
 
-    def latest_entries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return sharded(merge_entries(stored.unionByName(incoming)))
-
-    entries = register_entries(static_reports)
-    merge_into(table_dir, sharded(entries), SHARD, latest_entries)
-    return read_table(entries.sparkSession, table_dir, entries.schema)
+    Only the entries of the vessels that reported are written.
+    """
+    spark, register = static_reports.sparkSession, ChangeLog(table_dir, ["mmsi"])
+    incoming = register_entries(static_reports)
+    reporting = incoming.select("mmsi").distinct()
+    known = register.read(spark, incoming.schema).join(reporting, "mmsi", "left_semi")
+    register.upsert(merge_entries(known.unionByName(incoming)))
+    return register.read(spark, incoming.schema)
 
 
 def encounter_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -82,16 +92,75 @@ def encounter_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def refresh_encounters(table_dir: str, encounters: DataFrame) -> DataFrame:
-    """Make the stored table equal to ``encounters``, and return the changes that this took.
-
-    ``encounters`` must cover the whole history: one late ping can shift a vessel's median or a
-    ping's predecessor, and with it encounters of any date.
-    """
+def store_encounters(table_dir: str, encounters: DataFrame) -> DataFrame:
+    """Make the stored table equal to ``encounters``, and return the changes that this took."""
     spark = encounters.sparkSession
-    new = staged(encounters.withColumn(SHARD, shard_of(*PAIR)), "encounters")
-    changes = staged(encounter_changes(read_table(spark, table_dir, new.schema), new), "changes")
-    changed = partition_values(changes.withColumn(SHARD, shard_of(*PAIR)), SHARD)
-    replace_partitions(new.where(F.col(SHARD).isin(changed)), table_dir, SHARD)
-    empty_partitions(new, table_dir, SHARD, changed - partition_values(new, SHARD))
+    with scratch_scope() as keep:
+        new = staged(encounters.withColumn(SHARD, shard_of(*PAIR)), "encounters")
+        changes = keep(encounter_changes(read_table(spark, table_dir, new.schema), new), "changes")
+        changed = partition_values(changes.withColumn(SHARD, shard_of(*PAIR)), SHARD)
+        replace_partitions(new.where(F.col(SHARD).isin(changed)), table_dir, SHARD)
+        empty_partitions(new, table_dir, SHARD, changed - partition_values(new, SHARD))
     return changes
+
+
+def _day_of(instant: Column | str) -> Column:
+    return period_index(instant, SECONDS_PER_DAY).alias("day")
+
+
+def _on_days(pings: DataFrame, days: Collection[int]) -> DataFrame:
+    """The pings of some days, chosen by ranges of time so that the scan can skip the rest."""
+    firsts = sorted(day for day in days if day - 1 not in days)
+    lasts = sorted(day for day in days if day + 1 not in days)
+
+    def start_of(day: int) -> Column:
+        return F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY))
+
+    at = F.col("timestamp")
+    ranges = [(at >= start_of(one)) & (at < start_of(last + 1)) for one, last in zip(firsts, lasts)]
+    return pings.where(reduce(or_, ranges, F.lit(False)))
+
+
+def _days_judged_differently(old: DataFrame, new: DataFrame) -> set[int]:
+    """The days on which a vessel now counts or has ceased to, or inherits another fix."""
+    differing = old.union(new).groupBy(old.columns).count().where(F.col("count") == 1)
+    slice_start = F.timestamp_seconds(F.col(SLICE) * SLICE_SECONDS)
+    return partition_values(differing.select(_day_of(slice_start)), "day")
+
+
+def refresh_encounters(
+    table_dir: str,
+    history: DataFrame,
+    arrivals: DataFrame,
+    cleaning: CleaningRules = CleaningRules(),
+    proximity: ProximityRules = ProximityRules(),
+) -> DataFrame:
+    """Bring the encounter table up to date with ``arrivals``, and return the changes.
+
+    ``history`` holds all pings, the arrivals included, but only some of its days are read: those of
+    the arrivals, and those on which an arrival changes a ping's predecessor or tips a vessel's
+    median or length test. Slice summaries and daily figures are kept in hidden subfolders, so the
+    rules must stay the same from run to run. After a crash, run the same refresh again.
+    """
+    spark, daily_dir = history.sparkSession, f"{table_dir}/_state/days"
+    summaries = ChangeLog(f"{table_dir}/_state/slices", ["mmsi", SLICE])
+    touched = partition_values(arrivals.select(_day_of("timestamp")), "day")
+    with scratch_scope():
+        fresh = staged(summarise_slices(_on_days(history, touched), cleaning), "slices")
+        stored = summaries.read(spark, fresh.schema)
+        current = stored.join(fresh, ["mmsi", SLICE], "left_anti").unionByName(fresh)
+        slices = staged(judge_slices(current, cleaning), "slices")
+        due = touched | _days_judged_differently(judge_slices(stored, cleaning), slices)
+        log.info("Searching %d days for encounters", len(due))
+
+        clean = clean_tracks(_on_days(history, due), cleaning, keep=["name"], slices=slices)
+        candidates = find_candidates(minute_snapshots(clean, proximity), proximity, carry=["name"])
+        dated = candidates.select("*", _day_of("event_timestamp"))
+        daily = staged(encounters_with_events(dated, ["day"]).drop("event"), "days")
+        replace_partitions(daily, daily_dir, "day")
+        empty_partitions(daily, daily_dir, "day", due - partition_values(daily, "day"))
+        summaries.upsert(fresh)
+
+    encounters = read_table(spark, daily_dir, daily.schema).groupBy(*ENCOUNTER_KEY)
+    totals = [F.sum("n_events").alias("n_events"), F.min("min_distance").alias("min_distance")]
+    return store_encounters(table_dir, encounters.agg(*totals))

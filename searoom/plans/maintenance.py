@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.jobs import maintenance
-from searoom.operators import cleaning, encounters, identity, proximity
+from searoom.operators import identity
 from searoom.sources.scratch import scratch_folder
 from searoom.sources.tables import load
 
@@ -35,12 +35,8 @@ def vessel_register_upsert(
 def refresh_encounter_table(
     spark: SparkSession, data_dir: str, cut: datetime = LAST_WEEK
 ) -> DataFrame:
-    """Store the encounters known at ``cut``, update them from all pings and return the changes."""
-
-    def summary(known: DataFrame) -> DataFrame:
-        snapshots = proximity.minute_snapshots(cleaning.clean_tracks(known, keep=["name"]))
-        return encounters.summarise_encounters(proximity.find_candidates(snapshots, carry=["name"]))
-
+    """Store the encounters known at ``cut``, take in the later pings and return the changes."""
     pings, table = load(spark, data_dir, "pings"), f"{scratch_folder(spark, 'refresh')}/encounters"
-    maintenance.refresh_encounters(table, summary(pings.where(F.col("received_at") < cut)))
-    return maintenance.refresh_encounters(table, summary(pings))
+    early, late = pings.where(F.col("received_at") < cut), pings.where(F.col("received_at") >= cut)
+    maintenance.refresh_encounters(table, history=early, arrivals=early)
+    return maintenance.refresh_encounters(table, history=pings, arrivals=late)

@@ -6,10 +6,15 @@ from types import SimpleNamespace
 import pytest
 
 from searoom.jobs import maintenance
+from searoom.jobs.analysis import analyse
+from searoom.operators.cleaning import clean_tracks
+from searoom.operators.encounters import summarise_encounters
+from searoom.operators.proximity import find_candidates, minute_snapshots
 from searoom.sources import scratch, stored
+from searoom.sources.change_log import ChangeLog
 from searoom.sources.files import OwnFolder
 from searoom.sources.stored import read_table, small_table
-from searoom.sources.tables import SCHEMAS
+from searoom.sources.tables import SCHEMAS, table_path
 from tests.comparison import assert_same_records
 from tests.made_up import DAY, at, column, ping, ping_table, rows
 
@@ -74,7 +79,7 @@ def test_the_stored_encounters_follow_every_refresh(spark, tmp_path):
         ]
         table = str(tmp_path / "encounters")
         current = small_table(spark, encounters, ENCOUNTER_SCHEMA)
-        changes = maintenance.refresh_encounters(table, current)
+        changes = maintenance.store_encounters(table, current)
         assert_same_records(read_table(spark, table, ENCOUNTER_SCHEMA), encounters)
         return dict(changes.select("mmsi_1", "change_kind").collect())
 
@@ -83,6 +88,67 @@ def test_the_stored_encounters_follow_every_refresh(spark, tmp_path):
     assert refresh({}) == dict.fromkeys([1, 2, 4], "delete")
 
 
+def test_a_refresh_equals_a_full_run_and_searches_only_the_days_it_must(spark, tmp_path):
+    def meeting(day: int, one: int, other: int) -> list[dict]:
+        seconds = range(day * DAY, day * DAY + 180, 60)
+        sides = {one: 55.225, other: 55.2255}
+        return [ping(mmsi, second, sides[mmsi]) for second in seconds for mmsi in sides]
+
+    table, history = tmp_path / "encounters", []
+
+    def refresh(arrivals: list[dict]) -> tuple[list, int]:
+        before = set(table.glob("_state/days/*/*.parquet"))
+        history.extend(arrivals)
+        known = ping_table(spark, history)
+        changes = maintenance.refresh_encounters(str(table), known, ping_table(spark, arrivals))
+        candidates = find_candidates(minute_snapshots(clean_tracks(known)), carry=["name"])
+        expected = rows(summarise_encounters(candidates))
+        assert_same_records(read_table(spark, str(table), ENCOUNTER_SCHEMA), expected)
+        written = set(table.glob("_state/days/*/*.parquet")) - before
+        kinds = sorted(map(tuple, changes.select("mmsi_1", "change_kind").collect()))
+        return kinds, len({file.parent for file in written})
+
+    first = [*meeting(0, 1, 2), *meeting(2, 3, 4), *meeting(4, 5, 6)]
+    assert refresh(first) == ([(1, "insert"), (3, "insert"), (5, "insert")], 3)
+    lying_still = [ping(1, 9 * DAY + second, sog=0.0) for second in range(3)]
+    assert refresh(lying_still) == ([(1, "delete")], 1)
+    assert refresh([ping(1, 7 * DAY)]) == ([(1, "insert")], 1)
+    # A late spike just before midnight makes the next day's first ping a jump.
+    assert refresh([ping(3, 2 * DAY - 1, 50.0)]) == ([(3, "update")], 1)
+    assert refresh([]) == ([], 0)
+
+
+def test_a_change_log_writes_only_changes_and_compacts_now_and_then(spark, tmp_path):
+    table = ChangeLog(str(tmp_path / "log [1]"), ["id"], max_changes=2)
+    expected = {}
+    for version, keys in enumerate([range(5000), *(range(n, n + 50) for n in (0, 25, 4990, 0))]):
+        changed = spark.range(keys.start, keys.stop).selectExpr("id", f"{version} AS value")
+        table.upsert(changed)
+        expected |= dict.fromkeys(keys, version)
+        assert dict(table.read(spark, changed.schema).collect()) == expected
+
+    # A version that was broken off has no marker, and does not count.
+    changed.selectExpr("id", "-1 AS value").write.parquet(str(tmp_path / "log [1]" / "version=5"))
+    assert dict(table.read(spark, changed.schema).collect()) == expected
+    sizes = spark.read.parquet(str(tmp_path / "log*")).groupBy("version").count()
+    assert dict(sizes.collect()) == {3: 5040, 4: 50, 5: 50}
+
+
+def test_a_scope_removes_all_but_its_results_even_after_an_error(spark, scratch_dir):
+    with pytest.raises(InterruptedError), scratch.scratch_scope():
+        with scratch.scratch_scope() as keep:
+            result = keep(scratch.staged(spark.range(5), "step"), "result")
+        assert result.count() == 5 and len(list(scratch_dir.iterdir())) == 1
+        raise InterruptedError
+    assert not any(scratch_dir.iterdir())
+
+
+def test_the_analysis_leaves_only_its_trajectory(spark, sample_dir, scratch_dir):
+    analysis = analyse(spark, table_path(sample_dir, "pings"))
+    assert [path.name.split("-")[1] for path in scratch_dir.iterdir()] == ["trajectory"]
+    assert analysis.event.count() == 1 and analysis.trajectory.count() > 1
+
+
 def test_scratch_tables_go_where_the_cluster_says(spark, tmp_path, monkeypatch):
     settings = {scratch.CHECKPOINT_SETTING: str(tmp_path)}
     monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default: settings.get(key, default))
