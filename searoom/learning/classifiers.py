@@ -12,7 +12,7 @@ from searoom.functions.text import known_ship_type
 from searoom.learning.scoring import score_held_out
 from searoom.operators.cleaning import is_declared_stationary, is_service_craft
 from searoom.operators.incidents import distinct_incidents
-from searoom.operators.receptions import PING_CORE, POSITION
+from searoom.operators.receptions import POSITION, unique_pings
 from searoom.operators.trajectories import tracks_around
 from searoom.settings import CleaningRules
 
@@ -99,6 +99,7 @@ def score_collisions(
 
     Labelled incidents before ``trained_until`` are learned from, and all later ones returned with
     ``is_collision`` and ``score``. The features do not depend on which vessel is named first.
+    Copies of a ping are collapsed before the join, and an incident without pings is scored too.
     """
     incident = ["incident_id", "occurred_at", "is_collision"]
     incidents = distinct_incidents(reports, "outcome").withColumn(
@@ -110,9 +111,8 @@ def score_collisions(
         for side in (1, 2)
         for name in (*POSITION, "sog")
     ]
-    motions = pings.select(*PING_CORE, "sog")
-    nearby = tracks_around(incidents, motions, "occurred_at", seconds, how="left")
-    ticks = nearby.groupBy(*incident, tick.alias("tick")).agg(*means)
+    nearby = tracks_around(incidents, unique_pings(pings, ["sog"]), "occurred_at", seconds)
+    ticks = nearby.groupBy("incident_id", tick.alias("tick")).agg(*means)
 
     apart = distance_nm(point("latitude_1", "longitude_1"), point("latitude_2", "longitude_2"))
     features = {"least_apart": F.min(apart), "mean_apart": F.avg(apart)}
@@ -120,7 +120,9 @@ def score_collisions(
     for name in first:
         features[f"lesser_{name}"] = F.least(first[name], second[name])
         features[f"greater_{name}"] = F.greatest(first[name], second[name])
-    examples = ticks.groupBy(incident).agg(*[value.alias(name) for name, value in features.items()])
+    aggregates = [value.alias(name) for name, value in features.items()]
+    measured = ticks.groupBy("incident_id").agg(*aggregates)
+    examples = incidents.select(incident).join(measured, "incident_id", "left")
 
     is_past = F.col("occurred_at") < trained_until
     scored = score_held_out(examples, list(features), "is_collision", is_past)

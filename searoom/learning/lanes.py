@@ -36,10 +36,10 @@ from searoom.functions.geo import (
 from searoom.functions.geojson import path_feature
 from searoom.operators.graphs import ENDS, connected_components
 from searoom.operators.receptions import POSITION
-from searoom.operators.spatial import pairs_within
+from searoom.operators.spatial import CUBE, pairs_within, with_cube, with_cubes_around
 from searoom.operators.timeline import with_recent_previous
 from searoom.settings import SILENCE_SECONDS
-from searoom.sources.scratch import staged
+from searoom.sources.scratch import scratch_scope, staged
 
 # Degrees between the gates of each family: 2.4 NM, and about as much at middle latitudes.
 GATE_DEGREES = {"latitude": 0.04, "longitude": 0.06}
@@ -61,11 +61,13 @@ class LaneRules:
     """What it takes to be a lane or a junction."""
 
     min_knots: float = 3.0
-    # A section needs this many transits, this share of those that the typical transit has for
-    # company in its section, and this many days between its first and its last.
+    # A section needs this many transits, and this many days between its first and its last.
     min_transits: int = 3
-    min_traffic_share: float = 0.15
     min_days: float = 1.0
+    # It also needs this share of the traffic of the typical section within about this distance,
+    # or it is only the fringe of a lane. Traffic farther away has no say.
+    min_traffic_share: float = 0.15
+    nearby_nm: int = 10
     # Within this width its traffic must be this many times as dense as on either side.
     max_width_nm: float = 2.25
     min_contrast: float = 2.0
@@ -202,8 +204,6 @@ def _sections(transits: DataFrame, rules: LaneRules) -> DataFrame:
     )
     # A bin's own width counts towards the spread, with the variance of a uniform distribution.
     spread_nm = F.sqrt(F.var_pop("offset") + 1 / 12) * PLACE_BIN_NM
-    traffic = transits.groupBy("section").count()
-    typical = traffic.agg(F.sum(F.pow("count", 2)) / F.sum("count")).scalar()
     return (
         transits.groupBy("section", "axis")
         .agg(
@@ -214,11 +214,21 @@ def _sections(transits: DataFrame, rules: LaneRules) -> DataFrame:
             F.hll_sketch_agg("mmsi").alias("vessels"),
             (was_in_use & (F.avg("squareness") >= needed[F.col("axis")])).alias("qualifies"),
         )
-        .where(F.col("qualifies") & (F.col("n_transits") >= typical * rules.min_traffic_share))
+        .where("qualifies")
         .drop("axis", "qualifies")
     )
 
 
+def _without_fringes(sections: DataFrame, rules: LaneRules) -> DataFrame:
+    """Drop the sections that carry little beside the one that the typical transit nearby takes."""
+    side, traffic = max(rules.nearby_nm // 2, 1), F.col("n_transits")
+    placed = with_cube(sections, [side])
+    typical = (F.sum(F.pow(traffic, 2)) / F.sum(traffic)).alias("typical")
+    nearby = with_cubes_around(placed, point(), rules.nearby_nm).groupBy(CUBE).agg(typical)
+    stands_out = traffic >= F.col("typical") * rules.min_traffic_share
+    return placed.join(nearby, CUBE).where(stands_out).select(sections.columns)
+
+
 def _links(transits: DataFrame, sections: DataFrame, rules: LaneRules) -> DataFrame:
     """The links that are the busiest ``way_out`` of their source or ``way_in`` of their target."""
 
@@ -315,11 +325,13 @@ def lane_network(clean: DataFrame, rules: LaneRules = LaneRules()) -> DataFrame:
     ``width_nm`` is the median width of the sections and ``n_transits`` the traffic through the
     busiest. ``connects`` holds the ``element_id`` of a lane's junctions, or of a junction's lanes.
     """
-    crossings = staged(gate_crossings(clean, rules), "crossings")
-    transits = staged(crossings.join(_section_bins(crossings, rules), BINS), "transits")
-    sections = staged(_sections(transits, rules), "sections")
-    links = staged(_links(transits, sections, rules), "links")
-    placed = staged(_lane_sections(sections, links, rules), "lanes")
+    with scratch_scope() as keep:
+        crossings = staged(gate_crossings(clean, rules), "crossings")
+        transits = staged(crossings.join(_section_bins(crossings, rules), BINS), "transits")
+        candidates = staged(_sections(transits, rules), "sections")
+        sections = staged(_without_fringes(candidates, rules), "sections")
+        links = keep(_links(transits, sections, rules), "links")
+        placed = keep(_lane_sections(sections, links, rules), "lanes")
     shared = _shared_sections(placed, links)
     on_lanes = placed.unionByName(shared, allowMissingColumns=True).join(
         _junctions(placed, shared, rules), "section", "left"

@@ -34,10 +34,9 @@ def tracks_around(
     pings: DataFrame,
     at: str = "event_timestamp",
     seconds: int = TRAJECTORY_SECONDS,
-    how: str = "inner",
 ) -> DataFrame:
     """Join each event to its vessels' pings from ``seconds`` before it to as long after."""
-    return rows_around(per_vessel(events), at, pings, ["mmsi"], seconds, seconds, how)
+    return rows_around(per_vessel(events), at, pings, ["mmsi"], seconds, seconds)
 
 
 def in_sequence(trajectories: DataFrame, event: Sequence[str] = EVENT_KEY) -> DataFrame:

@@ -167,6 +167,25 @@ def test_vessels_that_mill_about_make_no_lanes(spark, odd_dir):
     assert learning.learn_shipping_lanes(spark, odd_dir).count() == 0
 
 
+def test_a_lane_is_unchanged_by_a_hundred_times_its_traffic_elsewhere(spark):
+    def eastbound(voyages: int, first_id: int, latitude: float, longitude: float):
+        voyage, step = F.floor(F.col("id") / 40), F.col("id") % 40
+        return spark.range(40 * voyages).select(
+            (voyage + first_id).alias("mmsi"),
+            F.timestamp_seconds(voyage * 10_000 + step * 180).alias("timestamp"),
+            (latitude + F.sin(voyage) / 200).alias("latitude"),
+            (longitude + step / 80).alias("longitude"),
+        )
+
+    def described(pings) -> set:
+        network = lanes.lane_network(pings)
+        return set(network.select("element_id", "n_transits", F.round("length_nm", 6)).collect())
+
+    quiet = eastbound(40, 0, 50.0, 5.0)
+    alone, together = described(quiet), described(quiet.union(eastbound(4000, 100, 1.0, 104.0)))
+    assert len(alone) == 1 and len(together) == 2 and alone < together
+
+
 def test_planted_lanes_and_their_crossing_are_recovered(spark):
     """An eastbound and a northbound lane cross on the date line, among stray voyages."""
     chance, pings = random.Random(9), []
