@@ -114,3 +114,14 @@ def grid_indexes(position: Column, degrees: float, suffix: str = "index") -> lis
         F.floor(position.latitude / degrees).alias(f"lat_{suffix}"),
         F.floor(position.longitude / degrees).alias(f"lon_{suffix}"),
     ]
+
+
+def z_order(position: Column, shift_degrees: Column | float = 0.0) -> Column:
+    """The place of a point on a Z-shaped curve, along which near points mostly stay together."""
+
+    def spread(degrees: Column) -> Column:
+        index = F.floor(F.pmod(degrees + shift_degrees, 360) / 360 * (1 << 24))
+        # Read in base 4, the binary digits move to every second bit.
+        return F.conv(F.bin(index), 4, 10).cast("long")
+
+    return 2 * spread(position.latitude) + spread(position.longitude)

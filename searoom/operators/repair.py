@@ -6,28 +6,34 @@ short enough to be walked in one task. A longer one is cut into chunks, and stay
 1. A walk can leave a chunk only from a *dead end*, a fix that reaches no later fix of that chunk.
    There are few of these, and every chunk finds its own.
 2. Every chunk is walked from each dead end that could lead into it, noting where the walk leaves.
-3. Following those links from the start of the track gives each chunk its true entry.
+3. Those links are composed block by block, in a tree, and then followed down from the start of the
+   track. That gives each chunk its true entry.
 4. Every chunk is walked once more, from that entry.
 
-Only dead ends are ever brought together per vessel.
+No task holds more than one chunk, or the links of one block of chunks.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.geo_numpy import FIX_COLUMNS, SECOND, reaches
 from searoom.operators.cleaning import drop_service_craft, drop_stationary_pings, moving_slices
 from searoom.operators.kernels import Columns, map_sorted_groups, matrix, take
+from searoom.operators.ranking import with_parts
 from searoom.operators.receptions import POSITION, distinct_fixes
-from searoom.operators.timeline import SLICE, across_slices, time_slice
+from searoom.operators.timeline import SLICE, time_slice
 from searoom.settings import CleaningRules
-from searoom.sources.scratch import staged
+from searoom.sources.scratch import scratch_scope, staged
 
 CHUNK_PINGS = 250_000
+CHUNKS_PER_BLOCK = 4
+CHUNK = ["mmsi", "chunk"]
+TRACK_ORDER = ["second", *POSITION]
 
 # Fixes and entries share this layout, in which ``row_no`` is the place of a fix among its vessel's
 # rows. An entry is a fix of an earlier chunk, and is told by having no copies in this one.
@@ -35,9 +41,10 @@ ROW_SCHEMA = (
     "mmsi bigint, chunk bigint, second bigint, latitude double, longitude double, "
     "row_no bigint, n_copies bigint"
 )
+LINK_SCHEMA = "mmsi bigint, chunk bigint, row_no bigint, exit_row bigint"
 
 # The entry of a track's first chunk: so long ago that it reaches any fix.
-START = {"second": -(2**52), "row_no": -1}
+START = {"second": -(2**52), "latitude": 0.0, "longitude": 0.0, "row_no": -1}
 
 # Fixes tested at once in the search for the next one to keep. This doubles after each failure.
 LOOKAHEAD = 16
@@ -85,27 +92,10 @@ class _Chunk:
         return found
 
 
-def _by_chunk(rows: Columns) -> list[np.ndarray]:
-    return np.split(np.arange(len(rows["chunk"])), np.flatnonzero(np.diff(rows["chunk"])) + 1)
-
-
 def _dead_ends(chunk: _Chunk) -> Columns:
     return take(chunk.rows, chunk.dead_ends())
 
 
-def _possible_entries(ends: Columns, max_knots: float) -> Columns:
-    """Offer each of a vessel's dead ends to the chunks after it, until one is within its reach."""
-    ends = {name: np.append(START.get(name, values[0]), values) for name, values in ends.items()}
-    fixes, waiting, offers = matrix(ends, FIX_COLUMNS), [0], []
-    for own in _by_chunk(ends):
-        own = own[own > 0]
-        offers += [(entry, ends["chunk"][own[0]]) for entry in waiting]
-        stranded = [end for end in waiting if not reaches(fixes[end], fixes[own], max_knots).any()]
-        waiting = [*stranded, *own]
-    entries, chunks = np.transpose(offers)
-    return take(ends, entries) | {"chunk": chunks, "n_copies": np.zeros_like(chunks)}
-
-
 def _exits(chunk: _Chunk) -> Columns:
     """Each entry with the ``exit_row`` at which its walk leaves. Walks that meet are merged."""
     exits, known = [], {}
@@ -120,13 +110,43 @@ def _exits(chunk: _Chunk) -> Columns:
     return take(chunk.rows, slice(chunk.n_entries)) | {"exit_row": chunk.rows["row_no"][exits]}
 
 
-def _true_entries(links: Columns) -> Columns:
-    taken, row_no = [], START["row_no"]
-    for choices in _by_chunk(links):
-        (link,) = choices[links["row_no"][choices] == row_no]
-        taken.append(link)
-        row_no = links["exit_row"][link]
-    return take(links, taken)
+def _paths(links: Columns, starts: np.ndarray) -> Iterator[list[int]]:
+    """The links taken through a block from each start, but for those that lead to no known link."""
+    known = {link: index for index, link in enumerate(zip(links["chunk"], links["row_no"]))}
+    later_chunks = np.unique(links["chunk"])[1:]
+    for start in starts:
+        path = [start]
+        for chunk in later_chunks:
+            if (link := known.get((chunk, links["exit_row"][path[-1]]))) is None:
+                break
+            path.append(link)
+        else:
+            yield path
+
+
+def _composed(links: Columns) -> Columns:
+    """A block's links as those of a single chunk."""
+    paths = _paths(links, np.flatnonzero(links["chunk"] == links["chunk"][0]))
+    firsts, lasts = np.transpose([(path[0], path[-1]) for path in paths])
+    whole = {"chunk": links["block"][firsts], "exit_row": links["exit_row"][lasts]}
+    return take(links, firsts) | whole
+
+
+def _followed(links: Columns) -> Columns:
+    (path,) = _paths(links, np.flatnonzero(links["row_no"] == links["entry_row"])[:1])
+    return take(links, path)
+
+
+def _links_taken(links: DataFrame, n_chunks: int) -> DataFrame:
+    """For each chunk, the link that the walk from the start of the track takes."""
+    if n_chunks == 1:
+        return links.where(F.col("row_no") == START["row_no"])
+    block = ["mmsi", "block"]
+    links = links.withColumn("block", F.floor(F.col("chunk") / CHUNKS_PER_BLOCK))
+    through = staged(map_sorted_groups(links, block, ["chunk"], _composed, LINK_SCHEMA), "links")
+    taken = _links_taken(through, math.ceil(n_chunks / CHUNKS_PER_BLOCK))
+    entered = links.join(taken.drop("exit_row").toDF(*block, "entry_row"), block)
+    return map_sorted_groups(entered, block, ["chunk"], _followed, LINK_SCHEMA)
 
 
 def _kept(chunk: _Chunk) -> Columns:
@@ -140,21 +160,46 @@ def _kept(chunk: _Chunk) -> Columns:
     return take(chunk.rows, is_kept) | {"n_skipped": n_skipped}
 
 
-def _chunked_fixes(pings: DataFrame, rules: CleaningRules, chunk_pings: int) -> DataFrame:
-    """The fixes to be judged, with their chunk. So far ``row_no`` is that of the slice's first."""
+def _per_chunk(
+    rows: DataFrame, kernel: Callable[[_Chunk], Columns], more: str, max_knots: float
+) -> DataFrame:
+    def run(columns: Columns) -> Columns:
+        return kernel(_Chunk(columns, max_knots))
+
+    return map_sorted_groups(rows, CHUNK, TRACK_ORDER, run, ROW_SCHEMA + more)
+
+
+def _true_entries(cut: DataFrame, chunks: DataFrame, n_chunks: int, max_knots: float) -> DataFrame:
+    """The entry of each of the ``chunks`` of the tracks that had to be ``cut``.
+
+    A dead end is offered to the next chunk. One that reaches nothing there is offered to several
+    times as many in the next round, so even a fix on the far side of the globe takes few rounds.
+    """
+    per_chunk = partial(_per_chunk, max_knots=max_knots)
+    chunk, entry = F.col("chunk"), ["mmsi", *START]
+    starts = chunks.where(chunk == 0).withColumns({name: F.lit(one) for name, one in START.items()})
+    ends = per_chunk(cut, _dead_ends, "").select(*entry, (chunk + 1).alias("chunk"))
+    waiting, reach, rounds = ends.unionByName(starts), 1, []
+    while not (waiting := staged(waiting.join(chunks, CHUNK, "left_semi"), "waiting")).isEmpty():
+        offers = waiting.withColumn("chunk", F.explode(F.sequence(chunk, chunk + reach - 1)))
+        offers = offers.join(chunks, CHUNK, "left_semi").withColumn("n_copies", F.lit(0))
+        entered = cut.join(offers.select(CHUNK).distinct(), CHUNK, "left_semi").unionByName(offers)
+        rounds.append(staged(per_chunk(entered, _exits, ", exit_row bigint"), "links"))
+        is_stranded = F.bool_and(F.col("exit_row") == F.col("row_no")).alias("is_stranded")
+        tried = rounds[-1].groupBy(entry).agg(is_stranded, (F.max(chunk) + 1).alias("chunk"))
+        waiting, reach = tried.where("is_stranded").drop("is_stranded"), reach * CHUNKS_PER_BLOCK
+
+    links = reduce(DataFrame.union, rounds)
+    taken = _links_taken(links.select(*CHUNK, "row_no", "exit_row"), n_chunks)
+    return links.join(taken, [*CHUNK, "row_no"], "left_semi").drop("exit_row")
+
+
+def _judged_fixes(pings: DataFrame, rules: CleaningRules) -> DataFrame:
     ordinary = drop_service_craft(pings, rules)
-    rows_before = F.zeroifnull(F.sum("n_pings").over(across_slices(["mmsi"], end=-1)))
-    chunks = moving_slices(ordinary, rules).select(
-        "mmsi",
-        SLICE,
-        rows_before.alias("row_no"),
-        F.floor(rows_before / chunk_pings).alias("chunk"),
-        (F.col("track_length") > chunk_pings).alias("is_cut"),
-    )
     return (
         distinct_fixes(drop_stationary_pings(ordinary, rules))
         .withColumns({SLICE: time_slice(), "second": F.unix_seconds("timestamp")})
-        .join(chunks, ["mmsi", SLICE])
+        .join(moving_slices(ordinary, rules), ["mmsi", SLICE], "left_semi")
         .drop(SLICE, "timestamp")
     )
 
@@ -165,26 +210,27 @@ def repair_jumps(
     """Clean tracks as ``clean_tracks`` does, but measure speed from the last kept ping.
 
     Whole runs of bad positions go, and the good ping after a spike stays. ``n_skipped`` counts
-    the rows dropped since the previous kept ping. Chunks are made of whole time slices, and hold
-    about ``chunk_pings`` rows.
+    the rows dropped since the previous kept ping. A chunk holds at most ``chunk_pings`` distinct
+    fixes, even if they all fall in one second.
     """
     max_knots = rules.max_speed_knots
-
-    def per_chunk(rows: DataFrame, kernel: Callable[[_Chunk], Columns], schema: str) -> DataFrame:
-        def run(columns: Columns) -> Columns:
-            return kernel(_Chunk(columns, max_knots))
-
-        return map_sorted_groups(rows, ["mmsi", "chunk"], ["second", *POSITION], run, schema)
-
-    def per_vessel(rows: DataFrame, kernel: Callable[[Columns], Columns]) -> DataFrame:
-        return map_sorted_groups(rows, ["mmsi"], ["chunk"], kernel, ROW_SCHEMA)
-
-    fixes = staged(_chunked_fixes(pings, rules, chunk_pings), "chunks")
-    cut = fixes.where("is_cut").drop("is_cut")
-    ends = per_chunk(cut, _dead_ends, ROW_SCHEMA)
-    offered = per_vessel(ends, partial(_possible_entries, max_knots=max_knots))
-    links = per_chunk(cut.unionByName(offered), _exits, f"{ROW_SCHEMA}, exit_row bigint")
-    entered = fixes.drop("is_cut").unionByName(per_vessel(links, _true_entries))
-    kept = per_chunk(entered, _kept, f"{ROW_SCHEMA}, n_skipped bigint")
-    timestamp = F.timestamp_seconds("second").alias("timestamp")
-    return kept.select("mmsi", timestamp, *POSITION, "n_skipped")
+    with scratch_scope() as keep:
+        fixes = staged(_judged_fixes(pings, rules), "fixes")
+        fixes = with_parts(fixes, ["mmsi"], TRACK_ORDER, chunk_pings)
+        fixes = fixes.withColumnRenamed("part", "chunk")
+        # At first ``row_no`` is that of the chunk's first fix; the kernels count on from there.
+        in_order, n_rows = Window.partitionBy("mmsi").orderBy("chunk"), F.sum("n_copies")
+        chunks = fixes.groupBy(CHUNK).agg(
+            (F.sum(n_rows).over(in_order) - n_rows).alias("row_no"),
+            F.count("*").over(Window.partitionBy("mmsi")).alias("n_chunks"),
+        )
+        chunks = staged(chunks.where("n_chunks > 1"), "chunks")
+        fixes = fixes.join(chunks, CHUNK, "left").fillna(0, ["row_no"])
+        entered = fixes.drop("n_chunks")
+        if n_chunks := chunks.agg(F.max("n_chunks")).first()[0]:
+            cut = fixes.where("n_chunks > 1").drop("n_chunks")
+            entries = _true_entries(cut, chunks.select(CHUNK), n_chunks, max_knots)
+            entered = entered.unionByName(entries)
+        kept = _per_chunk(entered, _kept, ", n_skipped bigint", max_knots)
+        timestamp = F.timestamp_seconds("second").alias("timestamp")
+        return keep(kept.select("mmsi", timestamp, *POSITION, "n_skipped"), "repaired")

@@ -1,227 +1,223 @@
 """Untangling the pings of several transmitters that share one vessel id.
 
-Within each time slice, every fix joins the *tracklet* whose dead reckoning predicts it best, or
-starts a new one. Then, per vessel and from their two ends alone, tracklets are chained into as few
-tracks as can be sailed. What is too short to be a transmitter and fits no track is a GPS glitch.
+Fixes are gathered into ever longer *pieces* of track. No task sees more than a fixed number of rows
+of one id: a crowded id is cut by time and then into sea regions, runs along a space-filling curve.
+
+1. Within a time window and region, dead reckoning joins fixes into tracklets.
+2. Tracklets that were cut apart at a border are linked again where their ends fit each other best.
+3. Pieces are chained across silences: week by week for an id with very many, and then over all
+   time. What is too short to be a transmitter and fits no track is a GPS glitch.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import SECONDS_PER_HOUR
-from searoom.functions.geo import NM_PER_DEGREE, distance_nm, point, velocity
-from searoom.functions.geo_numpy import FIX_COLUMNS, SECOND, distances_nm, reaches
-from searoom.operators.kernels import Columns, map_sorted_groups, matrix, take
+from searoom.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from searoom.functions.geo import NM_PER_DEGREE, distance_nm, point, velocity, z_order
+from searoom.functions.geo_numpy import FIX_COLUMNS
+from searoom.operators import tracklets
+from searoom.operators.graphs import connected_components
+from searoom.operators.kernels import Columns, map_sorted_groups
+from searoom.operators.ranking import crowded_keys, with_parts
 from searoom.operators.receptions import PING_CORE, POSITION
-from searoom.operators.timeline import SLICE, time_slice
+from searoom.operators.timeline import SLICE, SLICE_SECONDS, time_slice
+from searoom.operators.tracklets import MOTION_COLUMNS, NOTHING, RECKONING_SECONDS
 from searoom.settings import CleaningRules
-from searoom.sources.scratch import staged
-
-# A prediction's expected error starts at that of a GPS fix and grows at these speeds, depending
-# on whether the vessel reported its course and speed.
-FIX_ERROR_NM = 0.05
-DRIFT_KNOTS = 6.0
-BLIND_DRIFT_KNOTS = 20.0
-
-# A fix does not join a tracklet from more than this many expected errors away, or after a longer
-# silence than this, beyond which a stray glitch would predict it as well as the true track.
-MAX_ERRORS = 3.0
-RECKONING_SECONDS = 450
-
-# A track that hops by no more than it could sail in this time has not changed transmitter. Its
-# fixes count as glitches until they are within reach again.
-GRACE_SECONDS = 300
-
-# Beside its fix, the kernels hold each ping's motion: degrees per hour, and the drift.
-MOTION_COLUMNS = ["latitude_rate", "longitude_rate", "drift_knots"]
-POINT, RATES, DRIFT = slice(0, 2), slice(3, 5), 5
-
-PIECES_AT_ONCE = 32
-NOTHING = -1
-TRACKLET = ["mmsi", SLICE, "tracklet"]
+from searoom.sources.scratch import scratch_scope, staged
+
+TASK_ROWS = 1000
+WINDOW_SECONDS = 600
+WEEK_SECONDS = 7 * SECONDS_PER_DAY
+# Ends are matched on two curves whose borders lie apart from each other and from the first one's.
+CURVE_SHIFTS = (120.0, 72.0)
+
 FIX_SCHEMA = (
-    f"mmsi bigint, {SLICE} bigint, second bigint, latitude double, longitude double, "
-    "n_copies bigint, tracklet int"
+    "mmsi bigint, second bigint, latitude double, longitude double, latitude_rate double, "
+    "longitude_rate double, drift_knots double, n_copies bigint, is_crowded boolean, "
+    "is_echo boolean, piece bigint"
 )
+MATCH_SCHEMA = "source bigint, target bigint, cost double"
 TRACK_SCHEMA = (
-    f"mmsi bigint, {SLICE} bigint, tracklet int, transmitter int, n_transmitters int, "
+    "mmsi bigint, part bigint, piece bigint, track bigint, transmitter int, "
     "from_latitude double, from_longitude double, from_second double"
 )
+END = ["second", *POSITION, *MOTION_COLUMNS]
+
+Kernel = Callable[[Columns], Columns]
 
 
 def _motions(pings: DataFrame, max_knots: float) -> DataFrame:
-    """Each vessel's distinct fixes, with ``n_copies`` and the motion that was reported there."""
+    """Each distinct fix as a numbered ``piece``, with ``n_copies`` and the reported motion."""
     east, north = velocity(F.when(F.col("sog") <= max_knots, F.col("sog")), F.col("cog"))
     nm_per_degree_east = F.cos(F.radians("latitude")) * NM_PER_DEGREE
+    drift = F.when(F.isnull(east), tracklets.BLIND_DRIFT_KNOTS).otherwise(tracklets.DRIFT_KNOTS)
     return (
         pings.groupBy(*PING_CORE)
         .agg(F.count("*").alias("n_copies"), F.min("sog").alias("sog"), F.min("cog").alias("cog"))
         .select(
             "mmsi",
+            F.monotonically_increasing_id().alias("piece"),
             time_slice().alias(SLICE),
             F.unix_seconds("timestamp").alias("second"),
             *POSITION,
             "n_copies",
             F.zeroifnull(north / NM_PER_DEGREE).alias("latitude_rate"),
             F.zeroifnull(east / nm_per_degree_east).alias("longitude_rate"),
-            F.when(F.isnull(east), BLIND_DRIFT_KNOTS).otherwise(DRIFT_KNOTS).alias("drift_knots"),
+            drift.alias("drift_knots"),
         )
     )
 
 
-def _without_echoes(fixes: np.ndarray) -> np.ndarray:
-    """Positions of the fixes that do not merely repeat the one before to within GPS error."""
-    same_second = np.diff(fixes[:, SECOND]) == 0
-    is_echo = same_second & (distances_nm(fixes[:-1], fixes[1:]) <= FIX_ERROR_NM)
-    return np.flatnonzero(np.append(True, ~is_echo))
+def _per_region(
+    rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str, task_rows: int
+) -> DataFrame:
+    """Apply a kernel to the rows of each key and sea region, in time order."""
+    order = ["second", *POSITION]
+    shift = F.col("shift") if "shift" in keys else 0.0
+    regions = with_parts(rows, keys, [z_order(point(), shift), *order], task_rows)
+    return map_sorted_groups(regions, [*keys, "part"], order, kernel, schema)
+
+
+def _with_window(motions: DataFrame, task_rows: int) -> DataFrame:
+    """Add ``window``: the start of the row's slice, or of a few minutes if that is crowded."""
+    if (crowded := crowded_keys(motions, ["mmsi", SLICE], task_rows)) is None:
+        marked = motions.withColumn("is_crowded", F.lit(False))
+    else:
+        marks = crowded.withColumn("is_crowded", F.lit(True))
+        marked = motions.join(marks, ["mmsi", SLICE], "left").fillna(False)
+    length = F.when(F.col("is_crowded"), WINDOW_SECONDS).otherwise(SLICE_SECONDS)
+    return marked.withColumn("window", F.floor(F.col("second") / length) * length)
+
+
+def _summarised(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("mmsi", "piece").agg(
+        F.min("head").alias("head"),
+        F.max("tail").alias("tail"),
+        F.sum("size").alias("size"),
+        F.bool_or("is_crowded").alias("is_crowded"),
+    )
+
 
+def _link_cut_ends(pieces: DataFrame, match: Kernel, task_rows: int) -> DataFrame | None:
+    """The ``track`` of each crowded ``piece`` with an end that is its best match's best match."""
+    cut = pieces.where("is_crowded")
+    if cut.isEmpty():
+        return None
+
+    def offered(end: str, reach: int) -> DataFrame:
+        second = F.col(f"{end}.second")
+        first, last = F.floor(second / WINDOW_SECONDS), F.floor((second + reach) / WINDOW_SECONDS)
+        window = F.explode(F.sequence(first, last)).alias("window")
+        is_tail = F.lit(end == "tail").alias("is_tail")
+        return cut.select("mmsi", "piece", is_tail, f"{end}.*", window)
+
+    ends = offered("tail", RECKONING_SECONDS).union(offered("head", 0))
+    ends = ends.withColumn("shift", F.explode(F.lit(list(CURVE_SHIFTS))))
+    matches = _per_region(ends, ["mmsi", "window", "shift"], match, MATCH_SCHEMA, task_rows)
+
+    def is_best(end: str) -> Column:
+        return F.rank().over(Window.partitionBy(end).orderBy("cost")) == 1
+
+    def is_only(end: str) -> Column:
+        return F.count("*").over(Window.partitionBy(end)) == 1
+
+    mutual = (
+        matches.groupBy("source", "target")
+        .agg(F.min("cost").alias("cost"))
+        .withColumn("is_chosen", is_best("source") & is_best("target"))
+        .where("is_chosen")
+        .withColumn("is_chosen", is_only("target") & is_only("source"))
+        .where("is_chosen")
+    )
+    return connected_components(staged(mutual, "links")).toDF("piece", "track")
 
-def _surprise(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many expected errors each end lies from its start's prediction, and that error in NM."""
-    hours = np.abs(ends[..., SECOND] - starts[..., SECOND]) / SECONDS_PER_HOUR
-    predicted = starts[..., POINT] + starts[..., RATES] * hours[..., None]
-    expected_nm = FIX_ERROR_NM + starts[..., DRIFT] * hours
-    return distances_nm(predicted, ends) / expected_nm, expected_nm
 
+def _chained(pieces: DataFrame, keys: Sequence[str], chain: Kernel, task_rows: int) -> DataFrame:
+    """Each piece's ``track``, and the ``origin`` that its fixes must be within reach of."""
+    tail = [F.col(f"tail.{name}").alias(f"tail_{name}") for name in FIX_COLUMNS]
+    ends = pieces.select(*keys, "piece", "size", "head.*", *tail)
+    origin = F.struct(*[F.col(f"from_{name}").alias(name) for name in FIX_COLUMNS])
+    return _per_region(ends, keys, chain, TRACK_SCHEMA, task_rows).withColumn("origin", origin)
 
-def _link_costs(
-    starts: np.ndarray, ends: np.ndarray, max_knots: float, max_errors: float = MAX_ERRORS
-) -> np.ndarray:
-    """How unlikely it is that each end continues its start; infinite if it cannot.
 
-    The cost grows slowly with the error, so a fresh tracklet that turns beats a vague old one.
-    """
-    errors, expected_nm = _surprise(starts, ends)
-    is_recent = ends[..., SECOND] - starts[..., SECOND] <= RECKONING_SECONDS
-    fits = reaches(starts, ends, max_knots) & is_recent & (errors <= max_errors)
-    return np.where(fits, expected_nm * (1 + errors**2), np.inf)
+def _chain_by_week(pieces: DataFrame, chain: Kernel, task_rows: int) -> DataFrame | None:
+    if (crowded := crowded_keys(pieces, ["mmsi"], task_rows)) is None:
+        return None
+    week = F.floor(F.col("head.second") / WEEK_SECONDS)
+    weekly = pieces.join(crowded, "mmsi", "left_semi").withColumn("week", week)
+    return _chained(weekly, ["mmsi", "week"], chain, task_rows).select("piece", "track", "origin")
 
 
-def _assign_tracklets(fixes: np.ndarray, max_knots: float) -> np.ndarray:
-    """A tracklet number for each of one slice's fixes. Both come in time order.
+def _merged(rows: DataFrame, links: DataFrame) -> DataFrame:
+    return rows.join(links, "piece", "left").withColumn("piece", F.coalesce("track", "piece"))
 
-    Fixes that plainly follow each other form a piece, so a lone vessel takes very few decisions.
-    """
-    plainly_follows = _link_costs(fixes[:-1], fixes[1:], max_knots, max_errors=1) < np.inf
-    borders = np.flatnonzero(np.concatenate([[True], ~plainly_follows, [True]]))
-    heads, tails = fixes[borders[:-1]], fixes[borders[1:] - 1]
-
-    numbers, loose_ends = np.arange(len(heads)), np.empty(0, int)
-    for pieces in np.array_split(np.arange(len(heads)), 1 + len(heads) // PIECES_AT_ONCE):
-        is_recent = tails[loose_ends, SECOND] >= heads[pieces[0], SECOND] - RECKONING_SECONDS
-        loose_ends = np.concatenate([loose_ends[is_recent], pieces])
-        costs = _link_costs(tails[loose_ends], heads[pieces, None], max_knots)
-        continued = []
-        for piece, own_costs in zip(pieces, costs):
-            best = own_costs.argmin()
-            if own_costs[best] < np.inf:
-                numbers[piece], costs[:, best] = numbers[loose_ends[best]], np.inf
-                continued.append(best)
-        loose_ends = np.delete(loose_ends, continued)
-    return np.repeat(numbers, np.diff(borders))
-
-
-def _link_lengths(starts: np.ndarray, ends: np.ndarray, max_knots: float) -> np.ndarray:
-    return np.where(reaches(starts, ends, max_knots), distances_nm(starts, ends), np.inf)
-
-
-def _found_tracks(
-    heads: np.ndarray, tails: np.ndarray, founders: np.ndarray, max_knots: float
-) -> list[list[int]]:
-    """Chain the long tracklets, earliest first, each to the nearest track that it can follow."""
-    tracks = []
-    for tracklet in founders:
-        track_ends = tails[[track[-1] for track in tracks]]
-        lengths = _link_lengths(track_ends, heads[tracklet] + (0, 0, GRACE_SECONDS), max_knots)
-        lengths[~reaches(track_ends, tails[tracklet], max_knots)] = np.inf
-        if lengths.min(initial=np.inf) < np.inf:
-            tracks[lengths.argmin()].append(tracklet)
-        else:
-            tracks.append([tracklet])
-    return tracks
-
-
-def _number_tracklets(
-    heads: np.ndarray, tails: np.ndarray, tracks: list[list[int]], max_knots: float
-) -> np.ndarray:
-    """Fit the other tracklets into the tracks' gaps. Returns each one's track from 1, or 0."""
-    numbers = np.zeros(len(heads), int)
-    for number, track in enumerate(tracks, start=1):
-        numbers[track] = number
-    successors = dict(link for track in tracks for link in pairwise(track))
-    behind, ahead = np.full(len(tracks), NOTHING), np.array([track[0] for track in tracks])
-    for tracklet, number in enumerate(numbers):
-        if number:
-            behind[number - 1], ahead[number - 1] = tracklet, successors.get(tracklet, NOTHING)
-            continue
-        arriving = _link_lengths(tails[behind], heads[tracklet], max_knots)
-        leaving = _link_lengths(tails[tracklet], heads[ahead], max_knots)
-        arriving[behind == NOTHING] = leaving[ahead == NOTHING] = np.nan
-        fits = np.fmax(arriving, leaving) < np.inf
-        if fits.any():
-            nearest = np.where(fits, np.fmin(arriving, leaving), np.inf).argmin()
-            numbers[tracklet], behind[nearest] = nearest + 1, tracklet
-    return numbers
-
-
-def _assign_tracks(ends: Columns, max_knots: float, min_fixes: int) -> Columns:
-    """Add to each of a vessel's tracklets its track, and the fix that it has to follow from."""
-    heads, tails = matrix(ends, FIX_COLUMNS, "head_"), matrix(ends, FIX_COLUMNS, "tail_")
-    founders = np.union1d(np.flatnonzero(ends["size"] >= min_fixes), ends["size"].argmax())
-    tracks = _found_tracks(heads, tails, founders, max_knots)
-    origins = heads - (0, 0, 1)
-    for track in tracks:
-        origins[track[1:]] = tails[track[:-1]]
-    return ends | {
-        "transmitter": _number_tracklets(heads, tails, tracks, max_knots),
-        "n_transmitters": np.full(len(heads), len(tracks)),
-        **{f"from_{name}": values for name, values in zip(FIX_COLUMNS, origins.T)},
-    }
+
+def _numbered(tracks: DataFrame) -> DataFrame:
+    """Number an id's transmitters across its regions. The window sees one row per region."""
+    regions = tracks.groupBy("mmsi", "part").agg(F.max("transmitter").alias("n"))
+    in_order = Window.partitionBy("mmsi").orderBy("part")
+    offsets = regions.select(
+        "mmsi", "part", (F.sum("n").over(in_order) - F.col("n")).alias("offset")
+    )
+    transmitter = (F.nullifzero("transmitter") + F.col("offset")).cast("int").alias("transmitter")
+    return tracks.join(offsets, ["mmsi", "part"]).select("piece", transmitter, "origin")
 
 
 def split_shared_ids(
-    pings: DataFrame, rules: CleaningRules = CleaningRules(), min_fixes: int = 15
+    pings: DataFrame,
+    rules: CleaningRules = CleaningRules(),
+    min_fixes: int = 15,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """Give each fix of each id a ``transmitter``, counted from 1, or null for a glitch.
-
-    No step within a transmitter's track breaks the speed limit. A further track needs
-    ``min_fixes`` fixes in a row that no other can account for, so ordinary vessels keep just one.
-    ``n_transmitters`` counts the id's tracks. ``n_copies`` counts the input rows behind the fix:
-    those of the same second that agree with it to within GPS error.
+    """Give every distinct fix of each id a ``transmitter``, counted from 1, or null for a glitch.
+
+    A fix that repeats another of the same second to within GPS error ``is_echo``, and has that
+    one's transmitter. Echoes aside, no step of a transmitter's track breaks the speed limit. A
+    further track needs ``min_fixes`` fixes in a row that no other can account for, so ordinary
+    vessels keep just one. ``n_transmitters`` counts the id's tracks and ``n_copies`` the input rows
+    behind the fix. Under an id with more than ``task_rows`` pieces a week, a transmitter that falls
+    silent and returns in another region counts as a new one.
     """
     max_knots = rules.max_speed_knots
-
-    def find_tracklets(rows: Columns) -> Columns:
-        fixes = matrix(rows, FIX_COLUMNS + MOTION_COLUMNS)
-        originals = _without_echoes(fixes)
-        return take(rows, originals) | {
-            "n_copies": np.add.reduceat(rows["n_copies"], originals),
-            "tracklet": _assign_tracklets(fixes[originals], max_knots),
-        }
-
-    find_tracks = partial(_assign_tracks, max_knots=max_knots, min_fixes=min_fixes)
-    motions = _motions(pings, max_knots)
-    order = ["second", *POSITION]
-    fixes = map_sorted_groups(motions, ["mmsi", SLICE], order, find_tracklets, FIX_SCHEMA)
-    fixes = staged(fixes, "tracklets")
-    ends = fixes.groupBy(TRACKLET).agg(
-        *[F.min_by(name, "second").alias(f"head_{name}") for name in FIX_COLUMNS],
-        *[F.max_by(name, "second").alias(f"tail_{name}") for name in FIX_COLUMNS],
-        F.count("*").alias("size"),
-    )
-    tracks = map_sorted_groups(ends, ["mmsi"], [SLICE, "tracklet"], find_tracks, TRACK_SCHEMA)
-    hours = (F.col("second") - F.col("from_second")) / SECONDS_PER_HOUR
-    distance = distance_nm(point("from_latitude", "from_longitude"), point())
-    has_caught_up = (hours > 0) & (distance <= hours * max_knots)
-    return fixes.join(tracks, TRACKLET).select(
-        "mmsi",
-        F.timestamp_seconds("second").alias("timestamp"),
-        *POSITION,
-        F.when(has_caught_up, F.nullifzero("transmitter")).alias("transmitter"),
-        "n_transmitters",
-        "n_copies",
-    )
+    gather = partial(tracklets.find_tracklets, max_knots=max_knots)
+    match = partial(tracklets.match_ends, max_knots=max_knots)
+    chain = partial(tracklets.find_tracks, max_knots=max_knots, min_fixes=min_fixes)
+
+    def is_within_reach(origin: Column) -> Column:
+        hours = (F.col("second") - origin["second"]) / SECONDS_PER_HOUR
+        return origin.isNull() | (hours > 0) & (distance_nm(origin, point()) <= hours * max_knots)
+
+    with scratch_scope() as keep:
+        motions = _with_window(staged(_motions(pings, max_knots), "motions"), task_rows)
+        fixes = _per_region(motions, ["mmsi", "window"], gather, FIX_SCHEMA, task_rows)
+        fixes = staged(fixes, "tracklets")
+        alone = {"head": F.struct(*END), "tail": F.struct(*END), "size": F.lit(1)}
+        pieces = staged(_summarised(fixes.where("NOT is_echo").withColumns(alone)), "pieces")
+        members = pieces.select(F.col("piece").alias("tracklet"), "piece")
+
+        for find_links, kernel in ((_link_cut_ends, match), (_chain_by_week, chain)):
+            if (links := find_links(pieces, kernel, task_rows)) is not None:
+                links = staged(links, "links")
+                members = _merged(members, links).drop("track")
+                longer = _merged(pieces, links).where(F.col("piece") != NOTHING)
+                pieces = staged(_summarised(longer), "pieces")
+
+        tracks = staged(_chained(pieces, ["mmsi"], chain, task_rows), "tracks")
+        totals = tracks.groupBy("mmsi").agg(
+            F.count_if(F.col("piece") == F.col("track")).cast("int").alias("n_transmitters")
+        )
+        members = members.withColumnRenamed("origin", "weekly_origin")
+        members = members.join(_numbered(tracks), "piece").drop("piece")
+        origins = F.array(*[name for name in members.columns if name.endswith("origin")])
+        placed = fixes.join(members.withColumnRenamed("tracklet", "piece"), "piece", "left")
+        result = placed.join(totals, "mmsi").select(
+            "mmsi",
+            F.timestamp_seconds("second").alias("timestamp"),
+            *POSITION,
+            F.when(F.forall(origins, is_within_reach), F.col("transmitter")).alias("transmitter"),
+            *("n_transmitters", "n_copies", "is_echo"),
+        )
+        return keep(result, "transmitters")
