@@ -120,6 +120,52 @@ def find_candidates(
     )
 
 
+def _pairs_among(count: Column) -> Column:
+    return F.shiftright(count * (count - 1), 1)
+
+
+def shared_cells(snapshots: DataFrame) -> DataFrame:
+    """Each ``CELL`` with several vessels, and their ``n_pairs``, counted without being formed."""
+    crowds = snapshots.groupBy(*CELL).agg(F.count("*").alias("n_vessels")).where("n_vessels > 1")
+    return crowds.withColumn("n_pairs", _pairs_among(F.col("n_vessels")))
+
+
+def box_pair_counts(snapshots: DataFrame, rules: ProximityRules = ProximityRules()) -> DataFrame:
+    """Per ``CELL``, how many pairs pass the test in degrees; cells without one are left out.
+
+    Vessels that report the very same position are compared as one weighted spot.
+    """
+    a, b = F.col("a"), F.col("b")
+    spots = snapshots.groupBy(*CELL, *POSITION)
+    spots = staged(spots.agg(F.min("mmsi").alias("mmsi"), F.count("*").alias("n")), "spots")
+    within = spots.where("n > 1").select(*CELL, _pairs_among(F.col("n")).alias("n_pairs"))
+    between = cell_mates(spots, CELL).where(_is_in_box(a, b, rules)).select(*CELL, a.n * b.n)
+    return within.union(between).groupBy(*CELL).agg(F.sum("n_pairs").alias("n_pairs"))
+
+
+def cell_workload(snapshots: DataFrame, rules: ProximityRules = ProximityRules()) -> DataFrame:
+    """Per grid cell that is ever shared: the pairs to compare, the worst crowd and the yield.
+
+    ``snapshots`` is read twice.
+    """
+    place = ["lat_cell", "lon_cell"]
+    peak = F.max_by("time_bucket", F.struct("n_vessels", -F.col("time_bucket")))
+    compared = (
+        shared_cells(snapshots)
+        .groupBy(place)
+        .agg(
+            F.count("*").alias("n_minutes"),
+            F.sum("n_pairs").alias("n_comparisons"),
+            F.max("n_vessels").alias("peak_vessels"),
+            peak.alias("peak_bucket"),
+        )
+    )
+    candidates = find_candidates(snapshots, rules)
+    in_cells = candidates.groupBy(grid_indexes(side_point(1), rules.cell_degrees, "cell"))
+    found = in_cells.agg(F.count("*").alias("n_candidates"))
+    return compared.join(found, place, "left").fillna(0, ["n_candidates"])
+
+
 def _pairs_in_band(snapshots: DataFrame, rules: ProximityRules, *carry: str) -> DataFrame:
     points = snapshots.select("time_bucket", *PING_CORE, *carry)
     return pairs_within(

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from searoom.operators import (
     aftermath,
     approach,
+    contacts,
     encounters,
+    identity,
     incidents,
     proximity,
     similarity,
@@ -44,6 +46,13 @@ def hull_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
     return approach.hull_clearance(candidates, load(spark, data_dir, "static_reports"))
 
 
+def hull_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time that two hulls overlapped, also between pings: likely physical contact."""
+    reports = identity.register_entries(load(spark, data_dir, "static_reports"))
+    clean = stages.clean(spark, data_dir, "cog", "heading")
+    return contacts.hull_contacts(clean, identity.merge_entries(reports))
+
+
 def post_encounter_blackouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vessels that fell silent right after the closest moment of a meeting."""
     meetings = encounters.episodes(stages.candidates(spark, data_dir))

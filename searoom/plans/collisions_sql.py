@@ -1,10 +1,11 @@
 """What the queries on collisions and incidents return."""
 
-from searoom.plans.stages_sql import ANALYSIS, apart, around, seconds
+from searoom.plans.maintenance_sql import VESSEL_REGISTER
+from searoom.plans.stages_sql import ANALYSIS, apart, around, seconds, wrapped
 
 _INCIDENTS = "incidents AS (SELECT DISTINCT * FROM incident_reports)"
 
-ENCOUNTER_GEOMETRY = f"""{ANALYSIS}
+GEOMETRY_OF_PAIR_EVENTS = """
 SELECT mmsi_1, mmsi_2, event_timestamp, coalesce(a.heading, a.cog) AS direction_1,
     coalesce(b.heading, b.cog) AS direction_2,
     round(180 - abs(180 - abs(direction_1 - direction_2) % 360), 1) AS angle,
@@ -12,6 +13,8 @@ SELECT mmsi_1, mmsi_2, event_timestamp, coalesce(a.heading, a.cog) AS direction_
         WHEN angle IS NULL THEN 'unknown' ELSE 'crossing' END AS situation
 FROM pair_events"""
 
+ENCOUNTER_GEOMETRY = ANALYSIS + GEOMETRY_OF_PAIR_EVENTS
+
 HULL_CLEARANCE = f"""{ANALYSIS},
     lengths AS (
         SELECT mmsi, reported_at, max(length_m) AS length_m
@@ -22,6 +25,38 @@ FROM candidates
 ASOF LEFT JOIN lengths one ON mmsi_1 = one.mmsi AND event_timestamp >= one.reported_at
 ASOF LEFT JOIN lengths other ON mmsi_2 = other.mmsi AND event_timestamp >= other.reported_at"""
 
+HULL_CONTACTS = f"""{ANALYSIS},
+    ticks AS (
+        SELECT *, CAST(epoch(timestamp) AS BIGINT) AS since,
+            lead(since) OVER track - since AS gap,
+            lead(latitude) OVER track - latitude AS northwards,
+            lead(longitude) OVER track - longitude AS eastwards
+        FROM clean WINDOW track AS (PARTITION BY mmsi ORDER BY timestamp)),
+    hulls AS (
+        SELECT mmsi, since + step AS tick, radians(coalesce(heading, cog)) AS bow,
+            length_m / 2 AS fore, width_m / 2 AS side,
+            latitude + coalesce(northwards * step / gap, 0) AS latitude,
+            longitude + coalesce({wrapped("eastwards")} * step / gap, 0) AS longitude
+        FROM (SELECT *, unnest(range(if(gap <= 600, gap, 1))) AS step FROM ticks)
+        JOIN ({VESSEL_REGISTER}) USING (mmsi)),
+    touches AS (
+        SELECT a.mmsi AS mmsi_1, b.mmsi AS mmsi_2, tick,
+            (b.latitude - a.latitude) * 111195.08e0 AS north,
+            {wrapped("b.longitude - a.longitude")} * 111195.08e0
+                * cos(radians((a.latitude + b.latitude) / 2)) AS east
+        FROM hulls a JOIN hulls b USING (tick)
+        WHERE a.mmsi < b.mmsi AND abs(north) <= a.fore + a.side + b.fore + b.side
+            AND list_min([
+                a.fore * abs(cos(a.bow - axis)) + a.side * abs(sin(a.bow - axis))
+                + b.fore * abs(cos(b.bow - axis)) + b.side * abs(sin(b.bow - axis))
+                - abs(east * sin(axis) + north * cos(axis))
+                FOR axis IN [a.bow, a.bow + pi() / 2, b.bow, b.bow + pi() / 2]]) >= 0)
+SELECT mmsi_1, mmsi_2, to_timestamp(min(tick)) AS started_at, to_timestamp(max(tick)) AS ended_at,
+    min(sqrt(east * east + north * north)) AS min_distance_m
+FROM (SELECT *, tick - row_number() OVER (PARTITION BY mmsi_1, mmsi_2 ORDER BY tick) AS run
+    FROM touches)
+GROUP BY mmsi_1, mmsi_2, run"""
+
 POST_ENCOUNTER_BLACKOUTS = f"""{ANALYSIS},
     blackouts AS (
         SELECT mmsi, timestamp,

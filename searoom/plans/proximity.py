@@ -4,17 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searoom.operators import approach, proximity, sensitivity
 from searoom.plans import stages
+from searoom.sources.scratch import staged
 from searoom.sources.tables import load
 
 
 def same_cell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs that the same-cell search compares, before any test of their distance."""
-    return proximity.same_cell_pairs(stages.snapshots(spark, data_dir, "name"), carry=["name"])
+    """How many pairs the same-cell search compares in each minute and cell."""
+    return proximity.shared_cells(stages.snapshots(spark, data_dir))
 
 
 def pair_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same-cell pairs that pass the cheap test in degrees, and so have their distance taken."""
-    return proximity.within_box(same_cell_pairs(spark, data_dir))
+    """How many of those pass the cheap test in degrees, and so have their distance taken."""
+    return proximity.box_pair_counts(stages.snapshots(spark, data_dir))
+
+
+def cell_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid cell, how many pairs the search has to compare and how many become candidates."""
+    return proximity.cell_workload(staged(stages.snapshots(spark, data_dir), "snapshots"))
 
 
 def proximity_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,23 @@ _SIDES = """
     mmsi_2, name_2, b.timestamp AS timestamp_2, b.latitude AS latitude_2,
     b.longitude AS longitude_2"""
 
-SAME_CELL_PAIRS = f"{ANALYSIS} SELECT {_SIDES} FROM cell_pairs"
+SAME_CELL_PAIRS = f"""{ANALYSIS}
+SELECT time_bucket, lat_cell, lon_cell, count(DISTINCT mmsi_1) + 1 AS n_vessels, count(*) AS n_pairs
+FROM cell_pairs GROUP BY ALL"""
 
-PAIR_BOX = f"{SAME_CELL_PAIRS} WHERE in_box"
+PAIR_BOX = f"""{ANALYSIS}
+SELECT time_bucket, lat_cell, lon_cell, count(*) AS n_pairs
+FROM cell_pairs WHERE in_box GROUP BY ALL"""
+
+CELL_PAIR_COUNTS = f"""{ANALYSIS},
+    minutes AS (
+        SELECT time_bucket, lat_cell, lon_cell, count(DISTINCT mmsi_1) + 1 AS n, count(*) AS pairs,
+            count(*) FILTER (in_box AND pair_distance_nm BETWEEN 0.01 AND 0.1) AS close
+        FROM cell_pairs GROUP BY ALL)
+SELECT lat_cell, lon_cell, count(*) AS n_minutes, CAST(sum(pairs) AS BIGINT) AS n_comparisons,
+    max(n) AS peak_vessels, first(time_bucket ORDER BY n DESC, time_bucket) AS peak_bucket,
+    CAST(sum(close) AS BIGINT) AS n_candidates
+FROM minutes GROUP BY ALL"""
 
 PROXIMITY_CANDIDATES = f"""{ANALYSIS}
 SELECT {_SIDES}, pair_distance_nm, event_timestamp, event_latitude, event_longitude

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.operators import simplify, tracks
+from searoom.operators import simplify, smoothing, tracks
 from searoom.operators.receptions import POSITION
 from searoom.plans import stages
 from searoom.sources.scratch import staged
@@ -51,6 +51,11 @@ def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return simplify.simplify(staged(stages.clean(spark, data_dir), "clean"))
 
 
+def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean ping's likely true position and velocity, from the positions alone."""
+    return smoothing.smooth(staged(stages.clean(spark, data_dir), "clean"))
+
+
 def vessel_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time that a vessel lay still for ten minutes or more, and whether it said so."""
     return tracks.stops(stages.unique(spark, data_dir, "sog", "navigational_status"))

@@ -6,6 +6,8 @@ from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 from itertools import combinations
 
+import numpy as np
+
 from searoom.functions.geo import EARTH_RADIUS_NM, NM_PER_DEGREE
 
 
@@ -139,3 +141,24 @@ def convoys(bunches: dict[int, list[set]], min_minutes: int = 5) -> set[tuple]:
                     if always_there == members and last - first + 1 >= min_minutes:
                         found.add((tuple(sorted(members)), first, last))
     return found
+
+
+def smoothed(trip: list[dict], stiffness: float = 1000.0) -> list[dict]:
+    """The smoothing spline by its second derivatives (Reinsch), as one dense system."""
+    if len(trip) == 1:
+        return [{**trip[0], "north_knots": None, "east_knots": None}]
+    track = np.array([[row["latitude"], row["longitude"]] for row in trip])
+    track[:, 1] = np.unwrap(track[:, 1], period=360)
+    spans = np.diff([row["timestamp"].timestamp() for row in trip])[:, None]
+    kinks = np.diff(np.diff(np.eye(len(trip)), axis=0) / spans, axis=0)
+    beside = np.eye(len(trip) - 2, k=1) * spans[1:] / 6
+    overlaps = np.eye(len(trip) - 2) * (spans[1:] + spans[:-1]) / 3 + beside + beside.T
+    bends = np.linalg.solve(overlaps + stiffness * kinks @ kinks.T, kinks @ (track - track[0]))
+    values, bends = track - stiffness * kinks.T @ bends, np.pad(bends, ((1, 1), (0, 0)))
+    slopes = np.diff(values, axis=0) / spans - spans * (2 * bends[:-1] + bends[1:]) / 6
+    knots = np.vstack([slopes, slopes[-1] + spans[-1] * bends[-2] / 2]) * 60.04054 * 3600
+    latitudes = values[:, 0].clip(-90, 90)
+    longitudes = values[:, 1] - 360 * np.rint(values[:, 1] / 360)
+    results = zip(latitudes, longitudes, knots[:, 0], knots[:, 1] * np.cos(np.radians(latitudes)))
+    names = ("latitude", "longitude", "north_knots", "east_knots")
+    return [row | dict(zip(names, result)) for row, result in zip(trip, results)]

@@ -1,9 +1,11 @@
 """Every ready-made query: against its SQL definition, on empty input, and for a sound plan."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from searoom.plans.catalogue import QUERIES
 from tests.comparison import assert_same_rows, run_sql
@@ -25,22 +27,36 @@ def _definition(name: str) -> str | None:
 DEFINITIONS = {name: sql for name in QUERIES if (sql := _definition(name))}
 
 
+def _physical_plan(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """Start the selected cases together: at this size a query spends its time being planned."""
 
+    written, write = threading.local(), DataFrameWriter.parquet
+
+    def note_plan_and_write(writer: DataFrameWriter, *arguments) -> None:
+        written.plans.append(_physical_plan(writer._df))
+        write(writer, *arguments)
+
     def run(name: str, data_dir: str):
+        """The query's rows, and the plans of its result and of every table that it wrote."""
+        written.plans = []
         result = QUERIES[name](spark, data_dir)
-        return result.toArrow(), result
+        return result.toArrow(), "".join([*written.plans, _physical_plan(result)])
 
     items = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in items]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
-        for name, folder in dict.fromkeys(cases)
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+        yield {
+            (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+            for name, folder in dict.fromkeys(cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
@@ -61,11 +77,10 @@ def test_query_accepts_empty_tables(outcomes, empty_dir, name, folder):
         assert actual.num_rows == 0
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("folder", ["sample_dir"])
-def test_plan_has_no_product_join_or_row_by_row_python(outcomes, capsys, name, folder):
-    outcomes[name, folder].result()[1].explain()
-    plan = capsys.readouterr().out
+def test_no_plan_has_a_product_join_or_row_by_row_python(outcomes, name, folder):
+    _, plan = outcomes[name, folder].result()
     assert "Scan" in plan
     for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan

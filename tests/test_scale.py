@@ -3,15 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from searoom.operators import kernels, spatial, tracks
+from searoom.jobs.analysis import analyse
+from searoom.operators import kernels, proximity, spatial, tracks
 from searoom.operators.cleaning import clean_tracks
+from searoom.operators.ranking import with_parts
 from searoom.plans import stages, tracks_sql
 from searoom.plans.catalogue import QUERIES
-from searoom.sources.tables import load
+from searoom.sources.tables import load, table_path
 from tests.comparison import assert_same_rows, run_sql
-from tests.made_up import ping, ping_table
+from tests.made_up import column, ping, ping_table
 
 
 def plan_of(table, capsys) -> str:
@@ -26,6 +29,43 @@ def test_snapshots_take_two_shuffles_of_pings_and_two_of_slice_summaries(spark,
     assert sum("," not in key for key in keys) == 1
 
 
+def test_one_sort_follows_the_slice_shuffle(spark, sample_dir, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stages.clean(spark, sample_dir).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    after_the_shuffle, _ = capsys.readouterr().out.split("REPARTITION_BY_COL")
+    assert "SortMergeJoin" in after_the_shuffle and after_the_shuffle.count("Sort [") == 1
+
+
+def test_the_analysis_scans_the_pings_twice(spark, sample_dir, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments):
+        writer._df.explain("formatted")
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    analyse(spark, table_path(sample_dir, "pings"))
+    assert len(re.findall(r"Location: .*pings.parquet", capsys.readouterr().out)) == 2
+
+
+def test_parts_follow_the_order_and_only_crowded_keys_are_cut(spark):
+    table = spark.range(1000).select("id", (F.col("id") < 990).alias("hot"))
+    parts = dict(with_parts(table, ["hot"], ["id"], max_rows=100).select("id", "part").collect())
+    assert parts == {row: row // 100 if row < 990 else 0 for row in range(1000)}
+
+
+def test_the_pairs_of_a_crowd_at_one_position_are_counted_without_being_formed(spark):
+    crowd = spark.range(200_000).select(
+        F.col("id").alias("mmsi"),
+        *[F.lit(0).alias(name) for name in (*proximity.CELL, "latitude", "longitude")],
+    )
+    for counts in (proximity.shared_cells(crowd), proximity.box_pair_counts(crowd)):
+        assert column(counts, "n_pairs") == [200_000 * 199_999 // 2]
+
+
 def test_cleaning_reads_only_the_columns_that_it_needs(spark, sample_dir, capsys):
     scans = re.findall(r"ReadSchema: (.*)", plan_of(stages.clean(spark, sample_dir), capsys))
     read = {name for scan in scans for name in re.findall(r"(\w+):", scan)}

@@ -2,10 +2,14 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from searoom.operators import repair, untangle
+from searoom.operators.receptions import distinct_fixes
 from searoom.operators.repair import repair_jumps
 from searoom.operators.simplify import simplify
+from searoom.operators.smoothing import smooth
 from searoom.operators.untangle import split_shared_ids
 from searoom.plans import cleaning, stages_sql, tracks, vessels
 from searoom.sources.tables import load
@@ -16,6 +20,21 @@ from tests.made_up import DAY, ping, ping_table, rows
 FIX = ("mmsi", "timestamp", "latitude", "longitude")
 
 
+def refuse_groups_over(monkeypatch, module, max_rows: int) -> None:
+    """Make every kernel of a module fail if it is handed more rows at once."""
+    map_groups = module.map_sorted_groups
+
+    def guarded(table, keys, order, kernel, schema):
+        def run(group):
+            if len(group["mmsi"]) > max_rows:
+                raise OverflowError(f"{len(group['mmsi'])} rows by {keys}")
+            return kernel(group)
+
+        return map_groups(table, keys, order, run, schema)
+
+    monkeypatch.setattr(module, "map_sorted_groups", guarded)
+
+
 def repaired(pings: list[dict]) -> list[dict]:
     in_order = sorted(pings, key=lambda row: [row[name] for name in FIX])
     found = brute_force.grouped(in_order, "mmsi").values()
@@ -41,6 +60,44 @@ def test_repair_in_chunks_follows_the_right_transmitter_for_days(spark):
     assert_same_records(repair_jumps(ping_table(spark, pings), chunk_pings=5), repaired(pings))
 
 
+def test_one_crowded_slice_is_repaired_in_many_chunks(spark, monkeypatch):
+    chance = random.Random(8)
+    pings = [ping(1, chance.randrange(300), 55 + chance.randrange(8) / 500) for _ in range(3000)]
+    pings += [ping(1, 150, 55.001, 14.245 + step / 1e5) for step in range(250)]
+    refuse_groups_over(monkeypatch, repair, 1000)
+    assert_same_records(repair_jumps(ping_table(spark, pings), chunk_pings=100), repaired(pings))
+
+
+def assert_smoothed(found, trips) -> None:
+    expected = [row for trip in trips for row in brute_force.smoothed(trip)]
+    found = rows(found.orderBy("mmsi", "timestamp"))
+    for name in ("mmsi", "timestamp", "segment_no"):
+        assert [row[name] for row in found] == [row[name] for row in expected]
+    limits = {"latitude": 1e-8, "longitude": 1e-8, "north_knots": 1e-4, "east_knots": 1e-4}
+    for name, limit in limits.items():
+        ours, theirs = (np.array([row[name] for row in one], float) for one in (found, expected))
+        np.testing.assert_allclose(ours, theirs, rtol=0, atol=limit, err_msg=name)
+
+
+def test_smoothing_matches_a_dense_solution(spark, data_dir):
+    trips = stages_sql.sessions("clean", "mmsi", "timestamp", 1800)
+    sql = f"""{stages_sql.ANALYSIS}
+        SELECT *, session_no AS segment_no FROM ({trips}) ORDER BY mmsi, timestamp"""
+    found = brute_force.grouped(run_sql(sql, data_dir).to_pylist(), "mmsi", "segment_no")
+    assert_smoothed(tracks.smooth_tracks(spark, data_dir), found.values())
+
+
+def test_smoothing_in_chunks_equals_smoothing_the_whole_trip(spark):
+    noise = random.Random(4).gauss
+    trip = [
+        ping(1, second, 10 + noise(0, 1e-3), (second / 1e4 + noise(-0.1, 1e-3)) % 360 - 180)
+        for second in range(2000)
+    ]
+    trips = [[{**row, "segment_no": 1} for row in one] for one in (trip, [ping(2, 0)])]
+    found = smooth(ping_table(spark, [*trip, ping(2, 0)]), gap_seconds=30, chunk_pings=100)
+    assert_smoothed(found, trips)
+
+
 def test_simplification_matches_brute_force(spark, data_dir):
     trips = stages_sql.sessions("clean", "mmsi", "timestamp", 1800)
     sql = f"""{stages_sql.ANALYSIS}
@@ -66,14 +123,16 @@ def test_simplification_of_trips_too_large_for_one_task(spark):
 
 def test_untangled_tracks_are_plausible_and_account_for_every_row(spark, data_dir):
     fixes = rows(vessels.split_shared_ids(spark, data_dir).orderBy("timestamp"))
-    assert sum(row["n_copies"] for row in fixes) == load(spark, data_dir, "pings").count()
-    for (_, transmitter), track in brute_force.grouped(fixes, "mmsi", "transmitter").items():
+    assert_same_records(distinct_fixes(load(spark, data_dir, "pings")), fixes)
+    originals = [row for row in fixes if not row["is_echo"]]
+    for (_, transmitter), track in brute_force.grouped(originals, "mmsi", "transmitter").items():
         if transmitter is not None:
             assert 1 <= transmitter <= track[0]["n_transmitters"]
             assert all(map(brute_force.can_sail, track, track[1:]))
 
 
-def test_vessels_merged_under_one_id_are_told_apart_again(spark, sample_dir):
+@pytest.mark.parametrize("task_rows", [100, untangle.TASK_ROWS])
+def test_vessels_merged_under_one_id_are_told_apart_again(spark, sample_dir, task_rows):
     pings = load(spark, sample_dir, "pings")
     apart = rows(split_shared_ids(pings))
     n_transmitters = {row["mmsi"]: row["n_transmitters"] for row in apart}
@@ -81,7 +140,8 @@ def test_vessels_merged_under_one_id_are_told_apart_again(spark, sample_dir):
     assert sum(row["transmitter"] is None for row in apart) <= 0.01 * len(apart)
 
     sender = {tuple(row[name] for name in FIX[1:]): row["mmsi"] for row in apart}
-    merged = rows(split_shared_ids(pings.withColumn("mmsi", pings.mmsi % 4)).orderBy("timestamp"))
+    merged = split_shared_ids(pings.withColumn("mmsi", pings.mmsi % 4), task_rows=task_rows)
+    merged = rows(merged.orderBy("timestamp"))
     steps = [
         [sender.get(tuple(row[name] for name in FIX[1:])) for row in step]
         for (_, transmitter), track in brute_force.grouped(merged, "mmsi", "transmitter").items()
@@ -92,6 +152,41 @@ def test_vessels_merged_under_one_id_are_told_apart_again(spark, sample_dir):
     assert sum(one == other for one, other in steps) >= 0.97 * len(steps)
 
 
+def test_transmitters_abreast_stay_apart_and_an_echo_follows_its_original(spark):
+    pings = [
+        ping(1, 10 * step, 55 + boat * 0.04 / 60, 14 + step / 3600 / 0.5736, sog=6.0, cog=90.0)
+        for boat in range(20)
+        for step in range(30)
+    ]
+    echo = {**pings[5], "latitude": 55.0001}
+    fixes = rows(split_shared_ids(ping_table(spark, [*pings, echo])))
+    assert len(fixes) == 601 and [row["latitude"] for row in fixes if row["is_echo"]] == [55.0001]
+    boats = {(round((row["latitude"] - 55) * 1500), row["transmitter"]) for row in fixes}
+    assert boats == {(boat, boat + 1) for boat in range(20)}
+
+
+def test_a_crowd_under_one_id_is_untangled_in_bounded_tasks(spark, monkeypatch):
+    uniform = random.Random(3).uniform
+    starts = [(uniform(0, 3), uniform(-2, 2), int(uniform(0, 60))) for _ in range(400)]
+    pings = [
+        ping(1, 60 * step + delay, latitude + step / 300, longitude, sog=12.0, cog=0.0)
+        for latitude, longitude, delay in starts
+        for step in range(25)
+    ]
+    refuse_groups_over(monkeypatch, untangle, 200)
+    found = split_shared_ids(ping_table(spark, pings), task_rows=200)
+    tracks_found = found.groupBy("longitude", "transmitter").count().collect()
+    assert sum(row["count"] for row in tracks_found) == len(pings)
+    whole = {row.transmitter for row in tracks_found if row["count"] == 25 and row.transmitter}
+    assert len(whole) >= 0.97 * len(starts)
+
+
+def test_a_vessel_with_more_pieces_than_fit_a_task_keeps_one_transmitter(spark):
+    pings = [ping(1, 7200 * step, 55 + abs(step % 20 - 10) / 10) for step in range(1000)]
+    found = split_shared_ids(ping_table(spark, pings), task_rows=100)
+    assert found.groupBy("transmitter", "n_transmitters").count().collect() == [(1, 1, 1000)]
+
+
 def test_hops_and_glitches_make_no_second_transmitter(spark):
     def leg(start: int, latitude: float) -> list[dict]:
         return [ping(1, start + 6 * step, latitude, sog=0.0, cog=0.0) for step in range(20)]
