@@ -88,8 +88,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def vote(texts: pa.Array) -> dict[str, np.ndarray]:
         windows, owners = cut_windows(texts.cast(pa.binary()).to_pylist())
         letters = np.maximum(IS_LETTER[windows].sum(axis=1, keepdims=True), 1e-9)
-        first_windows = np.searchsorted(owners, np.arange(len(texts)))
-        votes = np.add.reduceat(class_probabilities(model.network, windows) * letters, first_windows)
+        starts = np.searchsorted(owners, np.arange(len(texts)))
+        votes = np.add.reduceat(class_probabilities(model.network, windows) * letters, starts)
         return {
             "language": np.array(model.languages, object)[votes.argmax(axis=1)],
             "share": votes.max(axis=1) / votes.sum(axis=1),

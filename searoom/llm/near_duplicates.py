@@ -74,7 +74,7 @@ def _contents(texts: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFra
     wanted = staged(wanted.select("node", *ROW_KEY, "sketch"), "wanted")
     found = texts.join(broadcast_if_small(wanted.drop("sketch")), list(ROW_KEY))
     once = found.groupBy("node").agg(F.first("text").alias("text"))
-    weight = F.octet_length("text").cast("long").alias("weight")
+    weight = F.least(F.octet_length("text"), F.lit(TEXT_BYTES_PER_BLOCK)).alias("weight")
     return once.join(wanted, "node").select("node", "sketch", "text", weight)
 
 
@@ -119,11 +119,12 @@ def _thin_out_crowds(members: DataFrame, contents: DataFrame, likeness: Likeness
     crowd = members.join(crowded, "group", "left_semi")
     texts = crowd.select("node", "component").distinct().join(contents, "node")
     sets = staged(map_texts(texts.drop("sketch"), listed, "set array<long>"), "crowd")
-    shingles = sets.select("*", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    size = F.size("set").cast("long").alias("size")
+    shingles = sets.select("node", "component", size, F.explode("set").alias("shingle"))
     is_common = (F.min("component") < F.max("component")).alias("is_common")
     common = shingles.groupBy("shingle").agg(is_common).where("is_common")
-    hopeful = shingles.join(common, "shingle", "left_semi").groupBy("node", "size").count()
-    hopeful = hopeful.where(100 * F.col("count") >= likeness.min_percent * F.col("size").cast("long"))
+    shared = shingles.join(common, "shingle", "left_semi").groupBy("node", "size").count()
+    hopeful = shared.where(100 * F.col("count") >= likeness.min_percent * F.col("size"))
     thinned = crowd.join(hopeful, "node", "left_semi")
     return staged(members.join(crowded, "group", "left_anti").unionByName(thinned), "members")
 
@@ -140,8 +141,9 @@ def _doubtful(
             "group", "node", component.alias("component"), component.alias("part")
         )
 
-    members = classified(buckets.withColumnRenamed("bucket", "group")).withColumn("weight", F.lit(1))
-    members = _thin_out_crowds(staged(members, "members"), contents, likeness)
+    members = classified(buckets.withColumnRenamed("bucket", "group"))
+    members = staged(members.withColumn("weight", F.lit(1)), "members")
+    members = _thin_out_crowds(members, contents, likeness)
     comparison = partial(_by_sketch, likeness=likeness)
     close = link_members(members, contents.select("node", "sketch"), comparison, SKETCHES_PER_BLOCK)
     groups = connected_components(staged(close.distinct(), "close"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from searoom.llm.hilbert import Curves
 from searoom.operators.kernels import Columns, map_sorted_groups, take
+from searoom.operators.ranking import with_row_numbers
 from searoom.sources.scratch import scratch_scope, staged
 from searoom.sources.stored import small_table
 
@@ -29,8 +30,6 @@ MIN_WINDOW = 32
 # A tile holds at most this many candidates and queries; the latter are scored a few at a time.
 TILE_CANDIDATES, TILE_QUERIES, QUERIES_PER_PRODUCT = 4096, 16_384, 256
 VECTORS_PER_SLICE = 2000
-# Spark's increasing ids hold the partition above this many bits, which count its rows.
-ROW_NUMBER_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -111,20 +110,10 @@ def _with_positions(points: DataFrame, curves: Curves, count: int) -> DataFrame:
 
     keys = points.select("point", "vector").mapInArrow(keyed, "point long, keys array<long>")
     entries = staged(keys, "keys").select(F.posexplode("keys").alias("curve", "key"), "point")
-    ordered = entries.repartitionByRange(*entries.columns).sortWithinPartitions(*entries.columns)
-    serial = F.monotonically_increasing_id().alias("serial")
-    numbered = staged(ordered.select("curve", "point", serial), "orderings").withColumns(
-        {
-            "range": F.shiftright("serial", ROW_NUMBER_BITS),
-            "row": F.col("serial") % (1 << ROW_NUMBER_BITS),
-        }
-    )
-    start = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-    ranges = numbered.groupBy("range").count().select("range", start.alias("start"))
-    # There is one range per partition. The curves follow each other, each as long as the next.
-    ranks = F.sort_array(F.collect_list(F.col("start") + F.col("row")))
+    # The curves follow each other in the sort, each as long as the next.
+    ranks = F.sort_array(F.collect_list("row_number"))
     positions = F.transform(ranks, lambda rank: rank % count).alias("positions")
-    located = numbered.join(F.broadcast(ranges), "range").groupBy("point").agg(positions)
+    located = with_row_numbers(entries, entries.columns).groupBy("point").agg(positions)
     return points.join(located, "point")
 
 
@@ -173,7 +162,8 @@ def _search_windows(
     position = F.col("position")
 
     def in_tiles(points: DataFrame, reach: int, lane: Column, is_query: bool) -> DataFrame:
-        first, last = F.greatest(position - reach, F.lit(0)), F.least(position + reach, F.lit(size - 1))
+        first = F.greatest(position - reach, F.lit(0))
+        last = F.least(position + reach, F.lit(size - 1))
         stretches = F.sequence(F.floor(first / stretch), F.floor(last / stretch))
         return (
             points.select("point", "vector", F.posexplode("positions").alias("curve", "position"))

@@ -108,7 +108,7 @@ def _fold(samples: np.ndarray) -> np.ndarray:
 
 def sketch_texts(texts: pa.Array, likeness: Likeness) -> dict[str, list]:
     """The columns of ``SKETCH_SCHEMA``. Equal shingle sets have equal fingerprints."""
-    permuting, mixing = np.random.default_rng(0).integers(1 << 64, size=(2, SAMPLES), dtype="u8") | 1
+    permuting, mixing = np.random.PCG64(0).random_raw((2, SAMPLES)) | 1
     sets = shingle_sets(texts, likeness.shingle_words)
     samples = _min_hashes(sets, permuting) * mixing
     banded = samples[:, : likeness.bands * SAMPLES_PER_BAND].reshape(len(sets), likeness.bands, -1)

@@ -101,7 +101,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
         content = F.substring(wide, 4 * gap["start"] + 1, 4 * (gap["stop"] - gap["start"]))
         return F.decode(F.concat(F.lit(BYTE_ORDER_MARK), content), "UTF-32")
 
-    pieces = let(F.encode(text, "UTF-32"), lambda wide: F.transform(clear, lambda g: piece(wide, g)))
+    encoded = F.encode(text, "UTF-32")
+    pieces = let(encoded, lambda wide: F.transform(clear, lambda gap: piece(wide, gap)))
     return F.when(F.size(spans) > 0, F.array_join(pieces, mask)).otherwise(text)
 
 

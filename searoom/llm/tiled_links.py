@@ -33,7 +33,7 @@ def group_weights(members: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Send each member to every tile that pairs its block with another. The main part's are last."""
+    """Send each member to every tile that pairs its block with another."""
     others, mains = (F.ceil(F.col(side) / block_weight) for side in ("other_weight", "main_weight"))
     is_main, draw = F.col("part") == F.col("main_part"), F.xxhash64("node")
     block = F.when(is_main, others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))

@@ -70,7 +70,8 @@ def _transaction(page: dict, date: str) -> bytes:
 
     host, path = URL_PARTS.match(url).groups("")
     asked = f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n"
-    request = _record("request", headers("request", "application/http;msgtype=request"), asked.encode())
+    about_request = headers("request", "application/http;msgtype=request")
+    request = _record("request", about_request, asked.encode())
 
     answered = (
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"

@@ -99,7 +99,8 @@ def test_odd_rows(spark):
 def test_one_row_of_each_class_stays_as_it_is(spark):
     docs = odd_frame(spark)
     kept = drop_near_duplicates(docs)
-    expected = {(row["doc_id"], row["text"]) for row in ODD_ROWS} - {(2, prose(1)), (None, prose(3))}
+    copies = {(2, prose(1)), (None, prose(3))}
+    expected = {(row["doc_id"], row["text"]) for row in ODD_ROWS} - copies
     assert kept.dtypes == docs.dtypes
     assert tally(kept, "doc_id", "text") == Counter(expected)
 

@@ -40,7 +40,10 @@ def tokens_by_id(pairs) -> Counter:
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 1000), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 1000), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_boundaries_equal_the_best_of_all_choices(histogram, buckets):
     *lower, longest = sorted(histogram)
     choices = combinations(lower, min(buckets - 1, len(lower)))
