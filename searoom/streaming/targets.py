@@ -1,7 +1,6 @@
 """Where a stream writes, and what it remembers between batches."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from searoom.functions.clock import utc_date
+from searoom.session import overridden
 from searoom.sources.change_log import ChangeLog
 from searoom.sources.scratch import cached, scratch_scope
 from searoom.sources.stored import overwrite_partitions
@@ -21,19 +21,6 @@ CHECK_SECONDS = 2
 MERGE_SESSIONS_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings just long enough for a starting query to take its own copy of them."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 class FeedOutOfOrderError(RuntimeError):
     """On-time pings landed after the feed's clock had passed them, and are missing from results."""
 
@@ -77,7 +64,8 @@ class Target:
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         writer = writer.options(checkpointLocation=self.checkpoint_dir).trigger(**trigger)
-        with _overridden(spark, settings):
+        # A starting query takes its own copy of the settings.
+        with overridden(spark, settings):
             return GuardedQuery(writer.start()._jsq)
 
     def append(self, stream: DataFrame) -> StreamingQuery:
