@@ -5,10 +5,11 @@ of one id: a crowded id is cut by time and then into sea regions, runs along a s
 
 1. Within a time window and region, dead reckoning joins fixes into tracklets.
 2. Tracklets that were cut apart at a border are linked again where their ends fit each other best.
-3. Pieces are chained across silences: week by week for an id with very many, and then over all
-   time. What is too short to be a transmitter and fits no track is a GPS glitch.
+3. Pieces are chained across silences: where there are very many, first per slice and per week, and
+   then over all time. What is too short to be a transmitter and fits no track is a GPS glitch.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -143,12 +144,18 @@ def _chained(pieces: DataFrame, keys: Sequence[str], chain: Kernel, task_rows: i
     return _per_region(ends, keys, chain, TRACK_SCHEMA, task_rows).withColumn("origin", origin)
 
 
-def _chain_by_week(pieces: DataFrame, chain: Kernel, task_rows: int) -> DataFrame | None:
-    if (crowded := crowded_keys(pieces, ["mmsi"], task_rows)) is None:
+def _chain_by_period(
+    pieces: DataFrame, seconds: int, next_seconds: float, chain: Kernel, task_rows: int
+) -> DataFrame | None:
+    """Chain pieces within periods of ``seconds`` where the next longer period has too many."""
+    start = F.col("head.second")
+    dated = pieces.withColumns(
+        {"period": F.floor(start / seconds), "era": F.floor(start / next_seconds)}
+    )
+    if (crowded := crowded_keys(dated, ["mmsi", "era"], task_rows)) is None:
         return None
-    week = F.floor(F.col("head.second") / WEEK_SECONDS)
-    weekly = pieces.join(crowded, "mmsi", "left_semi").withColumn("week", week)
-    return _chained(weekly, ["mmsi", "week"], chain, task_rows).select("piece", "track", "origin")
+    crowd = dated.join(crowded, ["mmsi", "era"], "left_semi")
+    return _chained(crowd, ["mmsi", "period"], chain, task_rows).select("piece", "track", "origin")
 
 
 def _merged(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -178,13 +185,18 @@ def split_shared_ids(
     one's transmitter. Echoes aside, no step of a transmitter's track breaks the speed limit. A
     further track needs ``min_fixes`` fixes in a row that no other can account for, so ordinary
     vessels keep just one. ``n_transmitters`` counts the id's tracks and ``n_copies`` the input rows
-    behind the fix. Under an id with more than ``task_rows`` pieces a week, a transmitter that falls
+    behind the fix. Under an id with more than ``task_rows`` transmitters or so, one that falls
     silent and returns in another region counts as a new one.
     """
     max_knots = rules.max_speed_knots
     gather = partial(tracklets.find_tracklets, max_knots=max_knots)
     match = partial(tracklets.match_ends, max_knots=max_knots)
     chain = partial(tracklets.find_tracks, max_knots=max_knots, min_fixes=min_fixes)
+    steps = [
+        partial(_link_cut_ends, match=match),
+        partial(_chain_by_period, seconds=SLICE_SECONDS, next_seconds=WEEK_SECONDS, chain=chain),
+        partial(_chain_by_period, seconds=WEEK_SECONDS, next_seconds=math.inf, chain=chain),
+    ]
 
     def is_within_reach(origin: Column) -> Column:
         hours = (F.col("second") - origin["second"]) / SECONDS_PER_HOUR
@@ -198,9 +210,9 @@ def split_shared_ids(
         pieces = staged(_summarised(fixes.where("NOT is_echo").withColumns(alone)), "pieces")
         members = pieces.select(F.col("piece").alias("tracklet"), "piece")
 
-        for find_links, kernel in ((_link_cut_ends, match), (_chain_by_week, chain)):
-            if (links := find_links(pieces, kernel, task_rows)) is not None:
-                links = staged(links, "links")
+        for step, find_links in enumerate(steps):
+            if (links := find_links(pieces, task_rows=task_rows)) is not None:
+                links = staged(links.withColumnRenamed("origin", f"origin_{step}"), "links")
                 members = _merged(members, links).drop("track")
                 longer = _merged(pieces, links).where(F.col("piece") != NOTHING)
                 pieces = staged(_summarised(longer), "pieces")
@@ -209,9 +221,8 @@ def split_shared_ids(
         totals = tracks.groupBy("mmsi").agg(
             F.count_if(F.col("piece") == F.col("track")).cast("int").alias("n_transmitters")
         )
-        members = members.withColumnRenamed("origin", "weekly_origin")
         members = members.join(_numbered(tracks), "piece").drop("piece")
-        origins = F.array(*[name for name in members.columns if name.endswith("origin")])
+        origins = F.array(*[name for name in members.columns if name.startswith("origin")])
         placed = fixes.join(members.withColumnRenamed("tracklet", "piece"), "piece", "left")
         result = placed.join(totals, "mmsi").select(
             "mmsi",

@@ -40,6 +40,10 @@ def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]:
 
     The folder is listed and the names are matched, since Hadoop's own globbing fails on a colon.
     """
+    subfolders, _, pattern = pattern.rpartition("/")
+    if subfolders:
+        parents = [entry for entry in find(spark, folder, subfolders) if not entry.is_file]
+        return [entry for parent in parents for entry in find(spark, parent.path, pattern)]
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
@@ -127,6 +131,7 @@ class OwnFolder:
     def remove(self) -> None:
         """Remove the folder and its contents now."""
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         """Remove the folder and its contents when the application ends."""

@@ -109,6 +109,14 @@ def test_a_folder_without_matching_files_is_an_error(spark, inbox, table):
         ingest_folder(spark, str(inbox), str(table))
 
 
+def test_a_pattern_can_reach_into_subfolders(spark, inbox, table):
+    for day in (1, 2):
+        (inbox / f"week {day}").mkdir()
+        deliver(inbox / f"week {day}", day, 7)
+    ingest_folder(spark, str(inbox), str(table), "week*/*.csv")
+    assert stored(spark, table) == [(1, 7), (2, 7)]
+
+
 def test_a_bad_header_is_reported_and_nothing_of_the_file_is_written(spark, inbox, table, caplog):
     (inbox / "aisdk-2021-12-01.csv").write_text(SAMPLE.replace("MMSI", "Id").replace("SOG", "Kn"))
     (inbox / "aisdk-2021-12-02.csv").write_text(SAMPLE.replace("Extra (unused)", "ship-type"))

@@ -181,8 +181,9 @@ def test_a_crowd_under_one_id_is_untangled_in_bounded_tasks(spark, monkeypatch):
     assert len(whole) >= 0.97 * len(starts)
 
 
-def test_a_vessel_with_more_pieces_than_fit_a_task_keeps_one_transmitter(spark):
-    pings = [ping(1, 7200 * step, 55 + abs(step % 20 - 10) / 10) for step in range(1000)]
+@pytest.mark.parametrize("pause", [900, 7200])
+def test_a_vessel_with_more_pieces_than_fit_a_task_keeps_one_transmitter(spark, pause):
+    pings = [ping(1, pause * step, 55 + abs(step % 20 - 10) / 10) for step in range(1000)]
     found = split_shared_ids(ping_table(spark, pings), task_rows=100)
     assert found.groupBy("transmitter", "n_transmitters").count().collect() == [(1, 1, 1000)]
 
