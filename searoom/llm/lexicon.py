@@ -98,7 +98,7 @@ def _choose_stems(hits: pa.Table, toxic_share: float, least_evidence: float) ->
 def learn_lexicon(examples: DataFrame) -> Lexicon:
     """Find the stems that set toxic texts apart, in a bounded table of ``example, toxic, text``.
 
-    Spark counts all stems. Only the hits of the ``MAX_CANDIDATES`` likeliest reach the driver.
+    Spark counts all stems. Only the hits of the ``MAX_CANDIDATES`` likeliest are collected.
     """
 
     def distinct_words(texts: pa.Array) -> dict[str, list]:

@@ -30,6 +30,7 @@ MIN_WINDOW = 32
 # A tile holds at most this many candidates and queries; the latter are scored a few at a time.
 TILE_CANDIDATES, TILE_QUERIES, QUERIES_PER_PRODUCT = 4096, 16_384, 256
 VECTORS_PER_SLICE = 2000
+ROUNDING = 1e-14
 
 
 @dataclass(frozen=True)
@@ -51,13 +52,16 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 def _best(queries: np.ndarray, scores: np.ndarray, units: np.ndarray, count: int) -> tuple:
-    """Rows, columns and cosines of each query's ``count`` highest finite scores, with all ties.
+    """Rows, columns and cosines of each query's ``count`` highest finite scores.
 
-    Cosines are summed anew, since the rounding in a matrix product depends on its shape.
+    Of equal scores the first columns win. Cosines are summed anew, since the rounding in a matrix
+    product depends on its shape.
     """
     place = max(scores.shape[1] - count, 0)
     least = np.partition(scores, place, axis=1)[:, place, None]
-    rows, columns = np.nonzero((scores >= least - 1e-12) & np.isfinite(scores))
+    is_better = scores > least + ROUNDING
+    is_tied = (scores > least - ROUNDING) & ~is_better
+    rows, columns = np.nonzero(is_better | is_tied & (is_tied.cumsum(axis=1) <= count))
     return rows, columns, (queries[rows] * units[columns]).sum(axis=1)
 
 
@@ -131,7 +135,8 @@ def _calibrate_window(index: DataFrame, queries: DataFrame, search: Search) -> i
             found = [rows, part["point"][columns], cosines, gaps]
             yield pa.record_batch(found, ["query", "point", "score", "gap"])
 
-    found = index.mapInArrow(nearest, "query long, point long, score double, gap long")
+    in_order = index.sortWithinPartitions("point")
+    found = in_order.mapInArrow(nearest, "query long, point long, score double, gap long")
     gaps = _top(found, "query", "point", search.neighbours).toArrow()["gap"].to_numpy()
     window = max(MIN_WINDOW, search.neighbours)
     if len(gaps):
@@ -176,7 +181,7 @@ def _search_windows(
     found = map_sorted_groups(
         candidates.union(in_tiles(queries, window, position % lanes, True)),
         ["curve", "stretch", "lane"],
-        [],
+        ["point"],
         partial(_search_tile, window=window, count=count),
         "query long, point long, score double",
     )

@@ -25,6 +25,8 @@ from searoom.sources import files
 from searoom.sources.scratch import scratch_scope, staged
 
 RECORD_START, BLANK_LINE = b"WARC/1.", b"\r\n\r\n"
+# Some servers end their lines without the carriage return.
+HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URL = "about:blank"
 URL_PARTS = re.compile(r"(?:[^:/?#]+://(?P<host>[^/?#]*))?/?(?P<path>[^#]*)")
@@ -184,7 +186,7 @@ def _parse(headers: list[tuple[str, str]], block: bytes, payloads: bool) -> dict
     content_type = header("content-type", "")
     http_head, payload = None, block
     if content_type.startswith("application/http"):
-        head, _, payload = block.partition(BLANK_LINE)
+        head, payload, *_ = *HTTP_HEAD_END.split(block, maxsplit=1), b""
         http_head = head.decode(errors="replace")
     has_fields = content_type.startswith("application/warc-fields")
     return {
