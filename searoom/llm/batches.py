@@ -1,21 +1,32 @@
 """Running NumPy and Arrow code on the texts of a table, a bounded amount at a time."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 1 << 20
+from searoom.session import overridden
+
+BATCH_BYTES, SLICE_BYTES = 4 << 20, 1 << 20
 # What a row counts for besides its text, which bounds the number of short rows in a slice.
 ROW_BYTES = 256
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have the jobs of a block hand texts to Python in small batches.
+
+    Several copies of each batch lie outside the executor's heap, where Spark does not count them.
+    """
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes, prepend=-1))

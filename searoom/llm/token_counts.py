@@ -15,15 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from searoom.llm.batches import map_texts, split_words
+from searoom.llm.batches import BATCH_BYTES, map_texts, split_words
 from searoom.llm.rows import id_and_text, row_key
 
 # A piece that begins a word is written with a space before it; any other piece continues a word.
 WORD_START = b" "
 ROOT, NOWHERE = 0, -1
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# Each distinct word of a slice is counted once, so large slices save work.
-SLICE_BYTES = 8 << 20
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:
@@ -122,4 +120,5 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes]) -> DataFrame:
         }
 
     schema = "n_words long, n_tokens long, n_unknown long"
-    return map_texts(id_and_text(docs, *row_key()), counts, schema, SLICE_BYTES)
+    # Each distinct word of a slice is counted once, so large slices save work.
+    return map_texts(id_and_text(docs, *row_key()), counts, schema, BATCH_BYTES)
