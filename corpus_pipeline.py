@@ -8,6 +8,7 @@ rows; an empty table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searoom.llm.batches import small_batches
 from searoom.llm.host_quality import drop_poor_documents
 from searoom.llm.mixing import mix_documents, weights_in_turn
 from searoom.llm.near_duplicates import drop_near_duplicates
@@ -25,7 +26,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group whose five-word shingles are at least 80% alike."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Assign every sequence of word pieces, of every copy of a document, to a batch."""
-    return form_batches(count_tokens(docs, read_vocabulary()))
+    with small_batches(spark):
+        return form_batches(count_tokens(docs, read_vocabulary()))
 
 
 STAGES = [
