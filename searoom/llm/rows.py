@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # Rows agree in these two columns, which are never null, if they have the same id and text.
 ROW_KEY = ("row_id", "row_hash")
 
-# A seeded order is summed up in this many ranges of its 64-bit draws, by their leading bits.
-RANGE_BITS = 14
+# A seeded order is summed up in ranges of its 64-bit draws, and those in ranges again. Each level
+# drops this many of the trailing bits, which leaves 16,384 ranges and then 128.
+RANGE_SHIFTS = (50, 7)
 COPIES_PER_TASK = 100_000
 
 
@@ -33,27 +34,31 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), F.struct("*").alias("row"))
 
 
-def with_offsets(rows: DataFrame, group: str, weight: Column, seed: int) -> DataFrame:
-    """Lay the rows of each group end to end in a seeded order, and add each one's ``offset``.
+def _laid_out(rows: DataFrame, group: str, order: list[str], shifts: Sequence[int]) -> DataFrame:
+    """Add ``offset``, the total ``extent`` of the group's rows with a lower ``draw``."""
 
-    Rows must be distinct, and are read twice. A group is sorted in thousands of separate ranges,
-    and only their totals meet in one task, so that it may hold any share of the rows.
-    """
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), *rows.columns)).withColumns(
-        {"range": F.shiftright("draw", 64 - RANGE_BITS), "extent": weight}
-    )
-
-    def total_before(keys: Sequence[str], order: Sequence[str]) -> Column:
+    def total_before(*keys: str) -> Column:
         so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum("extent").over(so_far) - F.col("extent")
 
-    starts = (
-        drawn.groupBy(group, "range")
-        .agg(F.sum("extent").alias("extent"))
-        .select(group, "range", total_before([group], ["range"]).alias("range_start"))
-    )
-    offset = F.col("range_start") + total_before([group, "range"], ["draw", *rows.columns])
-    return drawn.join(starts, [group, "range"]).select(*rows.columns, offset.alias("offset"))
+    if not shifts:
+        return rows.withColumn("offset", total_before(group))
+    ranged = rows.withColumn("range", F.shiftright("draw", shifts[0]))
+    totals = ranged.groupBy(group, "range").sum("extent").toDF(group, "draw", "extent")
+    starts = _laid_out(totals, group, ["draw"], shifts[1:]).select(group, "draw", "offset")
+    placed = ranged.join(starts.toDF(group, "range", "range_start"), [group, "range"])
+    return placed.withColumn("offset", F.col("range_start") + total_before(group, "range"))
+
+
+def with_offsets(rows: DataFrame, group: str, weight: Column, seed: int) -> DataFrame:
+    """Lay the rows of each group end to end in a seeded order, and add each one's ``offset``.
+
+    Rows must be distinct, and are read several times. A group is sorted in thousands of separate
+    ranges, and only a few totals meet in one task, so that it may hold any share of the rows.
+    """
+    drawn = rows.withColumns({"draw": F.xxhash64(F.lit(seed), *rows.columns), "extent": weight})
+    placed = _laid_out(drawn, group, ["draw", *rows.columns], RANGE_SHIFTS)
+    return placed.select(*rows.columns, "offset")
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:
