@@ -23,8 +23,8 @@ from searoom.operators.joins import broadcast_if_small
 from searoom.operators.kernels import Columns
 from searoom.sources.scratch import scratch_scope, staged
 
-SKETCHES_PER_BLOCK = 1024
-TEXT_BYTES_PER_BLOCK = 1 << 20
+SKETCHES_PER_BLOCK = 256
+TEXTS_PER_BLOCK, TEXT_BYTES_PER_BLOCK = 128, 1 << 20
 
 
 def _by_sketch(tile: Columns, likeness: Likeness) -> Comparison:
@@ -74,7 +74,8 @@ def _contents(texts: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFra
     wanted = staged(wanted.select("node", *ROW_KEY, "sketch"), "wanted")
     found = texts.join(broadcast_if_small(wanted.drop("sketch")), list(ROW_KEY))
     once = found.groupBy("node").agg(F.first("text").alias("text"))
-    weight = F.least(F.octet_length("text"), F.lit(TEXT_BYTES_PER_BLOCK)).alias("weight")
+    size = F.greatest(F.octet_length("text"), F.lit(TEXT_BYTES_PER_BLOCK // TEXTS_PER_BLOCK))
+    weight = F.least(size, F.lit(TEXT_BYTES_PER_BLOCK)).alias("weight")
     return once.join(wanted, "node").select("node", "sketch", "text", weight)
 
 
