@@ -1,8 +1,8 @@
 """Classes of near copies: MinHash bands propose, odd sketches verify, full shingle sets confirm.
 
 1. Documents with equal shingle sets become one node.
-2. Each node is compared with a leader from its band buckets, and with that leader's other
-   followers. This is linear work, and joins nearly all near copies however many there are.
+2. Each node is compared with a leader, the most central node of its band buckets, and with that
+   one's other followers. This is linear work, and joins nearly all near copies however many.
 3. Buckets that still hold several classes are searched exhaustively by sketch, and what the
    sketches cannot rule out is confirmed. No bucket is capped or skipped.
 """
@@ -64,8 +64,8 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    return banded.join(buckets.where(F.col("n") > 1).hint("shuffle_hash"), "bucket").drop("n")
+    sizes = banded.groupBy("bucket").count().where(F.col("count") > 1)
+    return banded.join(sizes.hint("shuffle_hash"), "bucket")
 
 
 def _contents(texts: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -80,18 +80,25 @@ def _contents(texts: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFra
 
 
 def _followers(buckets: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
-    """Groups of a leader and the nodes for which it is the first with a close sketch."""
+    """Groups of a leader and the nodes for which it is the most central with a close sketch.
+
+    The original of many edited copies is in all of their large buckets, and so leads them.
+    """
+    standing = F.struct(F.sum("count"), "node").alias("standing")
+    ranked = buckets.join(buckets.groupBy("node").agg(standing), "node")
+    leaders = ranked.groupBy("bucket").agg(F.max("standing").alias("standing"))
     sketches = contents.select("node", "sketch")
     differing = F.zip_with("sketch", "leading", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     chosen = (
-        buckets.where(F.col("node") != F.col("leader"))
-        .select("node", "leader")
+        buckets.join(leaders, "bucket")
+        .select("node", "standing", F.col("standing.node").alias("leader"))
+        .where(F.col("node") != F.col("leader"))
         .distinct()
         .join(sketches.toDF("leader", "leading"), "leader")
         .join(sketches, "node")
         .where(F.aggregate(differing, F.lit(0), lambda a, b: a + b) <= likeness.max_odd_bits)
         .groupBy("node")
-        .agg(F.min("leader").alias("group"))
+        .agg(F.max_by("leader", "standing").alias("group"))
     )
     both = F.posexplode(F.array("group", "node")).alias("part", "node")
     return chosen.select("group", both).distinct().withColumn("component", F.col("node"))
@@ -106,8 +113,9 @@ def _confirm(members: DataFrame, contents: DataFrame, likeness: Likeness) -> Dat
 def _thin_out_crowds(members: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
     """Remove from crowded buckets the nodes that provably have no link left to find there.
 
-    Crowds gather around a passage that many different texts quote. A text can only be linked with
-    another class if enough of its shingles occur in other classes at all, which a count shows.
+    Crowds gather around a passage that many different texts quote. With another class, a text can
+    share only the shingles that occur in several classes, while each side's other shingles add to
+    the union. Counting the former bounds its similarity to the whole bucket.
     """
     crowded = group_weights(members).where(F.col("other_weight") > SKETCHES_PER_BLOCK)
     crowded = staged(crowded.select("group"), "crowded")
@@ -125,8 +133,10 @@ def _thin_out_crowds(members: DataFrame, contents: DataFrame, likeness: Likeness
     is_common = (F.min("component") < F.max("component")).alias("is_common")
     common = shingles.groupBy("shingle").agg(is_common).where("is_common")
     shared = shingles.join(common, "shingle", "left_semi").groupBy("node", "size").count()
-    hopeful = shared.where(100 * F.col("count") >= likeness.min_percent * F.col("size"))
-    thinned = crowd.join(hopeful, "node", "left_semi")
+    counted = staged(crowd.join(shared, "node"), "crowd")
+    least_added = counted.groupBy("group").agg(F.min(F.col("size") - F.col("count")).alias("added"))
+    has_hope = 100 * F.col("count") >= likeness.min_percent * (F.col("size") + F.col("added"))
+    thinned = counted.join(least_added, "group").where(has_hope).select(members.columns)
     return staged(members.join(crowded, "group", "left_anti").unionByName(thinned), "members")
 
 

@@ -62,6 +62,23 @@ def test_crowds_near_the_threshold_equal_brute_force_in_small_tiles(spark, monke
     assert tally(found, *RESULT) == brute_force(rows, 4)
 
 
+@pytest.mark.parametrize("has_original", [True, False])
+def test_edited_copies_that_are_unlike_each_other_are_not_paired(spark, monkeypatch, has_original):
+    confirm, largest_groups = near_duplicates._confirm, []
+
+    def count_and_confirm(members, *arguments):
+        largest_groups.append(max(tally(members, "group").values(), default=0))
+        return confirm(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", count_and_confirm)
+    monkeypatch.setattr(near_duplicates, "SKETCHES_PER_BLOCK", 5)
+    texts = [f"{prose(0, 104)} {prose(seed, 15)}" for seed in range(1, 900)]
+    texts += [prose(0, 104)] * has_original
+    found = near_duplicate_classes(frame(spark, numbered(texts)))
+    assert found.where("kept").count() == (1 if has_original else len(texts))
+    assert largest_groups[-1] < 50
+
+
 def test_a_flood_is_compared_in_bounded_tiles_and_gives_no_pairs(spark):
     flood = "if(id < 3, id, 3)"
     members = spark.range(5000).selectExpr(
