@@ -14,7 +14,7 @@ from searoom.llm.mixing import mix_documents, weights_in_turn
 from searoom.llm.near_duplicates import drop_near_duplicates
 from searoom.llm.packing import form_batches
 from searoom.llm.queries import SOURCE_WEIGHTS, load
-from searoom.llm.secret_scan import redact_secrets
+from searoom.llm.secret_scan import MASK, redact_secrets
 from searoom.llm.token_counts import count_tokens, read_vocabulary
 from searoom.sources.scratch import release, scratch_scope
 
@@ -31,8 +31,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` counted anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every document, with its secrets masked. A masked text is counted anew."""
+    n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
+    return redact_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
