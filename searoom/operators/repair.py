@@ -21,7 +21,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searoom.functions.geo_numpy import FIX_COLUMNS, SECOND, reaches
+from searoom.functions.clock import SECONDS_PER_HOUR
+from searoom.functions.geo_numpy import FIX_COLUMNS, reaches
 from searoom.operators.cleaning import drop_service_craft, drop_stationary_pings, moving_slices
 from searoom.operators.kernels import Columns, map_sorted_groups, matrix, take
 from searoom.operators.ranking import with_parts
@@ -46,8 +47,10 @@ LINK_SCHEMA = "mmsi bigint, chunk bigint, row_no bigint, exit_row bigint"
 # The entry of a track's first chunk: so long ago that it reaches any fix.
 START = {"second": -(2**52), "latitude": 0.0, "longitude": 0.0, "row_no": -1}
 
-# Fixes tested at once in the search for the next one to keep. This doubles after each failure.
+# Fixes tested at once in the search for the next one to keep. This grows after each failure.
 LOOKAHEAD = 16
+# A little less than a degree of latitude.
+MIN_NM_PER_DEGREE = 60
 
 
 class _Chunk:
@@ -62,14 +65,21 @@ class _Chunk:
         leads_on = reaches(self._fixes[:-1], self._fixes[1:], max_knots)
         self._breaks = np.flatnonzero(~np.append(leads_on, False))
 
+    def _level_with(self, fix: int, start: int, stop: int) -> np.ndarray:
+        """The fixes of a range that are not out of a fix's reach by their latitude alone."""
+        latitudes, seconds = self.rows["latitude"], self.rows["second"]
+        degrees_per_second = self._max_knots / SECONDS_PER_HOUR / MIN_NM_PER_DEGREE
+        reach = np.abs(seconds[start:stop] - seconds[fix]) * degrees_per_second
+        return start + np.flatnonzero(np.abs(latitudes[start:stop] - latitudes[fix]) <= reach)
+
     def _first_reached(self, origin: int) -> int | None:
         start, lookahead = max(origin + 1, self.n_entries), LOOKAHEAD
         while start < len(self._fixes):
-            ahead = self._fixes[start : start + lookahead]
-            reached = reaches(self._fixes[origin], ahead, self._max_knots)
+            ahead = self._level_with(origin, start, start + lookahead)
+            reached = reaches(self._fixes[origin], self._fixes[ahead], self._max_knots)
             if reached.any():
-                return start + reached.argmax()
-            start, lookahead = start + lookahead, lookahead * 2
+                return ahead[reached.argmax()]
+            start, lookahead = start + lookahead, lookahead * 8
         return None
 
     def kept_runs(self, entry: int | None) -> Iterator[tuple[int, int]]:
@@ -80,16 +90,15 @@ class _Chunk:
             yield first, last
             first = self._first_reached(last)
 
-    def dead_ends(self) -> list[int]:
+    def dead_ends(self) -> np.ndarray:
         """The fixes that reach no later one. Whatever reaches any fix also reaches a dead end."""
-        fixes, found, undecided = self._fixes, [], np.arange(len(self._fixes))
-        while len(undecided):
-            is_latest = fixes[undecided, SECOND] == fixes[undecided[-1], SECOND]
-            latest, undecided = undecided[is_latest], undecided[~is_latest]
-            found.extend(latest)
-            for end in latest:
-                undecided = undecided[~reaches(fixes[undecided], fixes[end], self._max_knots)]
-        return found
+        fixes, leads_on = self._fixes, np.zeros(len(self._fixes), bool)
+        for end in self._breaks[::-1]:
+            if not leads_on[end]:
+                earlier = self._level_with(end, 0, end)
+                earlier = earlier[~leads_on[earlier]]
+                leads_on[earlier] = reaches(fixes[earlier], fixes[end], self._max_knots)
+        return self._breaks[~leads_on[self._breaks]]
 
 
 def _dead_ends(chunk: _Chunk) -> Columns:
