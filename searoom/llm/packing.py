@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.llm.rows import ROW_KEY, expand_copies, with_offsets
+from searoom.llm.rows import expand_copies, row_key, with_offsets
 from searoom.sources.scratch import staged
 from searoom.sources.stored import small_table
 
@@ -65,21 +65,21 @@ def _bucket_of_each_length(histogram: Mapping[int, int], shape: BatchShape) -> l
 def _sequences(counted: DataFrame, max_length: int) -> DataFrame:
     """Cut documents into sequences. Repeated documents travel as one row with a ``count``."""
     tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
-    documents = counted.groupBy("doc_id", *ROW_KEY, tokens.alias("n_tokens")).count()
+    documents = counted.groupBy("doc_id", *row_key("n_tokens"), tokens.alias("n_tokens")).count()
     starts = F.sequence(F.lit(0), F.greatest(F.col("n_tokens") - 1, F.lit(0)), F.lit(max_length))
     length = F.least(F.col("n_tokens") - F.col("token_start"), F.lit(max_length))
     return documents.withColumn("token_start", F.explode(starts)).withColumn("length", length)
 
 
 def form_batches(counted: DataFrame, shape: BatchShape = BatchShape(), seed: int = 0) -> DataFrame:
-    """Give every sequence of the result of ``count_tokens`` a ``batch_id`` and a ``slot`` in it.
+    """Give every sequence of a table of ``doc_id, n_tokens`` a ``batch_id`` and a ``slot``.
 
     A sequence is ``length`` tokens of a document from ``token_start``, padded to the bound of its
     bucket. Batches are filled in a seeded order, and only the last of a bucket can be short.
 
-    A long document is cut into several sequences and loses no token. One without tokens (a null or
-    empty text) has one row of length 0 and no batch. Repeated rows are all packed and told apart
-    by ``copy``. Ids may be null, other columns are ignored, and no input gives no rows.
+    A long document is cut into several sequences and loses no token. One with a count of 0 or
+    null has one row of length 0 and no batch. Repeated rows are all packed and told apart by
+    ``copy``. Ids may be null, other columns are ignored, and no input gives no rows.
     """
     sequences = staged(_sequences(counted, shape.max_length), "sequences")
     lengths = sequences.where(F.col("length") > 0).groupBy("length").agg(F.sum("count"))

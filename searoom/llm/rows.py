@@ -14,18 +14,21 @@ RANGE_SHIFTS = (50, 7)
 COPIES_PER_TASK = 100_000
 
 
-def row_key() -> list[Column]:
-    """The ``ROW_KEY`` columns of a table with ``doc_id`` and ``text``."""
+def row_key(content: str = "text") -> list[Column]:
+    """The ``ROW_KEY`` columns of a table with ``doc_id`` and a text, or other ``content``."""
     doc_id = F.col("doc_id").cast("long")
     return [
         F.coalesce(doc_id, F.lit(0)).alias("row_id"),
-        F.xxhash64(doc_id, F.col("text").cast("string")).alias("row_hash"),
+        F.xxhash64(doc_id, F.col(content).cast("string")).alias("row_hash"),
     ]
 
 
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """Only ``doc_id``, ``text`` (null as empty) and ``more``, so that no other name can clash."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """Only ``doc_id``, ``text`` (null as empty) and ``more``, so that no other name can clash.
+
+    Bytes that are not UTF-8 are read as replacement characters.
+    """
+    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from searoom.llm.batches import BATCH_BYTES, map_texts, split_words
-from searoom.llm.rows import id_and_text, row_key
+from searoom.llm.rows import id_and_text
 
 # A piece that begins a word is written with a space before it; any other piece continues a word.
 WORD_START = b" "
@@ -121,4 +121,4 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes]) -> DataFrame:
 
     schema = "n_words long, n_tokens long, n_unknown long"
     # Each distinct word of a slice is counted once, so large slices save work.
-    return map_texts(id_and_text(docs, *row_key()), counts, schema, BATCH_BYTES)
+    return map_texts(id_and_text(docs), counts, schema, BATCH_BYTES)

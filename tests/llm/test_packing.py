@@ -8,7 +8,15 @@ from hypothesis import strategies as st
 from searoom.llm import queries
 from searoom.llm.packing import BatchShape, form_batches, optimal_boundaries
 from searoom.llm.token_counts import count_tokens
-from tests.llm.corpus import ODD_ROWS, document, frame, odd_frame, words_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    document,
+    frame,
+    odd_frame,
+    tally,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def padded_tokens(histogram: dict[int, int], bounds) -> int:
@@ -83,6 +91,13 @@ def test_odd_rows_and_empty_table(spark):
     assert form_batches(count_tokens(frame(spark, []), [])).isEmpty()
 
 
+def test_any_table_of_counts_can_be_packed(spark):
+    counts = spark.createDataFrame([(1, 5), (2, None)], "doc_id long, tokens int")
+    table = with_clashing_columns(counts).withColumn("n_tokens", counts.tokens)
+    packed = tally(form_batches(table), "doc_id", "length", "batch_id")
+    assert packed == {(1, 5, 0): 1, (2, 0, None): 1}
+
+
 def test_a_budget_below_the_longest_sequence_is_refused():
     with pytest.raises(ValueError):
         BatchShape(max_length=100, token_budget=99)

@@ -23,6 +23,12 @@ def test_running_totals_of_arrays_of_many_lengths(spark):
         assert totals == list(accumulate(items))
 
 
+def test_bytes_that_are_not_text_become_replacement_characters(spark):
+    # Corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert rows.id_and_text(docs).toArrow()["text"].to_pylist() == ["a\ufffdb"]
+
+
 def test_offsets_lay_each_group_end_to_end_in_a_seeded_order(spark):
     table = spark.range(3000).select("id", (F.col("id") % 10 > 0).alias("hot"))
 
