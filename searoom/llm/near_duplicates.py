@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.llm.batches import map_texts
+from searoom.llm.batches import map_texts, small_batches
 from searoom.llm.odd_sketch import SKETCH_SCHEMA, Likeness, odd_bits, shingle_sets, sketch_texts
 from searoom.llm.rows import ROW_KEY, id_and_text, row_key, wrapped
 from searoom.llm.tiled_links import Comparison, group_weights, link_members
@@ -172,7 +172,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     class has no other. Other columns are ignored.
     """
     texts = id_and_text(docs, *row_key())
-    with scratch_scope() as keep:
+    with scratch_scope() as keep, small_batches(docs.sparkSession):
         sketched = map_texts(texts, partial(sketch_texts, likeness=likeness), SKETCH_SCHEMA)
         sketched = staged(sketched, "sketches")
         nodes = staged(_distinct_sets(sketched), "nodes")
