@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from searoom.functions.geo import distance_nm, is_on_globe, point
 from searoom.functions.geo_numpy import distances_nm
-from searoom.learning import kinds, lanes, movement
+from searoom.learning import classifiers, kinds, lanes, movement
 from searoom.learning.scoring import score_held_out
 from searoom.operators.proximity import find_candidates, minute_snapshots
 from searoom.plans import learning, stages, stages_sql
+from searoom.sources.tables import load
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import DAY, MIDNIGHT, column, ping, ping_table, rows
 
@@ -61,6 +62,18 @@ def test_classifier_scores_odd_rows_too(spark, odd_dir, query):
     checked_scores(spark, query, odd_dir)
 
 
+def test_copies_of_pings_change_no_collision_score_and_none_are_needed(spark, sample_dir):
+    reports, pings = load(spark, sample_dir, "incident_reports"), load(spark, sample_dir, "pings")
+
+    def scores(heard) -> dict[int, float]:
+        scored = classifiers.score_collisions(reports, heard, MIDNIGHT)
+        return dict(scored.select("incident_id", "score").collect())
+
+    plain = scores(pings)
+    assert scores(pings.union(pings.where("sog < 2"))) == pytest.approx(plain)
+    assert scores(pings.limit(0)).keys() == plain.keys()
+
+
 def test_scores_depend_neither_on_held_out_labels_nor_on_row_order(spark):
     number = F.col("id")
     examples = spark.range(300).withColumns({"size": F.hash(number) % 50 + 50, "age": number % 7})

@@ -139,6 +139,8 @@ def test_a_late_ping_is_counted_but_does_not_move_the_vessel(spark, tmp_path):
     stream.after(*[ping(mmsi, 0, 1.0) for mmsi in range(1, 40)])
     final = stream.after(ping(1, -DAY, 2.0, delay=2 * DAY), ping(2, DAY, 2.0), close=True)
     assert final == [(1, 1.0, 2), (2, 2.0, 2), *others]
+    written = spark.read.parquet(stream.target.table_dir).groupBy("version").count()
+    assert dict(written.collect()) == {0: 39, 1: 2}
 
 
 def test_a_ping_counts_in_four_traffic_windows(spark, tmp_path):
