@@ -90,7 +90,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
 def _masked(text: Column, spans: Column, mask: str) -> Column:
     """With starts and ends sorted apart, text is clear from an end to the start that follows it."""
     starts = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
-    stops = F.concat(spans["start"], F.array(F.length(text)))
+    stops = F.concat(spans["start"], F.array(F.octet_length(text)))
     clear = F.filter(
         F.arrays_zip(starts.alias("start"), stops.alias("stop")),
         lambda gap, i: (gap["start"] < gap["stop"]) | (i == 0) | (i == F.size(spans)),
