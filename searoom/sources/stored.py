@@ -75,14 +75,17 @@ def replace_partitions(
     overwrite_partitions(balanced, path, partition)
 
 
+def _stored_partitions(spark: SparkSession, path: str, partition: str, values: Collection) -> dict:
+    """The folder of each of these partitions that the table has."""
+    wanted = {f"{partition}={value}": value for value in values}
+    folders = files.find(spark, path, f"{partition}=*") if wanted else []
+    return {wanted[name]: one.path for one in folders if (name := unquote(one.name)) in wanted}
+
+
 def empty_partitions(like: DataFrame, path: str, partition: str, values: Collection) -> None:
     """Rewrite partitions with no rows, which ``replace_partitions`` cannot express."""
-    if not values:
-        return
-    names = {f"{partition}={value}" for value in values}
-    for folder in files.find(like.sparkSession, path, f"{partition}=*"):
-        if unquote(folder.name) in names:
-            like.drop(partition).limit(0).write.mode("overwrite").parquet(folder.path)
+    for folder in _stored_partitions(like.sparkSession, path, partition, values).values():
+        like.drop(partition).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def merge_into(
@@ -93,13 +96,14 @@ def merge_into(
 ) -> None:
     """Rewrite the partitions that ``incoming`` falls in as ``merge(stored, incoming)``.
 
-    No other partition is read or written, and the table is created if it is missing. A crash in
-    the middle of swapping partitions must not cost stored rows, so the merged rows first go to a
-    hidden draft, from which the next merge completes the swap.
+    No other partition is read or written, and the table is created if it is missing. A new
+    partition is written once. A crash in the middle of swapping the others must not cost stored
+    rows, so those first go to a hidden draft, from which the next merge completes the swap.
     """
     spark, schema = incoming.sparkSession, incoming.schema
+    nothing = small_table(spark, [], schema)
     if not files.exists(spark, path):
-        replace_partitions(merge(small_table(spark, [], schema), incoming), path, partition)
+        replace_partitions(merge(nothing, incoming), path, partition)
         return
 
     for earlier in files.find(spark, f"{path}/{DRAFTS}"):
@@ -108,8 +112,15 @@ def merge_into(
             replace_partitions(read_table(spark, earlier.path, schema), path, partition)
             files.make_folder(spark, f"{earlier.path}/{RECOVERED}")
 
-    is_touched = F.col(partition).isin(partition_values(incoming, partition))
-    merged = merge(read_table(spark, path, schema).where(is_touched), incoming)
+    touched = partition_values(incoming, partition)
+    known = list(_stored_partitions(spark, path, partition, touched))
+    is_known = F.col(partition).isin(known)
+    if len(known) < len(touched):
+        replace_partitions(merge(nothing, incoming.where(~is_known)), path, partition)
+    if not known:
+        return
+
+    merged = merge(read_table(spark, path, schema).where(is_known), incoming.where(is_known))
     draft = files.OwnFolder(spark, f"{path}/{DRAFTS}/{uuid.uuid4().hex}")
     merged.write.mode("append").parquet(draft.path)
     marker = files.OwnFolder(spark, f"{draft.path}/{SWAPPING}")
