@@ -25,6 +25,8 @@ from searoom.sources.scratch import scratch_scope, staged
 
 SKETCHES_PER_BLOCK = 256
 TEXTS_PER_BLOCK, TEXT_BYTES_PER_BLOCK = 128, 1 << 20
+# Up to this many members are compared sooner than their shingles could be counted.
+MIN_CROWD = 1024
 
 
 def _by_sketch(tile: Columns, likeness: Likeness) -> Comparison:
@@ -111,13 +113,13 @@ def _confirm(members: DataFrame, contents: DataFrame, likeness: Likeness) -> Dat
 
 
 def _thin_out_crowds(members: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
-    """Remove from crowded buckets the nodes that provably have no link left to find there.
+    """Remove from crowded groups the nodes that provably have no link left to find there.
 
     Crowds gather around a passage that many different texts quote. With another class, a text can
     share only the shingles that occur in several classes, while each side's other shingles add to
-    the union. Counting the former bounds its similarity to the whole bucket.
+    the union. Counting the former bounds its similarity to the whole group.
     """
-    crowded = group_weights(members).where(F.col("other_weight") > SKETCHES_PER_BLOCK)
+    crowded = group_weights(members).where(F.col("other_weight") > MIN_CROWD)
     crowded = staged(crowded.select("group"), "crowded")
     if crowded.isEmpty():
         return members
@@ -146,19 +148,17 @@ def _doubtful(
     """Groups that hold every two nodes of one bucket with close sketches but different classes."""
     classes = staged(connected_components(links), "classes")
 
-    def classified(nodes: DataFrame) -> DataFrame:
+    def hopeful(nodes: DataFrame) -> DataFrame:
         component = F.coalesce("component", "node")
-        return nodes.join(classes, "node", "left").select(
-            "group", "node", component.alias("component"), component.alias("part")
-        )
+        roles = {"component": component, "part": component, "weight": F.lit(1)}
+        members = nodes.select("group", "node").join(classes, "node", "left").withColumns(roles)
+        return _thin_out_crowds(staged(members, "members"), contents, likeness)
 
-    members = classified(buckets.withColumnRenamed("bucket", "group"))
-    members = staged(members.withColumn("weight", F.lit(1)), "members")
-    members = _thin_out_crowds(members, contents, likeness)
+    members = hopeful(buckets.withColumnRenamed("bucket", "group"))
     comparison = partial(_by_sketch, likeness=likeness)
     close = link_members(members, contents.select("node", "sketch"), comparison, SKETCHES_PER_BLOCK)
     groups = connected_components(staged(close.distinct(), "close"))
-    return classified(groups.withColumnRenamed("component", "group"))
+    return hopeful(groups.withColumnRenamed("component", "group")).drop("weight")
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

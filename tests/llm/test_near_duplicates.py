@@ -51,6 +51,7 @@ def test_the_threshold_is_exact_and_links_chain(spark):
 
 def test_crowds_near_the_threshold_equal_brute_force_in_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SKETCHES_PER_BLOCK", 20)
+    monkeypatch.setattr(near_duplicates, "MIN_CROWD", 20)
     monkeypatch.setattr(near_duplicates, "TEXT_BYTES_PER_BLOCK", 20_000)
     passage = prose(1, 100)
     texts = [edited(prose(0, 120), 2 + seed % 2, seed) for seed in range(120)]
@@ -71,7 +72,7 @@ def test_edited_copies_that_are_unlike_each_other_are_not_paired(spark, monkeypa
         return confirm(members, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_confirm", count_and_confirm)
-    monkeypatch.setattr(near_duplicates, "SKETCHES_PER_BLOCK", 5)
+    monkeypatch.setattr(near_duplicates, "MIN_CROWD", 5)
     texts = [f"{prose(0, 104)} {prose(seed, 15)}" for seed in range(1, 900)]
     texts += [prose(0, 104)] * has_original
     found = near_duplicate_classes(frame(spark, numbered(texts)))
