@@ -3,7 +3,7 @@
 Vectors that are close in space tend to be close on at least one curve. Spark sorts all vectors
 along each curve, a query is compared with those in a window around its own position, and the finds
 of all curves are merged by their exact cosine. How wide a window must be depends on the data, so it
-is set from the true neighbours of a few queries.
+is set from the true neighbours of a small sample of the vectors.
 """
 
 import logging
@@ -41,7 +41,7 @@ class Search:
     curves: int = 32
     target_recall: float = 0.97
     fitting_vectors: int = 2048
-    calibration_queries: int = 256
+    calibration_vectors: int = 256
     seed: int = 0
 
 
@@ -121,9 +121,9 @@ def _with_positions(points: DataFrame, curves: Curves, count: int) -> DataFrame:
     return points.join(located, "point")
 
 
-def _calibrate_window(index: DataFrame, queries: DataFrame, search: Search) -> int:
-    """The window that holds enough true neighbours of some queries, as found by brute force."""
-    sample = _sample(queries, search.calibration_queries, search.seed)
+def _calibrate_window(index: DataFrame, search: Search) -> int:
+    """The window that holds enough true neighbours of some points, as found by brute force."""
+    sample = _sample(index, search.calibration_vectors, search.seed)
     probes, places = _units(sample["vector"]), np.stack(sample["positions"])
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,9 +215,8 @@ def nearest_neighbours(
         curves = Curves.fit(_units(sample["vector"]), search.curves, search.seed)
         index = staged(_with_positions(points.drop("ids"), curves, size), "index")
         queries = index.join(askers.select(F.col("query").alias("point")).distinct(), "point")
-        queries = staged(queries, "query-points")
 
-        window = _calibrate_window(index, queries, search)
+        window = _calibrate_window(index, search)
         found = _search_windows(index, queries, size, window, with_itself).join(points, "point")
         found = found.select("query", F.explode("ids").alias("vec_id"), "score")
         others = askers.join(found, "query").where(F.col("vec_id") != F.col("query_id"))

@@ -61,7 +61,7 @@ def test_structured_data_needs_narrow_windows_and_tiles_may_be_small(spark, monk
     caplog.set_level("INFO", neighbours.__name__)
     draw = np.random.default_rng(0)
     vectors = dict(enumerate((draw.normal(size=(8000, 6)) @ draw.normal(size=(6, 24))).tolist()))
-    found = search(spark, vectors.items(), Search(curves=8, calibration_queries=40))
+    found = search(spark, vectors.items(), Search(curves=8, calibration_vectors=40))
     assert recall(found, vectors) >= 0.9
     assert caplog.records[-1].args[0] < 100
 
