@@ -4,13 +4,16 @@ Vectors that are close in space tend to be close on at least one curve. Spark so
 along each curve, a query is compared with those in a window around its own position, and the finds
 of all curves are merged by their exact cosine. How wide a window must be depends on the data, so it
 is set from the true neighbours of a small sample of the vectors.
+
+Every curve costs one shuffle of the vectors. Curves are therefore taken a few at a time, and the
+disks hold only the index and the current pass, however many curves there are.
 """
 
 import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +23,30 @@ from pyspark.sql import functions as F
 from searoom.llm.hilbert import Curves
 from searoom.operators.kernels import Columns, map_sorted_groups, take
 from searoom.operators.ranking import with_row_numbers
-from searoom.sources.scratch import scratch_scope, staged
+from searoom.session import overridden
+from searoom.sources.scratch import release, scratch_scope, staged
 from searoom.sources.stored import small_table
 
 log = logging.getLogger(__name__)
 
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
+FIND_SCHEMA = "query long, point long, score double"
 MIN_WINDOW = 32
+CURVES_PER_SORT = 8
 # A tile holds at most this many candidates and queries; the latter are scored a few at a time.
 TILE_CANDIDATES, TILE_QUERIES, QUERIES_PER_PRODUCT = 4096, 16_384, 256
 VECTORS_PER_SLICE = 2000
 ROUNDING = 1e-14
+# Without this, the shuffle files of finished passes stay until the next garbage collection.
+DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class Search:
-    """What to find, and the bounds of the samples that fit the curves and set the window."""
+    """What to find, and the bounds of the samples that fit the curves and set the window.
+
+    More ``curves_per_pass`` take fewer jobs and more disk, and never change the result.
+    """
 
     neighbours: int = 5
     curves: int = 32
@@ -43,6 +54,7 @@ class Search:
     fitting_vectors: int = 2048
     calibration_vectors: int = 256
     seed: int = 0
+    curves_per_pass: int = 2
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -104,21 +116,35 @@ def _points(vectors: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _with_positions(points: DataFrame, curves: Curves, count: int) -> DataFrame:
-    """Add each point's ``positions``: its rank on every curve, from one range-partitioned sort."""
+def _ranks(keys: DataFrame, first: int, size: int) -> DataFrame:
+    """Each point's ``ranks`` on a few curves from the ``first``, by one range-partitioned sort."""
+    some = F.slice("keys", first + 1, CURVES_PER_SORT)
+    entries = keys.select(F.posexplode(some).alias("curve", "key"), "point")
+    # The curves follow each other in the sort, each as long as the next.
+    ranks = F.transform(F.sort_array(F.collect_list("row_number")), lambda rank: rank % size)
+    with scratch_scope() as keep:
+        numbered = with_row_numbers(entries, entries.columns)
+        return keep(numbered.groupBy("point").agg(ranks.alias("ranks")), "ranks")
+
+
+def _build_index(points: DataFrame, size: int, search: Search) -> DataFrame:
+    """Store the points with their ``positions``: the rank of each on every curve."""
+    sample = _sample(points, search.fitting_vectors, search.seed)
+    curves = Curves.fit(_units(sample["vector"]), search.curves, search.seed)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
             keys = curves.keys(_units(part["vector"]))
             yield pa.record_batch({"point": part["point"], "keys": list(keys)})
 
-    keys = points.select("point", "vector").mapInArrow(keyed, "point long, keys array<long>")
-    entries = staged(keys, "keys").select(F.posexplode("keys").alias("curve", "key"), "point")
-    # The curves follow each other in the sort, each as long as the next.
-    ranks = F.sort_array(F.collect_list("row_number"))
-    positions = F.transform(ranks, lambda rank: rank % count).alias("positions")
-    located = with_row_numbers(entries, entries.columns).groupBy("point").agg(positions)
-    return points.join(located, "point")
+    with scratch_scope() as keep:
+        keys = points.select("point", "vector").mapInArrow(keyed, "point long, keys array<long>")
+        keys = staged(keys, "keys")
+        parts = [_ranks(keys, first, size) for first in range(0, search.curves, CURVES_PER_SORT)]
+        release(keys)
+        located = reduce(lambda rows, part: rows.join(part, "point"), parts, points)
+        positions = F.concat(*(part["ranks"] for part in parts)).alias("positions")
+        return keep(located.select(*points.columns, positions), "index")
 
 
 def _calibrate_window(index: DataFrame, search: Search) -> int:
@@ -135,8 +161,8 @@ def _calibrate_window(index: DataFrame, search: Search) -> int:
             found = [rows, part["point"][columns], cosines, gaps]
             yield pa.record_batch(found, ["query", "point", "score", "gap"])
 
-    in_order = index.sortWithinPartitions("point")
-    found = in_order.mapInArrow(nearest, "query long, point long, score double, gap long")
+    in_order = index.drop("ids").sortWithinPartitions("point")
+    found = in_order.mapInArrow(nearest, f"{FIND_SCHEMA}, gap long")
     gaps = _top(found, "query", "point", search.neighbours).toArrow()["gap"].to_numpy()
     window = max(MIN_WINDOW, search.neighbours)
     if len(gaps):
@@ -161,7 +187,7 @@ def _search_tile(tile: Columns, window: int, count: int) -> Columns:
 def _search_windows(
     index: DataFrame, queries: DataFrame, size: int, window: int, count: int
 ) -> DataFrame:
-    """The best points of each ``query`` point, itself included, from the windows on all curves."""
+    """The best points of each ``query`` point in every tile that one of its windows touches."""
     stretch = min(2 * window, TILE_CANDIDATES)
     lanes = math.ceil((stretch + 2 * window) / TILE_QUERIES)
     position = F.col("position")
@@ -178,15 +204,29 @@ def _search_windows(
         )
 
     candidates = in_tiles(index, 0, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))), False)
-    found = map_sorted_groups(
+    return map_sorted_groups(
         candidates.union(in_tiles(queries, window, position % lanes, True)),
         ["curve", "stretch", "lane"],
         ["point"],
         partial(_search_tile, window=window, count=count),
-        "query long, point long, score double",
+        FIND_SCHEMA,
     )
-    merged = found.groupBy("query", "point").agg(F.max("score").alias("score"))
-    return _top(merged, "query", "point", count)
+
+
+def _search_curves(index: DataFrame, queries: DataFrame, size: int, search: Search) -> DataFrame:
+    """The best points of each ``query`` point, itself included, from the windows on all curves."""
+    window, count = _calibrate_window(index, search), search.neighbours + 1
+    earlier = []
+    for first in range(0, search.curves, search.curves_per_pass):
+        some = F.slice("positions", first + 1, search.curves_per_pass)
+        sides = (points.withColumn("positions", some) for points in (index, queries))
+        found = reduce(DataFrame.union, earlier, _search_windows(*sides, size, window, count))
+        pairs = found.repartition("query").groupBy("query", "point")
+        best = _top(pairs.agg(F.max("score").alias("score")), "query", "point", count)
+        best = staged(best.drop("rank"), "best")
+        release(*earlier)
+        earlier = [best]
+    return best
 
 
 def nearest_neighbours(
@@ -201,23 +241,22 @@ def nearest_neighbours(
     length, or has a null or non-finite component. Rows that share an id count once, with the least
     of their vectors. Other columns are ignored, and no query gives no rows.
     """
-    with_itself = search.neighbours + 1
-    with scratch_scope() as keep:
+    spark = embeddings.sparkSession
+    with scratch_scope() as keep, overridden(spark, DROP_SPENT_SHUFFLES):
         vectors = staged(_usable(embeddings, is_query), "vectors")
         askers = vectors.where("is_query").select(F.col("vec_id").alias("query_id"), "vector")
         if askers.isEmpty():
-            return small_table(embeddings.sparkSession, [], RESULT_SCHEMA)
-        points = staged(_points(vectors, with_itself), "points")
+            return small_table(spark, [], RESULT_SCHEMA)
+        points = staged(_points(vectors, search.neighbours + 1), "points")
         askers = askers.join(points, "vector").select("query_id", F.col("point").alias("query"))
-        askers, size = staged(askers, "queries"), points.count()
+        askers, size = staged(askers, "askers"), points.count()
+        release(vectors)
 
-        sample = _sample(points, search.fitting_vectors, search.seed)
-        curves = Curves.fit(_units(sample["vector"]), search.curves, search.seed)
-        index = staged(_with_positions(points.drop("ids"), curves, size), "index")
+        index = _build_index(points, size, search)
+        release(points)
         queries = index.join(askers.select(F.col("query").alias("point")).distinct(), "point")
 
-        window = _calibrate_window(index, search)
-        found = _search_windows(index, queries, size, window, with_itself).join(points, "point")
+        found = _search_curves(index, staged(queries, "queries"), size, search).join(index, "point")
         found = found.select("query", F.explode("ids").alias("vec_id"), "score")
         others = askers.join(found, "query").where(F.col("vec_id") != F.col("query_id"))
         ranked = _top(others, "query_id", "vec_id", search.neighbours)

@@ -66,6 +66,15 @@ def test_structured_data_needs_narrow_windows_and_tiles_may_be_small(spark, monk
     assert caplog.records[-1].args[0] < 100
 
 
+def test_passes_change_no_result_and_leave_no_tables(spark, scratch_dir):
+    vectors = list(enumerate(np.random.default_rng(0).normal(size=(3000, 32)).tolist()))
+    at_once = search(spark, vectors, Search(curves=11, curves_per_pass=11, target_recall=0.5))
+    assert len(list(scratch_dir.iterdir())) == 1
+    in_passes = search(spark, vectors, Search(curves=11, curves_per_pass=3, target_recall=0.5))
+    assert sorted(in_passes) == sorted(at_once)
+    assert 0.3 < recall(at_once, dict(vectors)) < 0.8
+
+
 def test_ties_among_many_equal_vectors_go_to_the_least_ids(spark):
     draw = np.random.default_rng(0)
     vectors = {n: [1.0, 2.0, 3.0] if n % 70 else draw.normal(size=3).tolist() for n in range(2000)}
