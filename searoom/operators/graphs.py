@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from searoom.operators.joins import splittable
 from searoom.sources.scratch import release, staged
 
 TASK_EDGES = 100_000
@@ -86,12 +87,13 @@ def _label_by_contraction(edges: DataFrame, block: Sequence[str], task_edges: in
 
     labels = _label_blocks(edges, block)
     for hubs in reversed(passes):
-        known = hubs.join(labels.withColumnRenamed("node", "hub"), [*block, "hub"], "left")
+        of_hubs = splittable(labels.withColumnRenamed("node", "hub"), "hub")
+        known = hubs.join(of_hubs, [*block, "hub"], "left")
         labels = known.select(*block, "node", F.coalesce("component", "hub").alias("component"))
     labels = staged(labels.withColumnRenamed("component", "hub"), "labels")
     release(edges, *passes)
     smallest = labels.groupBy(*block, "hub").agg(F.min("node").alias("component"))
-    return labels.join(smallest, [*block, "hub"]).drop("hub")
+    return labels.join(splittable(smallest, "hub"), [*block, "hub"]).drop("hub")
 
 
 def connected_components(

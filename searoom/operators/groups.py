@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from searoom.functions.geo import grid_indexes, point
 from searoom.operators.encounters import EVENT_POSITION
 from searoom.operators.graphs import ENDS, connected_components
+from searoom.operators.joins import splittable
 from searoom.operators.proximity import PAIR
 from searoom.operators.traffic import SQUARE
 from searoom.sources.scratch import staged
@@ -35,7 +36,7 @@ def partner_groups(candidates: DataFrame, min_events: int = 5) -> DataFrame:
     )
     vessels = staged(_linked_vessels(pairs.where(F.col("n_events") >= min_events)), "partners")
     sizes = vessels.groupBy("component").agg(F.count("*").alias("group_size"))
-    return vessels.join(sizes, "component").select(
+    return vessels.join(splittable(sizes, "component"), "component").select(
         "mmsi",
         F.col("component").alias("group_id"),
         "group_size",

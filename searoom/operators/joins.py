@@ -19,6 +19,16 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
 
 
+def splittable(summary: DataFrame, *keys: str) -> DataFrame:
+    """Prepare a table of one row per key for a join with rows among which some key is hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
+    A side that an aggregation or another join has left partitioned by the key gets no shuffle of
+    its own. Computing the keys anew makes Spark forget that partitioning.
+    """
+    return summary.withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def with_known_keys(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Drop the rows with a null join key, ahead of reading ``rows`` twice.
 

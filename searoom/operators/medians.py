@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searoom.operators.joins import splittable
+
 # A sketch of accuracy N misplaces a quantile by at most one N-th of the values.
 SKETCH_ACCURACY = 20_000
 BRACKET = (0.499, 0.501)
@@ -46,7 +48,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     histogram = (
         known.groupBy(*keys, value)
         .count()
-        .join(brackets, list(keys))
+        .join(splittable(brackets, *keys), list(keys))
         .where(F.col(value) <= high)
         .groupBy(F.struct(*keys).alias("key"), "n_values", F.greatest(value, low).alias("median"))
         .agg(F.sum("count").alias("count"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searoom.operators.joins import broadcast_if_small
+from searoom.operators.joins import broadcast_if_small, splittable
 from searoom.sources.scratch import staged
 
 # Spark's increasing ids hold the partition above this many bits, which count its rows.
@@ -44,5 +44,5 @@ def with_parts(
     numbered = with_row_numbers(rows.join(crowded, keys, "left_semi"), [*keys, *order])
     firsts = numbered.groupBy(keys).agg(F.min("row_number").alias("first_number"))
     part = F.floor((F.col("row_number") - F.col("first_number")) / max_rows).alias("part")
-    cut = numbered.join(firsts, keys).select(*rows.columns, part)
+    cut = numbered.join(splittable(firsts, *keys), keys).select(*rows.columns, part)
     return rows.join(crowded, keys, "left_anti").withColumn("part", whole).unionByName(cut)

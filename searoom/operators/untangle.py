@@ -21,6 +21,7 @@ from searoom.functions.geo import NM_PER_DEGREE, distance_nm, point, velocity, z
 from searoom.functions.geo_numpy import FIX_COLUMNS
 from searoom.operators import tracklets
 from searoom.operators.graphs import connected_components
+from searoom.operators.joins import splittable
 from searoom.operators.kernels import Columns, map_sorted_groups
 from searoom.operators.ranking import crowded_keys, with_parts
 from searoom.operators.receptions import PING_CORE, POSITION
@@ -224,7 +225,7 @@ def split_shared_ids(
         members = members.join(_numbered(tracks), "piece").drop("piece")
         origins = F.array(*[name for name in members.columns if name.startswith("origin")])
         placed = fixes.join(members.withColumnRenamed("tracklet", "piece"), "piece", "left")
-        result = placed.join(totals, "mmsi").select(
+        result = placed.join(splittable(totals, "mmsi"), "mmsi").select(
             "mmsi",
             F.timestamp_seconds("second").alias("timestamp"),
             *POSITION,

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from searoom.jobs.analysis import analyse
 from searoom.operators import kernels, proximity, spatial, tracks
 from searoom.operators.cleaning import clean_tracks
+from searoom.operators.graphs import connected_components
+from searoom.operators.joins import splittable
 from searoom.operators.ranking import with_parts
+from searoom.operators.untangle import split_shared_ids
 from searoom.plans import stages, tracks_sql
 from searoom.plans.catalogue import QUERIES
 from searoom.sources.tables import load, table_path
 from tests.comparison import assert_same_rows, run_sql
+from tests.hot_keys import as_if_huge, largest_share
 from tests.made_up import column, ping, ping_table
 
 
@@ -57,6 +61,31 @@ def test_parts_follow_the_order_and_only_crowded_keys_are_cut(spark):
     assert parts == {row: row // 100 if row < 990 else 0 for row in range(1000)}
 
 
+def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark):
+    table = spark.range(60_000).selectExpr("id", "greatest(id, 20000) AS key")
+    sizes = table.groupBy("key").count()
+    with as_if_huge(spark):
+        plain, split = (
+            table.join(side, "key").where("id + count > 0")
+            for side in (sizes, splittable(sizes, "key"))
+        )
+        assert largest_share(split) < 1 / 4 and largest_share(plain) > 1 / 3
+        assert_same_rows(split.toArrow(), plain.toArrow())
+
+
+def test_a_giant_component_is_labelled_by_many_tasks(spark):
+    star = spark.range(1, 20_000).selectExpr("0L AS source", "id AS target")
+    with as_if_huge(spark):
+        labels = connected_components(star, task_edges=100).where("node + component >= 0")
+        assert largest_share(labels) < 1 / 2
+
+
+def test_the_fixes_of_one_id_get_their_transmitters_in_many_tasks(spark):
+    pings = ping_table(spark, [ping(1, 600 * step) for step in range(3000)])
+    with as_if_huge(spark):
+        assert largest_share(split_shared_ids(pings), F.input_file_name()) < 1 / 2
+
+
 def test_the_pairs_of_a_crowd_at_one_position_are_counted_without_being_formed(spark):
     crowd = spark.range(200_000).select(
         F.col("id").alias("mmsi"),
