@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searoom.operators.joins import splittable
 from searoom.sources.scratch import scratch_scope, staged
 
 ANSWERS = ("response", "revisit", "resource")
@@ -81,7 +82,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         .dropDuplicates(["capture_id"])
         .withColumnRenamed("capture_id", "refers_to")
     )
-    resolved = revisits.drop(*PAYLOAD).join(originals, "refers_to", "left")
+    resolved = revisits.drop(*PAYLOAD).join(splittable(originals, "refers_to"), "refers_to", "left")
     status = F.regexp_extract("http_head", r"^HTTP/\S+ (\d{3})", 1).try_cast("int")
     return complete.unionByName(resolved, allowMissingColumns=True).select(
         "capture_id",

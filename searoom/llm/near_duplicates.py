@@ -19,7 +19,7 @@ from searoom.llm.odd_sketch import SKETCH_SCHEMA, Likeness, odd_bits, shingle_se
 from searoom.llm.rows import ROW_KEY, id_and_text, row_key, wrapped
 from searoom.llm.tiled_links import Comparison, group_weights, link_members
 from searoom.operators.graphs import connected_components
-from searoom.operators.joins import broadcast_if_small
+from searoom.operators.joins import broadcast_if_small, splittable
 from searoom.operators.kernels import Columns
 from searoom.sources.scratch import scratch_scope, staged
 
@@ -67,7 +67,7 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = banded.groupBy("bucket").count().where(F.col("count") > 1)
-    return banded.join(sizes.hint("shuffle_hash"), "bucket")
+    return banded.join(splittable(sizes, "bucket").hint("shuffle_hash"), "bucket")
 
 
 def _contents(texts: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def _followers(buckets: DataFrame, contents: DataFrame, likeness: Likeness) -> D
     sketches = contents.select("node", "sketch")
     differing = F.zip_with("sketch", "leading", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     chosen = (
-        buckets.join(leaders, "bucket")
+        buckets.join(splittable(leaders, "bucket"), "bucket")
         .select("node", "standing", F.col("standing.node").alias("leader"))
         .where(F.col("node") != F.col("leader"))
         .distinct()
@@ -133,12 +133,13 @@ def _thin_out_crowds(members: DataFrame, contents: DataFrame, likeness: Likeness
     size = F.size("set").cast("long").alias("size")
     shingles = sets.select("node", "component", size, F.explode("set").alias("shingle"))
     is_common = (F.min("component") < F.max("component")).alias("is_common")
-    common = shingles.groupBy("shingle").agg(is_common).where("is_common")
+    common = splittable(shingles.groupBy("shingle").agg(is_common).where("is_common"), "shingle")
     shared = shingles.join(common, "shingle", "left_semi").groupBy("node", "size").count()
     counted = staged(crowd.join(shared, "node"), "crowd")
     least_added = counted.groupBy("group").agg(F.min(F.col("size") - F.col("count")).alias("added"))
     has_hope = 100 * F.col("count") >= likeness.min_percent * (F.col("size") + F.col("added"))
-    thinned = counted.join(least_added, "group").where(has_hope).select(members.columns)
+    bounded = counted.join(splittable(least_added, "group"), "group")
+    thinned = bounded.where(has_hope).select(members.columns)
     return staged(members.join(crowded, "group", "left_anti").unionByName(thinned), "members")
 
 
@@ -185,12 +186,12 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
         labelled = staged(labelled.select("fingerprint", "first_id", "component"), "labels")
 
         names = labelled.groupBy("component").agg(F.min("first_id").alias("linked_id"))
-        linked = labelled.join(names, "component").select("fingerprint", "linked_id")
+        linked = labelled.drop("first_id").join(splittable(names, "component"), "component")
         classes = nodes.join(linked, "fingerprint", "left").select(
             "fingerprint", F.least("first_id", "linked_id").alias("class_id")
         )
         component_id = F.coalesce("class_id", "doc_id")
-        result = sketched.join(classes, "fingerprint", "left").select(
+        result = sketched.join(splittable(classes, "fingerprint"), "fingerprint", "left").select(
             "doc_id",
             "n_shingles",
             component_id.alias("component_id"),

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searoom.operators.joins import splittable
 from searoom.operators.kernels import Columns, map_sorted_groups
 
 # Given a row of a tile and some other rows, returns those of them that it is linked with.
@@ -39,7 +40,7 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
     block = F.when(is_main, others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + mains) - 1)
     return (
-        members.join(group_weights(members), "group")
+        members.join(splittable(group_weights(members), "group"), "group")
         .withColumn("partner", F.explode(F.array_remove(partners, block)))
         .select(
             "group",

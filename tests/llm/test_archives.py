@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from searoom.llm.captures import assemble_captures
 from searoom.llm.warc_files import read_records, write_archives
+from searoom.sources.scratch import staged
+from tests.hot_keys import as_if_huge, largest_share
 from tests.llm.corpus import prose, tally, with_clashing_columns
 
 PAGE_SCHEMA = "page_id long, url string, html string"
@@ -47,6 +49,15 @@ def folder(spark, tmp_path_factory):
     return path
 
 
+def test_the_revisits_of_one_page_are_resolved_by_many_tasks(spark, tmp_path):
+    pages = spark.range(2000).selectExpr("id AS page_id", "'' AS url", "repeat('x', 1000) AS html")
+    write_archives(pages, str(tmp_path / "archives"))
+    records = staged(read_records(spark, str(tmp_path / "archives")), "records")
+    with as_if_huge(spark):
+        revisits = assemble_captures(records).where("original.capture_id != capture_id")
+        assert revisits.count() == 1999 and largest_share(revisits) < 1 / 2
+
+
 def test_pages_survive_the_round_trip(spark, folder):
     captures = assemble_captures(read_records(spark, str(folder)))
     captures = captures.withColumn("seconds", F.unix_seconds("captured_at")).collect()

@@ -5,11 +5,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from searoom.llm import near_duplicates, odd_sketch
 from searoom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from searoom.llm.odd_sketch import Likeness
 from searoom.llm.tiled_links import link_members
+from tests.hot_keys import as_if_huge, largest_share
 from tests.llm.corpus import ODD_ROWS, frame, numbered, odd_frame, prose, tally, words_of
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
@@ -110,6 +112,14 @@ def test_odd_sketches_estimate_high_similarities_precisely(shift, similarity):
     assert (bands[::2] == bands[1::2]).mean() == pytest.approx(similarity**5, abs=0.02)
 
 
+def test_a_flood_of_exact_copies_gets_its_class_in_many_tasks(spark):
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.lit(prose(0, 9)).alias("text"))
+    with as_if_huge(spark):
+        classes = near_duplicate_classes(docs)
+    assert tally(classes, "component_id") == {(0,): 9000}
+    assert largest_share(classes, F.input_file_name()) < 1 / 2
+
+
 def test_odd_rows(spark):
     assert tally(near_duplicate_classes(odd_frame(spark)), *RESULT) == brute_force(ODD_ROWS, 5)
 
