@@ -10,7 +10,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from searoom.operators.joins import broadcast_if_small
+from searoom.session import overridden
 from searoom.sources import files
 from searoom.sources.scratch import scratch_scope, staged
 
@@ -36,6 +37,10 @@ MIN_REVISIT_BYTES = 1000
 BROADCAST_ORIGINALS = 200_000
 COMPRESSION_LEVEL, GZIP_FORMAT = 3, 31
 ROWS_PER_BATCH = 500
+ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
 
 RECORD_SCHEMA = (
     "record_id string, record_type string, concurrent_to array<string>, refers_to string, "
@@ -204,22 +209,29 @@ def _parse(headers: list[tuple[str, str]], block: bytes, payloads: bool) -> dict
     }
 
 
-def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """One row per record of the ``.warc.gz`` and ``.warc`` files under a folder.
-
-    A compressed file is streamed through one task; an uncompressed one must fit in memory. Length
-    and SHA-1 are those of the payload as read, even if ``payloads`` is false and it is left out.
-    A damaged file is an error that names it.
-    """
-    reader = spark.read.option("recursiveFileLookup", True)
-    path, separator = files.literal_path(folder), RECORD_START.decode()
-    compressed, plain = (
-        reader.text(path, wholetext=whole, lineSep=separator, pathGlobFilter=pattern).select(
-            "_metadata.file_path", F.col("value").cast("binary")
-        )
-        for pattern, whole in (("*.warc.gz", False), ("*.warc", True))
+def _pieces(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The matching files cut at every ``RECORD_START``, and the split that each piece is from."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return reader.text(files.literal_path(folder), lineSep=RECORD_START.decode()).select(
+        F.col("_metadata.file_path").alias("file"),
+        "_metadata.file_block_start",
+        F.col("value").cast("binary"),
     )
-    output = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
+
+
+def _records(pieces: DataFrame, payloads: bool, whole_files: bool) -> DataFrame:
+    """The records of each split. If they do not fill a part of a file, a row says it ``is_cut``."""
+    schema = StructType.fromDDL(f"{RECORD_SCHEMA}, file string, is_cut boolean")
+    output = to_arrow_schema(schema)
+
+    def of_split(file: str, start: int, chunks: Iterable[bytes]) -> Iterator[dict]:
+        try:
+            for record in _frame(chain([b""], chunks) if start else chunks, file):
+                yield {**_parse(*record, payloads), "file": file}
+        except ValueError:
+            if whole_files:
+                raise
+            yield {"file": file, "is_cut": True}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
@@ -227,9 +239,38 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
             for batch in batches
             for row in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
         )
-        for file, chunks in groupby(rows, itemgetter(0)):
-            for records in batched(_frame(map(itemgetter(1), chunks), file), ROWS_PER_BATCH):
-                parsed = [_parse(*record, payloads) for record in records]
-                yield pa.RecordBatch.from_pylist(parsed, output)
+        for split, chunks in groupby(rows, itemgetter(0, 1)):
+            for records in batched(of_split(*split, map(itemgetter(2), chunks)), ROWS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(records), output)
+
+    return pieces.mapInArrow(decode, schema)
 
-    return compressed.union(plain).mapInArrow(decode, RECORD_SCHEMA)
+
+def _records_by_splits(pieces: DataFrame, payloads: bool) -> DataFrame:
+    """The records of uncompressed files, each of which many tasks share.
+
+    A split begins at a ``RECORD_START``, which is that of a true record if the split before it
+    ends with a whole one. The rare file where that fails is streamed again through one task.
+    """
+    found = staged(_records(pieces, payloads, whole_files=False), "records")
+    cut_files = [row.file for row in found.where("is_cut").select("file").distinct().collect()]
+    if not cut_files:
+        return found
+    was_cut = F.col("file").isin(cut_files)
+    with overridden(pieces.sparkSession, ONE_TASK_PER_FILE):
+        again = staged(_records(pieces.where(was_cut), payloads, whole_files=True), "records")
+    return found.where(~was_cut).union(again)
+
+
+def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    """One row per record of the ``.warc.gz`` and ``.warc`` files under a folder.
+
+    No file is held in memory. A compressed one is streamed through one task; uncompressed ones are
+    split among tasks and read now, into a scratch table. Length and SHA-1 are those of the payload
+    as read, even if ``payloads`` is false and it is left out. A damaged file is an error that
+    names it.
+    """
+    records = _records(_pieces(spark, folder, "*.warc.gz"), payloads, whole_files=True)
+    if (plain := _pieces(spark, folder, "*.warc")).inputFiles():
+        records = records.union(_records_by_splits(plain, payloads))
+    return records.drop("file", "is_cut")

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from searoom.llm.captures import assemble_captures
 from searoom.llm.warc_files import read_records, write_archives
+from searoom.session import overridden
 from searoom.sources.scratch import staged
 from tests.hot_keys import as_if_huge, largest_share
 from tests.llm.corpus import prose, tally, with_clashing_columns
 
 PAGE_SCHEMA = "page_id long, url string, html string"
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4001"}
 SHARED, SMALL = "é" * 500, "x" * 999
 NESTED = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\n\x00😀\r\n\r\nWARC/1."
 PAGES = [
@@ -119,6 +121,29 @@ def test_links_are_followed_both_ways_and_across_files(spark, tmp_path):
     }
 
 
+def test_an_uncompressed_file_is_shared_by_many_tasks(spark, tmp_path):
+    blocks = {f"r{n}": prose(n, n % 50).encode() for n in range(300)}
+    content = b"".join(record("resource", name, block=block) for name, block in blocks.items())
+    (tmp_path / "large.warc").write_bytes(content)
+    with overridden(spark, SMALL_SPLITS):
+        records = read_records(spark, str(tmp_path))
+    expected = {(f"<{name}>", block): 1 for name, block in blocks.items()}
+    assert tally(records, "record_id", "payload") == expected
+    assert largest_share(records, F.input_file_name()) < 1 / 5
+
+
+def test_an_archive_inside_a_payload_stays_whole_across_splits(spark, tmp_path):
+    inner = b"".join(record("resource", f"inner{n}", block=b"x" * 90) for n in range(100))
+    outer = [record("warcinfo", "first"), record("resource", "outer", block=inner)]
+    (tmp_path / "nested 100%.warc").write_bytes(b"".join([*outer, record("resource", "last")]))
+    (tmp_path / "other.warc").write_bytes(record("resource", "other"))
+    (tmp_path / "empty.warc").touch()
+    with overridden(spark, SMALL_SPLITS):
+        records = read_records(spark, str(tmp_path))
+    expected = [("<first>", b""), ("<outer>", inner), ("<last>", b""), ("<other>", b"")]
+    assert tally(records, "record_id", "payload") == Counter(expected)
+
+
 def test_a_damaged_file_is_named(spark, tmp_path):
     # Cut short on purpose.
     (tmp_path / "cut.warc").write_bytes(record("response", "a", block=b"x" * 100)[:-50])
