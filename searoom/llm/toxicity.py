@@ -4,6 +4,7 @@ Labels teach the grammar further insults, adjust the weights of its marks, and s
 weight of a text's matched clauses turns into a probability.
 """
 
+import math
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -80,12 +81,22 @@ class ToxicityModel:
         return np.column_stack([np.ones(len(total)), np.log1p(total), np.log1p(density)])
 
 
-def _examples(docs: DataFrame, labels: DataFrame, per_class: dict[bool, int]) -> DataFrame:
-    verdicts = (
+def _verdicts(labels: DataFrame) -> DataFrame:
+    return (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     )
+
+
+def _sampling_bias(verdicts: DataFrame, per_class: dict[bool, int]) -> float:
+    """By how much bounding each class apart raises the log-odds of toxicity in the sample."""
+    sizes = dict(verdicts.groupBy("toxic").count().collect())
+    share = {value: min(bound / sizes.get(value, 1), 1) for value, bound in per_class.items()}
+    return math.log(share[True] / share[False])
+
+
+def _examples(docs: DataFrame, verdicts: DataFrame, per_class: dict[bool, int]) -> DataFrame:
     toxic, clean = (
         verdicts.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id")).limit(bound)
         for value, bound in per_class.items()
@@ -108,9 +119,13 @@ def train_toxicity_model(
     ``labels`` has ``doc_id`` and ``toxic``. Null labels are passed over, an id is toxic if any of
     its labels says so, and a repeated text counts once. Unless both classes have an example, the
     result is the model of prior beliefs.
+
+    The intercept is corrected for the share of each class that the bounds let in (King and Zeng,
+    2001), so that a score means the same however many labels there are.
     """
+    verdicts, per_class = _verdicts(labels), {True: max_toxic, False: max_clean}
     with scratch_scope():
-        examples = staged(_examples(docs, labels, {True: max_toxic, False: max_clean}), "examples")
+        examples = staged(_examples(docs, verdicts, per_class), "examples")
         model = ToxicityModel(learn_lexicon(examples))
 
         def matches(texts: pa.Array) -> dict:
@@ -127,7 +142,9 @@ def train_toxicity_model(
     def gradients(parameters: Parameters) -> Parameters:
         return replace(model, parameters=parameters).loss_gradients(counts, lengths, toxic)
 
-    return replace(model, parameters=minimise(PRIOR, gradients, FITTING_STEPS, rate=0.2))
+    fitted = minimise(PRIOR, gradients, FITTING_STEPS, rate=0.2)
+    odds = fitted["odds"] - [_sampling_bias(verdicts, per_class), 0, 0]
+    return replace(model, parameters={**fitted, "odds": odds})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -100,6 +100,14 @@ def test_labels_adjust_the_weights_of_the_grammar(spark):
     assert clean < 0.5 < toxic
 
 
+@pytest.mark.parametrize("max_clean", [400, 4000])
+def test_a_score_is_the_true_rate_however_few_clean_texts_are_sampled(spark, max_clean):
+    texts = [f"{'idiot' if n < 1000 else 'hello'} {prose(n, 20)}" for n in range(4000)]
+    labels = spark.createDataFrame([(n, int(n < 300)) for n in range(4000)], LABEL_SCHEMA)
+    model = train_toxicity_model(frame(spark, numbered(texts)), labels, max_clean=max_clean)
+    assert scores(model, f"idiot {prose(-1, 20)}")[0] == pytest.approx(0.3, abs=0.06)
+
+
 @pytest.mark.parametrize(
     "labels", [[], [(1, 1)], [(1, 0), (1, 1), (3, 0), (4, 0), (None, 1), (9, None)]]
 )
