@@ -206,15 +206,17 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Of rows with the same id and text, the one whose other columns sort first as JSON stays.
     Different texts that share the least id of their class all stay.
+
+    Only such repeated rows are grouped. The other texts do not move at all while the keys of the
+    rows to drop are few enough to broadcast, and are shuffled once beyond that.
     """
+    key = list(ROW_KEY)
     with scratch_scope() as keep:
-        classes = near_duplicate_classes(docs, likeness)
-        dropped = keep(classes.where(~F.col("kept")).select(*ROW_KEY).distinct(), "dropped")
+        verdicts = near_duplicate_classes(docs, likeness).groupBy(*key, "kept").count()
+        copies = keep(verdicts.where(~F.col("kept") | (F.col("count") > 1)), "copies")
+    rows = wrapped(docs)
+    single = rows.join(broadcast_if_small(copies.select(key)), key, "left_anti")
+    repeated = rows.join(broadcast_if_small(copies.where("kept").select(key)), key, "left_semi")
     others = F.to_json(F.col("row").withField("text", F.lit("")))
-    return (
-        wrapped(docs)
-        .groupBy(*ROW_KEY)
-        .agg(F.min_by("row", others).alias("row"))
-        .join(dropped, list(ROW_KEY), "left_anti")
-        .select("row.*")
-    )
+    once = splittable(repeated, *key).groupBy(key).agg(F.min_by("row", others).alias("row"))
+    return single.unionByName(once).select("row.*")

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -11,8 +12,9 @@ from searoom.llm import near_duplicates, odd_sketch
 from searoom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from searoom.llm.odd_sketch import Likeness
 from searoom.llm.tiled_links import link_members
+from searoom.operators.joins import broadcast_if_small
 from tests.hot_keys import as_if_huge, largest_share
-from tests.llm.corpus import ODD_ROWS, frame, numbered, odd_frame, prose, tally, words_of
+from tests.llm.corpus import ODD_ROWS, document, frame, numbered, odd_frame, prose, tally, words_of
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -133,5 +135,16 @@ def test_one_row_of_each_class_stays_as_it_is(spark):
     assert tally(kept, "doc_id", "text") == Counter(expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_flood_of_repeated_rows_leaves_its_least_row(spark, monkeypatch, broadcast_rows):
+    bounded = partial(broadcast_if_small, max_rows=broadcast_rows)
+    monkeypatch.setattr(near_duplicates, "broadcast_if_small", bounded)
+    rows = [document(n % 2, prose(0), f"s{n:04}") for n in reversed(range(2000))]
+    rows += [document(n, prose(n)) for n in range(2, 30)]
+    with as_if_huge(spark):
+        kept = tally(drop_near_duplicates(frame(spark, rows)), "doc_id", "source")
+    assert kept == Counter([(0, "s0000"), *((n, "site") for n in range(2, 30))])
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(frame(spark, [])).isEmpty()
