@@ -1,4 +1,4 @@
-"""The NumPy kernels that ``untangle`` runs on the bounded rows of one id, time and sea region.
+"""The NumPy kernels that ``untangle`` runs on one part of an id's rows at a time.
 
 Every fix joins the *tracklet* whose dead reckoning predicts it best, or starts a new one. Then,
 from their two ends alone, tracklets are chained into as few tracks as can be sailed.
@@ -141,6 +141,31 @@ def _found_tracks(
     return tracks
 
 
+def _nearest_gap(arriving: np.ndarray, leaving: np.ndarray) -> int:
+    """The nearest gap that a piece can enter and leave, or ``NOTHING``. An open side is NaN."""
+    fits = np.fmax(arriving, leaving) < np.inf
+    return np.where(fits, np.fmin(arriving, leaving), np.inf).argmin() if fits.any() else NOTHING
+
+
+def fill_gaps(rows: Columns, max_knots: float) -> Columns:
+    """The short pieces that fit a track, each with the ``gap`` and ``transmitter`` that it joins.
+
+    A row that ``is_gap`` lasts from its tail to its head. An open side has an infinite time.
+    """
+    gaps, pieces = take(rows, rows["is_gap"]), take(rows, ~rows["is_gap"])
+    ahead, behind = matrix(gaps, FIX_COLUMNS), matrix(gaps, FIX_COLUMNS, "tail_")
+    heads, tails = matrix(pieces, FIX_COLUMNS), matrix(pieces, FIX_COLUMNS, "tail_")
+    chosen = np.full(len(heads), NOTHING)
+    for piece, (head, tail) in enumerate(zip(heads, tails)):
+        arriving = _link_lengths(behind, head, max_knots)
+        leaving = _link_lengths(tail, ahead, max_knots)
+        arriving[np.isinf(behind[:, SECOND])] = leaving[np.isinf(ahead[:, SECOND])] = np.nan
+        if (nearest := _nearest_gap(arriving, leaving)) != NOTHING:
+            chosen[piece], behind[nearest] = nearest, tail
+    fits = chosen != NOTHING
+    return take(pieces, fits) | {name: gaps[name][chosen[fits]] for name in ("gap", "transmitter")}
+
+
 def _number_tracklets(
     heads: np.ndarray, tails: np.ndarray, tracks: list[list[int]], max_knots: float
 ) -> np.ndarray:
@@ -157,9 +182,7 @@ def _number_tracklets(
         arriving = _link_lengths(tails[behind], heads[tracklet], max_knots)
         leaving = _link_lengths(tails[tracklet], heads[ahead], max_knots)
         arriving[behind == NOTHING] = leaving[ahead == NOTHING] = np.nan
-        fits = np.fmax(arriving, leaving) < np.inf
-        if fits.any():
-            nearest = np.where(fits, np.fmin(arriving, leaving), np.inf).argmin()
+        if (nearest := _nearest_gap(arriving, leaving)) != NOTHING:
             numbers[tracklet], behind[nearest] = nearest + 1, tracklet
     return numbers
 

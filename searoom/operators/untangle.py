@@ -1,12 +1,12 @@
 """Untangling the pings of several transmitters that share one vessel id.
 
-Fixes are gathered into ever longer *pieces* of track. No task sees more than a fixed number of rows
-of one id: a crowded id is cut by time and then into sea regions, runs along a space-filling curve.
+Fixes are gathered into ever longer *pieces* of track. No task sees more than a fixed number of
+an id's fixes: a crowded id is cut by time and then into sea regions, along a space-filling curve.
 
 1. Within a time window and region, dead reckoning joins fixes into tracklets.
 2. Tracklets that were cut apart at a border are linked again where their ends fit each other best.
-3. Pieces are chained across silences: where there are very many, first per slice and per week, and
-   then over all time. What is too short to be a transmitter and fits no track is a GPS glitch.
+3. Long pieces, the *founders*, are chained into tracks across silences.
+4. Short pieces are fitted into the gaps of those tracks. What fits no track is a GPS glitch.
 """
 
 import math
@@ -23,12 +23,12 @@ from searoom.operators import tracklets
 from searoom.operators.graphs import connected_components
 from searoom.operators.joins import splittable
 from searoom.operators.kernels import Columns, map_sorted_groups
-from searoom.operators.ranking import crowded_keys, with_parts
+from searoom.operators.ranking import crowded_keys, with_parts, with_row_numbers
 from searoom.operators.receptions import PING_CORE, POSITION
 from searoom.operators.timeline import SLICE, SLICE_SECONDS, time_slice
 from searoom.operators.tracklets import MOTION_COLUMNS, NOTHING, RECKONING_SECONDS
 from searoom.settings import CleaningRules
-from searoom.sources.scratch import scratch_scope, staged
+from searoom.sources.scratch import release, scratch_scope, staged
 
 TASK_ROWS = 1000
 WINDOW_SECONDS = 600
@@ -43,10 +43,18 @@ FIX_SCHEMA = (
 )
 MATCH_SCHEMA = "source bigint, target bigint, cost double"
 TRACK_SCHEMA = (
-    "mmsi bigint, part bigint, piece bigint, track bigint, transmitter int, "
+    "mmsi bigint, piece bigint, transmitter int, "
     "from_latitude double, from_longitude double, from_second double"
 )
-END = ["second", *POSITION, *MOTION_COLUMNS]
+LINK_SCHEMA = "source bigint, target bigint, part bigint"
+FILL_SCHEMA = (
+    "mmsi bigint, part bigint, piece bigint, gap bigint, transmitter int, "
+    "tail_second double, tail_latitude double, tail_longitude double"
+)
+HEAD = ["second", *POSITION]
+TAIL = [f"tail_{name}" for name in HEAD]
+END = [*HEAD, *MOTION_COLUMNS]
+PART = ["mmsi", "part"]
 
 Kernel = Callable[[Columns], Columns]
 
@@ -137,41 +145,140 @@ def _link_cut_ends(pieces: DataFrame, match: Kernel, task_rows: int) -> DataFram
     return connected_components(staged(mutual, "links")).toDF("piece", "track")
 
 
-def _chained(pieces: DataFrame, keys: Sequence[str], chain: Kernel, task_rows: int) -> DataFrame:
-    """Each piece's ``track``, and the ``origin`` that its fixes must be within reach of."""
-    tail = [F.col(f"tail.{name}").alias(f"tail_{name}") for name in FIX_COLUMNS]
-    ends = pieces.select(*keys, "piece", "size", "head.*", *tail)
-    origin = F.struct(*[F.col(f"from_{name}").alias(name) for name in FIX_COLUMNS])
-    return _per_region(ends, keys, chain, TRACK_SCHEMA, task_rows).withColumn("origin", origin)
+def _merged(rows: DataFrame, links: DataFrame) -> DataFrame:
+    return rows.join(links, "piece", "left").withColumn("piece", F.coalesce("track", "piece"))
 
 
-def _chain_by_period(
-    pieces: DataFrame, seconds: int, next_seconds: float, chain: Kernel, task_rows: int
-) -> DataFrame | None:
-    """Chain pieces within periods of ``seconds`` where the next longer period has too many."""
-    start = F.col("head.second")
-    dated = pieces.withColumns(
-        {"period": F.floor(start / seconds), "era": F.floor(start / next_seconds)}
+def _fix(prefix: str = "") -> Column:
+    return F.struct(*[F.col(prefix + name).cast("double").alias(name) for name in HEAD])
+
+
+def _flat_ends() -> list[Column]:
+    heads = [F.col(f"head.{name}") for name in HEAD]
+    return heads + [F.col(f"tail.{name}").alias(f"tail_{name}") for name in HEAD]
+
+
+def _link_founders(founders: DataFrame, max_knots: float, task_rows: int) -> DataFrame:
+    """The ranks of each ``target`` founder and the ``source`` that it follows."""
+    chain = partial(tracklets.find_tracks, max_knots=max_knots, min_fixes=1)
+    ends = {"head": _fix(), "tail": _fix("tail_"), "is_crowded": F.lit(False)}
+    pieces, members = founders.withColumns(ends), founders.select("rank", "piece")
+    for seconds in (SLICE_SECONDS, WEEK_SECONDS, math.inf):
+        period = F.floor(F.col("head.second") / seconds).alias("period")
+        flat = pieces.select("mmsi", period, "piece", "size", *_flat_ends())
+        links = _per_region(flat, ["mmsi", "period"], chain, "piece long, track long", task_rows)
+        links = staged(links, "links")
+        members = _merged(members, links).drop("track")
+        pieces = staged(_summarised(_merged(pieces, links)), "pieces")
+    source = F.lag("rank").over(Window.partitionBy("piece").orderBy("rank")).alias("source")
+    return staged(members.select(source, F.col("rank").alias("target")).dropna(), "links")
+
+
+def _numbered(founders: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``transmitter``, the ``origin`` fix before, and the ``next`` fix and ``next_rank``."""
+    row = F.col("rank")
+    sources = founders.select(row.alias("source"), _fix("tail_").alias("origin"))
+    targets = founders.select(row.alias("target"), row.alias("next_rank"), _fix().alias("next"))
+    before = links.join(sources, "source").select(F.col("target").alias("rank"), "origin")
+    after = links.join(targets, "target").selectExpr("source AS rank", "next", "next_rank")
+    firsts = founders.join(before, "rank", "left_anti").select("mmsi", row.alias("track"))
+    numbers = with_parts(staged(firsts, "firsts"), ["mmsi"], ["track"], 1).select(
+        "track", (F.col("part") + 1).cast("int").alias("transmitter")
+    )
+    return (
+        founders.join(before, "rank", "left")
+        .join(after, "rank", "left")
+        .join(connected_components(links).toDF("rank", "track"), "rank", "left")
+        .withColumn("track", F.coalesce("track", row))
+        .join(splittable(numbers, "track"), "track")
     )
-    if (crowded := crowded_keys(dated, ["mmsi", "era"], task_rows)) is None:
-        return None
-    crowd = dated.join(crowded, ["mmsi", "era"], "left_semi")
-    return _chained(crowd, ["mmsi", "period"], chain, task_rows).select("piece", "track", "origin")
 
 
-def _merged(rows: DataFrame, links: DataFrame) -> DataFrame:
-    return rows.join(links, "piece", "left").withColumn("piece", F.coalesce("track", "piece"))
+def _gaps(tracks: DataFrame, short: DataFrame, part_rows: int) -> DataFrame:
+    """Each track's silences from a ``tail`` to a ``head``, once per part that might fill them."""
+
+    def gaps(rows: DataFrame, **columns: Column) -> DataFrame:
+        return rows.withColumns(columns).select("mmsi", "transmitter", *columns)
+
+    def open_side(second: float) -> Column:
+        return _fix().withField("second", F.lit(second))
+
+    row, never = F.col("rank"), F.lit(None).cast("long")
+    firsts, ahead = tracks.where("origin IS NULL"), F.coalesce("next", open_side(math.inf))
+    before = gaps(firsts, gap=-row - 1, tail=open_side(-math.inf), head=_fix(), low=never, high=row)
+    after = gaps(tracks, gap=row, tail=_fix("tail_"), head=ahead, low=row, high=F.col("next_rank"))
+    spans = short.groupBy(*PART).agg(
+        F.min("tail_second").alias("first_end"), F.max("second").alias("last_start")
+    )
+    limits = spans.groupBy("mmsi").agg(F.min("part").alias("first"), F.max("part").alias("last"))
+    first = F.greatest(F.floor(F.col("low") / part_rows), "first")
+    last = F.least(F.floor(F.col("high") / part_rows), "last")
+    return (
+        before.unionByName(after)
+        .join(splittable(limits, "mmsi"), "mmsi")
+        .withColumn("part", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .join(spans, PART)
+        .where("tail.second < last_start AND head.second > first_end")
+        .select(*PART, "gap", "transmitter", "head", "tail", F.col("tail").alias("opening"))
+    )
 
 
-def _numbered(tracks: DataFrame) -> DataFrame:
-    """Number an id's transmitters across its regions. The window sees one row per region."""
-    regions = tracks.groupBy("mmsi", "part").agg(F.max("transmitter").alias("n"))
-    in_order = Window.partitionBy("mmsi").orderBy("part")
-    offsets = regions.select(
-        "mmsi", "part", (F.sum("n").over(in_order) - F.col("n")).alias("offset")
+def _fit_short(short: DataFrame, tracks: DataFrame, max_knots: float, part_rows: int) -> DataFrame:
+    """The ``transmitter`` of each short piece that fits a gap of the finished tracks.
+
+    A part enters a gap from the last piece that earlier parts put there in the pass before. Parts
+    become final from the earliest on, and the passes end when no entry moves.
+    """
+    fill = partial(tracklets.fill_gaps, max_knots=max_knots)
+    short = short.withColumn("part", F.floor(F.col("rank") / part_rows))
+    own = short.select(*PART, "piece", *HEAD, *TAIL, F.lit(False).alias("is_gap"))
+    earlier = Window.partitionBy("gap").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    entry = F.coalesce(F.max("exit").over(earlier), "opening")
+    gaps, order = staged(_gaps(tracks, short, part_rows), "gaps"), ["transmitter", *HEAD]
+    while True:
+        shown = gaps.select(*PART, "gap", "transmitter", *_flat_ends(), F.lit(True).alias("is_gap"))
+        rows = own.unionByName(shown, allowMissingColumns=True).fillna(NOTHING)
+        fitted = staged(map_sorted_groups(rows, PART, order, fill, FILL_SCHEMA), "fitted")
+        exits = fitted.groupBy("gap", "part").agg(F.max(_fix("tail_")).alias("exit"))
+        entered = gaps.join(exits, ["gap", "part"], "left").withColumn("entry", entry)
+        moved = entered.withColumns({"has_moved": F.expr("tail != entry"), "tail": F.col("entry")})
+        superseded, gaps = gaps, staged(moved.drop("exit", "entry"), "gaps")
+        if gaps.where("has_moved").isEmpty():
+            return fitted.select("mmsi", "piece", "transmitter")
+        release(superseded, fitted)
+
+
+def _chained_in_parts(
+    ends: DataFrame, max_knots: float, min_fixes: int, task_rows: int
+) -> DataFrame:
+    # The other half of a task is left for the ends of tracks from other parts.
+    part_rows = math.ceil(task_rows / 2)
+    ends = with_row_numbers(ends, ["mmsi", *HEAD]).withColumnRenamed("row_number", "rank")
+    largest = F.min_by("rank", F.struct(-F.col("size"), "rank")).alias("largest")
+    is_founder = (F.col("size") >= min_fixes) | (F.col("rank") == F.col("largest"))
+    marked = ends.join(splittable(ends.groupBy("mmsi").agg(largest), "mmsi"), "mmsi")
+    marked = staged(marked.select(*ends.columns, is_founder.alias("is_founder")), "ends")
+    founders, short = marked.where("is_founder"), marked.where("NOT is_founder")
+    tracks = staged(_numbered(founders, _link_founders(founders, max_knots, task_rows)), "tracks")
+    return tracks.select("mmsi", "piece", "transmitter", "origin").unionByName(
+        _fit_short(short, tracks, max_knots, part_rows), allowMissingColumns=True
     )
-    transmitter = (F.nullifzero("transmitter") + F.col("offset")).cast("int").alias("transmitter")
-    return tracks.join(offsets, ["mmsi", "part"]).select("piece", transmitter, "origin")
+
+
+def _chained(pieces: DataFrame, max_knots: float, min_fixes: int, task_rows: int) -> DataFrame:
+    """Each placed piece's ``transmitter``, and any ``origin`` that must reach its fixes."""
+
+    def at_once(rows: DataFrame) -> DataFrame:
+        chain = partial(tracklets.find_tracks, max_knots=max_knots, min_fixes=min_fixes)
+        placed = map_sorted_groups(rows, ["mmsi"], HEAD, chain, TRACK_SCHEMA)
+        origin = _fix("from_").alias("origin")
+        return placed.where("transmitter > 0").select("mmsi", "piece", "transmitter", origin)
+
+    ends = pieces.select("mmsi", "piece", "size", *_flat_ends())
+    if (crowded := crowded_keys(ends, ["mmsi"], task_rows)) is None:
+        return at_once(ends)
+    few, many = (ends.join(crowded, "mmsi", how) for how in ("left_anti", "left_semi"))
+    return at_once(few).unionByName(_chained_in_parts(many, max_knots, min_fixes, task_rows))
 
 
 def split_shared_ids(
@@ -192,12 +299,6 @@ def split_shared_ids(
     max_knots = rules.max_speed_knots
     gather = partial(tracklets.find_tracklets, max_knots=max_knots)
     match = partial(tracklets.match_ends, max_knots=max_knots)
-    chain = partial(tracklets.find_tracks, max_knots=max_knots, min_fixes=min_fixes)
-    steps = [
-        partial(_link_cut_ends, match=match),
-        partial(_chain_by_period, seconds=SLICE_SECONDS, next_seconds=WEEK_SECONDS, chain=chain),
-        partial(_chain_by_period, seconds=WEEK_SECONDS, next_seconds=math.inf, chain=chain),
-    ]
 
     def is_within_reach(origin: Column) -> Column:
         hours = (F.col("second") - origin["second"]) / SECONDS_PER_HOUR
@@ -211,25 +312,20 @@ def split_shared_ids(
         pieces = staged(_summarised(fixes.where("NOT is_echo").withColumns(alone)), "pieces")
         members = pieces.select(F.col("piece").alias("tracklet"), "piece")
 
-        for step, find_links in enumerate(steps):
-            if (links := find_links(pieces, task_rows=task_rows)) is not None:
-                links = staged(links.withColumnRenamed("origin", f"origin_{step}"), "links")
-                members = _merged(members, links).drop("track")
-                longer = _merged(pieces, links).where(F.col("piece") != NOTHING)
-                pieces = staged(_summarised(longer), "pieces")
+        if (links := _link_cut_ends(pieces, match, task_rows)) is not None:
+            links = staged(links, "links")
+            members = _merged(members, links).drop("track")
+            pieces = staged(_summarised(_merged(pieces, links)), "pieces")
 
-        tracks = staged(_chained(pieces, ["mmsi"], chain, task_rows), "tracks")
-        totals = tracks.groupBy("mmsi").agg(
-            F.count_if(F.col("piece") == F.col("track")).cast("int").alias("n_transmitters")
-        )
-        members = members.join(_numbered(tracks), "piece").drop("piece")
-        origins = F.array(*[name for name in members.columns if name.startswith("origin")])
+        tracks = staged(_chained(pieces, max_knots, min_fixes, task_rows), "tracks")
+        totals = tracks.groupBy("mmsi").agg(F.max("transmitter").alias("n_transmitters"))
+        members = members.join(tracks.drop("mmsi"), "piece").drop("piece")
         placed = fixes.join(members.withColumnRenamed("tracklet", "piece"), "piece", "left")
         result = placed.join(splittable(totals, "mmsi"), "mmsi").select(
             "mmsi",
             F.timestamp_seconds("second").alias("timestamp"),
             *POSITION,
-            F.when(F.forall(origins, is_within_reach), F.col("transmitter")).alias("transmitter"),
+            F.when(is_within_reach(F.col("origin")), F.col("transmitter")).alias("transmitter"),
             *("n_transmitters", "n_copies", "is_echo"),
         )
         return keep(result, "transmitters")

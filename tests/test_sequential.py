@@ -188,6 +188,18 @@ def test_a_vessel_with_more_pieces_than_fit_a_task_keeps_one_transmitter(spark,
     assert found.groupBy("transmitter", "n_transmitters").count().collect() == [(1, 1, 1000)]
 
 
+def test_a_sparse_second_transmitter_keeps_its_fixes_whatever_the_task_size(spark):
+    # Made up: a busy boat, a distant one with one run among sparse reports, and a spike.
+    seconds = {*range(0, 2 * DAY, 600), *range(DAY, DAY + 900, 60)}
+    pings = [ping(1, second + 7, 55.0, 14.0) for second in range(0, 2 * DAY, 400)]
+    pings += [ping(1, second, 40.0, -30.0) for second in seconds] + [ping(1, 5000, -60.0, 150.0)]
+    table = ping_table(spark, pings)
+    cut, whole = (rows(split_shared_ids(table, task_rows=n).orderBy(*FIX)) for n in (120, 1000))
+    found = {(row["latitude"], row["transmitter"], row["n_transmitters"]) for row in cut}
+    assert found == {(55.0, 1, 2), (40.0, 2, 2), (-60.0, None, 2)}
+    assert cut == whole
+
+
 def test_hops_and_glitches_make_no_second_transmitter(spark):
     def leg(start: int, latitude: float) -> list[dict]:
         return [ping(1, start + 6 * step, latitude, sog=0.0, cog=0.0) for step in range(20)]
