@@ -4,6 +4,7 @@ Every fix joins the *tracklet* whose dead reckoning predicts it best, or starts
 from their two ends alone, tracklets are chained into as few tracks as can be sailed.
 """
 
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -126,21 +127,42 @@ def _link_lengths(starts: np.ndarray, ends: np.ndarray, max_knots: float) -> np.
 
 
 def _found_tracks(
-    heads: np.ndarray, tails: np.ndarray, founders: np.ndarray, max_knots: float
+    heads: np.ndarray,
+    tails: np.ndarray,
+    founders: np.ndarray,
+    max_knots: float,
+    loose_ends: Iterable[int] = (),
 ) -> list[list[int]]:
-    """Chain the long tracklets, earliest first, each to the nearest track that it can follow."""
-    tracks = []
+    """Chain the long tracklets, earliest first, each to the nearest track that it can follow.
+
+    Of equally near tracks, it takes the one whose last tracklet began first.
+    """
+    tracks = [[tracklet] for tracklet in loose_ends]
     for tracklet in founders:
-        track_ends = tails[[track[-1] for track in tracks]]
-        lengths = _link_lengths(track_ends, heads[tracklet] + (0, 0, GRACE_SECONDS), max_knots)
-        lengths[~reaches(track_ends, tails[tracklet], max_knots)] = np.inf
-        if lengths.min(initial=np.inf) < np.inf:
-            tracks[lengths.argmin()].append(tracklet)
+        lasts = np.array([track[-1] for track in tracks], int)
+        lengths = _link_lengths(tails[lasts], heads[tracklet] + (0, 0, GRACE_SECONDS), max_knots)
+        lengths[~reaches(tails[lasts], tails[tracklet], max_knots)] = np.inf
+        if (shortest := lengths.min(initial=np.inf)) < np.inf:
+            tracks[np.where(lengths == shortest, lasts, np.inf).argmin()].append(tracklet)
         else:
             tracks.append([tracklet])
     return tracks
 
 
+def link_founders(ends: Columns, max_knots: float) -> Columns:
+    """Link each long piece to the one that it follows, which may be an earlier part's loose end."""
+    heads, tails = matrix(ends, FIX_COLUMNS), matrix(ends, FIX_COLUMNS, "tail_")
+    own, offered = np.flatnonzero(~ends["is_offered"]), np.flatnonzero(ends["is_offered"])
+    tracks = _found_tracks(heads, tails, own, max_knots, offered)
+    links = np.array([link for track in tracks for link in pairwise(track)], int)
+    sources, targets = links.reshape(-1, 2).T
+    return {
+        "source": ends["rank"][sources],
+        "target": ends["rank"][targets],
+        "part": ends["part"][targets],
+    }
+
+
 def _nearest_gap(arriving: np.ndarray, leaving: np.ndarray) -> int:
     """The nearest gap that a piece can enter and leave, or ``NOTHING``. An open side is NaN."""
     fits = np.fmax(arriving, leaving) < np.inf
@@ -188,10 +210,7 @@ def _number_tracklets(
 
 
 def find_tracks(ends: Columns, max_knots: float, min_fixes: int) -> Columns:
-    """Add to each piece its ``transmitter`` and ``track``, and the fix that it must follow from.
-
-    A track bears the number of the piece that founded it. A glitch has the track ``NOTHING``.
-    """
+    """Add to each piece its ``transmitter``, 0 for a glitch, and the fix that it follows from."""
     heads, tails = matrix(ends, FIX_COLUMNS), matrix(ends, FIX_COLUMNS, "tail_")
     founders = np.union1d(np.flatnonzero(ends["size"] >= min_fixes), ends["size"].argmax())
     tracks = _found_tracks(heads, tails, founders, max_knots)
@@ -199,9 +218,7 @@ def find_tracks(ends: Columns, max_knots: float, min_fixes: int) -> Columns:
     for track in tracks:
         origins[track[1:]] = tails[track[:-1]]
     numbers = _number_tracklets(heads, tails, tracks, max_knots)
-    names = np.append(NOTHING, ends["piece"][[track[0] for track in tracks]])
     return ends | {
         "transmitter": numbers,
-        "track": names[numbers],
         **{f"from_{name}": values for name, values in zip(FIX_COLUMNS, origins.T)},
     }

@@ -7,6 +7,10 @@ an id's fixes: a crowded id is cut by time and then into sea regions, along a sp
 2. Tracklets that were cut apart at a border are linked again where their ends fit each other best.
 3. Long pieces, the *founders*, are chained into tracks across silences.
 4. Short pieces are fitted into the gaps of those tracks. What fits no track is a GPS glitch.
+
+For the last two steps, an id with very many pieces is cut by time into parts, each of which is also
+shown the ends of the tracks that it could continue. The parts run side by side, again and again
+until they agree, which gives the same tracks as one walk through all the pieces.
 """
 
 import math
@@ -16,7 +20,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from searoom.functions.clock import SECONDS_PER_HOUR
 from searoom.functions.geo import NM_PER_DEGREE, distance_nm, point, velocity, z_order
 from searoom.functions.geo_numpy import FIX_COLUMNS
 from searoom.operators import tracklets
@@ -26,13 +30,14 @@ from searoom.operators.kernels import Columns, map_sorted_groups
 from searoom.operators.ranking import crowded_keys, with_parts, with_row_numbers
 from searoom.operators.receptions import PING_CORE, POSITION
 from searoom.operators.timeline import SLICE, SLICE_SECONDS, time_slice
-from searoom.operators.tracklets import MOTION_COLUMNS, NOTHING, RECKONING_SECONDS
+from searoom.operators.tracklets import GRACE_SECONDS, MOTION_COLUMNS, NOTHING, RECKONING_SECONDS
 from searoom.settings import CleaningRules
 from searoom.sources.scratch import release, scratch_scope, staged
 
 TASK_ROWS = 1000
 WINDOW_SECONDS = 600
-WEEK_SECONDS = 7 * SECONDS_PER_DAY
+# A track's end that no part continues is offered this many times as far ahead in the next pass.
+OFFER_GROWTH = 8
 # Ends are matched on two curves whose borders lie apart from each other and from the first one's.
 CURVE_SHIFTS = (120.0, 72.0)
 
@@ -158,20 +163,40 @@ def _flat_ends() -> list[Column]:
     return heads + [F.col(f"tail.{name}").alias(f"tail_{name}") for name in HEAD]
 
 
-def _link_founders(founders: DataFrame, max_knots: float, task_rows: int) -> DataFrame:
-    """The ranks of each ``target`` founder and the ``source`` that it follows."""
-    chain = partial(tracklets.find_tracks, max_knots=max_knots, min_fixes=1)
-    ends = {"head": _fix(), "tail": _fix("tail_"), "is_crowded": F.lit(False)}
-    pieces, members = founders.withColumns(ends), founders.select("rank", "piece")
-    for seconds in (SLICE_SECONDS, WEEK_SECONDS, math.inf):
-        period = F.floor(F.col("head.second") / seconds).alias("period")
-        flat = pieces.select("mmsi", period, "piece", "size", *_flat_ends())
-        links = _per_region(flat, ["mmsi", "period"], chain, "piece long, track long", task_rows)
-        links = staged(links, "links")
-        members = _merged(members, links).drop("track")
-        pieces = staged(_summarised(_merged(pieces, links)), "pieces")
-    source = F.lag("rank").over(Window.partitionBy("piece").orderBy("rank")).alias("source")
-    return staged(members.select(source, F.col("rank").alias("target")).dropna(), "links")
+def _link_founders(founders: DataFrame, max_knots: float, part_rows: int) -> DataFrame:
+    """The ranks of each ``target`` founder and the ``source`` that it follows.
+
+    A founder's tail is offered to later parts ``until`` one takes it. Once no tail is taken twice,
+    and those left over were offered to all, each part has chosen as a single walk would. Parts
+    become final from the earliest on, so the passes end.
+    """
+    link = partial(tracklets.link_founders, max_knots=max_knots)
+    part, until = F.col("part"), F.col("until")
+    own = staged(with_parts(founders, ["mmsi"], ["rank"], part_rows), "founders")
+    spans = staged(own.groupBy(*PART).agg(F.max("second").alias("last_second")), "spans")
+    last_parts = splittable(spans.groupBy("mmsi").agg(F.max(part).alias("last_part")), "mmsi")
+    tails = own.join(last_parts, "mmsi").withColumn("until", F.least(part + 1, "last_part"))
+    tails = staged(tails, "tails")
+    while True:
+        offered = (
+            tails.where(until > part)
+            .withColumn("part", F.explode(F.sequence(part + 1, until)))
+            .join(spans, PART)
+            .where(F.col("tail_second") < F.col("last_second") + GRACE_SECONDS)
+            .select(*own.columns, F.lit(True).alias("is_offered"))
+        )
+        rows = own.withColumn("is_offered", F.lit(False)).unionByName(offered)
+        links = staged(map_sorted_groups(rows, PART, ["rank"], link, LINK_SCHEMA), "links")
+        takers = links.groupBy(F.col("source").alias("rank")).agg(
+            F.min(part).alias("taker"), F.count("*").alias("n_takers")
+        )
+        judged = tails.join(takers, "rank", "left")
+        if judged.where(F.coalesce(F.col("n_takers") > 1, until < F.col("last_part"))).isEmpty():
+            return links
+        further = F.least(part + (until - part) * OFFER_GROWTH, "last_part")
+        revised = judged.withColumn("until", F.coalesce("taker", further)).select(tails.columns)
+        superseded, tails = tails, staged(revised, "tails")
+        release(superseded, links)
 
 
 def _numbered(founders: DataFrame, links: DataFrame) -> DataFrame:
@@ -259,7 +284,7 @@ def _chained_in_parts(
     marked = ends.join(splittable(ends.groupBy("mmsi").agg(largest), "mmsi"), "mmsi")
     marked = staged(marked.select(*ends.columns, is_founder.alias("is_founder")), "ends")
     founders, short = marked.where("is_founder"), marked.where("NOT is_founder")
-    tracks = staged(_numbered(founders, _link_founders(founders, max_knots, task_rows)), "tracks")
+    tracks = staged(_numbered(founders, _link_founders(founders, max_knots, part_rows)), "tracks")
     return tracks.select("mmsi", "piece", "transmitter", "origin").unionByName(
         _fit_short(short, tracks, max_knots, part_rows), allowMissingColumns=True
     )
@@ -293,8 +318,7 @@ def split_shared_ids(
     one's transmitter. Echoes aside, no step of a transmitter's track breaks the speed limit. A
     further track needs ``min_fixes`` fixes in a row that no other can account for, so ordinary
     vessels keep just one. ``n_transmitters`` counts the id's tracks and ``n_copies`` the input rows
-    behind the fix. Under an id with more than ``task_rows`` transmitters or so, one that falls
-    silent and returns in another region counts as a new one.
+    behind the fix.
     """
     max_knots = rules.max_speed_knots
     gather = partial(tracklets.find_tracklets, max_knots=max_knots)

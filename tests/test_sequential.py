@@ -200,6 +200,45 @@ def test_a_sparse_second_transmitter_keeps_its_fixes_whatever_the_task_size(spar
     assert cut == whole
 
 
+def test_a_crowd_that_sails_and_pauses_for_weeks_keeps_its_transmitters(spark, monkeypatch):
+    # Made up: each boat sails north once a week, from where it fell silent.
+    pings = [
+        ping(1, 7 * DAY * week + 9000 * boat + 60 * step, latitude, boat / 4, sog=12.0, cog=0.0)
+        for boat in range(30)
+        for week in range(1, 7)
+        for step in range(15)
+        for latitude in [(15 * week + step - 50) / 300]
+    ]
+    pings += [
+        ping(1, 60 * step, (step - 50) / 300, boat / 4, sog=12.0, cog=0.0)
+        for boat in range(30)
+        for step in range(15)
+    ]
+    refuse_groups_over(monkeypatch, untangle, 100)
+    found = split_shared_ids(ping_table(spark, pings), task_rows=100)
+    boats = found.groupBy("longitude", "transmitter", "n_transmitters").count().collect()
+    assert set(boats) == {(boat / 4, boat + 1, 30, 105) for boat in range(30)}
+
+
+def test_pieces_that_fit_many_tracks_are_chained_in_parts_as_in_one_walk(spark):
+    # Made up: long and short stays at random times, at few places so that distances tie.
+    chance = random.Random(11)
+    stays = [
+        (chance.randrange(20 * DAY), 50.0 + chance.randrange(6), 10.0 + 3 * chance.randrange(3))
+        for _ in range(400)
+    ]
+    pings = [
+        ping(1, start + 400 * step, latitude, longitude, sog=0.0, cog=0.0)
+        for start, latitude, longitude in stays
+        for step in range(chance.choice([1, 2, 3, 5]))
+    ]
+    cut, whole = (
+        rows(split_shared_ids(ping_table(spark, pings), min_fixes=3, task_rows=n).orderBy(*FIX))
+        for n in (80, 1000)
+    )
+    assert cut == whole
+
+
 def test_hops_and_glitches_make_no_second_transmitter(spark):
     def leg(start: int, latitude: float) -> list[dict]:
         return [ping(1, start + 6 * step, latitude, sog=0.0, cog=0.0) for step in range(20)]
