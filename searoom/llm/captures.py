@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.operators.joins import splittable
+from searoom.llm.warc_files import BROADCAST_ORIGINALS
+from searoom.operators.joins import broadcast_if_small, splittable
 from searoom.sources.scratch import scratch_scope, staged
 
 ANSWERS = ("response", "revisit", "resource")
@@ -63,19 +64,20 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     ``n_companions`` counts all. A record stored twice gives two rows, without multiplying others.
 
     ``records`` is read several times, so it should be a stored table. Payloads travel only to the
-    row that shows them.
+    row that shows them, and once more if too many records are revisited to broadcast their ids.
     """
+    is_revisit = F.col("record_type") == "revisit"
+    wanted = records.where(is_revisit).select(F.col("refers_to").alias("capture_id")).distinct()
     with scratch_scope() as keep:
         companions = keep(_companions(records), "companions")
+        wanted = broadcast_if_small(keep(wanted, "revisited"), BROADCAST_ORIGINALS)
     answers = (
         records.where(F.col("record_type").isin(*ANSWERS))
         .select("record_id", "record_type", "refers_to", "url", "date", "http_head", *PAYLOAD)
         .withColumnRenamed("record_id", "capture_id")
         .join(companions, "capture_id", "left")
     )
-    is_revisit = F.col("record_type") == "revisit"
     complete, revisits = answers.where(~is_revisit), answers.where(is_revisit)
-    wanted = records.where(is_revisit).select(F.col("refers_to").alias("capture_id")).distinct()
     originals = (
         complete.join(wanted, "capture_id", "left_semi")
         .select("capture_id", F.struct("capture_id", "url", "metadata").alias("original"), *PAYLOAD)

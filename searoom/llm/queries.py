@@ -49,11 +49,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope() as keep:
         folder = f"{scratch_folder(spark, 'crawl')}/archives"
         write_archives(load(spark, data_dir, "pages"), folder)
-        records = keep(read_records(spark, folder, payloads=False), "records")
+        records = keep(read_records(spark, folder), "records")
     return assemble_captures(records).select(
         page_id("metadata").alias("page_id"),
-        "response.payload_bytes",
-        "response.payload_digest",
+        F.octet_length("response.payload").cast("long").alias("payload_bytes"),
+        F.sha1("response.payload").alias("payload_digest"),
         "response.record_type",
         page_id("original.metadata").alias("refers_to"),
         F.substring_index("request.http_head", "\r\n", 1).alias("request_line"),

@@ -17,6 +17,16 @@ def test_query_matches_its_sql(spark, sample_dir, name):
     assert_same_rows(actual, run_sql(getattr(queries_sql, name.upper()), sample_dir))
 
 
+def test_archived_pages_are_measured_from_the_assembled_payloads(spark, sample_dir, monkeypatch):
+    assemble = queries.assemble_captures
+    blanked = {"payload_bytes": F.lit(-1).cast("long"), "payload_digest": F.lit("")}
+    monkeypatch.setattr(
+        queries, "assemble_captures", lambda records: assemble(records.withColumns(blanked))
+    )
+    actual = queries.archived_pages(spark, sample_dir).toArrow()
+    assert_same_rows(actual, run_sql(queries_sql.ARCHIVED_PAGES, sample_dir))
+
+
 def test_running_totals_of_arrays_of_many_lengths(spark):
     arrays = spark.range(1, 40).select(F.sequence(F.lit(1), F.col("id").cast("int")).alias("items"))
     for items, totals in arrays.select("items", running_totals(F.col("items"))).collect():
