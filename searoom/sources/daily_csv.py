@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import quote
-from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from searoom.functions import fields
 from searoom.functions.fields import column_names, field_text, split_fields
 from searoom.sources import files
-from searoom.sources.scratch import scratch_folder
 from searoom.sources.stored import small_table
 
 # The columns of a report, and how those that are not plain text are parsed.
@@ -124,19 +122,13 @@ def inspect_files(spark: SparkSession, entries: Sequence[files.Entry]) -> list[D
     ]
 
 
-def _readable_path(spark: SparkSession, entry: files.Entry) -> str:
-    """A file that Spark would skip or fail on for its name is read from a scratch copy."""
-    if not files.is_hidden(entry.name) and ":" not in entry.name:
-        return entry.path
-    extension = "".join(filter(str.isalnum, entry.name.rpartition(".")[2]))
-    copy = f"{scratch_folder(spark, 'renamed')}/{uuid4().hex}.{extension}"
-    files.FileReader(spark).copy(entry.path, copy)
-    return copy
-
-
 def _scan(spark: SparkSession, reader: DataFrameReader, chosen: Sequence[DailyFile]) -> DataFrame:
     """Each ``line`` beside its file's layout, in one scan however the headers differ."""
-    paths = [_readable_path(spark, file.entry) for file in chosen]
+    paths = []
+    for file in chosen:
+        path, options = files.readable_path(spark, file.entry)
+        paths.append(path)
+        reader = reader.options(**options)
     layouts = [
         {
             "read_as": path.rpartition("/")[2],

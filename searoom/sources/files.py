@@ -4,9 +4,17 @@ import codecs
 import re
 from contextlib import closing
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Each alias is a file system of its own, which Hadoop would otherwise keep until the JVM ends.
+UNCACHED_VIEWS = {"fs.viewfs.impl.disable.cache": "true", "fs.viewfs.enable.inner.cache": "false"}
+NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -62,6 +70,24 @@ def is_hidden(name: str) -> bool:
     return name.startswith((".", "_")) or name.endswith("._COPYING_")
 
 
+def readable_path(spark: SparkSession, entry: Entry) -> tuple[str, dict[str, str]]:
+    """A path by which executors can read a file in place, and the reader options that it needs.
+
+    A file that Spark would skip or fail on for its name gets a plain alias in a ViewFs mount table.
+    The alias keeps the extension, which tells how the file is compressed.
+    """
+    if not is_hidden(entry.name) and ":" not in entry.name:
+        return entry.path, {}
+    table = uuid4().hex
+    alias = f"{table}.{re.sub('[^a-z0-9]', '', entry.name.rpartition('.')[2].lower())}"
+    target = spark._jvm.org.apache.hadoop.fs.Path(entry.path).toUri()
+    options = {f"fs.viewfs.mounttable.{table}.link./{alias}": target.toString(), **UNCACHED_VIEWS}
+    # The local file system cannot name the checksum of a file with a colon in its name.
+    if ":" in entry.name:
+        options |= NO_LOCAL_CHECKSUMS
+    return f"viewfs://{table}/{alias}", options
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
@@ -82,7 +108,6 @@ class FileReader:
         hadoop, java_io = spark._jvm.org.apache.hadoop, spark._jvm.java.io
         self._settings = spark._jsc.hadoopConfiguration()
         self._codecs = hadoop.io.compress.CompressionCodecFactory(self._settings)
-        self._copy_bytes = hadoop.io.IOUtils.copyBytes
         self._location = hadoop.fs.Path
         self._decoded = java_io.InputStreamReader
         self._buffered = java_io.BufferedReader
@@ -104,13 +129,6 @@ class FileReader:
                 line = lines.readLine()
         return None if line is None else line.encode("ISO-8859-1").removeprefix(codecs.BOM_UTF8)
 
-    def copy(self, path: str, new_path: str) -> None:
-        """Copy a file to a path that does not exist yet."""
-        target = self._location(new_path)
-        with self._open(self._location(path)) as raw:
-            written = target.getFileSystem(self._settings).create(target, False)
-            self._copy_bytes(raw, written, self._settings, True)
-
 
 class OwnFolder:
     """A folder that this run has just created, and which it alone may therefore remove."""

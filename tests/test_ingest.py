@@ -242,6 +242,16 @@ def test_no_name_hides_a_file_and_a_broken_one_stops_no_other(spark, inbox, tabl
     assert column(daily_csv.read_folder(spark, str(inbox)), "file_name") == sorted(names * 8)
 
 
+def test_files_with_awkward_names_are_read_in_place(spark, inbox, scratch_dir):
+    names = [f"10:{minute:02}.csv" for minute in range(40)]
+    names += ["_50% å+#?.csv", ".x", "x.csv._COPYING_", "_bare", "_dot.", "9:00.csv.gz", "_y.GZ"]
+    for name in names:
+        pack = gzip.compress if name.lower().endswith(".gz") else bytes
+        (inbox / name).write_bytes(pack(SAMPLE.encode()))
+    assert column(daily_csv.read_folder(spark, str(inbox)), "file_name") == sorted(names * 8)
+    assert not any(scratch_dir.iterdir())
+
+
 def test_a_folder_audit_accounts_for_every_line_after_every_run(spark, inbox, table, tmp_path):
     extras = Extras(quarantine_dir=str(tmp_path / "quarantine"))
 
