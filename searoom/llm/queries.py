@@ -90,7 +90,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(labels, ",")
 
-    return find_secrets(load(spark, data_dir)).select(
+    return find_secrets(load(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN_KINDS],
         F.sha2(listed(of_kind(*KNOWN_KINDS)), 256).alias("base_sha256"),

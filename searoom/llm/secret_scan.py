@@ -32,8 +32,10 @@ MASK = "[REDACTED]"
 BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def _matches(text: Column, kind: str, pattern: str, accept: Callable[[Column], Column]) -> Column:
-    """The spans of the accepted matches. Each ends where the text consumed so far ends."""
+def _matches(
+    text: Column, kind: str, pattern: str, accept: Callable[[Column], Column], group: int = 1
+) -> Column:
+    """The accepted spans of a pattern's ``group``. Each ends with the text consumed so far."""
     consumed = F.regexp_extract_all(text, F.lit(rf"(?s)\G.*?{pattern}"), 0)
     ends = running_totals(F.transform(consumed, lambda piece: F.length(piece)))
 
@@ -46,17 +48,18 @@ def _matches(text: Column, kind: str, pattern: str, accept: Callable[[Column], C
         located = F.array_compact(F.zip_with(secrets, ends, span))
         return F.when(F.size(secrets) > 0, located).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 1), spans)
+    return let(F.regexp_extract_all(text, F.lit(pattern), group), spans)
 
 
-def _secret_spans(text: Column, steps: dict[str, int]) -> Column:
-    def at_least(length: int) -> Callable[[Column], Column]:
-        return lambda secret: F.length(secret) >= length
+def _secret_spans(text: Column, steps: dict[str, int], whole_matches: bool = False) -> Column:
+    def of_kind(kind: str, pattern: str, length: int) -> Column:
+        def is_long_enough(found: Column) -> Column:
+            secret = F.regexp_extract(found, pattern, 1) if whole_matches else found
+            return F.length(secret) >= length
 
-    known = [
-        _matches(text, kind, pattern, at_least(length))
-        for kind, (pattern, length) in KNOWN_KINDS.items()
-    ]
+        return _matches(text, kind, pattern, is_long_enough, group=0 if whole_matches else 1)
+
+    known = [of_kind(kind, pattern, length) for kind, (pattern, length) in KNOWN_KINDS.items()]
     random = _matches(text, RANDOM, CANDIDATE, lambda token: looks_random(token, steps))
     return F.transform(
         F.sort_array(F.concat(*known, random)),
@@ -74,16 +77,19 @@ def _calibrate(docs: DataFrame, false_discovery_rate: float) -> dict[str, int]:
     return dismissal_steps(id_and_text(docs).select(tokens).distinct(), false_discovery_rate)
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, whole_matches: bool = False
+) -> DataFrame:
     """Each document's ``spans``: kind, start and end of every secret, by start and then by kind.
 
-    Offsets count code points from 0, and the end is exclusive. An assignment's span is its value.
+    Offsets count code points from 0, and the end is exclusive. An assignment's span is its value,
+    or with ``whole_matches`` everything from its keyword to the end of the value.
     Spans of different kinds may overlap; the tests only ever add spans, of the kind ``random``.
 
     There is one row per input row, repeats and null ids included. A null or empty text has no
     spans, and a text of any length is searched whole. Other columns are ignored.
     """
-    spans = _secret_spans(F.col("text"), _calibrate(docs, false_discovery_rate))
+    spans = _secret_spans(F.col("text"), _calibrate(docs, false_discovery_rate), whole_matches)
     return id_and_text(docs).select("doc_id", spans.alias("spans"))
 
 
