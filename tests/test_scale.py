@@ -7,13 +7,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from searoom.jobs.analysis import analyse
-from searoom.operators import kernels, proximity, spatial, tracks
+from searoom.operators import cleaning, kernels, proximity, spatial, tracks
 from searoom.operators.cleaning import clean_tracks
 from searoom.operators.graphs import connected_components
 from searoom.operators.joins import splittable
 from searoom.operators.ranking import with_parts
 from searoom.operators.untangle import split_shared_ids
-from searoom.plans import stages, tracks_sql
+from searoom.plans import areas_sql, stages, tracks_sql
 from searoom.plans.catalogue import QUERIES
 from searoom.sources.tables import load, table_path
 from tests.comparison import assert_same_rows, run_sql
@@ -55,6 +55,20 @@ def test_the_analysis_scans_the_pings_twice(spark, sample_dir, monkeypatch, caps
     assert len(re.findall(r"Location: .*pings.parquet", capsys.readouterr().out)) == 2
 
 
+def test_the_rows_of_a_ping_in_many_areas_are_shuffled_together(spark, sample_dir, capsys):
+    plan = plan_of(QUERIES["closest_encounter_per_geofence"](spark, sample_dir), capsys)
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan)
+    of_pings = [key for key in keys if "time" in key and "block" not in key]
+    assert len(of_pings) == 2 and not any("geofence_id" in key for key in of_pings)
+
+
+def test_a_flood_in_an_area_is_collapsed_before_it_is_shuffled(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr(cleaning, "FLOOD_ROWS", 5)
+    found = QUERIES["closest_encounter_per_geofence"](spark, odd_dir)
+    assert "hashpartitioning(timestamp" in plan_of(found, capsys)
+    assert_same_rows(found.toArrow(), run_sql(areas_sql.CLOSEST_ENCOUNTER_PER_GEOFENCE, odd_dir))
+
+
 def test_parts_follow_the_order_and_only_crowded_keys_are_cut(spark):
     table = spark.range(1000).select("id", (F.col("id") < 990).alias("hot"))
     parts = dict(with_parts(table, ["hot"], ["id"], max_rows=100).select("id", "part").collect())
