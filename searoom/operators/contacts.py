@@ -1,7 +1,8 @@
 """The seconds in which two hulls overlapped, also between pings.
 
-Tracks are cut into *sweeps*, straight moves within one minute, each inside a ball that holds the
-hull throughout. Only sweeps whose balls touch are expanded into seconds and tested exactly.
+Tracks are cut into *sweeps*, short straight moves within one minute, each inside a ball that holds
+the hull throughout. Where two balls touch, the relative motion tells in which seconds the vessels
+are near enough for contact, and only those seconds are tested exactly.
 """
 
 from functools import reduce
@@ -20,6 +21,7 @@ from searoom.functions.geo import (
 )
 from searoom.operators.joins import broadcast_if_small
 from searoom.operators.proximity import PAIR, pair_ids
+from searoom.operators.ranking import crowded_keys
 from searoom.operators.receptions import POSITION
 from searoom.operators.spatial import CUBE, cell_mates, with_cubes_around
 from searoom.operators.timeline import SLICE, SLICE_SECONDS, with_recent_previous
@@ -27,9 +29,19 @@ from searoom.sources.scratch import scratch_scope, staged
 
 METRES_PER_DEGREE = 111195.08
 SWEEP_SECONDS = 60
+# A clean track can still leap across an ocean, so sweeps are limited in length as well.
+SWEEP_NM = 1.0
+# Covers the rounding in the rough tests, which must never rule out a contact.
+MARGIN_M = 1.0
 # Grid sides in NM. A hull of implausible size lives on a coarser grid, which the others visit.
 CUBE_SIDES = (2, 32, 512, 8192)
 CELL = ["minute", "cube_side", *CUBE]
+CENTRE = ["centre_x", "centre_y", "centre_z"]
+RATES = ["east_rate", "north_rate"]
+# A region is eight cells long in time and on each axis. One task pairs up at most so many sweeps.
+REGION = ["cube_side", "minute_region", *[f"{axis}_region" for axis in CUBE]]
+REGION_BITS = 3
+REGION_SWEEPS = 10_000
 
 
 def _hulls(register: DataFrame) -> DataFrame:
@@ -46,39 +58,89 @@ def _position(start: Column, end: Column, second: Column) -> Column:
     return F.when(second >= end.second, at_end).otherwise(point_between(start, end, share))
 
 
-def _sweeps(clean: DataFrame, hulls: DataFrame, max_gap_seconds: int) -> DataFrame:
-    """The seconds ``first`` to ``last`` on the way from the ping ``previous`` to ``end``."""
+def _rates(start: Column, end: Column) -> tuple[Column, Column]:
+    """Degrees per second to the east and to the north; none without a ``start``."""
+    moves = wrap_degrees(end.longitude - start.longitude), end.latitude - start.latitude
+    east, north = (F.zeroifnull(move / (end.second - start.second)) for move in moves)
+    return east, north
+
+
+def _legs(clean: DataFrame, hulls: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """Each ping as the ``end`` of a hull's way from the ``previous`` one, if that is recent."""
     direction = F.coalesce(F.col("heading").cast("double"), "cog").alias("direction")
     here = F.struct(F.unix_seconds("timestamp").alias("second"), *POSITION, direction)
-    start, end, minute = F.col("previous"), F.col("end"), F.col("minute")
+    linked = with_recent_previous(clean.join(hulls, "mmsi"), ["mmsi"], here, max_gap_seconds)
+    return linked.select(*hulls.columns, "previous", here.alias("end"))
+
+
+def _sweeps(legs: DataFrame) -> DataFrame:
+    """The seconds ``first`` to ``last`` on the way from the ping ``previous`` to ``end``."""
+    start, end, minute, first, last = map(F.col, ("previous", "end", "minute", "first", "last"))
     since = F.coalesce(start.second + 1, end.second)
     minutes = F.sequence(F.floor(since / SWEEP_SECONDS), F.floor(end.second / SWEEP_SECONDS))
-    seconds = {
-        "first": F.greatest(since, minute * SWEEP_SECONDS),
-        "last": F.least(end.second, (minute + 1) * SWEEP_SECONDS - 1),
-    }
+    until = F.least(end.second, (minute + 1) * SWEEP_SECONDS - 1)
+    firsts = F.sequence(F.greatest(since, minute * SWEEP_SECONDS), until, "stride")
 
     # A degree of longitude is nowhere on the way longer than this share of one of latitude.
-    north = F.abs(end.latitude - start.latitude)
-    narrowing = F.cos(F.radians(F.greatest(F.abs(end.latitude) - north, F.lit(0.0))))
-    degrees = F.hypot(north, wrap_degrees(end.longitude - start.longitude) * narrowing)
-    share = (F.col("last") - F.col("first")) / (end.second - start.second)
-    sweep_nm = share * degrees * NM_PER_DEGREE
+    lowest = F.abs(end.latitude) - F.abs(end.latitude - start.latitude)
+    narrowing = F.cos(F.radians(F.greatest(lowest, F.lit(0.0))))
+    east, north = _rates(start, end)
+    steps = F.least(F.try_divide(F.lit(SWEEP_NM), "nm_per_second"), F.lit(SWEEP_SECONDS))
+    sweep_nm = (last - first) * F.col("nm_per_second")
     return (
-        with_recent_previous(clean.join(hulls, "mmsi"), ["mmsi"], here, max_gap_seconds)
-        .select(*hulls.columns, start, here.alias("end"))
+        legs.withColumn("nm_per_second", F.hypot(north, east * narrowing) * NM_PER_DEGREE)
+        .withColumn("stride", F.floor(steps) + 1)
         .withColumn("minute", F.explode(minutes))
-        .withColumns(seconds)
-        .withColumn("middle", _position(start, end, (F.col("first") + F.col("last")) / 2))
-        .withColumn("reach_nm", (F.col("reach_nm") + F.zeroifnull(sweep_nm) / 2) * 1.001)
+        .withColumn("first", F.explode(firsts))
+        .withColumn("last", F.least(first + F.col("stride") - 1, until))
+        .withColumn("reach_nm", (F.col("reach_nm") + sweep_nm / 2) * 1.001)
+        .drop("nm_per_second", "stride")
     )
 
 
+def _middle() -> Column:
+    return _position(F.col("previous"), F.col("end"), (F.col("first") + F.col("last")) / 2)
+
+
+def _cube_mates(placed: DataFrame) -> DataFrame:
+    """The sweeps ``a`` and ``b`` of two vessels in one ``CELL``, with ``CENTRE`` and ``RATES``.
+
+    Sweeps are shuffled by ``REGION``, so that those of one leg travel together and compress. Only
+    a crowded region is cut into tiles, which takes a second shuffle.
+    """
+
+    def centred(sweeps: DataFrame) -> DataFrame:
+        located = sweeps.withColumn("middle", _middle()).select(*sweeps.columns, "middle.*")
+        values = [*cartesian_nm(point()).values(), *_rates(F.col("previous"), F.col("end"))]
+        return located.withColumns(dict(zip([*CENTRE, *RATES], values)))
+
+    def in_regions(sweeps: DataFrame) -> DataFrame:
+        located = centred(sweeps.repartition(*REGION))
+        sweep = F.struct(*located.drop(*REGION, *CELL).columns)
+        cell = Window.partitionBy(*dict.fromkeys([*CELL, *REGION]))
+        return (
+            located.select(*CELL, *regions, sweep.alias("a"))
+            .withColumn("mates", F.collect_list("a").over(cell))
+            .select(*CELL, "a", F.explode("mates").alias("b"))
+            .where("a.mmsi < b.mmsi")
+        )
+
+    regions = {f"{name}_region": F.shiftright(name, REGION_BITS) for name in ("minute", *CUBE)}
+    placed = placed.withColumns(regions)
+    if (crowded := crowded_keys(placed, REGION, REGION_SWEEPS)) is None:
+        return in_regions(placed)
+    few, many = (placed.join(crowded, REGION, how) for how in ("left_anti", "left_semi"))
+    return in_regions(few).unionByName(cell_mates(centred(many.drop(*regions)), CELL))
+
+
 def _touching_sweeps(sweeps: DataFrame, sides: list[int]) -> DataFrame:
     """Each pair of sweeps whose balls and seconds overlap, once for every cube that they share."""
-    on_grids = sweeps.withColumn("cube_side", F.explode(F.lit(sides).cast("array<int>")))
-    on_grids = on_grids.where(F.col("cube_side") >= F.col("own_side"))
-    placed = with_cubes_around(on_grids, F.col("middle"), F.col("reach_nm"))
+    on_grids = (
+        sweeps.withColumn("middle", _middle())
+        .withColumn("cube_side", F.explode(F.lit(sides).cast("array<int>")))
+        .where(F.col("cube_side") >= F.col("own_side"))
+    )
+    placed = with_cubes_around(on_grids, F.col("middle"), F.col("reach_nm")).drop("middle")
     if len(sides) > 1:
         is_at_home = F.col("cube_side") == F.col("own_side")
         hosts = placed.where(is_at_home & (F.col("own_side") > sides[0])).select(CELL).distinct()
@@ -86,16 +148,72 @@ def _touching_sweeps(sweeps: DataFrame, sides: list[int]) -> DataFrame:
         placed = placed.where(is_at_home).unionByName(visitors)
 
     a, b = F.col("a"), F.col("b")
-    one, other = cartesian_nm(a.middle), cartesian_nm(b.middle)
-    apart = F.sqrt(sum((one[axis] - other[axis]) ** 2 for axis in one))
+    apart = F.sqrt(sum((a[axis] - b[axis]) * (a[axis] - b[axis]) for axis in CENTRE))
     return (
-        cell_mates(placed.select("*", "middle.*"), CELL)
+        _cube_mates(placed)
         .where(F.col("cube_side") == F.greatest(a.own_side, b.own_side))
         .where((a["first"] <= b["last"]) & (b["first"] <= a["last"]))
         .where(apart <= a.reach_nm + b.reach_nm)
     )
 
 
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from a generator, so that later steps do not repeat the columns' formulas."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+def _near_seconds(pairs: DataFrame) -> DataFrame:
+    """Each pair once per ``second`` in which the circles around its two hulls may overlap.
+
+    Seen from one vessel the other moves in a straight line, on a chart that never overstates their
+    distance. Longitude is left out if its difference passes 180 degrees, as it can at a pole.
+    """
+    a, b, first, span, narrowing = map(F.col, ("a", "b", "first", "span", "narrowing"))
+    a_lag, b_lag, speed, reach = map(F.col, ("a_lag", "b_lag", "speed", "reach"))
+    east, north, east_rate, north_rate = map(F.col, ("east", "north", "east_rate", "north_rate"))
+    lags = {
+        name: first - (side["first"] + side["last"]) / 2
+        for name, side in (("a_lag", a), ("b_lag", b))
+    }
+    a_latitude, b_latitude = a.latitude + a.north_rate * a_lag, b.latitude + b.north_rate * b_lag
+    diagonals = sum(F.hypot(side.length_m, side.width_m) for side in (a, b))
+    motion = {
+        "east": b.longitude + b.east_rate * b_lag - a.longitude - a.east_rate * a_lag,
+        "north": b_latitude - a_latitude,
+        **{rate: b[rate] - a[rate] for rate in RATES},
+        "highest": (F.abs(a_latitude + b_latitude) + F.abs(a.north_rate + b.north_rate) * span) / 2,
+        "reach": (diagonals / 2 + MARGIN_M) / METRES_PER_DEGREE,
+    }
+    is_straight = F.abs(east + east_rate * span) <= 180
+    narrowest = F.cos(F.radians(F.least("highest", F.lit(90.0))))
+
+    is_moving = speed * SWEEP_SECONDS * METRES_PER_DEGREE > MARGIN_M / 2
+    ahead, abeam = F.col("ahead"), F.col("abeam")
+    passing = {
+        "ahead": F.when(is_moving, -(east * east_rate + north * north_rate) / speed),
+        "abeam": F.when(is_moving, F.abs(east * north_rate - north * east_rate) / speed),
+    }
+    nearest = F.coalesce(abeam, F.hypot(east, north))
+    half_chord = F.sqrt(F.greatest(reach * reach - abeam * abeam, F.lit(0.0)))
+    entry = F.ceil(F.greatest((ahead - half_chord) / F.when(is_moving, speed), F.lit(0.0)))
+    leave = F.floor(F.least((ahead + half_chord) / F.when(is_moving, speed), span))
+    is_near = (nearest <= reach) & (F.col("entry") <= F.col("leave"))
+    return (
+        pairs.select(a, b, F.greatest(a["first"], b["first"]).alias("first"))
+        .withColumn("span", F.least(a["last"], b["last"]) - first)
+        .withColumns(lags)
+        .withColumns(motion)
+        .transform(_computed_once)
+        .withColumn("east", wrap_degrees(east))
+        .withColumn("narrowing", F.when(is_straight, narrowest).otherwise(0.0))
+        .withColumns({"east": east * narrowing, "east_rate": east_rate * narrowing})
+        .withColumn("speed", F.sqrt(east_rate * east_rate + north_rate * north_rate))
+        .withColumns(passing)
+        .withColumns({"entry": first + entry, "leave": first + leave})
+        .select(a, b, F.explode(F.when(is_near, F.sequence("entry", "leave"))).alias("second"))
+    )
+
+
 def _hull_at(sweep: Column, second: Column) -> Column:
     start, end = sweep.previous, sweep["end"]
     bow = F.radians(F.when(second == end.second, end.direction).otherwise(start.direction))
@@ -123,7 +241,6 @@ def _overlap(one: Column, other: Column, east: Column, north: Column) -> Column:
 
 def _seconds_of_contact(pairs: DataFrame) -> DataFrame:
     a, b, second, one, other = map(F.col, ("a", "b", "second", "one", "other"))
-    shared = F.sequence(F.greatest(a["first"], b["first"]), F.least(a["last"], b["last"]))
     narrowing = F.cos(F.radians((one.centre.latitude + other.centre.latitude) / 2))
     eastwards = wrap_degrees(other.centre.longitude - one.centre.longitude)
     offsets = {
@@ -133,9 +250,10 @@ def _seconds_of_contact(pairs: DataFrame) -> DataFrame:
     # As a generator, the hulls are placed once per second and not anew in every test.
     hulls = F.struct(_hull_at(a, second).alias("one"), _hull_at(b, second).alias("other"))
     return (
-        pairs.withColumn("second", F.explode(shared))
+        _near_seconds(pairs)
         .select(*pair_ids(), second, F.inline(F.array(hulls)))
         .withColumns(offsets)
+        .transform(_computed_once)
         .where(_overlap(one, other, F.col("east"), F.col("north")))
         .groupBy(*PAIR, second)
         .agg(F.min(F.hypot("east", "north")).alias("distance"))
@@ -172,9 +290,7 @@ def hull_contacts(clean: DataFrame, register: DataFrame, max_gap_seconds: int =
     with scratch_scope() as keep:
         hulls = staged(_hulls(register), "hulls")
         sides = sorted(hulls.agg(F.collect_set("own_side")).first()[0])
-        sweeps = _sweeps(clean, broadcast_if_small(hulls), max_gap_seconds)
-        if len(sides) > 1:
-            sweeps = staged(sweeps, "sweeps")
+        sweeps = _sweeps(staged(_legs(clean, broadcast_if_small(hulls), max_gap_seconds), "legs"))
         contacts = _unbroken_runs(_seconds_of_contact(_touching_sweeps(sweeps, sides))).select(
             *PAIR,
             F.timestamp_seconds("first").alias("started_at"),

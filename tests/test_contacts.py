@@ -2,8 +2,9 @@
 
 import pytest
 
+from searoom.operators import contacts as search
 from searoom.operators.contacts import METRES_PER_DEGREE, hull_contacts
-from tests.made_up import at, ping, ping_table, rows
+from tests.made_up import at, column, ping, ping_table, rows
 
 
 def fix(mmsi: int, second: int, east: float, north: float = 0.0, **direction) -> dict:
@@ -39,3 +40,37 @@ def test_a_hull_of_absurd_size_is_searched_on_a_coarser_grid(spark):
     pings = [fix(mmsi, 0, east, heading=90) for mmsi, east in ((1, 0), (2, 400_000), (3, 600_000))]
     found = contacts(spark, pings, {1: (1_000_000, 10), 2: (30, 8), 3: (30, 8)})
     assert found == [(1, 2, at(0), at(0), pytest.approx(400_000))]
+
+
+def sweeps_of(spark, pings: list[dict]):
+    register = spark.range(1, 4).selectExpr("id AS mmsi", "30 AS length_m", "8 AS width_m")
+    return search._sweeps(search._legs(ping_table(spark, pings), search._hulls(register), 600))
+
+
+def test_a_leap_across_an_ocean_is_searched_in_small_balls_and_still_makes_contact(spark):
+    leap = [fix(1, 0, 0, heading=90), fix(1, 100, 6_000_000, heading=90)]
+    in_its_way = [fix(2, second, 2_220_010, heading=0) for second in (0, 100)]
+    reaches = column(sweeps_of(spark, leap), "reach_nm")
+    assert len(reaches) == 101 and max(reaches) < search.CUBE_SIDES[0] / 2
+    found = contacts(spark, leap + in_its_way, {1: (30, 8), 2: (30, 8)})
+    assert found == [(1, 2, at(37), at(37), pytest.approx(10))]
+
+
+def test_only_the_seconds_of_a_close_pass_are_tested(spark):
+    courses = {1: (-300, 0), 2: (300, 0), 3: (-300, 100)}
+    pings = [
+        fix(mmsi, second, side * east, north, heading=90)
+        for mmsi, (east, north) in courses.items()
+        for second, side in ((0, 1), (60, -1))
+    ]
+    near = search._near_seconds(search._touching_sweeps(sweeps_of(spark, pings), [2]))
+    found = near.selectExpr("a.mmsi", "b.mmsi", "second % 60").distinct().collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 29), (1, 2, 30), (1, 2, 31)]
+
+
+def test_a_crowded_region_is_searched_in_tiles_beside_the_others(spark, monkeypatch):
+    monkeypatch.setattr(search, "REGION_SWEEPS", 2)
+    places = {1: 0, 2: 5, 3: 10, 4: 500_000, 5: 500_005}
+    pings = [fix(mmsi, 0, east, heading=0) for mmsi, east in places.items()]
+    found = contacts(spark, pings, dict.fromkeys(places, (30, 8)))
+    assert [row[:2] for row in found] == [(1, 2), (2, 3), (4, 5)]
