@@ -107,6 +107,15 @@ def test_an_open_episode_is_listed_and_then_extended(spark, tmp_path):
     assert final == [(at(-120), at(480), 2), (at(1081), at(1081), 1)]
 
 
+def test_episodes_hold_back_only_the_last_minutes_of_a_backlog(spark, tmp_path):
+    stream = Stream(spark, tmp_path, tracking.start_episodes, tracking.EPISODE_SCHEMA, "n_events")
+    backlog = [ping(mmsi, 60 * step, 55.225 + mmsi / 2000) for mmsi in (1, 2) for step in range(99)]
+    assert stream.after(*backlog) == [(88,)]
+    assert not list(tmp_path.glob("checkpoint/state/*"))
+    assert spark.read.parquet(f"{tmp_path}/checkpoint/carry-over/waiting").count() == 22
+    assert stream.after(close=True) == [(99,)]
+
+
 def test_crossings_alternate_whatever_the_silence(spark, tmp_path):
     circle = {"geofence_id": 7, "center_latitude": 55, "center_longitude": 14.245, "radius_nm": 1}
 
