@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searoom.functions.geo import grid_indexes, point
 from searoom.functions.ordering import newest_first, sortable_row, unpack
-from searoom.operators.receptions import PING_CORE, POSITION, REPORTED
+from searoom.operators.receptions import PING_CORE, POSITION, REPORTED, in_slices
+from searoom.operators.timeline import SLICE
 from searoom.operators.traffic import SQUARE
 from searoom.settings import SILENCE_SECONDS, SQUARE_DEGREES
 from searoom.sources.change_log import ChangeLog
-from searoom.streaming.feed import all_pings, late_pings, on_time_pings
+from searoom.streaming.feed import all_pings, clocked_rows, late_pings, on_time_pings
 from searoom.streaming.targets import Target
 
 _FIX = "mmsi bigint, timestamp timestamp, latitude double, longitude double, sog double"
@@ -29,14 +30,16 @@ TRAFFIC_SCHEMA = (
 
 def start_deduplication(feed: DataFrame, kept: Target, late: Target) -> list[StreamingQuery]:
     """Pass on the first on-time copy of each report, and set the late pings aside."""
+    values = [*POSITION, *REPORTED, "received_at"]
     first = F.min(sortable_row(["received_at", *POSITION], REPORTED)).alias("first")
-    reports = (
-        on_time_pings(feed)
-        .groupBy("timestamp", "mmsi")
-        .agg(first)
-        .select("mmsi", "timestamp", *unpack("first", [*POSITION, *REPORTED, "received_at"]))
-    )
-    return [kept.append(reports), late.append(late_pings(feed))]
+
+    def pass_on(pings: DataFrame, batch_id: int) -> None:
+        copies = in_slices(pings).groupBy("timestamp", "mmsi", SLICE).agg(first)
+        reports = copies.select("mmsi", "timestamp", *unpack("first", values))
+        kept.write_batch(reports, batch_id, time=None)
+
+    clocked = clocked_rows(feed).select("mmsi", "timestamp", *values)
+    return [kept.for_each_settled(clocked, pass_on), late.append(late_pings(feed))]
 
 
 def start_latest_positions(feed: DataFrame, target: Target) -> StreamingQuery:

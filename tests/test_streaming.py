@@ -6,12 +6,14 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from searoom.sources.stored import read_table, small_table
 from searoom.sources.tables import PING_SCHEMA, SCHEMAS
 from searoom.streaming import summaries, tracking
 from searoom.streaming.feed import read_feed, send_heartbeat
 from searoom.streaming.targets import MERGE_SESSIONS_LOCALLY, CarryOver, FeedOutOfOrderError, Target
+from tests.hot_keys import as_if_huge, largest_share
 from tests.made_up import DAY, at, ping, rows, write_parquet
 
 
@@ -56,6 +58,19 @@ def test_the_first_copy_passes_and_late_ones_are_set_aside(spark, tmp_path):
     assert sorted(row.mmsi for row in spark.read.parquet(late.table_dir).collect()) == [4, 5]
 
 
+def test_a_backlog_is_deduplicated_in_more_tasks_than_the_stream_began_with(spark, tmp_path):
+    late = Target(str(tmp_path / "late"), str(tmp_path / "late-checkpoint"))
+
+    def start(feed, kept):
+        return summaries.start_deduplication(feed, replace(kept, partitions=1), late)
+
+    stream = Stream(spark, tmp_path, start, summaries.FIRST_COPY_SCHEMA, "timestamp")
+    backlog = [ping(1, 60 * step, delay=delay) for step in range(200) for delay in (1, 2)]
+    with as_if_huge(spark):
+        assert stream.after(*backlog, close=True) == [(at(60 * step),) for step in range(200)]
+    assert largest_share(spark.read.parquet(stream.target.table_dir), F.input_file_name()) < 1 / 3
+
+
 def test_jumps_are_judged_in_track_order_across_restarts_and_a_crash(spark, tmp_path, monkeypatch):
     start, schema = tracking.start_jump_filter, tracking.KEPT_PING_SCHEMA
     stream = Stream(spark, tmp_path, start, schema, "mmsi", "timestamp")
