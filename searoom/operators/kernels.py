@@ -1,6 +1,7 @@
 """Running a NumPy function on each of very many small groups."""
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +23,7 @@ def matrix(columns: Columns, names: Sequence[str], prefix: str = "") -> np.ndarr
     return np.column_stack([columns[prefix + name] for name in names])
 
 
-def _stacked(parts: list[Columns]) -> Columns:
+def _stacked(parts: Sequence[Columns]) -> Columns:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
@@ -48,6 +49,17 @@ def _whole_groups(
         yield [_stacked(unfinished)]
 
 
+@dataclass(frozen=True)
+class ManyGroups:
+    """A kernel that can take several whole groups at once, numbered in order in ``group``."""
+
+    kernel: Callable[[Columns], Columns]
+
+    def __call__(self, *groups: Columns) -> Columns:
+        sizes = [len(next(iter(group.values()))) for group in groups]
+        return self.kernel(_stacked(groups) | {"group": np.repeat(np.arange(len(sizes)), sizes)})
+
+
 def map_sorted_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -65,6 +77,7 @@ def map_sorted_groups(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in _whole_groups(batches, keys):
-            yield pa.RecordBatch.from_pydict(_stacked([kernel(group) for group in groups]), output)
+            parts = [kernel(*groups)] if isinstance(kernel, ManyGroups) else [*map(kernel, groups)]
+            yield pa.RecordBatch.from_pydict(_stacked(parts), output)
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)

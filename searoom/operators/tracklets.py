@@ -98,8 +98,14 @@ def _assign_tracklets(fixes: np.ndarray, max_knots: float) -> np.ndarray:
 
 
 def find_tracklets(rows: Columns, max_knots: float) -> Columns:
-    """Give each fix the ``piece`` number of its tracklet's first, and say if it ``is_echo``."""
+    """Give each fix the ``piece`` number of its tracklet's first, and say if it ``is_echo``.
+
+    Each ``group`` is treated on its own: they are laid end to end in time, too far apart to link.
+    """
     fixes = matrix(rows, FIX_COLUMNS + MOTION_COLUMNS)
+    pauses = np.where(np.diff(rows["group"]), RECKONING_SECONDS + 1, np.diff(rows["second"]))
+    fixes[:, SECOND] = np.cumsum(np.append(0, np.nan_to_num(pauses)))
+    fixes[np.isnan(rows["second"]), SECOND] = np.nan
     kept, original = np.unique(_originals(fixes), return_inverse=True)
     _, first, tracklet = np.unique(_assign_tracklets(fixes[kept], max_knots), True, True)
     return rows | {

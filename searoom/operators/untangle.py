@@ -26,7 +26,7 @@ from searoom.functions.geo_numpy import FIX_COLUMNS
 from searoom.operators import tracklets
 from searoom.operators.graphs import connected_components
 from searoom.operators.joins import splittable
-from searoom.operators.kernels import Columns, map_sorted_groups
+from searoom.operators.kernels import Columns, ManyGroups, map_sorted_groups
 from searoom.operators.ranking import crowded_keys, with_parts, with_row_numbers
 from searoom.operators.receptions import PING_CORE, POSITION
 from searoom.operators.timeline import SLICE, SLICE_SECONDS, time_slice
@@ -70,12 +70,12 @@ def _motions(pings: DataFrame, max_knots: float) -> DataFrame:
     nm_per_degree_east = F.cos(F.radians("latitude")) * NM_PER_DEGREE
     drift = F.when(F.isnull(east), tracklets.BLIND_DRIFT_KNOTS).otherwise(tracklets.DRIFT_KNOTS)
     return (
-        pings.groupBy(*PING_CORE)
+        pings.groupBy(*PING_CORE, SLICE)
         .agg(F.count("*").alias("n_copies"), F.min("sog").alias("sog"), F.min("cog").alias("cog"))
         .select(
             "mmsi",
             F.monotonically_increasing_id().alias("piece"),
-            time_slice().alias(SLICE),
+            SLICE,
             F.unix_seconds("timestamp").alias("second"),
             *POSITION,
             "n_copies",
@@ -107,6 +107,28 @@ def _with_window(motions: DataFrame, task_rows: int) -> DataFrame:
     return marked.withColumn("window", F.floor(F.col("second") / length) * length)
 
 
+def _tracklets(pings: DataFrame, max_knots: float, task_rows: int) -> DataFrame:
+    """Each distinct fix with the ``piece`` number of its tracklet.
+
+    One shuffle serves a slice that fits a task. Only the others are stored and cut into regions.
+    """
+    gather = ManyGroups(partial(tracklets.find_tracklets, max_knots=max_knots))
+    keys, sliced = ["mmsi", SLICE], pings.withColumn(SLICE, time_slice())
+
+    def at_once(rows: DataFrame) -> DataFrame:
+        # Negative numbers keep these pieces apart from those of the busy slices.
+        marks = {"piece": -1 - F.col("piece"), "is_crowded": F.lit(False)}
+        motions = _motions(rows.repartition(*keys), max_knots).withColumns(marks)
+        return map_sorted_groups(motions, keys, HEAD, gather, FIX_SCHEMA)
+
+    if (busy := crowded_keys(sliced, keys, task_rows)) is None:
+        return at_once(sliced)
+    few, many = (sliced.join(busy, keys, how) for how in ("left_anti", "left_semi"))
+    motions = _with_window(staged(_motions(many, max_knots), "motions"), task_rows)
+    in_regions = _per_region(motions, ["mmsi", "window"], gather, FIX_SCHEMA, task_rows)
+    return at_once(few).unionByName(in_regions)
+
+
 def _summarised(parts: DataFrame) -> DataFrame:
     return parts.groupBy("mmsi", "piece").agg(
         F.min("head").alias("head"),
@@ -321,7 +343,6 @@ def split_shared_ids(
     behind the fix.
     """
     max_knots = rules.max_speed_knots
-    gather = partial(tracklets.find_tracklets, max_knots=max_knots)
     match = partial(tracklets.match_ends, max_knots=max_knots)
 
     def is_within_reach(origin: Column) -> Column:
@@ -329,12 +350,10 @@ def split_shared_ids(
         return origin.isNull() | (hours > 0) & (distance_nm(origin, point()) <= hours * max_knots)
 
     with scratch_scope() as keep:
-        motions = _with_window(staged(_motions(pings, max_knots), "motions"), task_rows)
-        fixes = _per_region(motions, ["mmsi", "window"], gather, FIX_SCHEMA, task_rows)
-        fixes = staged(fixes, "tracklets")
+        fixes = staged(_tracklets(pings, max_knots, task_rows), "tracklets")
         alone = {"head": F.struct(*END), "tail": F.struct(*END), "size": F.lit(1)}
         pieces = staged(_summarised(fixes.where("NOT is_echo").withColumns(alone)), "pieces")
-        members = pieces.select(F.col("piece").alias("tracklet"), "piece")
+        members = pieces.select("mmsi", F.col("piece").alias("tracklet"), "piece")
 
         if (links := _link_cut_ends(pieces, match, task_rows)) is not None:
             links = staged(links, "links")
@@ -343,9 +362,12 @@ def split_shared_ids(
 
         tracks = staged(_chained(pieces, max_knots, min_fixes, task_rows), "tracks")
         totals = tracks.groupBy("mmsi").agg(F.max("transmitter").alias("n_transmitters"))
-        members = members.join(tracks.drop("mmsi"), "piece").drop("piece")
-        placed = fixes.join(members.withColumnRenamed("tracklet", "piece"), "piece", "left")
-        result = placed.join(splittable(totals, "mmsi"), "mmsi").select(
+        labels = (
+            members.join(tracks.drop("mmsi"), "piece", "left")
+            .join(splittable(totals, "mmsi"), "mmsi")
+            .select(F.col("tracklet").alias("piece"), "transmitter", "origin", "n_transmitters")
+        )
+        result = fixes.join(labels, "piece").select(
             "mmsi",
             F.timestamp_seconds("second").alias("timestamp"),
             *POSITION,

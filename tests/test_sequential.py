@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from searoom.operators import repair, untangle
+from searoom.operators import repair, tracklets, untangle
 from searoom.operators.receptions import distinct_fixes
 from searoom.operators.repair import repair_jumps
 from searoom.operators.simplify import simplify
@@ -239,6 +239,22 @@ def test_pieces_that_fit_many_tracks_are_chained_in_parts_as_in_one_walk(spark):
     assert cut == whole
 
 
+def test_ordinary_vessels_share_kernel_calls_but_never_tracklets(spark, monkeypatch):
+    find = tracklets.find_tracklets
+
+    def noting_the_call(fixes, max_knots):
+        size = len(fixes["mmsi"])
+        return find(fixes, max_knots) | {"n_copies": np.full(size, size)}
+
+    monkeypatch.setattr(tracklets, "find_tracklets", noting_the_call)
+    # Each vessel carries on exactly where the one before it left off.
+    pings = [ping(step // 3, 10 * step, sog=0.0, cog=0.0) for step in range(600)]
+    found = rows(untangle._tracklets(ping_table(spark, pings), 40.0, untangle.TASK_ROWS))
+    assert len({row["piece"] for row in found}) == 200
+    assert len({(row["mmsi"], row["piece"]) for row in found}) == 200
+    assert max(row["n_copies"] for row in found) > 30
+
+
 def test_hops_and_glitches_make_no_second_transmitter(spark):
     def leg(start: int, latitude: float) -> list[dict]:
         return [ping(1, start + 6 * step, latitude, sog=0.0, cog=0.0) for step in range(20)]
