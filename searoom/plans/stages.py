@@ -9,14 +9,15 @@ from searoom.operators.proximity import (
     marked_snapshots,
     minute_snapshots,
 )
-from searoom.operators.receptions import unique_pings
+from searoom.operators.receptions import in_slices, unique_pings
+from searoom.operators.timeline import SLICE
 from searoom.sources.scratch import staged
 from searoom.sources.tables import load
 
 
 def unique(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """One ping per vessel and instant."""
-    return unique_pings(load(spark, data_dir, "pings"), keep)
+    return unique_pings(in_slices(load(spark, data_dir, "pings")), keep, [SLICE]).drop(SLICE)
 
 
 def clean(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

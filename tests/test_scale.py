@@ -7,13 +7,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from searoom.jobs.analysis import analyse
-from searoom.operators import cleaning, kernels, proximity, spatial, tracks
+from searoom.operators import cleaning, kernels, proximity, receptions, spatial, tracks
 from searoom.operators.cleaning import clean_tracks
 from searoom.operators.graphs import connected_components
 from searoom.operators.joins import splittable
 from searoom.operators.ranking import with_parts
 from searoom.operators.untangle import split_shared_ids
-from searoom.plans import areas_sql, stages, tracks_sql
+from searoom.plans import areas_sql, stages, tracks_sql, vessels_sql
 from searoom.plans.catalogue import QUERIES
 from searoom.sources.tables import load, table_path
 from tests.comparison import assert_same_rows, run_sql
@@ -122,6 +122,18 @@ def test_two_reads_of_the_same_pings_share_their_shuffle(spark, sample_dir, caps
     assert "ReusedExchange" in plan_of(result, capsys)
 
 
+def test_identities_are_filled_in_tasks_of_a_fixed_size(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(receptions, "TASK_ROWS", 1000)
+    assert largest_share(QUERIES["fill_vessel_identity"](spark, sample_dir)) < 1 / 12
+
+
+def test_identities_are_filled_alike_where_there_is_a_flood(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr(receptions, "FLOOD_ROWS", 5)
+    filled = QUERIES["fill_vessel_identity"](spark, odd_dir)
+    assert "hashpartitioning(timestamp" in plan_of(filled, capsys)
+    assert_same_rows(filled.toArrow(), run_sql(vessels_sql.FILL_VESSEL_IDENTITY, odd_dir))
+
+
 def test_one_vessel_is_cleaned_by_many_tasks(spark):
     pings = spark.range(400_000).select(
         F.lit(1).alias("mmsi"),
