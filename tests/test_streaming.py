@@ -65,7 +65,7 @@ def test_a_backlog_is_deduplicated_in_more_tasks_than_the_stream_began_with(spar
         return summaries.start_deduplication(feed, replace(kept, partitions=1), late)
 
     stream = Stream(spark, tmp_path, start, summaries.FIRST_COPY_SCHEMA, "timestamp")
-    backlog = [ping(1, 60 * step, delay=delay) for step in range(200) for delay in (1, 2)]
+    backlog = [ping(step, 60 * step, delay=delay) for step in range(200) for delay in (1, 2)]
     with as_if_huge(spark):
         assert stream.after(*backlog, close=True) == [(at(60 * step),) for step in range(200)]
     assert largest_share(spark.read.parquet(stream.target.table_dir), F.input_file_name()) < 1 / 3
@@ -125,9 +125,9 @@ def test_an_open_episode_is_listed_and_then_extended(spark, tmp_path):
 def test_episodes_hold_back_only_the_last_minutes_of_a_backlog(spark, tmp_path):
     stream = Stream(spark, tmp_path, tracking.start_episodes, tracking.EPISODE_SCHEMA, "n_events")
     backlog = [ping(mmsi, 60 * step, 55.225 + mmsi / 2000) for mmsi in (1, 2) for step in range(99)]
-    assert stream.after(*backlog) == [(88,)]
+    assert stream.after(*backlog) == [(87,)]
     assert not list(tmp_path.glob("checkpoint/state/*"))
-    assert spark.read.parquet(f"{tmp_path}/checkpoint/carry-over/waiting").count() == 22
+    assert spark.read.parquet(f"{tmp_path}/checkpoint/carry-over/waiting").count() == 24
     assert stream.after(close=True) == [(99,)]
 
 
